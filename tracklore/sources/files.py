@@ -1,0 +1,85 @@
+"""Folders and marker files on any file system that Spark can reach. Table data never passes here."""
+
+from dataclasses import dataclass
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Location:
+    """A path on a Hadoop-compatible file system. ``location / "name"`` gives a child."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    def _resolve(self):
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def exists(self) -> bool:
+        system, path = self._resolve()
+        return system.exists(path)
+
+    def is_file(self) -> bool:
+        system, path = self._resolve()
+        return system.isFile(path)
+
+    def depth(self) -> int:
+        """The number of names in the absolute form of the path."""
+        system, path = self._resolve()
+        return system.makeQualified(path).depth()
+
+    def names(self) -> list[str]:
+        """The sorted names inside the folder; none if it does not exist."""
+        system, path = self._resolve()
+        if not system.exists(path):
+            return []
+        entries = system.listStatus(path)
+        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+
+    def modified_at(self) -> float:
+        """The time of the last change, in seconds since the epoch."""
+        system, path = self._resolve()
+        return system.getFileStatus(path).getModificationTime() / 1000
+
+    def read_text(self, max_bytes: int = 65_536) -> str:
+        """The content of a small file, or the start of a large one."""
+        system, path = self._resolve()
+        stream = system.open(path)
+        try:
+            read = getattr(self.spark._jvm, "org.apache.commons.io.IOUtils").toByteArray
+            size = min(max_bytes, system.getFileStatus(path).getLen())
+            return bytes(read(stream, size)).decode(errors="replace")
+        finally:
+            stream.close()
+
+    def create(self, text: str = "") -> None:
+        """Write a small new file. Raises ``FileExistsError`` rather than replace one."""
+        system, path = self._resolve()
+        try:
+            stream = system.create(path, False)
+        except Py4JJavaError as error:
+            if system.exists(path):
+                raise FileExistsError(self.path) from error
+            raise
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+    def touch(self) -> None:
+        """Renew the time of an empty marker file. Object stores need it written anew for that."""
+        system, path = self._resolve()
+        system.create(path, True).close()
+
+    def create_temporary_folder(self) -> None:
+        """Make this folder, which must be new, and have it removed when the application ends."""
+        system, path = self._resolve()
+        if system.exists(path):
+            raise FileExistsError(self.path)
+        system.mkdirs(path)
+        system.deleteOnExit(path)

@@ -1,0 +1,52 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tracklore.sources.files import Location
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="tracklore-")
+    if not in_use:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new empty folder inside the shared one. It is removed when the application ends."""
+    folder = Location(spark, shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+    folder.create_temporary_folder()
+    return folder.path
+
+
+def pin(df: DataFrame) -> DataFrame:
+    """Compute the rows once, now, and cut their lineage with a reliable checkpoint."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def pin_as_table(df: DataFrame) -> DataFrame:
+    """Like ``pin``, but through Parquet, so that the planner sees the true size.
+
+    Loops need this: a checkpoint inherits the estimated size of its plan, and that estimate
+    multiplies with every join of every iteration.
+    """
+    spark = df.sparkSession
+    path = scratch_folder(spark, "table")
+    df.write.mode("append").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -1,0 +1,35 @@
+"""Output folders that are replaced all at once or not at all.
+
+Overwriting a folder destroys the old output before the new one exists. Here every write goes to
+a new numbered subfolder, and a marker written last makes it the current version. Nothing is ever
+deleted; expiring old versions is left to the storage's retention rules.
+"""
+
+import re
+from collections.abc import Callable
+
+from tracklore.sources.files import Location
+
+_VERSION = re.compile(r"v\d{8}")
+_PUBLISHED = "_PUBLISHED"
+
+
+def _versions(folder: Location) -> list[str]:
+    return [name for name in folder.names() if _VERSION.fullmatch(name)]
+
+
+def current_version(folder: Location) -> str | None:
+    """The path of the newest complete version, if there is one."""
+    for name in reversed(_versions(folder)):
+        if (folder / name / _PUBLISHED).exists():
+            return (folder / name).path
+    return None
+
+
+def publish_version(folder: Location, write: Callable[[str], None]) -> str:
+    """Have ``write`` fill a new version, make it the current one and return its path."""
+    last = max((int(name[1:]) for name in _versions(folder)), default=0)
+    version = folder / f"v{last + 1:08d}"
+    write(version.path)
+    (version / _PUBLISHED).create()
+    return version.path
