@@ -75,6 +75,9 @@ def _starting_centres(sounds: DataFrame, songs: int, k: int) -> list[Point]:
     drawn = F.pmod(F.xxhash64("track_id"), F.lit(songs // _SEEDING_SAMPLE + 1)) == 0
     features = array_to_vector(F.array(*AUDIO_FEATURES)).alias("features")
     sample = pin(sounds.where(drawn).repartition(2, "track_id").select(features))
+    if sample.distinct().count() < 2:
+        # Spark's k-means fails on a single point. The refinement adds the missing centres.
+        return [[0.0] * len(AUDIO_FEATURES)]
     with ThreadPoolExecutor(_SEEDING_RESTARTS) as pool:
         runs = list(pool.map(lambda seed: KMeans(k=k, seed=seed).fit(sample), range(_SEEDING_RESTARTS)))
     best = min(runs, key=lambda run: run.summary.trainingCost)

@@ -10,11 +10,8 @@ from tracklore.sources.lookup import LoggedService
 
 def discover_artists(spark: SparkSession, folder: str) -> DataFrame:
     """The latest profiles of all artists on the catalog's tracks, from the logged calls."""
-    inputs, target = Inputs(spark, folder), scratch_warehouse(spark)
-    logs = {"tracks": inputs["track_responses"], "artists": inputs["artist_responses"]}
-    return steps.discover_artists(
-        inputs["tracks_raw"], LoggedService(logs), target, artist_limit=None
-    )
+    catalog, service = Inputs(spark, folder)["tracks_raw"], LoggedService.from_folder(spark, folder)
+    return steps.discover_artists(catalog, service, scratch_warehouse(spark), artist_limit=None)
 
 
 def track_artist_links(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,12 @@
+-- NaN is recognised by its text: Parquet statistics leave it out, so DuckDB may fold isnan() away.
 SELECT * REPLACE (
-    if(isnan(danceability), NULL, danceability) AS danceability,
-    if(isnan(energy), NULL, energy) AS energy,
-    if(isnan(loudness), NULL, loudness) AS loudness,
-    if(isnan(speechiness), NULL, speechiness) AS speechiness,
-    if(isnan(acousticness), NULL, acousticness) AS acousticness,
-    if(isnan(instrumentalness), NULL, instrumentalness) AS instrumentalness,
-    if(isnan(liveness), NULL, liveness) AS liveness,
-    if(isnan(valence), NULL, valence) AS valence,
-    if(isnan(tempo), NULL, tempo) AS tempo)
+    if(danceability::VARCHAR LIKE '%nan', NULL, danceability) AS danceability,
+    if(energy::VARCHAR LIKE '%nan', NULL, energy) AS energy,
+    if(loudness::VARCHAR LIKE '%nan', NULL, loudness) AS loudness,
+    if(speechiness::VARCHAR LIKE '%nan', NULL, speechiness) AS speechiness,
+    if(acousticness::VARCHAR LIKE '%nan', NULL, acousticness) AS acousticness,
+    if(instrumentalness::VARCHAR LIKE '%nan', NULL, instrumentalness) AS instrumentalness,
+    if(liveness::VARCHAR LIKE '%nan', NULL, liveness) AS liveness,
+    if(valence::VARCHAR LIKE '%nan', NULL, valence) AS valence,
+    if(tempo::VARCHAR LIKE '%nan', NULL, tempo) AS tempo)
 FROM tracks_raw

@@ -4,8 +4,8 @@ WITH valid AS (
     UNION ALL
     SELECT * FROM track_updates
     WHERE COLUMNS(* EXCLUDE (removed)) IS NOT NULL
-      AND NOT isnan(greatest(danceability, energy, loudness, speechiness, acousticness,
-                             instrumentalness, liveness, valence, tempo))
+      AND concat(danceability, energy, loudness, speechiness, acousticness, instrumentalness,
+                 liveness, valence, tempo) NOT LIKE '%nan%'
 ), deciding AS (
     SELECT * FROM valid
     QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY changed_at DESC, update_id DESC) = 1

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tracklore.functions.text import sql_name, sql_text
+from tracklore.operators.cleaning import require_columns
 from tracklore.rules import NULL_MARKERS
 
 # Quotes inside a field are doubled, and a backslash is an ordinary character.
@@ -50,18 +51,21 @@ def _infer_types(texts: DataFrame) -> list[str]:
 def scan_csv(
     spark: SparkSession,
     path: str,
+    schema: StructType | None = None,
     null_markers: Sequence[str] = NULL_MARKERS,
     quoted_line_breaks: bool = True,
 ) -> DataFrame:
-    """Read files that share one header, inferring each column's type. A missing path is an error.
+    """Read files that share one header: the schema's columns, or else all with inferred types.
 
     Spark's own inference knows a single null marker, so one ``NA`` would turn a numeric column
     into text. Pass ``quoted_line_breaks=False`` where there are none, and large files are split.
     """
     raw = spark.read.options(**_DIALECT, multiLine=quoted_line_breaks).csv(path)
+    if schema:
+        raw = require_columns(raw, schema.names, path).select(*schema.names)
     columns = [sql_name(name) for name in raw.columns]
     texts = raw.selectExpr(*[f"{unless_marker(name, null_markers)} AS {name}" for name in columns])
-    kinds = _infer_types(texts)
+    kinds = [field.dataType.simpleString() for field in schema] if schema else _infer_types(texts)
     return texts.selectExpr(*[f"CAST({name} AS {kind})" for name, kind in zip(columns, kinds)])
 
 

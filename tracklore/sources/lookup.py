@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from typing import NamedTuple, Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -25,7 +25,7 @@ from tracklore.functions.responses import (
     WAIT_IN_SECONDS,
 )
 from tracklore.operators.numbering import dense_row_id
-from tracklore.sources.tables import Warehouse
+from tracklore.sources.tables import Warehouse, read_source
 
 MAX_BATCH_SIZE = 50
 CALL_LOG = StructType([*schemas.CALLS, StructField("attempts", IntegerType())])
@@ -133,6 +133,12 @@ class LoggedService:
 
     logs: Mapping[str, DataFrame]
 
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str) -> "LoggedService":
+        """The logs ``track_responses`` and ``artist_responses`` in a folder of source tables."""
+        tables = {"tracks": "track_responses", "artists": "artist_responses"}
+        return cls({endpoint: read_source(spark, folder, name) for endpoint, name in tables.items()})
+
     def calls(self, endpoint: str, wanted: DataFrame, key: str, position: str) -> DataFrame:
         return self.logs[endpoint]
 
