@@ -59,6 +59,9 @@ def test_changes_apply_by_precedence_across_repeats_and_compaction(spark, tmp_pa
     assert changes.last_batch() == 10
     assert_same_rows(changes.read().collect(), [("a", 2), ("b", 5), ("c", 1)])
     assert changes.stored_rows().count() == 3
+    for _ in range(2):
+        changes.apply(table(spark, layout, [("a", 9)]), 11)
+        assert ("a", 2) in changes.stored_rows().collect()
 
 
 def test_scratch_data_goes_to_the_shared_folder(spark):

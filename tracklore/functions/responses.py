@@ -16,20 +16,28 @@ CONNECTION_ERROR_WAIT = 1
 WAIT_IN_SECONDS = "[0-9]{1,9}"
 
 
+def _listed(endpoint: str, entry_type: str) -> Column:
+    # Spark stops reading after the first JSON value. The marker after the body is reached only
+    # if nothing but white space follows that value.
+    wrapped = """concat('{"body":', body, ',"complete":true}')"""
+    layout = f"struct<body:struct<{endpoint}:array<{entry_type}>>,complete:boolean>"
+    parsed = f"try_variant_get(try_parse_json({wrapped}), '$', '{layout}')"
+    complete = f"get(filter(array({parsed}), document -> document.complete), 0)"
+    return F.expr(f"if(http_status = {OK}, {complete}.body.{endpoint}, NULL)")
+
+
+def is_answered(endpoint: str) -> Column:
+    """Whether a call has status 200 and a wholly valid JSON body with the endpoint's list."""
+    # The entries are not needed, so they are read as the cheapest type.
+    return _listed(endpoint, "boolean").isNotNull()
+
+
 def response_entries(endpoint: str) -> Column:
     """The typed entries of a call to ``tracks`` or ``artists``; null if it was not answered.
 
-    A call is answered if it has status 200 and a wholly valid JSON body with the endpoint's list.
     A field of the wrong type becomes null on its own and does not cost the other entries.
     """
-    # Spark stops reading after the first JSON value. The marker after the body is reached only
-    # if nothing but white space follows that value.
-    wrapped = F.concat(F.lit('{"body":'), F.col("body"), F.lit(',"complete":true}'))
-    entry = RESPONSE_ENTRIES[endpoint].simpleString()
-    layout = f"struct<body:struct<{endpoint}:array<{entry}>>,complete:boolean>"
-    parsed = F.try_variant_get(F.try_parse_json(wrapped), "$", layout)
-    complete = F.get(F.filter(F.array(parsed), lambda document: document["complete"]), 0)
-    return F.when(F.col("http_status") == OK, complete["body"][endpoint])
+    return _listed(endpoint, RESPONSE_ENTRIES[endpoint].simpleString())
 
 
 def wait_seconds() -> Column:

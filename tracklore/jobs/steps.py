@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklore import schemas
+from tracklore.functions.responses import is_answered
 from tracklore.operators.cleaning import require_columns
 from tracklore.plans import artists, awards, merge, tracks
 from tracklore.sources import csv_delivery
@@ -57,7 +58,7 @@ def _look_up(
     service: LookupService, endpoint: str, wanted: DataFrame, key: str, position: str
 ) -> DataFrame:
     calls = service.calls(endpoint, wanted, key, position)
-    if failed := calls.where(~artists.is_answered(endpoint)).select("call_id").distinct().count():
+    if failed := calls.where(~is_answered(endpoint)).select("call_id").distinct().count():
         log.warning("Artist discovery: skipping %d failed calls to %s", failed, endpoint)
     return calls
 

@@ -57,10 +57,8 @@ def similar_songs(songs: DataFrame, k: int = 5) -> DataFrame:
 
 def _squared_distances(points: list[Point]) -> str:
     """SQL: an array of the squared distances from a row's sound to each of the points."""
-    sums = [
-        " + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(AUDIO_FEATURES, point))
-        for point in points
-    ]
+    gaps = [[f"({name} - {value!r}D)" for name, value in zip(AUDIO_FEATURES, point)] for point in points]
+    sums = [" + ".join(f"{gap} * {gap}" for gap in to_point) for to_point in gaps]
     return f"array({', '.join(sums)})"
 
 

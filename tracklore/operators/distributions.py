@@ -89,7 +89,7 @@ def kernel_density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     """
     counts = count_values(feature_values(df, [column]), ["feature"])
     shape = (
-        with_feature_mean(counts)
+        with_feature_mean(counts, counts)
         .groupBy("feature")
         .agg(
             F.min("value").alias("low"),

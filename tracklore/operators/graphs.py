@@ -17,10 +17,6 @@ from tracklore.sources.scratch import pin_as_table
 _RANK_ITERATIONS_PER_TABLE = 4
 
 
-def _with_group_size(members: DataFrame) -> DataFrame:
-    return skew_join(members, members.groupBy("group").agg(F.count("*").alias("size")), "group")
-
-
 def star_edges(members: DataFrame, centre_first: Column | str = "node") -> DataFrame:
     """Edges ``src``, ``dst`` from each group's first node to its others: one per membership."""
     centres = members.groupBy("group").agg(F.min_by("node", centre_first).alias("src"))
@@ -93,7 +89,7 @@ def neighbour_counts(members: DataFrame) -> DataFrame:
     are listed, to count the members that the largest one lacks.
     """
     largest = (
-        _with_group_size(members)
+        skew_join(members, members.groupBy("group").agg(F.count("*").alias("size")), "group")
         .groupBy("node")
         .agg(F.max(F.struct("size", "group")).alias("largest"))
         .selectExpr("node", "largest.size - 1 AS neighbours", "largest.group AS largest_group")
@@ -117,26 +113,26 @@ def page_rank(members: DataFrame, iterations: int, damping: float = 0.85) -> Dat
     their groups, and every member draws a group's whole sum. What a node draws back from itself
     is cancelled by one more group that holds only this node and pays out negatively.
     """
-    shared = _with_group_size(members).where("size > 1")
-    nodes = pin_as_table(
-        shared.groupBy("node").agg(F.expr("sum(size - 1) AS total_weight"), F.count("*").alias("groups"))
-    )
-    real_pools = skew_join(shared, nodes, "node").selectExpr(
-        "node", "total_weight", "'group ' || group AS pool", "1L AS payout"
-    )
-    own_pools = nodes.selectExpr("node", "total_weight", "'node ' || node AS pool", "-groups AS payout")
+    # The loop shuffles numbers instead of names: groups get even ones and nodes odd ones.
+    number = F.monotonically_increasing_id() * 2
+    groups = pin_as_table(members.groupBy("group").count().where("count > 1").withColumn("pool", number))
+    shared = skew_join(members, groups, "group")
+    nodes = shared.groupBy("node").agg(F.expr("sum(count - 1) AS total_weight"), F.expr("count(*) AS groups"))
+    nodes = pin_as_table(nodes.withColumn("id", number + 1))
+    real_pools = skew_join(shared, nodes, "node").selectExpr("id", "total_weight", "pool", "1L AS payout")
+    own_pools = nodes.selectExpr("id", "total_weight", "id AS pool", "-groups AS payout")
     pools = pin_as_table(real_pools.unionByName(own_pools))
 
     size = max(nodes.count(), 1)
     paid_in = F.expr("sum(score / total_weight) AS paid_in")
     score = ((1 - damping) / size + damping * F.expr("sum(payout * paid_in)")).alias("score")
-    scores = nodes.select("node", F.lit(1 / size).alias("score"))
+    scores = nodes.select("id", F.lit(1 / size).alias("score"))
     for iteration in range(1, iterations + 1):
-        sums = skew_join(pools, scores, "node").groupBy("pool").agg(paid_in)
-        scores = skew_join(pools, sums, "pool").groupBy("node").agg(score)
+        sums = skew_join(pools, scores, "id").groupBy("pool").agg(paid_in)
+        scores = skew_join(pools, sums, "pool").groupBy("id").agg(score)
         if iteration % _RANK_ITERATIONS_PER_TABLE == 0 and iteration < iterations:
             scores = pin_as_table(scores)
-    return nodes.join(scores, "node").select("node", "total_weight", "score")
+    return nodes.join(scores, "id").select("node", "total_weight", "score")
 
 
 def _wishes(edges: DataFrame, labels: DataFrame, total_weight: int, seed: int) -> DataFrame:

@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklore.operators.joins import skew_join
+from tracklore.operators.layout import spread
 from tracklore.operators.ordering import first_n_per_group
 from tracklore.sources.scratch import pin
 
+_CELLS_PER_CORE = 4
 _CELL_SIZES = (2_000, 500_000)
 _SAMPLE_PER_CELL = 32
 _MAX_CELLS = 65_536
@@ -98,8 +100,8 @@ def _vectors(table: "pa.Table | pa.RecordBatch") -> np.ndarray:
 def _cut_space(points: DataFrame, cell_size: int | None):
     """A tree whose leaves are the cells. Its sample has a fixed upper size."""
     size = points.count()
-    per_task = size // points.sparkSession.sparkContext.defaultParallelism
-    cell_size = cell_size or int(np.clip(per_task, *_CELL_SIZES))
+    even_share = size // (_CELLS_PER_CORE * points.sparkSession.sparkContext.defaultParallelism)
+    cell_size = cell_size or int(np.clip(even_share, *_CELL_SIZES))
     wanted = _SAMPLE_PER_CELL * min(size // cell_size + 1, _MAX_CELLS)
     drawn = F.pmod(F.xxhash64("id"), F.lit(size // wanted + 1)) == 0
     sample = points.where(drawn).select("vector").toArrow()
@@ -150,12 +152,12 @@ def _candidates(points: DataFrame, k: int, cell_size: int | None) -> DataFrame:
         return pa.table({"id": visitors["id"], "found": found})
 
     cells = _cut_space(points, cell_size)
-    housed = _route(points.withColumn("radius", F.lit(0.0)), cells).groupBy("cell")
+    housed = spread(_route(points.withColumn("radius", F.lit(0.0)), cells), "cell").groupBy("cell")
     at_home = pin(housed.applyInArrow(search_home, f"{found_layout}, vector array<double>, cell bigint"))
     radius = f"if(size(found) > {k}, array_max(found.distance), double('inf')) AS radius"
     visitors = _route(at_home.selectExpr("id", "vector", radius, "cell AS home"), cells)
     abroad = (
-        visitors.where("cell != home")
+        spread(visitors.where("cell != home"), "cell")
         .groupBy("cell")
         .cogroup(at_home.select("id", "vector", "cell").groupBy("cell"))
         .applyInArrow(search_abroad, found_layout)

@@ -27,42 +27,41 @@ def sorted_slices(df: DataFrame, order: Order) -> DataFrame:
     return pin(ranged.withColumns(marks))
 
 
-def with_row_number(slices: DataFrame, name: str, start: int = 1) -> DataFrame:
-    """Number all rows of ``sorted_slices`` without gaps and without shuffling them again."""
-    sizes = slices.groupBy(SLICE).agg(F.count("*").alias("size"), F.min(SEQUENCE).alias("first"))
-    rows_before = F.sum("size").over(Window.orderBy(SLICE)) - F.col("size")
-    shifts = sizes.select(SLICE, (rows_before + start - F.col("first")).alias("_shift"))
+def with_row_number(rows: DataFrame, slices: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Give rows that stem from ``slices`` their number there, without shuffling them again."""
+    sizes = slices.groupBy(SLICE).agg(F.expr("count(*) AS size"), F.expr(f"min({SEQUENCE}) AS first"))
+    shifts = sizes.selectExpr(SLICE, f"sum(size) OVER (ORDER BY {SLICE}) - size - first AS _shift")
     # One row per shuffle partition, however large the table is.
-    numbered = slices.join(F.broadcast(shifts), SLICE)
-    return numbered.withColumn(name, F.col(SEQUENCE) + F.col("_shift")).drop("_shift")
+    numbered = rows.join(F.broadcast(shifts), SLICE)
+    return numbered.withColumn(name, F.expr(f"{SEQUENCE} + _shift + {start}")).drop("_shift")
+
+
+def one_slice_per_task(rows: DataFrame, slices: DataFrame) -> DataFrame:
+    """Lay out rows for a window within ``slices``. Hashing would give some tasks several slices."""
+    return rows.repartitionById(max(slices.rdd.getNumPartitions(), 1), SLICE)
 
 
 def with_running_total(
     slices: DataFrame, keys: Sequence[str], weight: Column, running: str, total: str
 ) -> DataFrame:
-    """Add to ``sorted_slices`` each group's weight up to and including the row, and its total."""
-    # A struct as the join key lets null be a group like any other.
-    rows = slices.withColumns({"_part": F.struct(*keys, SLICE), "_weight": weight})
-    group = Window.partitionBy(*[f"_part.{key}" for key in keys])
-    up_to_part = F.sum("_weight").over(group.orderBy(f"_part.{SLICE}"))
-    offsets = (
-        rows.groupBy("_part")
-        .agg(F.sum("_weight").alias("_weight"))
-        .select(
-            "_part",
-            (up_to_part - F.col("_weight")).alias("_before"),
-            F.sum("_weight").over(group).alias(total),
-        )
+    """Add to ``sorted_slices`` each group's weight up to and including the row, and its total.
+
+    What a group has gathered in earlier slices enters each slice as one extra, leading row.
+    """
+    rows = slices.withColumn(running, weight)
+    group, own = Window.partitionBy(*keys), F.sum(running)
+    carried = rows.groupBy(*keys, SLICE).agg(
+        (F.sum(own).over(group.orderBy(SLICE)) - own).alias(running), F.sum(own).over(group).alias(total)
     )
-    part = Window.partitionBy("_part").orderBy(SEQUENCE).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(SLICE, *keys).orderBy(SEQUENCE).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        rows.withColumn(running, F.sum("_weight").over(part))
-        .join(offsets, "_part")
-        .withColumn(running, F.col(running) + F.col("_before"))
-        .drop("_part", "_weight", "_before")
+        one_slice_per_task(rows.unionByName(carried, allowMissingColumns=True), slices)
+        .withColumns({running: F.sum(running).over(so_far), total: F.max(total).over(so_far)})
+        .where(F.col(SEQUENCE).isNotNull())
     )
 
 
 def dense_row_id(df: DataFrame, order: Order, name: str, start: int = 0) -> DataFrame:
     """Put in front a column that counts from ``start`` without gaps, in the given order."""
-    return with_row_number(sorted_slices(df, order), name, start).selectExpr(name, *df.columns)
+    slices = sorted_slices(df, order)
+    return with_row_number(slices, slices, name, start).selectExpr(name, *df.columns)

@@ -37,16 +37,16 @@ def count_values(df: DataFrame, keys: Sequence[str], value: str = "value") -> Da
     return df.na.drop(subset=[value]).groupBy(*keys, as_double).agg(F.count("*").alias("weight"))
 
 
-def with_feature_mean(counts: DataFrame) -> DataFrame:
-    """Add to value counts per ``feature`` the feature's ``mean``."""
+def with_feature_mean(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add to each row the ``mean`` of its ``feature``, from the value counts per feature."""
     means = counts.groupBy("feature").agg(F.expr("sum(value * weight) / sum(weight) AS mean"))
     # One row per column of the original table.
-    return counts.join(F.broadcast(means), "feature")
+    return rows.join(F.broadcast(means), "feature")
 
 
 def sample_stddev() -> Column:
     """Aggregate over ``with_feature_mean``: the sample standard deviation."""
-    return F.expr("sqrt(try_divide(sum(weight * pow(value - mean, 2)), sum(weight) - 1))")
+    return F.expr("sqrt(try_divide(sum(weight * (value - mean) * (value - mean)), sum(weight) - 1))")
 
 
 def _ranked(slices: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -79,7 +79,7 @@ def describe_numeric(df: DataFrame, features: Sequence[str]) -> DataFrame:
     counts = count_values(feature_values(df, features), ["feature"])
     slices = sorted_slices(counts, ["feature", "value"])
     summary = (
-        _ranked(with_feature_mean(slices), ["feature"])
+        with_feature_mean(_ranked(slices, ["feature"]), slices)
         .groupBy("feature")
         .agg(
             F.sum("weight").alias("value_count"),
@@ -127,32 +127,30 @@ def cohort_means(df: DataFrame, features: Sequence[str], cohorts: Mapping[str, C
 def correlation_matrix(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Pearson's coefficient per ordered pair of features, over the ``row_count`` complete rows.
 
-    It is null where a feature is constant. Each covariance is computed once, in a single pass.
+    It is null where a feature is constant. Every two features form one group of a narrow
+    aggregate; a single aggregate with a column per pair would be too wide for Spark to compile.
     """
-
-    def covariance(first: str, second: str) -> str:
-        return "covar_pop({}, {})".format(*sorted([sql_name(first), sql_name(second)]))
-
-    def variance(feature: str) -> str:
-        # Rounding can leave a constant column a tiny variance; its extremes are exact.
-        varies = f"min({sql_name(feature)}) < max({sql_name(feature)})"
-        return f"if({varies}, {covariance(feature, feature)}, NULL)"
-
-    size = len(features)
+    last = len(features) - 1
+    values = ", ".join(f"CAST({sql_name(name)} AS DOUBLE)" for name in features)
+    # A row without values keeps every pair in the result even if the table is empty.
+    blank = df.sparkSession.range(1).selectExpr("CAST(NULL AS ARRAY<DOUBLE>) AS v")
+    # Rounding can leave a constant column a tiny variance; its extremes are exact.
+    spreads = "if(min(x) < max(x) AND min(y) < max(y), sqrt(var_pop(x) * var_pop(y)), NULL)"
     names = f"array({', '.join(map(sql_text, features))})"
     return (
         drop_null_keys(df, features)
+        .selectExpr(f"array({values}) AS v")
+        .union(blank)
+        .selectExpr("v", f"explode(sequence(0, {last})) AS a")
+        .selectExpr("v", "a", f"explode(sequence(a, {last})) AS b")
+        .selectExpr("a", "b", "v[a] AS x", "v[b] AS y")
+        .groupBy("a", "b")
+        .agg(F.expr(f"try_divide(covar_pop(x, y), {spreads}) AS r"), F.count("x").alias("row_count"))
+        .selectExpr("*", "explode(array_distinct(array(a, b))) AS first")
         .selectExpr(
-            f"array({', '.join(covariance(a, b) for a in features for b in features)}) AS cells",
-            f"array({', '.join(map(variance, features))}) AS variances",
-            "count(*) AS row_count",
-        )
-        .selectExpr("*", "posexplode(cells) AS (cell, covariance)")
-        .selectExpr("*", f"int(cell DIV {size}) AS a", f"cell % {size} AS b")
-        .selectExpr(
-            f"{names}[a] AS feature_a",
-            f"{names}[b] AS feature_b",
-            "try_divide(covariance, sqrt(variances[a] * variances[b])) AS correlation",
+            f"{names}[first] AS feature_a",
+            f"{names}[a + b - first] AS feature_b",
+            "if(a = b OR abs(r) > 1, sign(r), r) AS correlation",
             "row_count",
         )
     )

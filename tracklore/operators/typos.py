@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklore.operators.joins import skew_join
+from tracklore.operators.layout import spread
 from tracklore.sources.scratch import pin
 
 
@@ -21,8 +22,8 @@ def _halves(texts: DataFrame, lengths: str) -> DataFrame:
 
 
 def _pattern(before: str, after: str) -> str:
-    """SQL: a digest of the texts around a gap, so that long texts do not swell the shuffle."""
-    return f"unhex(md5(concat(length({before}), ':', {before}, {after})))"
+    """SQL: a 128-bit digest of the texts around a gap, so that long texts do not swell the shuffle."""
+    return f"struct(xxhash64({before}, {after}) AS high, xxhash64(1, {after}, {before}) AS low)"
 
 
 def _gap_fillers(known: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def one_edit_matches(unknown: DataFrame, known: DataFrame) -> DataFrame:
     unknown_halves = _halves(unknown, "sequence(length(text) - 1, length(text) + 1)")
     near = pin(skew_join(known_halves, unknown_halves.select("half").distinct(), "half", "left_semi"))
     unknown = skew_join(unknown_halves, near.select("half").distinct(), "half", "left_semi")
-    known, unknown = near.select("text").distinct(), unknown.select("text").distinct()
+    known, unknown = (spread(side.select("text"), "text").distinct() for side in (near, unknown))
 
     gaps = (
         unknown.selectExpr("text", "explode(sequence(0, length(text))) AS kept")

@@ -140,14 +140,15 @@ def song_popularity_ranking(songs: DataFrame) -> DataFrame:
         songs.select("track_id", "genre_category", "popularity", "track_row"),
         [F.desc("popularity"), "track_row"],
     )
-    placed = with_row_number(slices, "overall_place")
     count = slices.agg(F.count("*")).scalar()
     standing = (
-        placed.groupBy("popularity")
+        with_row_number(slices, slices, "overall_place")
+        .groupBy("popularity")
         .agg(F.max("overall_place").alias("last_place"))
         .withColumn("less_popular_pct", (count - F.col("last_place")) * 100.0 / count)
     )
-    placed = with_running_total(placed, ["genre_category"], F.lit(1), "category_place", "_songs")
+    placed = with_running_total(slices, ["genre_category"], F.lit(1), "category_place", "_songs")
+    placed = with_row_number(placed, slices, "overall_place")
     return skew_join(placed, standing, "popularity").select(
         "track_id", "genre_category", "popularity", "overall_place", "category_place",
         "less_popular_pct",

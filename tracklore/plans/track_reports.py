@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from tracklore import rules
 from tracklore.operators import distributions, statistics
 from tracklore.operators.cleaning import filter_compare, nan_to_null, select_numeric
-from tracklore.operators.frequencies import stack_tables, top_k_frequent
-from tracklore.operators.joins import top_k_semi_join
-from tracklore.operators.ordering import head_rows, top_rows
+from tracklore.operators.ordering import first_n_per_group, head_rows, top_rows
 from tracklore.operators.profiling import distinct_counts
 
 # Longer tracks are rare and would squeeze all others into the first bins of a histogram.
@@ -37,17 +35,20 @@ def describe(listings: DataFrame) -> DataFrame:
 
 def top_genres_and_artists(listings: DataFrame, genres: int = 20, artists: int = 10) -> DataFrame:
     """The most listed genres and credits."""
-    rankings = {
-        column: top_k_frequent(listings, column, k).withColumnRenamed(column, "label")
-        for column, k in (("track_genre", genres), ("artists", artists))
-    }
-    return stack_tables("column_name", rankings)
+    counts = (
+        listings.unpivot([], ["track_genre", "artists"], "column_name", "label")
+        .groupBy("column_name", "label")
+        .agg(F.count("*").alias("row_count"))
+    )
+    ranked = first_n_per_group(counts, ["column_name"], [F.desc("row_count"), "label"], max(genres, artists))
+    shown = ranked.where(f"place <= if(column_name = 'artists', {artists}, {genres})")
+    return shown.select("column_name", "place", "label", "row_count")
 
 
 def top_genre_danceability(listings: DataFrame, genres: int = 5) -> DataFrame:
     """Box-plot figures of danceability within the largest genres."""
-    largest = top_k_semi_join(listings, "track_genre", genres)
-    boxes = statistics.box_stats(largest, ["track_genre"], "danceability")
+    # Boxing all genres costs less than a second pass over the listings to pick the largest.
+    boxes = statistics.box_stats(listings, ["track_genre"], "danceability")
     return top_rows(boxes, "row_count", ["track_genre"], genres)
 
 

@@ -89,19 +89,22 @@ def is_complete() -> Column:
 def drop_reasons(catalog: DataFrame) -> DataFrame:
     """For every raw row: ``kept``, or the cleaning step that drops it and the row it loses to."""
     steps = {
-        "exact_copy": (schemas.CATALOG.names, ["track_row"]),
-        "repeated_id": (["track_id"], ["track_row"]),
-        "same_core": (rules.CORE_ATTRIBUTES, ["track_row"]),
-        "other_version": (rules.SONG_KEY, [F.desc("popularity"), "track_row"]),
+        "exact_copy": (schemas.CATALOG.names, "min(track_row)"),
+        "repeated_id": (["track_id"], "min(track_row)"),
+        "same_core": (rules.CORE_ATTRIBUTES, "min(track_row)"),
+        "other_version": (rules.SONG_KEY, "min_by(track_row, struct(-popularity, track_row))"),
     }
     no_rival = F.lit(None).cast(catalog.schema["track_row"].dataType).alias("lost_to_row")
     outcomes = {"incomplete": catalog.where(~is_complete()).select("track_row", no_rival)}
     rows = complete_listings(catalog)
-    for step, (keys, order) in steps.items():
-        winners = keep_first(rows, keys, order).selectExpr(*keys, "track_row AS lost_to_row")
-        compared_later = ("track_row", "lost_to_row", "track_id", *rules.CORE_ATTRIBUTES)
-        judged = pin(skew_join(rows, winners, keys).selectExpr(*compared_later))
-        outcomes[step] = judged.where("track_row != lost_to_row").select("track_row", "lost_to_row")
-        rows = judged.where("track_row = lost_to_row").drop("lost_to_row")
+    for step, (keys, winner) in steps.items():
+        contests = rows.groupBy(*keys).agg(F.expr(f"{winner} AS winner"), F.expr("count(*) AS rivals"))
+        judged = pin(
+            skew_join(rows, contests.where("rivals > 1"), keys, "left").selectExpr(
+                "track_row", "nullif(winner, track_row) AS lost_to_row", "track_id", *rules.CORE_ATTRIBUTES
+            )
+        )
+        outcomes[step] = judged.where("lost_to_row IS NOT NULL").select("track_row", "lost_to_row")
+        rows = judged.where("lost_to_row IS NULL")
     outcomes["kept"] = rows.select("track_row", no_rival)
     return stack_tables("outcome", outcomes).select("track_row", "outcome", "lost_to_row")

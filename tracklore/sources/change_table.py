@@ -57,11 +57,14 @@ class ChangeTable:
         return parts[0][0] if parts else None
 
     def apply(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store changed rows and return them. Batch numbers must rise, or repeat the last one."""
-        path = self._write(rows, batch, "changes")
-        if len(self._live_parts()) > self.compact_every:
-            self._write(self.read(), batch, "whole")
-        return self.spark.read.schema(self.schema).parquet(path)
+        """Store changed rows and return them. Batch numbers must rise, or repeat the last one.
+
+        Only earlier batches are compacted, so the rows that this one outranks stay visible to it.
+        """
+        parts = self._live_parts()
+        if len(parts) >= self.compact_every and parts[0][0] < batch:
+            self._write(self.read(), parts[0][0], "whole")
+        return self.spark.read.schema(self.schema).parquet(self._write(rows, batch, "changes"))
 
     def stored_rows(self) -> DataFrame:
         """The current rows together with outranked ones. Unlike ``read``, this shuffles nothing."""

@@ -9,6 +9,7 @@ A file may also come as a subfolder ``<name>.parts`` of pieces cut at line ends.
 read in name order as the one file ``<name>``.
 """
 
+from collections import defaultdict
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -19,7 +20,7 @@ from tracklore.functions.text import sql_name, sql_text
 from tracklore.operators.joins import skew_join
 from tracklore.sources.csv_files import parse_as, unless_marker
 from tracklore.sources.files import Location
-from tracklore.sources.scratch import pin
+from tracklore.sources.scratch import pin, pin_as_table
 
 ACCEPTED, BAD_HEADER = "accepted", "bad_header"
 WRONG_FIELD_COUNT, BAD_VALUE = "wrong_field_count", "bad_value"
@@ -47,13 +48,14 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     folder_depth = root.depth() - root.is_file()
     outside_name = rf"\A[^:/]+:(//[^/]*)?(/[^/]+){{{folder_depth}}}/|\.parts/[^/]*\z"
     encoded_name = F.regexp_replace("_metadata.file_path", outside_name, "")
+    has_quote = F.col("value").contains('"')
     return lines.select(
         F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.struct("_metadata.file_name", "_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
         F.col("value").alias("text"),
-        F.col("value").rlike(_ENDS_INSIDE_QUOTES).alias("opens"),
-        F.concat(F.lit('"'), "value").rlike(_ENDS_INSIDE_QUOTES).alias("stays_open"),
+        (has_quote & F.col("value").rlike(_ENDS_INSIDE_QUOTES)).alias("opens"),
+        (~has_quote | F.concat(F.lit('"'), "value").rlike(_ENDS_INSIDE_QUOTES)).alias("stays_open"),
     )
 
 
@@ -90,7 +92,8 @@ def _block_starts(lines: DataFrame) -> DataFrame:
         _carry_quotes(blocks, in_file)
         .withColumn("starts_open", F.lag("opens", default=False).over(in_file))
         .withColumn("records_before", F.sum(record_ends).over(in_file) - record_ends)
-        .select("file_name", "block", "first_line", "starts_open", "records_before")
+        .withColumn("block_no", F.row_number().over(in_file))
+        .select("file_name", "block", "block_no", "first_line", "starts_open", "records_before")
     )
 
 
@@ -103,21 +106,17 @@ def read_delivery(spark: SparkSession, path: str) -> Delivery:
     in_block = Window.partitionBy("file_name", "block").orderBy("line")
     # Pinned so that lines and block totals refer to the same split of the files.
     lines = _carry_quotes(pin(_read_lines(spark, path)), in_block)
-    blocks = pin(_block_starts(lines))
+    blocks = pin_as_table(_block_starts(lines))
 
     ends_record = F.expr("NOT if(starts_open, stays_open, opens)")
     ends_before = F.count_if(ends_record).over(in_block.rowsBetween(Window.unboundedPreceding, -1))
-    starts_record = F.coalesce(F.lag(ends_record).over(in_block), ~F.col("starts_open"))
-    numbered = lines.join(blocks.drop("first_line"), ["file_name", "block"]).withColumns(
-        {"record_no": F.col("records_before") + ends_before, "whole": starts_record & ends_record}
-    )
-    pieces_in_order = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
-    joined = (
-        numbered.where("NOT whole")
+    lines_in_order = F.sort_array(F.collect_list(F.struct("block_no", "line", "text")))
+    records = (
+        lines.join(blocks.drop("first_line"), ["file_name", "block"])
+        .withColumn("record_no", F.col("records_before") + ends_before)
         .groupBy("file_name", "record_no")
-        .agg(F.array_join(pieces_in_order["text"], "\n").alias("text"))
+        .agg(F.array_join(lines_in_order["text"], "\n").alias("text"))
     )
-    records = numbered.where("whole").select(*joined.columns).unionByName(joined)
     header = _without_carriage_return(F.min_by("first_line", "block"))
     return Delivery(
         blocks.groupBy("file_name").agg(header.alias("header")),
@@ -156,21 +155,28 @@ def check_headers(delivery: Delivery, schema: StructType) -> DataFrame:
 def check_records(delivery: Delivery, schema: StructType) -> DataFrame:
     """Every record with its ``verdict`` and the schema's typed columns, valid if it is accepted."""
     layouts = check_headers(delivery, schema).drop("header")
+    texts_by_type, columns = defaultdict(list), []
     # Fields are counted from the end, which skips an index column if there is one.
-    texts = [f"try_element_at(fields, {index - len(schema)})" for index in range(len(schema))]
-    values = [parse_as(text, field.dataType.simpleString()) for text, field in zip(texts, schema)]
-    names = [sql_name(name) for name in schema.names]
-    misfit = " OR ".join(f"{name} IS NULL AND {text} IS NOT NULL" for name, text in zip(names, texts))
+    for index, field in enumerate(schema, start=-len(schema)):
+        kind = field.dataType.simpleString()
+        columns.append(f"`all {kind}`[{len(texts_by_type[kind])}].value AS {sql_name(field.name)}")
+        texts_by_type[kind].append(f"try_element_at(fields, {index})")
+    # One parser per type, not per column, keeps the generated code small enough to be compiled.
+    parsed = [
+        f"transform(array({', '.join(texts)}), t -> struct(t, {parse_as('t', kind)} AS value)) AS `all {kind}`"
+        for kind, texts in texts_by_type.items()
+    ]
+    misfits = [f"exists(`all {kind}`, f -> f.t IS NOT NULL AND f.value IS NULL)" for kind in texts_by_type]
     verdict = f"""CASE WHEN field_count IS NULL THEN '{BAD_HEADER}'
                        WHEN size(fields) != field_count THEN '{WRONG_FIELD_COUNT}'
-                       WHEN {misfit} THEN '{BAD_VALUE}' ELSE '{ACCEPTED}' END"""
+                       WHEN {' OR '.join(misfits)} THEN '{BAD_VALUE}' ELSE '{ACCEPTED}' END"""
     fields = f"transform({_split_fields('text')}, field -> {unless_marker('field')})"
     return (
         skew_join(delivery.records, layouts, "file_name")
         # Exploding a one-element array keeps later filters from splitting the record again.
         .selectExpr("*", f"explode(array({fields})) AS fields")
-        .selectExpr("*", *[f"{value} AS {name}" for value, name in zip(values, names)])
-        .selectExpr(*delivery.records.columns, f"{verdict} AS verdict", *names)
+        .selectExpr("*", *parsed)
+        .selectExpr(*delivery.records.columns, f"{verdict} AS verdict", *columns)
     )
 
 

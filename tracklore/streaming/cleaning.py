@@ -1,10 +1,14 @@
 """Cleaning while raw rows keep arriving. The results equal those of the batch plans."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from tracklore import rules, schemas
 from tracklore.operators.cleaning import empty_table
 from tracklore.operators.joins import skew_join
+from tracklore.operators.ordering import keep_first
 from tracklore.plans import awards, tracks
 from tracklore.sources.change_table import ChangeTable
 from tracklore.streaming.jobs import LatestRows, StreamJob, append_rows, each_batch
@@ -18,8 +22,14 @@ def award_cleaning(raw: DataFrame, excluded_categories: DataFrame, folder: str)
     return StreamJob([*kept.sinks, *dropped.sinks], kept.result)
 
 
-def _sharing(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
-    return skew_join(rows, others.select(*keys).distinct(), keys, "left_semi")
+@contextmanager
+def _measured(keys: DataFrame) -> Iterator[DataFrame]:
+    """Cached keys. Spark then knows their size and, if they are few, joins without a shuffle."""
+    try:
+        keys.persist().count()
+        yield keys
+    finally:
+        keys.unpersist()
 
 
 def track_cleaning(catalog: DataFrame, genre_map: DataFrame, folder: str) -> StreamJob:
@@ -35,21 +45,16 @@ def track_cleaning(catalog: DataFrame, genre_map: DataFrame, folder: str) -> Str
     songs = LatestRows(spark, folder, layout, song_key)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        arrived = tracks.first_listings(batch).persist()
-        known = listings.stored_rows().unionByName(arrived)
-        touched = _sharing(known, arrived, ["track_id"]).select(*song_key).distinct().persist()
-        rivals = tracks.first_listings(_sharing(known, _sharing(known, touched, song_key), ["track_id"]))
-        winners = tracks.label_songs(tracks.best_versions(rivals), genre_map)
-        # A song without a winner is stored without a track, which marks it as gone. The songs are
-        # written first: once the listings are compacted, a repeat could not find that song again.
-        songs.upsert(touched.join(winners, song_key, "left"), batch_id)
-        listings.apply(arrived, batch_id)
-        touched.unpersist()
-        arrived.unpersist()
-
-    def process_once(batch: DataFrame, batch_id: int) -> None:
-        if listings.last_batch() != batch_id:
-            process(batch, batch_id)
-
-    sink = each_batch(catalog, folder, process_once)
+        arrived = listings.apply(tracks.first_listings(batch), batch_id)
+        known = listings.stored_rows()
+        moved = known.join(arrived, "track_id", "left_semi").select(*song_key).distinct()
+        with _measured(moved) as touched:
+            contenders = skew_join(known, touched, song_key, "left_semi").select("track_id")
+            with _measured(contenders) as rival_ids:
+                rivals = keep_first(known.join(rival_ids, "track_id", "left_semi"), ["track_id"], ["track_row"])
+                winners = tracks.best_versions(tracks.label_songs(rivals, genre_map))
+                # A song without a winner is stored without a track, which marks it as gone.
+                songs.upsert(touched.join(winners, song_key, "left"), batch_id)
+
+    sink = each_batch(catalog, folder, process)
     return StreamJob([sink], lambda: songs.read().where("track_id IS NOT NULL"))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklore.functions.responses import RATE_LIMITED, wait_seconds
+from tracklore.functions.responses import RATE_LIMITED, is_answered, wait_seconds
 from tracklore.operators.frequencies import stack_tables
 from tracklore.operators.joins import skew_join
-from tracklore.plans.artists import artist_mentions, is_answered, profile_entries
+from tracklore.plans.artists import artist_mentions, profile_entries
 from tracklore.sources.change_table import ChangeTable
 from tracklore.streaming.jobs import LatestRows, StreamJob, each_batch, upsert_aggregate
 
