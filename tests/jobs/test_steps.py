@@ -45,4 +45,4 @@ def test_cleaning_saves_and_reports(spark, catalog, warehouse, caplog):
     caplog.set_level(logging.INFO, "tracklore")
     steps.clean_tracks(catalog, default_genre_map(spark), warehouse)
     assert column(warehouse.read("songs"), "track_id") == ["T1"]
-    assert "2 rows in, 1 songs out" in caplog.text
+    assert "catalog: 2, songs: 1" in caplog.text

@@ -22,6 +22,15 @@ def test_a_hot_key_is_split_where_a_plain_join_would_not_be(spark, settings):
     assert "skew=true" in final_plan(split)
 
 
+def test_keys_that_are_hot_on_the_right_give_the_rows_of_a_plain_left_join(spark):
+    left = table(spark, "key string, id int", [("hot", 1), ("hot", 2), ("cold", 3), ("alone", 4), (None, 5)])
+    keys = ["hot"] * 9 + ["unwanted"] * 9 + [None] * 9 + ["cold"] * 2
+    right = table(spark, "other int, key string", enumerate(keys))
+    joined = joins.many_to_many_left_join(left, right, "key", hot_rows=5)
+    assert "Inner" in final_plan(joined)
+    assert_same_rows(joined.collect(), left.join(right, "key", "left").collect())
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(SchemaError, match="same type"):
         joins.skew_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), "id")

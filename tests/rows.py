@@ -3,11 +3,11 @@
 import json
 from datetime import datetime, timedelta
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tracklore.operators.literals import small_table
+
 START = datetime(2025, 3, 1)
 
 TRACK = {
@@ -21,8 +21,8 @@ TRACK = {
 def table(spark: SparkSession, schema: StructType | str, rows) -> DataFrame:
     """A table of tuples, or of dicts in which the columns left out are null."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    tuples = [map(row.get, schema.names) if isinstance(row, dict) else row for row in rows]
+    return small_table(spark, schema, tuples)
 
 
 def column(df: DataFrame, name: str, order_by: str | None = None) -> list:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tracklore import schemas
 from tracklore.jobs import analysis, steps, upkeep
 from tracklore.jobs.daily import DailyJob
+from tracklore.jobs.runs import stage_report
 from tracklore.queries.registry import QUERIES
 from tracklore.session import build_session
 from tracklore.sources.csv_delivery import read_delivery, summarize_delivery
@@ -51,7 +52,7 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         replace_table=options.replace_table,
         **{name: read_source(spark, options.rules, name) for name in rule_tables},
     )
-    return spark.createDataFrame(job.run(options.run_id, options.stop_after))
+    return stage_report(spark, job.run(options.run_id, options.stop_after))
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

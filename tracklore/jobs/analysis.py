@@ -3,9 +3,11 @@
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from tracklore import schemas
+from tracklore.operators.literals import small_table
 from tracklore.plans import award_reports, awards, quality, track_reports, tracks
 from tracklore.sources.tables import TableStore, Warehouse
 
@@ -61,6 +63,7 @@ def _analyse(
     prepared_reports: Mapping[str, Plan],
     target: Warehouse,
 ) -> DataFrame:
+    @inheritable_thread_target(target.spark)
     def publish(name: str, plan: Plan, source: DataFrame) -> tuple[str, int]:
         return name, target.save(name, plan(source)).count()
 
@@ -71,7 +74,7 @@ def _analyse(
         prepared = target.save(prepared_name, prepare(raw))
         started += [pool.submit(publish, name, plan, prepared) for name, plan in prepared_reports.items()]
         written = [(prepared_name, prepared.count()), *[report.result() for report in started]]
-    return target.spark.createDataFrame(written, "report string, row_count bigint")
+    return small_table(target.spark, "report string, row_count bigint", written)
 
 
 def analyse_tracks(source: TableStore, target: Warehouse, table: str = "tracks_raw") -> DataFrame:

@@ -10,6 +10,9 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame, SparkSession
+
+from tracklore.operators.literals import small_table
 from tracklore.sources.files import Location
 
 log = logging.getLogger(__name__)
@@ -29,6 +32,11 @@ class StageRecord(NamedTuple):
     row_count: int
 
 
+def stage_report(spark: SparkSession, records: list[StageRecord]) -> DataFrame:
+    """The records of a run as a table."""
+    return small_table(spark, "stage string, attempt int, row_count bigint", records)
+
+
 @contextmanager
 def exclusive_run(
     folder: Location, lease_seconds: float = DEFAULT_LEASE_SECONDS

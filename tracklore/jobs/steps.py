@@ -1,6 +1,6 @@
 """The steps from sources to the merged table, each usable as a job of its own.
 
-A step saves its result in a warehouse, logs its row counts, and returns the saved rows.
+A step logs its row counts. Those before the merge save their result and return the saved rows.
 """
 
 import logging
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tracklore import schemas
 from tracklore.functions.responses import is_answered
 from tracklore.operators.cleaning import require_columns
+from tracklore.operators.frequencies import stack_tables
 from tracklore.plans import artists, awards, merge, tracks
 from tracklore.sources import csv_delivery
 from tracklore.sources.lookup import LookupService
@@ -22,6 +23,13 @@ log = logging.getLogger(__name__)
 DEFAULT_ARTIST_LIMIT = 100
 
 
+def _log_row_counts(step: str, **tables: DataFrame | None) -> None:
+    """Count the rows of all the tables in a single Spark job."""
+    present = {name: df.select() for name, df in tables.items() if df is not None}
+    counts = dict(stack_tables("name", present).groupBy("name").count().collect())
+    log.info("%s, rows of %s", step, ", ".join(f"{name}: {counts.get(name, 0)}" for name in tables))
+
+
 def ingest_catalog(spark: SparkSession, csv_folder: str, target: Warehouse) -> DataFrame:
     """Load delivered CSV files as table ``catalog``, keyed by file name and record number.
 
@@ -43,14 +51,14 @@ def ingest_catalog(spark: SparkSession, csv_folder: str, target: Warehouse) -> D
 def clean_tracks(catalog: DataFrame, genre_map: DataFrame, target: Warehouse) -> DataFrame:
     """Save one labelled row per song as table ``songs``."""
     songs = target.save("songs", tracks.clean_tracks(catalog, genre_map))
-    log.info("Track cleaning: %d rows in, %d songs out", catalog.count(), songs.count())
+    _log_row_counts("Track cleaning", catalog=catalog, songs=songs)
     return songs
 
 
 def clean_awards(raw: DataFrame, excluded_categories: DataFrame, target: Warehouse) -> DataFrame:
     """Save the nominations that name an artist as table ``nominations``."""
     nominations = target.save("nominations", awards.clean_awards(raw, excluded_categories))
-    log.info("Award cleaning: %d rows in, %d nominations out", raw.count(), nominations.count())
+    _log_row_counts("Award cleaning", awards=raw, nominations=nominations)
     return nominations
 
 
@@ -79,7 +87,7 @@ def discover_artists(
     wanted = artists.catalog_artists(catalog, track_calls, artist_limit)
     artist_calls = _look_up(service, "artists", wanted, "artist_id", "artist_id")
     profiles = target.save("profiles", artists.profiles_of(wanted, artist_calls))
-    log.info("Artist discovery: %d profiles found", profiles.count())
+    _log_row_counts("Artist discovery", profiles=profiles)
     return profiles
 
 
@@ -87,11 +95,9 @@ def merge_sources(
     songs: DataFrame | None,
     nominations: DataFrame | None,
     profiles: DataFrame | None,
-    target: Warehouse,
     profile_order: str = "profile_row",
 ) -> DataFrame:
-    """Save the numbered join of the three sources as table ``merged``."""
-    merged = target.save("merged", merge.merge_catalog(songs, nominations, profiles, profile_order))
-    counts = [0 if df is None else df.count() for df in (songs, nominations, profiles, merged)]
-    log.info("Merge: %d songs, %d nominations and %d profiles in, %d rows out", *counts)
+    """The numbered join of the three sources. Where it is stored is up to the caller."""
+    merged = merge.merge_catalog(songs, nominations, profiles, profile_order)
+    _log_row_counts("Merge", songs=songs, nominations=nominations, profiles=profiles, merged=merged)
     return merged

@@ -1,16 +1,15 @@
 """Songs as points in the space of their audio features: neighbours, clusters and main axes."""
 
 import json
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklore.models.store import save_model, saved_model
+from tracklore.operators.literals import small_table
 from tracklore.operators.neighbours import nearest_neighbours
 from tracklore.operators.statistics import correlation_matrix
 from tracklore.rules import AUDIO_FEATURES, AUDIO_MEASURES
@@ -19,7 +18,8 @@ from tracklore.sources.scratch import pin
 Point = list[float]
 
 _SEEDING_SAMPLE = 20_000
-_SEEDING_RESTARTS = 4
+_SEEDING_RESTARTS = 8
+_SEEDING_ITERATIONS = 40
 _MAX_REFINEMENTS = 100
 _SETTLED_SHARE = 0.01
 
@@ -68,18 +68,38 @@ def _with_nearest(sounds: DataFrame, centres: list[Point], name: str) -> DataFra
     return measured.withColumn(name, F.expr("int(array_position(squares, array_min(squares))) - 1"))
 
 
+def _k_means(points: np.ndarray, k: int, seed: int) -> tuple[float, np.ndarray]:
+    """The cost and centres of one k-means++ run on a sample; fewer centres if points run out."""
+    draw = np.random.default_rng(seed)
+
+    def squares_to(centres: np.ndarray) -> np.ndarray:
+        return np.stack([((points - centre) ** 2).sum(axis=1) for centre in centres])
+
+    centres = draw.choice(points, 1)
+    while len(centres) < k and (squares := squares_to(centres).min(axis=0)).any():
+        centres = np.vstack([centres, draw.choice(points, p=squares / squares.sum())])
+    for _ in range(_SEEDING_ITERATIONS):
+        nearest = squares_to(centres).argmin(axis=0)
+        centres = np.stack([points[nearest == number].mean(axis=0) for number in np.unique(nearest)])
+    return squares_to(centres).min(axis=0).sum(), centres
+
+
 def _starting_centres(sounds: DataFrame, songs: int, k: int) -> list[Point]:
-    """The best of several k-means runs on a sample of fixed size."""
-    drawn = F.pmod(F.xxhash64("track_id"), F.lit(songs // _SEEDING_SAMPLE + 1)) == 0
-    features = array_to_vector(F.array(*AUDIO_FEATURES)).alias("features")
-    sample = pin(sounds.where(drawn).repartition(2, "track_id").select(features))
-    if sample.distinct().count() < 2:
-        # Spark's k-means fails on a single point. The refinement adds the missing centres.
-        return [[0.0] * len(AUDIO_FEATURES)]
-    with ThreadPoolExecutor(_SEEDING_RESTARTS) as pool:
-        runs = list(pool.map(lambda seed: KMeans(k=k, seed=seed).fit(sample), range(_SEEDING_RESTARTS)))
-    best = min(runs, key=lambda run: run.summary.trainingCost)
-    return [centre.tolist() for centre in best.clusterCenters()]
+    """The best of several runs on a sample of fixed size, each run in a task of its own.
+
+    Spark's own k-means has no restarts and takes no starting centres, so it could only guard
+    against a poor start by clustering all songs many times.
+    """
+
+    def run(sample: pa.Table) -> pa.Table:
+        ordered = sample.sort_by("track_id").select(AUDIO_FEATURES)
+        cost, centres = _k_means(np.column_stack(ordered.columns), k, sample["seed"][0].as_py())
+        return pa.table({"cost": [cost], "centres": [centres.tolist()]})
+
+    sample = sounds.where(f"pmod(xxhash64(track_id), {songs // _SEEDING_SAMPLE + 1}) = 0")
+    copies = sample.selectExpr("*", f"explode(sequence(1, {_SEEDING_RESTARTS})) AS seed")
+    runs = copies.repartitionById(_SEEDING_RESTARTS, "seed").groupBy("seed")
+    return min(runs.applyInArrow(run, "cost double, centres array<array<double>>").collect()).centres
 
 
 @dataclass(frozen=True)
@@ -158,4 +178,4 @@ def principal_components(listings: DataFrame, components: int = 3) -> DataFrame:
             loadings = (vector * np.sign(vector[np.abs(vector).argmax()])).tolist()
             rows += [(number, name, loading, share) for name, loading in zip(AUDIO_MEASURES, loadings)]
     layout = "component int, feature string, loading double, explained_share double"
-    return listings.sparkSession.createDataFrame(rows, layout)
+    return small_table(listings.sparkSession, layout, rows)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from tracklore.functions.text import sql_name, strip_text
+from tracklore.operators.literals import empty_table
 
 _COMPARISONS = {
     "<": operator.lt,
@@ -37,11 +38,6 @@ def require_columns(df: DataFrame, columns: Iterable[str], table: str = "The tab
     return df
 
 
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table without rows that the optimiser recognises as empty."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
 def select_required(spark: SparkSession, df: DataFrame | None, schema: StructType) -> DataFrame:
     """The schema's columns of an optional table; no rows if it is absent or lacks one of them."""
     if df is None or missing_columns(df, schema.names):

@@ -13,6 +13,9 @@ from tracklore.operators.ordering import keep_first
 
 log = logging.getLogger(__name__)
 
+# Any further key holds less than a thousandth of the rows.
+_MOST_HOT_KEYS = 1000
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -33,6 +36,23 @@ def skew_join(
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def many_to_many_left_join(
+    left: DataFrame, right: DataFrame, key: str, hot_rows: int = 100_000
+) -> DataFrame:
+    """A left join that can also be split where a key has over ``hot_rows`` rows on the right.
+
+    Spark splits only the left side of a left join. But a key that is hot on the right is sure to
+    match, so the hottest ones take an inner join, of which both sides can be split.
+    """
+    hottest = top_k_frequent(right, key, _MOST_HOT_KEYS).collect()
+    hot_keys = [row[key] for row in hottest if row.row_count > hot_rows]
+    if not hot_keys:
+        return skew_join(left, right, key, "left")
+    is_hot = F.col(key).isin(hot_keys).eqNullSafe(True)
+    usual = skew_join(left.where(~is_hot), right.where(~is_hot), key, "left")
+    return usual.unionByName(skew_join(left.where(is_hot), right.where(is_hot), key))
+
+
 def normalized_left_join(
     left: DataFrame,
     right: DataFrame,
@@ -51,7 +71,7 @@ def normalized_left_join(
         return rename_columns(side, {name: name + suffix for name in clashes})
 
     left, right = keyed(left, left_on, suffixes[0]), keyed(right, right_on, suffixes[1])
-    return skew_join(left, right, "_folded", "left").drop("_folded")
+    return many_to_many_left_join(left, right, "_folded").drop("_folded")
 
 
 def first_per_name(

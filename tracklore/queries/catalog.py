@@ -51,7 +51,7 @@ def merge_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned songs with their nominations and their first artist's followers, numbered."""
     inputs = Inputs(spark, folder)
     songs, nominations = pin(inputs.labelled_songs()), pin(inputs.nominations())
-    return steps.merge_sources(songs, nominations, inputs["artists_raw"], scratch_warehouse(spark))
+    return steps.merge_sources(songs, nominations, inputs["artists_raw"])
 
 
 def sql_type_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tracklore.operators.cleaning import empty_table
+from tracklore.operators.literals import empty_table
 from tracklore.operators.ordering import Order, keep_first
 from tracklore.sources.files import Location
 from tracklore.sources.versions import current_version, publish_version

@@ -38,8 +38,12 @@ class Location:
         system, path = self._resolve()
         if not system.exists(path):
             return []
-        entries = system.listStatus(path)
-        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+        # Fetching the entries one by one is slow, so they come as one text: {folder/a,folder/b}
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+        listing = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        entries = listing.split(f"{paths[0].getParent()}/")[1:] if len(paths) else []
+        return sorted(entry[:-1] for entry in entries)
 
     def modified_at(self) -> float:
         """The time of the last change, in seconds since the epoch."""

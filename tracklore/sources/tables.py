@@ -16,8 +16,9 @@ from pyspark.sql.types import (
 )
 
 from tracklore import rules, schemas
-from tracklore.functions.text import sql_name, sql_text
+from tracklore.functions.text import sql_name
 from tracklore.operators.cleaning import SchemaError, require_columns
+from tracklore.operators.literals import small_table
 from tracklore.operators.profiling import require_key
 from tracklore.sources.files import Location
 from tracklore.sources.versions import current_version, publish_version
@@ -115,19 +116,14 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return Warehouse(spark, folder).read(name, schemas.SOURCE_TABLES[name])
 
 
-def _text_table(spark: SparkSession, rows: list[tuple[str, ...]], schema: StructType) -> DataFrame:
-    values = ", ".join("(" + ", ".join(map(sql_text, row)) + ")" for row in rows)
-    return spark.sql(f"VALUES {values}").toDF(*schema.names)
-
-
 def default_genre_map(spark: SparkSession) -> DataFrame:
     """The built-in genre categories as a rule table."""
     categories = rules.GENRE_CATEGORIES.items()
     rows = [(genre, category) for category, genres in categories for genre in genres]
-    return _text_table(spark, rows, schemas.GENRE_MAP)
+    return small_table(spark, schemas.GENRE_MAP, rows)
 
 
 def default_excluded_categories(spark: SparkSession) -> DataFrame:
     """The built-in excluded award categories as a rule table."""
     rows = [(category,) for category in rules.EXCLUDED_CATEGORIES]
-    return _text_table(spark, rows, schemas.CATEGORY_LIST)
+    return small_table(spark, schemas.CATEGORY_LIST, rows)

@@ -6,8 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from tracklore import rules, schemas
-from tracklore.operators.cleaning import empty_table
 from tracklore.operators.joins import skew_join
+from tracklore.operators.literals import empty_table
 from tracklore.operators.ordering import keep_first
 from tracklore.plans import awards, tracks
 from tracklore.sources.change_table import ChangeTable

@@ -4,9 +4,11 @@ No job sets a watermark, because in this domain no row is too late to count. Eve
 checkpoint next to its tables, so starting it again on the same folder resumes it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -18,11 +20,22 @@ from tracklore.sources.change_table import ChangeTable
 def file_stream(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder.
+    """The Parquet files that arrive in a folder."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
+def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
+    """Each id once, however often and however late it is delivered again.
 
-    Limiting the files per batch also limits how many rows a hot key can bring to one task.
+    Spark's streaming deduplication shuffles every copy, so copies that lie close together are
+    dropped before it: a flood of one id then reaches its task as a trickle.
     """
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[id_column], return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column])
 
 
 @dataclass(frozen=True)

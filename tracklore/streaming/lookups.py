@@ -8,38 +8,36 @@ from tracklore.operators.frequencies import stack_tables
 from tracklore.operators.joins import skew_join
 from tracklore.plans.artists import artist_mentions, profile_entries
 from tracklore.sources.change_table import ChangeTable
-from tracklore.streaming.jobs import LatestRows, StreamJob, each_batch, upsert_aggregate
+from tracklore.streaming.jobs import LatestRows, StreamJob, each_batch, first_deliveries, upsert_aggregate
 
 PROFILE_DUE_HOURS = 168
 
 
+def _outcomes(calls: DataFrame, endpoint: str) -> DataFrame:
+    """Each call once, reduced to its hour and what came of it."""
+    outcomes = calls.select(
+        "call_id",
+        # Unlike date_trunc, this does not pass through the session's time zone.
+        F.expr("timestampadd(HOUR, hour(called_at), to_timestamp_ntz(date(called_at))) AS hour_start"),
+        is_answered(endpoint).alias("answered"),
+        F.col("http_status").eqNullSafe(RATE_LIMITED).alias("rate_limited"),
+        F.size("requested_ids").alias("ids"),
+        wait_seconds().alias("wait_seconds"),
+    )
+    return first_deliveries(outcomes, "call_id")
+
+
 def lookup_health(track_calls: DataFrame, artist_calls: DataFrame, folder: str) -> StreamJob:
     """Keep hourly totals per endpoint: calls by outcome, ids skipped and seconds spent waiting."""
-    outcomes = {
-        endpoint: calls.select(
-            "call_id",
-            # Unlike date_trunc, this does not pass through the session's time zone.
-            F.expr("timestampadd(HOUR, hour(called_at), to_timestamp_ntz(date(called_at))) AS hour_start"),
-            is_answered(endpoint).alias("answered"),
-            F.col("http_status").eqNullSafe(RATE_LIMITED).alias("rate_limited"),
-            F.size("requested_ids").alias("ids"),
-            wait_seconds().alias("wait_seconds"),
-        )
-        for endpoint, calls in (("tracks", track_calls), ("artists", artist_calls))
-    }
+    outcomes = {"tracks": _outcomes(track_calls, "tracks"), "artists": _outcomes(artist_calls, "artists")}
     keys = ["endpoint", "hour_start"]
-    totals = (
-        stack_tables("endpoint", outcomes)
-        .dropDuplicates(["endpoint", "call_id"])
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("calls"),
-            F.count_if("answered").alias("answered"),
-            F.count_if("rate_limited").alias("rate_limited"),
-            F.expr("count_if(NOT answered AND NOT rate_limited) AS failed"),
-            F.expr("sum(if(answered, 0, ids)) AS skipped_ids"),
-            F.sum("wait_seconds").alias("wait_seconds"),
-        )
+    totals = stack_tables("endpoint", outcomes).groupBy(*keys).agg(
+        F.count("*").alias("calls"),
+        F.count_if("answered").alias("answered"),
+        F.count_if("rate_limited").alias("rate_limited"),
+        F.expr("count_if(NOT answered AND NOT rate_limited) AS failed"),
+        F.expr("sum(if(answered, 0, ids)) AS skipped_ids"),
+        F.sum("wait_seconds").alias("wait_seconds"),
     )
     return upsert_aggregate(totals, keys, folder)
 

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from tracklore.functions.text import first_token, normalize_key
 from tracklore.operators.cleaning import drop_null_keys
-from tracklore.operators.joins import first_per_name
+from tracklore.operators.joins import first_per_name, skew_join
+from tracklore.operators.literals import empty_table
 from tracklore.plans.merge import nomination_totals
 from tracklore.plans.tracks import with_genre_category
+from tracklore.sources.change_table import ChangeTable
 from tracklore.sources.scratch import pin_as_table
-from tracklore.streaming.jobs import StreamJob, append_rows, upsert_aggregate
+from tracklore.streaming.jobs import StreamJob, each_batch, first_deliveries, upsert_aggregate
 
 LATE_AFTER_HOURS = 48
 
@@ -44,43 +46,45 @@ def enriched_updates(
     folder: str,
 ) -> StreamJob:
     """Append each update of a listed track once, with genre category, award matches and followers."""
+    spark = updates.sparkSession
     # Reduced to one row per key when the job starts, rather than again for every batch.
     awards = pin_as_table(nomination_totals(nominations, "nominee", "folded_title"))
-    followers = pin_as_table(
-        first_per_name(profiles, "artist_name", "profile_row", ["followers"], "first_artist")
-    )
+    followers = pin_as_table(first_per_name(profiles, "artist_name", "profile_row", ["followers"], "first_artist"))
     listed = drop_null_keys(updates, ["track_id", "track_name", "artists"]).where("removed IS NOT TRUE")
-    first_deliveries = listed.select(
+    keyed = listed.select(
         "update_id",
         "track_id",
         "track_genre",
         normalize_key("track_name").alias("folded_title"),
         normalize_key(first_token("artists")).alias("first_artist"),
-    ).dropDuplicates(["update_id"])
-    enriched = (
-        with_genre_category(first_deliveries, genre_map)
-        .join(awards, "folded_title", "left")
-        .join(followers, "first_artist", "left")
-        .select("update_id", "track_id", "genre_category", "nominations", "wins", "followers")
     )
-    return append_rows(enriched.na.fill(0), folder)
+
+    def enrich(rows: DataFrame) -> DataFrame:
+        rows = skew_join(with_genre_category(rows, genre_map), awards, "folded_title", "left")
+        rows = skew_join(rows, followers, "first_artist", "left").na.fill(0)
+        return rows.select("update_id", "track_id", "genre_category", "nominations", "wins", "followers")
+
+    no_rows = empty_table(spark, keyed.schema)
+    table = ChangeTable(spark, f"{folder}/rows", enrich(no_rows).schema, ["update_id"], ["update_id"])
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        # A stateful stream's own session cannot split hot keys. The union moves the batch to ours.
+        table.apply(enrich(no_rows.unionByName(batch)), batch_id)
+
+    return StreamJob([each_batch(first_deliveries(keyed, "update_id"), folder, append)], table.stored_rows)
 
 
 def genre_activity(updates: DataFrame, genre_map: DataFrame, folder: str) -> StreamJob:
     """Keep daily counts of updates per genre category, with the late arrivals counted apart."""
-    first_deliveries = (
-        updates.where("removed IS NOT TRUE")
-        .selectExpr(
-            "update_id",
-            "track_genre",
-            "popularity",
-            "date(changed_at) AS changed_on",
-            f"received_at > changed_at + INTERVAL {LATE_AFTER_HOURS} HOURS AS late",
-        )
-        .dropDuplicates(["update_id"])
+    changes = updates.where("removed IS NOT TRUE").selectExpr(
+        "update_id",
+        "track_genre",
+        "popularity",
+        "date(changed_at) AS changed_on",
+        f"received_at > changed_at + INTERVAL {LATE_AFTER_HOURS} HOURS AS late",
     )
     keys = ["changed_on", "genre_category"]
-    totals = with_genre_category(first_deliveries, genre_map).groupBy(*keys).agg(
+    totals = with_genre_category(first_deliveries(changes, "update_id"), genre_map).groupBy(*keys).agg(
         F.expr("count_if(NOT late) AS updates"),
         F.expr("avg(if(late, NULL, popularity)) AS mean_popularity"),
         F.expr("count_if(late) AS late_updates"),
