@@ -32,14 +32,14 @@ def test_no_rows_give_no_ids(gappy):
 
 
 def test_a_hot_key_is_spread_over_slices(gappy):
-    sizes = numbering.sorted_slices(gappy, ["key", "position"]).groupBy(numbering.SLICE).count()
+    sizes = numbering.SortedSlices(gappy, ["key", "position"]).rows.groupBy(numbering.SLICE).count()
     assert sizes.agg(F.max("count")).first()[0] < 2002 / 4
 
 
 @pytest.mark.parametrize("order", [["key", "position"], ["position"]])
 def test_running_totals_equal_those_of_a_plain_window(gappy, order):
-    slices = numbering.sorted_slices(gappy, order)
-    found = numbering.with_running_total(slices, ["key"], F.col("weight"), "running", "total")
+    slices = numbering.SortedSlices(gappy, order)
+    found = slices.with_running_total(["key"], F.col("weight"), "running", "total")
     group, weight = Window.partitionBy("key"), F.sum("weight")
     expected = gappy.select("position", weight.over(group.orderBy("position")), weight.over(group))
     assert_same_rows(found.select("position", "running", "total").collect(), expected.collect())

@@ -1,24 +1,40 @@
 """Every ready-made query that has a SQL definition must return exactly what the SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparison import assert_matches_sql
 from tracklore.queries.definitions import definition, has_definition
 from tracklore.queries.registry import QUERIES
 
-DEFINED = [name for name in QUERIES if has_definition(name)]
 NEVER_IN_A_PLAN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_the_sample_tables(spark, tables, name):
-    result = QUERIES[name](spark, tables("sf0.01"))
-    assert_matches_sql(result, definition(name), tables("sf0.01"))
+def check(spark, name, folder):
+    result = QUERIES[name](spark, folder)
+    assert_matches_sql(result, definition(name), folder)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [operator for operator in NEVER_IN_A_PLAN if operator in plan]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_rough_tables(spark, rough_tables, settings, name):
-    settings({"spark.sql.session.timeZone": "America/New_York"})
-    assert_matches_sql(QUERIES[name](spark, rough_tables), definition(name), rough_tables)
+@pytest.fixture(scope="module")
+def checks(request, spark, tables, rough_tables):
+    """The selected checks, run side by side because each mostly waits for tiny stages."""
+    # No result may depend on the time zone, not even across a change of the clocks.
+    abroad = spark.newSession()
+    abroad.conf.set("spark.sql.session.timeZone", "America/New_York")
+    folders = {"sample": tables("sf0.01"), "rough": rough_tables}
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (case["name"], case["data"]): pool.submit(check, abroad, case["name"], folders[case["data"]])
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["sample", "rough"])
+@pytest.mark.parametrize("name", list(filter(has_definition, QUERIES)))
+def test_query_matches_its_definition(checks, name, data):
+    checks[name, data].result()

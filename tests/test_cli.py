@@ -1,4 +1,7 @@
-from tests.rows import TRACK
+import pytest
+
+from tests.rough_tables import write_rows
+from tests.rows import TRACK, update
 from tracklore.cli import main
 from tracklore.sources.tables import Warehouse
 
@@ -20,3 +23,20 @@ def test_the_daily_run(spark, tables, tmp_path, capsys):
     options = ["--awards", sources, "--call-logs", sources, "--rules", sources, "--all-artists"]
     main(["daily", str(catalog), str(tmp_path / "target"), *options])
     assert "export|      1|        1|" in capsys.readouterr().out
+
+
+def test_a_stream_catches_up(spark, tables, tmp_path, capsys):
+    (tmp_path / "track_updates").mkdir()
+    write_rows(tmp_path / "track_updates/first.parquet", "track_updates", [update(1, "T", 0)])
+    main(["stream", "genre-activity", str(tmp_path), tables("sf0.001"), str(tmp_path / "target")])
+    assert "2025-03-01|    Rock/Metal|      1|" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    "command, shown",
+    [(["train", "award-wins"], "win_probability"), (["apply-updates"], "reason"), (["refresh-profiles"], "updated")],
+)
+def test_jobs_from_a_source_to_a_target(spark, tables, tmp_path, capsys, command, shown):
+    main([*command, tables("sf0.001"), str(tmp_path)])
+    assert shown in capsys.readouterr().out
+    assert list(tmp_path.rglob("_PUBLISHED"))

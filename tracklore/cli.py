@@ -3,7 +3,7 @@
 import argparse
 import logging
 import pkgutil
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,16 +12,46 @@ from tracklore import schemas
 from tracklore.jobs import analysis, steps, upkeep
 from tracklore.jobs.daily import DailyJob
 from tracklore.jobs.runs import stage_report
+from tracklore.models import award_wins, genres, popularity, sound
+from tracklore.queries.inputs import Inputs
 from tracklore.queries.registry import QUERIES
 from tracklore.session import build_session
 from tracklore.sources.csv_delivery import read_delivery, summarize_delivery
 from tracklore.sources.database import Database
 from tracklore.sources.lookup import LiveService, LoggedService, LookupService
 from tracklore.sources.tables import TableStore, Warehouse, read_source
+from tracklore.streaming import cleaning, lookups, updates
+from tracklore.streaming.jobs import file_stream
 
 _STORE_HELP = "a folder of Parquet tables, or a JDBC URL"
 _SHOWN_ROWS = 40
 
+_ANALYSES = {"tracks": analysis.analyse_tracks, "awards": analysis.analyse_awards}
+_CALL_LOGS = ["track_responses", "artist_responses"]
+
+# Per streaming job: its builder, the tables that it follows, and the static tables that it needs.
+_STREAMS = {
+    "clean-awards": (cleaning.award_cleaning, ["awards_raw"], lambda inputs: [inputs["excluded_categories"]]),
+    "clean-tracks": (cleaning.track_cleaning, ["tracks_raw"], lambda inputs: [inputs["genre_map"]]),
+    "track-state": (updates.track_state, ["track_updates"], lambda inputs: []),
+    "enrich-updates": (
+        updates.enriched_updates,
+        ["track_updates"],
+        lambda inputs: [inputs.nominations(), inputs["artists_raw"], inputs["genre_map"]],
+    ),
+    "genre-activity": (updates.genre_activity, ["track_updates"], lambda inputs: [inputs["genre_map"]]),
+    "artist-discovery": (lookups.artist_discovery, _CALL_LOGS, lambda inputs: []),
+    "lookup-health": (lookups.lookup_health, _CALL_LOGS, lambda inputs: []),
+}
+
+# Per model: the job that trains, tests and saves it, and the rows that it learns from.
+_MODELS = {
+    "popularity": (popularity.train_and_test, Inputs.songs),
+    "genres": (genres.train_and_test, Inputs.categorised_songs),
+    "award-wins": (award_wins.train_and_test, Inputs.analysis_nominations),
+    "sound-clusters": (sound.cluster_songs, Inputs.songs),
+}
+
 
 def _store(spark: SparkSession, place: str | None) -> TableStore | None:
     if place is None:
@@ -61,8 +91,7 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    run = {"tracks": analysis.analyse_tracks, "awards": analysis.analyse_awards}[options.subject]
-    return run(_store(spark, options.source), Warehouse(spark, options.target))
+    return _ANALYSES[options.name](_store(spark, options.source), Warehouse(spark, options.target))
 
 
 def _apply_updates(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -77,6 +106,22 @@ def _refresh_profiles(spark: SparkSession, options: argparse.Namespace) -> DataF
     return upkeep.refresh_profiles(*sources, Warehouse(spark, options.target)).groupBy("outcome").count()
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    build, streamed, static = _STREAMS[options.name]
+    streams = [file_stream(spark, f"{options.arrivals}/{name}", schemas.SOURCE_TABLES[name]) for name in streamed]
+    job = build(*streams, *static(Inputs(spark, options.source)), options.target)
+    if options.every is None:
+        return job.catch_up()
+    job.start(options.every)
+    spark.streams.awaitAnyTermination()
+    return job.result()
+
+
+def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    train, rows = _MODELS[options.name]
+    return train(rows(Inputs(spark, options.source)), options.target)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     result = QUERIES[options.name](spark, options.source)
     return Warehouse(spark, options.save_to).save(options.name, result) if options.save_to else result
@@ -86,9 +131,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tracklore", description="Music catalog jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run, summary: str, **positional: str) -> argparse.ArgumentParser:
+    def command(name: str, run, summary: str, variants: Iterable[str] = (), **positional: str):
         sub = commands.add_parser(name, help=summary, description=summary)
         sub.set_defaults(run=run)
+        if variants:
+            sub.add_argument("name", choices=list(variants))
         for argument, meaning in positional.items():
             sub.add_argument(argument, help=meaning)
         return sub
@@ -111,14 +158,14 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--replace-table", action="store_true", help="write merged_data even if it exists")
 
     command("validate", _validate, "check a CSV delivery, worst files first", **catalog)
-
-    analyse = command("analyse", _analyse, "write all reports on the catalog or on the awards")
-    analyse.add_argument("subject", choices=["tracks", "awards"])
-    analyse.add_argument("source", help=_STORE_HELP)
-    analyse.add_argument("target", help="folder for the reports")
-
+    command("analyse", _analyse, "write all reports on a source", _ANALYSES, source=_STORE_HELP, **target)
     command("apply-updates", _apply_updates, "merge the update feed into the track table", **source, **target)
     command("refresh-profiles", _refresh_profiles, "upsert fetched artist profiles", **source, **target)
+    command("train", _train, "train, test and save a model", _MODELS, **source, **target)
+
+    arrivals = {"arrivals": "folder with one subfolder of Parquet files per followed table"}
+    stream = command("stream", _stream, "follow arriving rows", _STREAMS, **arrivals, **source, **target)
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, say every '1 minute'")
 
     query = command("query", _query, "run one ready-made query")
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="see the command 'queries'")

@@ -7,12 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklore.operators.cleaning import drop_null_keys
-from tracklore.operators.statistics import (
-    count_values,
-    feature_values,
-    sample_stddev,
-    with_feature_mean,
-)
+from tracklore.operators.statistics import count_values, feature_means, feature_values, sample_stddev
 
 
 def _span(column: str) -> Column:
@@ -89,7 +84,7 @@ def kernel_density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     """
     counts = count_values(feature_values(df, [column]), ["feature"])
     shape = (
-        with_feature_mean(counts, counts)
+        counts.join(feature_means(counts), "feature")
         .groupBy("feature")
         .agg(
             F.min("value").alias("low"),

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklore.operators.cleaning import drop_null_keys, filter_in_list
@@ -44,11 +44,6 @@ def fixed_domain_counts(
     )
 
 
-def percent_true(flag: str) -> Column:
-    """Aggregate: the percentage of true among a flag's non-null values."""
-    return F.try_divide(F.count_if(flag) * 100.0, F.count(flag))
-
-
 def group_rate(df: DataFrame, key: str, flag: str) -> DataFrame:
     """``row_count``, ``true_count`` and ``true_pct`` of a flag per non-null key."""
     return (
@@ -57,7 +52,7 @@ def group_rate(df: DataFrame, key: str, flag: str) -> DataFrame:
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(flag).alias("true_count"),
-            percent_true(flag).alias("true_pct"),
+            F.try_divide(F.count_if(flag) * 100.0, F.count(flag)).alias("true_pct"),
         )
     )
 

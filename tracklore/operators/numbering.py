@@ -16,52 +16,52 @@ from tracklore.sources.scratch import pin
 SLICE, SEQUENCE = "_slice", "_sequence"
 
 
-def sorted_slices(df: DataFrame, order: Order) -> DataFrame:
-    """The rows cut into sorted slices, ready for ``with_row_number`` and ``with_running_total``.
+class SortedSlices:
+    """A table cut into sorted slices; ``rows`` has each row's ``SLICE`` and ``SEQUENCE`` added.
 
-    The cuts come from a sample, so the result is pinned: every reader, and every task that is
-    run again after a lost executor, sees the same slices.
+    The cuts come from a sample, so the rows are pinned: every reader, and every task that is run
+    again after a lost executor, sees the same slices.
     """
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    marks = {SLICE: F.spark_partition_id(), SEQUENCE: F.monotonically_increasing_id()}
-    return pin(ranged.withColumns(marks))
 
-
-def with_row_number(rows: DataFrame, slices: DataFrame, name: str, start: int = 1) -> DataFrame:
-    """Give rows that stem from ``slices`` their number there, without shuffling them again."""
-    sizes = slices.groupBy(SLICE).agg(F.expr("count(*) AS size"), F.expr(f"min({SEQUENCE}) AS first"))
-    shifts = sizes.selectExpr(SLICE, f"sum(size) OVER (ORDER BY {SLICE}) - size - first AS _shift")
-    # One row per shuffle partition, however large the table is.
-    numbered = rows.join(F.broadcast(shifts), SLICE)
-    return numbered.withColumn(name, F.expr(f"{SEQUENCE} + _shift + {start}")).drop("_shift")
-
-
-def one_slice_per_task(rows: DataFrame, slices: DataFrame) -> DataFrame:
-    """Lay out rows for a window within ``slices``. Hashing would give some tasks several slices."""
-    return rows.repartitionById(max(slices.rdd.getNumPartitions(), 1), SLICE)
-
-
-def with_running_total(
-    slices: DataFrame, keys: Sequence[str], weight: Column, running: str, total: str
-) -> DataFrame:
-    """Add to ``sorted_slices`` each group's weight up to and including the row, and its total.
-
-    What a group has gathered in earlier slices enters each slice as one extra, leading row.
-    """
-    rows = slices.withColumn(running, weight)
-    group, own = Window.partitionBy(*keys), F.sum(running)
-    carried = rows.groupBy(*keys, SLICE).agg(
-        (F.sum(own).over(group.orderBy(SLICE)) - own).alias(running), F.sum(own).over(group).alias(total)
-    )
-    so_far = Window.partitionBy(SLICE, *keys).orderBy(SEQUENCE).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        one_slice_per_task(rows.unionByName(carried, allowMissingColumns=True), slices)
-        .withColumns({running: F.sum(running).over(so_far), total: F.max(total).over(so_far)})
-        .where(F.col(SEQUENCE).isNotNull())
-    )
+    def __init__(self, df: DataFrame, order: Order):
+        ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+        marks = {SLICE: F.spark_partition_id(), SEQUENCE: F.monotonically_increasing_id()}
+        self.rows = pin(ranged.withColumns(marks))
+
+    def one_per_task(self, derived: DataFrame | None = None) -> DataFrame:
+        """The rows, or rows derived from them, laid out for a window within each slice.
+
+        Hashing the slice number instead would give some tasks several slices and others none.
+        """
+        return (derived or self.rows).repartitionById(max(self.rows.rdd.getNumPartitions(), 1), SLICE)
+
+    def with_row_number(self, name: str, start: int = 1, derived: DataFrame | None = None) -> DataFrame:
+        """The rows, or rows derived from them, with their gapless number. They are not shuffled."""
+        sizes = self.rows.groupBy(SLICE).agg(F.count("*").alias("size"), F.min(SEQUENCE).alias("first"))
+        shifts = sizes.selectExpr(SLICE, f"sum(size) OVER (ORDER BY {SLICE}) - size - first AS _shift")
+        # One row per shuffle partition, however large the table is.
+        numbered = (derived or self.rows).join(F.broadcast(shifts), SLICE)
+        return numbered.withColumn(name, F.expr(f"{SEQUENCE} + _shift + {start}")).drop("_shift")
+
+    def with_running_total(self, keys: Sequence[str], weight: Column, running: str, total: str) -> DataFrame:
+        """The rows with their group's weight up to and including the row, and the group's total.
+
+        What a group has gathered in earlier slices enters each slice as one extra, leading row.
+        """
+        rows = self.rows.withColumn(running, weight)
+        group, own = Window.partitionBy(*keys), F.sum(running)
+        carried = rows.groupBy(*keys, SLICE).agg(
+            (F.sum(own).over(group.orderBy(SLICE)) - own).alias(running),
+            F.sum(own).over(group).alias(total),
+        )
+        so_far = Window.partitionBy(SLICE, *keys).orderBy(SEQUENCE).rowsBetween(Window.unboundedPreceding, 0)
+        return (
+            self.one_per_task(rows.unionByName(carried, allowMissingColumns=True))
+            .withColumns({running: F.sum(running).over(so_far), total: F.max(total).over(so_far)})
+            .where(F.col(SEQUENCE).isNotNull())
+        )
 
 
 def dense_row_id(df: DataFrame, order: Order, name: str, start: int = 0) -> DataFrame:
     """Put in front a column that counts from ``start`` without gaps, in the given order."""
-    slices = sorted_slices(df, order)
-    return with_row_number(slices, slices, name, start).selectExpr(name, *df.columns)
+    return SortedSlices(df, order).with_row_number(name, start).selectExpr(name, *df.columns)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklore.operators.numbering import SLICE, one_slice_per_task, sorted_slices
+from tracklore.operators.numbering import SLICE, SortedSlices
 
 
 def constant_periods(df: DataFrame, key: str, time: str, state: str) -> DataFrame:
@@ -16,9 +16,9 @@ def constant_periods(df: DataFrame, key: str, time: str, state: str) -> DataFram
     first and the last run of a slice depend on other slices, so only those meet per key.
     """
     in_slice = Window.partitionBy(key, SLICE).orderBy(time)
-    slices = sorted_slices(df.select(key, time, state), [key, time])
     runs = (
-        one_slice_per_task(slices, slices)
+        SortedSlices(df.select(key, time, state), [key, time])
+        .one_per_task()
         .withColumn("_opens_slice", F.row_number().over(in_slice) == 1)
         .withColumn("_repeats", F.col(state).eqNullSafe(F.lag(state).over(in_slice)))
         .where("_opens_slice OR NOT _repeats")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklore.operators.frequencies import stack_tables
-from tracklore.operators.numbering import sorted_slices, with_running_total
+from tracklore.operators.numbering import SortedSlices
 from tracklore.operators.statistics import QUARTILES, feature_values
 
 # 2^14 registers give a standard error of about 0.8%.
@@ -76,6 +76,6 @@ def stratified_sample(df: DataFrame, key: str, row_id: str, one_in: int, seed: i
 
     The rows whose ``row_id`` hashes lowest are drawn, so the layout of the table plays no part.
     """
-    shuffled = sorted_slices(df, [key, F.xxhash64(F.lit(seed), row_id), row_id])
-    drawn = with_running_total(shuffled, [key], F.lit(1), "_draw", "group_rows")
+    shuffled = SortedSlices(df, [key, F.xxhash64(F.lit(seed), row_id), row_id])
+    drawn = shuffled.with_running_total([key], F.lit(1), "_draw", "group_rows")
     return drawn.where(f"(_draw - 1) * {one_in} < group_rows").select(*df.columns, "group_rows")

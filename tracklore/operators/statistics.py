@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tracklore.functions.text import sql_name, sql_text
 from tracklore.operators.cleaning import drop_null_keys, nan_to_null
 from tracklore.operators.joins import skew_join
-from tracklore.operators.numbering import sorted_slices, with_running_total
+from tracklore.operators.numbering import SortedSlices
 from tracklore.operators.profiling import aggregate_to_rows
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -37,20 +37,18 @@ def count_values(df: DataFrame, keys: Sequence[str], value: str = "value") -> Da
     return df.na.drop(subset=[value]).groupBy(*keys, as_double).agg(F.count("*").alias("weight"))
 
 
-def with_feature_mean(rows: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add to each row the ``mean`` of its ``feature``, from the value counts per feature."""
-    means = counts.groupBy("feature").agg(F.expr("sum(value * weight) / sum(weight) AS mean"))
-    # One row per column of the original table.
-    return rows.join(F.broadcast(means), "feature")
+def feature_means(counts: DataFrame) -> DataFrame:
+    """The ``mean`` of each ``feature``, to be broadcast: it has one row per original column."""
+    return F.broadcast(counts.groupBy("feature").agg(F.expr("sum(value * weight) / sum(weight) AS mean")))
 
 
 def sample_stddev() -> Column:
-    """Aggregate over ``with_feature_mean``: the sample standard deviation."""
+    """Aggregate over value counts joined with ``feature_means``: the sample standard deviation."""
     return F.expr("sqrt(try_divide(sum(weight * (value - mean) * (value - mean)), sum(weight) - 1))")
 
 
-def _ranked(slices: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return with_running_total(slices, keys, F.col("weight"), running="up_to", total="total")
+def _ranked(slices: SortedSlices, keys: Sequence[str]) -> DataFrame:
+    return slices.with_running_total(keys, F.col("weight"), running="up_to", total="total")
 
 
 def _quantile(name: str, share: float) -> Column:
@@ -70,16 +68,17 @@ def exact_quantiles(
     df: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float] = QUARTILES
 ) -> DataFrame:
     """Per group, one column for each named share: its linearly interpolated quantile."""
-    slices = sorted_slices(count_values(df, keys, value), [*keys, "value"])
+    slices = SortedSlices(count_values(df, keys, value), [*keys, "value"])
     return _ranked(slices, keys).groupBy(*keys).agg(*_quantiles(shares))
 
 
 def describe_numeric(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles per feature."""
     counts = count_values(feature_values(df, features), ["feature"])
-    slices = sorted_slices(counts, ["feature", "value"])
+    slices = SortedSlices(counts, ["feature", "value"])
     summary = (
-        with_feature_mean(_ranked(slices, ["feature"]), slices)
+        _ranked(slices, ["feature"])
+        .join(feature_means(slices.rows), "feature")
         .groupBy("feature")
         .agg(
             F.sum("weight").alias("value_count"),
@@ -96,12 +95,12 @@ def describe_numeric(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def box_stats(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Box-plot figures per non-null group: quartiles, whiskers and the number of outliers."""
-    slices = sorted_slices(count_values(drop_null_keys(df, keys), keys, value), [*keys, "value"])
+    slices = SortedSlices(count_values(drop_null_keys(df, keys), keys, value), [*keys, "value"])
     boxes = _ranked(slices, keys).groupBy(*keys).agg(*_quantiles(QUARTILES))
     reach = (F.col("q3") - F.col("q1")) * FENCE_REACH + FENCE_TOLERANCE
     inside = F.col("value").between(F.col("q1") - reach, F.col("q3") + reach)
     return (
-        skew_join(slices, boxes, keys)
+        skew_join(slices.rows, boxes, keys)
         .groupBy(*keys)
         .agg(
             F.sum("weight").alias("row_count"),

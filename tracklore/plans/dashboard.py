@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tracklore import rules
 from tracklore.functions.text import credit_names, normalize_key
 from tracklore.operators.cleaning import drop_null_keys
-from tracklore.operators.frequencies import percent_true, with_shares
+from tracklore.operators.frequencies import with_shares
 from tracklore.operators.joins import first_per_name, skew_join
-from tracklore.operators.numbering import sorted_slices, with_row_number, with_running_total
+from tracklore.operators.numbering import SortedSlices
 from tracklore.operators.ordering import top_rows
 from tracklore.operators.statistics import exact_quantiles
 from tracklore.plans.merge import nomination_totals, with_followers
@@ -136,19 +136,19 @@ def nominated_song_comparison(
 
 def song_popularity_ranking(songs: DataFrame) -> DataFrame:
     """Each song's place overall and in its category, and the share of less popular songs."""
-    slices = sorted_slices(
+    slices = SortedSlices(
         songs.select("track_id", "genre_category", "popularity", "track_row"),
         [F.desc("popularity"), "track_row"],
     )
-    count = slices.agg(F.count("*")).scalar()
+    count = slices.rows.agg(F.count("*")).scalar()
     standing = (
-        with_row_number(slices, slices, "overall_place")
+        slices.with_row_number("overall_place")
         .groupBy("popularity")
         .agg(F.max("overall_place").alias("last_place"))
         .withColumn("less_popular_pct", (count - F.col("last_place")) * 100.0 / count)
     )
-    placed = with_running_total(slices, ["genre_category"], F.lit(1), "category_place", "_songs")
-    placed = with_row_number(placed, slices, "overall_place")
+    placed = slices.with_running_total(["genre_category"], F.lit(1), "category_place", "_songs")
+    placed = slices.with_row_number("overall_place", derived=placed)
     return skew_join(placed, standing, "popularity").select(
         "track_id", "genre_category", "popularity", "overall_place", "category_place",
         "less_popular_pct",

@@ -27,6 +27,9 @@ class Inputs:
     def songs(self) -> DataFrame:
         return tracks.distinct_songs(self["tracks_raw"])
 
+    def categorised_songs(self) -> DataFrame:
+        return tracks.with_genre_category(self.songs(), self["genre_map"])
+
     def labelled_songs(self) -> DataFrame:
         return tracks.clean_tracks(self["tracks_raw"], self["genre_map"])
 

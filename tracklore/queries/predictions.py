@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklore.models import award_wins, genres, popularity, sound
-from tracklore.plans.tracks import with_genre_category
 from tracklore.queries.inputs import Inputs
 from tracklore.sources.scratch import scratch_folder
 
@@ -15,8 +14,7 @@ def predict_popularity(spark: SparkSession, folder: str) -> DataFrame:
 
 def classify_genre_category(spark: SparkSession, folder: str) -> DataFrame:
     """The genre category that each song's sound suggests, also where its genre is unknown."""
-    inputs = Inputs(spark, folder)
-    songs = with_genre_category(inputs.songs(), inputs["genre_map"])
+    songs = Inputs(spark, folder).categorised_songs()
     return genres.train_and_test(songs, scratch_folder(spark, "model"))
 
 
