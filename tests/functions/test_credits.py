@@ -26,7 +26,7 @@ CASES = {
     "Ana, Bo, artists; P, producer": ("Ana, Bo", "role"),
     "Ana, producer, conductor": ("Ana, producer", "role"),
     "Ana, artists, Bo, conductor": ("Ana, s, Bo", "role"),
-    "Ana　, choir director": ("Ana", "role"),
+    "Ana\u3000, choir director": ("Ana", "role"),
     "P, producer; Q, engineer": (None, "none"),
 }
 

@@ -3,7 +3,7 @@ import sys
 from tests.rows import evaluate
 from tracklore.functions import text
 
-SAMPLES = ["", " ", " A  b\t", " Ночь　", "\x1cx\x85", "İSTANBUL", "ΟΔΟΣ", "É", "​x", "🌙 "]
+SAMPLES = ["", " ", " A  b\t", " Ночь\u3000", "\x1cx\x85", "İSTANBUL", "ΟΔΟΣ", "É", "\u200bx", "🌙 "]
 
 
 def test_white_space_is_complete():

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from tests.rows import table
 from tracklore.operators import graphs
+from tracklore.operators.communities import communities
 
 
 def memberships(spark, groups):
@@ -42,10 +43,11 @@ def test_a_long_chain_is_one_component(spark):
     assert [tuple(row) for row in found.drop("node").distinct().collect()] == [(0, 5001)]
 
 
-def test_neighbour_counts_equal_those_from_all_pairs(spark, groups):
+@pytest.mark.parametrize("small_group", [2, 32])
+def test_neighbour_counts_equal_those_from_all_pairs(spark, groups, small_group):
     partners = Counter(node for node, _ in pair_weights(groups))
     expected = [(node, partners[node]) for node in {node for nodes in groups for node in nodes}]
-    assert_same_rows(graphs.neighbour_counts(memberships(spark, groups)).collect(), expected)
+    assert_same_rows(graphs.neighbour_counts(memberships(spark, groups), small_group).collect(), expected)
 
 
 def test_page_rank_equals_the_iteration_over_all_pairs(spark, groups):
@@ -61,9 +63,9 @@ def test_page_rank_equals_the_iteration_over_all_pairs(spark, groups):
     assert_same_rows(graphs.page_rank(memberships(spark, groups), 6).collect(), expected)
 
 
-def test_a_huge_group_is_never_expanded_into_pairs(spark):
+def test_huge_groups_are_never_expanded_into_pairs(spark):
     members = spark.range(200_000).selectExpr(
-        "string(id) AS node", "explode(array('huge', string(id DIV 2))) AS group"
+        "string(id) AS node", "explode(array('huge', 'half ' || id % 2, string(id DIV 2))) AS group"
     )
     assert graphs.neighbour_counts(members).select("neighbours").distinct().collect() == [(199_999,)]
     assert graphs.page_rank(members, 1).agg(F.sum("score")).first()[0] == pytest.approx(1)
@@ -75,7 +77,7 @@ def test_planted_communities_are_found_despite_a_hub(spark):
     everyone = [node for nodes in planted for node in nodes]
     edges = [pair for nodes in planted for pair in combinations(nodes, 2) if draw.random() < 0.6]
     edges += [tuple(draw.sample(everyone, 2)) for _ in range(40)] + [("hub", node) for node in everyone[::2]]
-    labels = dict(graphs.communities(table(spark, "src string, dst string", edges)).collect())
+    labels = dict(communities(table(spark, "src string, dst string", edges)).collect())
     leading = [Counter(labels[node] for node in nodes).most_common(1)[0] for nodes in planted]
     assert len({label for label, _ in leading}) == len(planted)
     assert sum(count for _, count in leading) >= 0.95 * len(everyone)

@@ -14,7 +14,8 @@ def df(spark):
     return spark.range(0, 60_000, numPartitions=7).selectExpr(
         "id * 1000003 AS row",
         "CASE WHEN id < 3 THEN 'tiny' WHEN id % 3 = 0 THEN 'hot' WHEN id % 50 > 0 THEN string(id % 7) END AS key",
-        "CASE WHEN id % 10 = 0 THEN '' WHEN id % 10 < 3 THEN string(id % 97) WHEN id % 10 < 8 THEN string(id) END AS name",
+        """CASE WHEN id % 10 = 0 THEN '' WHEN id % 10 < 3 THEN string(id % 97)
+                WHEN id % 10 < 8 THEN string(id) END AS name""",
         "double(pmod(hash(id), 1000)) AS value",
     )
 

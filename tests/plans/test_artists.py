@@ -5,13 +5,15 @@ from tracklore.plans import artists, network
 
 
 def test_skipped_entries_keep_their_positions(spark):
-    body = {"tracks": [None, {}, {"id": "other", "artists": [None, {"id": ""}, {"id": "A1"}]}, {"artists": [{"id": "A2"}]}]}
+    third = {"id": "other", "artists": [None, {"id": ""}, {"id": "A1"}]}
+    body = {"tracks": [None, {}, third, {"artists": [{"id": "never asked for"}]}]}
     calls = table(spark, schemas.CALLS, [call(1, 0, ["t1", "t2", "t3"], body)])
     assert artists.track_artist_links(calls).collect() == [("t3", "A1", 3)]
 
 
 def test_a_null_field_affects_only_its_own_profile(spark):
-    entries = [None, {"name": "x"}, {"id": "A1", "followers": None}, {"id": "A2", "name": "Zoë", "genres": ["pop", None, "ska"]}]
+    named = {"id": "A2", "name": "Zoë", "genres": ["pop", None, "ska"]}
+    entries = [None, {"name": "x"}, {"id": "A1", "followers": None}, named]
     calls = table(spark, schemas.CALLS, [call(1, 0, [], {"artists": entries})] * 2)
     assert_same_rows(
         artists.fetched_profiles(calls).drop("call_id", "called_at").collect(),

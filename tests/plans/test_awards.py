@@ -23,9 +23,9 @@ def test_every_nomination_gets_an_artist_or_a_reason(spark):
         nomination(7, artist=None, workers="P, producer"),
         nomination(8, nominee=None),
     ]
-    reviewed = awards.review_nominations(table(spark, schemas.AWARDS, rows), default_excluded_categories(spark))
-    kept = dict(awards.kept_nominations(reviewed).select("award_row", "artist").collect())
-    dropped = dict(awards.dropped_nominations(reviewed).select("award_row", "drop_reason").collect())
+    screened = awards.screen_nominations(table(spark, schemas.AWARDS, rows), default_excluded_categories(spark))
+    kept = dict(awards.kept_nominations(screened).select("award_row", "artist").collect())
+    dropped = dict(awards.dropped_nominations(screened).select("award_row", "drop_reason").collect())
     assert kept == {0: "", 1: "Various Artists", 2: "One", 3: "One", 4: "Bo", 5: "Ana"}
     assert dropped == {6: "excluded_category", 7: "no_artist_in_credits", 8: "no_nominee"}
 
@@ -38,6 +38,7 @@ def test_a_missing_column_is_an_error(spark):
 def test_cleaning_needs_no_shuffle_no_python_and_no_unused_column(spark, tables):
     plan = final_plan(Inputs(spark, tables("sf0.001")).nominations())
     assert not any(part in plan for part in ("hashpartitioning", "Python", "img#"))
+    assert "IsNotNull(nominee)" in plan
 
 
 def test_the_analysis_trims_only_after_removing_repeats(spark):

@@ -46,7 +46,11 @@ def test_rows_are_numbered_by_song_then_nomination(songs, nominations, profiles)
 
 @pytest.mark.parametrize(
     "spoil, reason",
-    [(lambda df: None, "absent"), (lambda df: df.limit(0), "empty"), (lambda df: df.drop("nominee", "followers"), "without")],
+    [
+        (lambda df: None, "absent"),
+        (lambda df: df.limit(0), "empty"),
+        (lambda df: df.drop("nominee", "followers"), "without"),
+    ],
 )
 def test_unusable_sides_are_skipped_with_a_warning(songs, nominations, profiles, caplog, spoil, reason):
     merged = merge_catalog(songs, spoil(nominations), spoil(profiles))

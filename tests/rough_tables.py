@@ -19,17 +19,17 @@ from tests import rows
 from tracklore import rules, schemas
 
 TITLES = [
-    "Intro", " intro\t", "INTRO　", "Intros", "Intra", "", " ", "NA", "null", "Ночь", "ночь ",
-    'A "B", C', "two\nlines", "back\\slash\\", "Café", "Café", "🌙" * 200, "x" * 300, "12\" Mix",
+    "Intro", " intro\t", "INTRO\u3000", "Intros", "Intra", "", " ", "NA", "null", "Ночь", "ночь\u00a0",
+    'A "B", C', "two\nlines", "back\\slash\\", "Café", "Cafe\u0301", "🌙" * 200, "x" * 300, "12\" Mix",
     *[f"Song {number}" for number in range(40)],
 ]
-NAMES = ["Ana", " ANA", "Bo", "bo ", "Cy, Di & Sons", "Ана", "", "(Various Artists)", "Ed", "Flo"]
+NAMES = ["Ana", " ANA", "Bo", "bo\u00a0", "Cy, Di & Sons", "Ана", "", "(Various Artists)", "Ed", "Flo"]
 CREDITS = [*NAMES, "Ana;Bo", "Ana, Bo", "Bo;;bo", ", Ana", "Ed Featuring Flo", "Ana & Ed"]
 GENRES = ["rock", "pop", "Pop", "edm", "salsa", "tango", "sad", "unlisted", "", "All"]
 WORKERS = [
     None, "", " Ana ", "P, producer (Ana)", "P (Ana (Bo) Cy)", "Ana, conductor ()", "(open\nclose)",
     "; Ana, conductor", " Bo ; P, producer", "The Artistic Duo; P, mixer", "Ana, artists, Bo, SOLOIST",
-    "P & Q, producers; P, ; R", "Ana　, composer; Ana, composer", "(Various Artists)",
+    "P & Q, producers; P,\u00a0; R", "Ana\u3000,\u00a0composer; Ana, composer", "(Various Artists)",
 ]
 CATEGORIES = [*rules.MAJOR_CATEGORIES, " Best New Artist", rules.EXCLUDED_CATEGORIES[0], rules.NO_AWARD]
 TRACK_IDS = ["hot7", "", "t1", "T1", *[f"id{number}{'3Bz'[number % 3]}" for number in range(160)]]

@@ -43,6 +43,14 @@ def test_records_survive_being_split_anywhere(spark, settings, tmp_path, block_b
     assert_same_rows(checked.select("record_no", "verdict", "a", "b").collect(), expected)
 
 
+def test_an_unclosed_quote_does_not_swallow_a_large_file(spark, settings, tmp_path, layout):
+    settings({"spark.sql.files.maxPartitionBytes": "200k"})
+    delivery = deliver(spark, tmp_path, {"a.csv": f'{HEADER}\n"never closed\n' + "x,1,1,true\n" * 60_000})
+    [summary] = csv_delivery.summarize_delivery(delivery, layout).collect()
+    assert summary.wrong_field_count == 1 and summary.accepted > 40_000
+    assert delivery.records.selectExpr("sum(size(split(text, '\\n')))").first()[0] == 60_001
+
+
 def test_each_record_gets_a_verdict(spark, tmp_path, layout):
     records = {
         ' x ,+7,1.5e-1,tRuE': ("accepted", " x ", 7, 0.15, True),
@@ -67,7 +75,7 @@ def test_each_record_gets_a_verdict(spark, tmp_path, layout):
 
 def test_each_file_is_judged_by_its_own_header(spark, tmp_path, layout):
     files = {
-        "indexed +%.csv": f"﻿,{HEADER}\r\nanything,x,1,1,true\r\nx,1,1,true\r\n",
+        "indexed +%.csv": f"\ufeff,{HEADER}\r\nanything,x,1,1,true\r\nx,1,1,true\r\n",
         "march/quoted.csv": '"name","count","share","flag"\nx,,1,true\nx,one,1,true\n',
         "header only.csv": HEADER,
         "reordered.csv": "count,name,share,flag\n1,x,1,true\n",

@@ -24,10 +24,11 @@ DEFAULT_ARTIST_LIMIT = 100
 
 
 def _log_row_counts(step: str, **tables: DataFrame | None) -> None:
-    """Count the rows of all the tables in a single Spark job."""
+    """Count the rows of all the tables in a single Spark job; an empty one makes it a warning."""
     present = {name: df.select() for name, df in tables.items() if df is not None}
     counts = dict(stack_tables("name", present).groupBy("name").count().collect())
-    log.info("%s, rows of %s", step, ", ".join(f"{name}: {counts.get(name, 0)}" for name in tables))
+    level = logging.INFO if len(counts) == len(tables) else logging.WARNING
+    log.log(level, "%s, rows of %s", step, ", ".join(f"{name}: {counts.get(name, 0)}" for name in tables))
 
 
 def ingest_catalog(spark: SparkSession, csv_folder: str, target: Warehouse) -> DataFrame:

@@ -6,11 +6,13 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import NumericType, StructField, StructType
 
 from tracklore.functions.text import sql_name, strip_text
 from tracklore.operators.literals import empty_table
 
+_FLOATING_TYPES = ("float", "double")
+
 _COMPARISONS = {
     "<": operator.lt,
     "<=": operator.le,
@@ -75,18 +77,29 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     for name, kind in df.dtypes:
         column = sql_name(name)
         nulled = f"nanvl({column}, CAST(NULL AS {kind})) AS {column}"
-        expressions.append(nulled if kind in ("float", "double") else column)
+        expressions.append(nulled if kind in _FLOATING_TYPES else column)
     return df.selectExpr(*expressions)
 
 
+def has_values(fields: Iterable[StructField]) -> Column:
+    """Whether none of the fields is null or NaN. Unlike ``na.drop``, this is pushed into scans."""
+    checks = ["true"]
+    for field in fields:
+        checks.append(f"{sql_name(field.name)} IS NOT NULL")
+        if field.dataType.typeName() in _FLOATING_TYPES:
+            checks.append(f"NOT isnan({sql_name(field.name)})")
+    return F.expr(" AND ".join(checks))
+
+
 def drop_incomplete_rows(df: DataFrame) -> DataFrame:
     """Drop the rows with a null or NaN in any column."""
-    return df.na.drop("any")
+    return df.where(has_values(df.schema))
 
 
 def drop_null_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop the rows with a null or NaN in one of the columns."""
-    return require_columns(df, columns).na.drop(subset=list(columns))
+    schema = require_columns(df, columns).schema
+    return df.where(has_values(schema[column] for column in columns))
 
 
 def rows_with_null(df: DataFrame, column: str) -> DataFrame:

@@ -1,11 +1,10 @@
 """Graph algorithms as joins and aggregates.
 
 Graphs arrive as memberships, distinct rows of ``node`` and ``group``: all nodes of a group are
-neighbours. A group of n nodes stands for n² edges, so groups are not expanded into their pairs.
-Every iteration ends in a stored table, which bounds the lineage and survives a lost executor.
+neighbours. A group of n nodes stands for n² edges, so large groups are never expanded into pairs.
+Loops store their state as they go, which bounds the lineage and survives a lost executor.
 """
 
-from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -25,11 +24,10 @@ def star_edges(members: DataFrame, centre_first: Column | str = "node") -> DataF
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each edge and its reverse."""
-    others = [column for column in edges.columns if column not in ("src", "dst")]
-    return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", *others)
+    return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
 
 
-def _relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their ``label``, if they have one."""
     lookup = labels.selectExpr(f"node AS {column}", "label AS _label")
     relabelled = skew_join(df, lookup, column, "left")
@@ -49,9 +47,9 @@ def _merge_with_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     picks = both_directions(edges).groupBy(F.col("src").alias("node"))
     picks = picks.agg(F.expr(f"min_by(dst, {rank('dst')}) AS label"))
     lower = f"if({rank('label')} <= {rank('second')}, label, second)"
-    twice = _relabel(picks.selectExpr("*", "label AS second"), "second", picks)
+    twice = relabel(picks.selectExpr("*", "label AS second"), "second", picks)
     labels = twice.selectExpr("node", f"{lower} AS label")
-    return _relabel(labels, "label", labels)
+    return relabel(labels, "label", labels)
 
 
 def connected_groups(nodes: DataFrame, members: DataFrame) -> DataFrame:
@@ -67,14 +65,14 @@ def connected_groups(nodes: DataFrame, members: DataFrame) -> DataFrame:
             break
         labels = pin_as_table(_merge_with_neighbours(edges, iteration))
         merges.append(labels)
-        remaining = _relabel(_relabel(edges, "src", labels), "dst", labels).where("src != dst")
+        remaining = relabel(relabel(edges, "src", labels), "dst", labels).where("src != dst")
         edges = pin_as_table(
             remaining.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
         )
     # The small, late merges are applied to each other first, and to all nodes only once.
     labelled, *earlier = reversed([nodes.selectExpr("node", "node AS label"), *merges])
     for labels in earlier:
-        labelled = _relabel(labels, "label", labelled)
+        labelled = relabel(labels, "label", labelled)
     labelled = pin_as_table(labelled)
     components = labelled.groupBy("label").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
@@ -82,25 +80,38 @@ def connected_groups(nodes: DataFrame, members: DataFrame) -> DataFrame:
     return skew_join(labelled, components, "label").select("node", "group_id", "group_size")
 
 
-def neighbour_counts(members: DataFrame) -> DataFrame:
+def neighbour_counts(members: DataFrame, small_group: int = 32) -> DataFrame:
     """Each node's exact number of distinct ``neighbours``.
 
-    Those in the node's largest group are known from that group's size. Only its smaller groups
-    are listed, to count the members that the largest one lacks.
+    Only in small groups are a node's neighbours listed, so the rows grow linearly. Nodes that are
+    in the same large groups form a circle and share one count: the size of its largest group, plus
+    the members of its other groups that the largest lacks.
     """
-    largest = (
-        skew_join(members, members.groupBy("group").agg(F.count("*").alias("size")), "group")
-        .groupBy("node")
-        .agg(F.max(F.struct("size", "group")).alias("largest"))
-        .selectExpr("node", "largest.size - 1 AS neighbours", "largest.group AS largest_group")
-    )
-    smaller_groups = skew_join(members, largest, "node").where("group != largest_group")
-    others = members.selectExpr("group", "node AS other")
-    met = skew_join(smaller_groups, others, "group").selectExpr("node", "other", "largest_group AS group")
-    beyond_largest = skew_join(met, others, ["group", "other"], "left_anti").distinct()
+    sizes = members.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
+    shared = pin_as_table(skew_join(members.select("node", "group"), sizes, "group"))
+    small, large = shared.where(f"size <= {small_group}"), shared.where(f"size > {small_group}")
+    small_members, large_members = (part.selectExpr("group", "node AS other") for part in (small, large))
+
+    def outside_largest_group(met: DataFrame) -> DataFrame:
+        met = met.withColumn("group", F.col("circle.largest.group"))
+        return skew_join(met, large_members, ["group", "other"], "left_anti")
+
+    # A circle is named by two checksums of its groups, as a hub's list of groups could be any length.
+    circle = """struct(max(struct(size, group)) AS largest,
+                       bit_xor(xxhash64(1, group)) AS first, bit_xor(xxhash64(2, group)) AS second)"""
+    circles = large.groupBy("node").agg(F.expr(circle).alias("circle"))
+    lesser_groups = skew_join(large, circles, "node").where("group != circle.largest.group")
+    fringes = skew_join(lesser_groups.select("circle", "group").distinct(), large_members, "group")
+    fringes = outside_largest_group(fringes).select("circle", "other").distinct()
+    in_large = skew_join(circles, fringes.groupBy("circle").count(), "circle", "left")
+
+    listed = skew_join(small, small_members, "group").where("node != other").select("node", "other").distinct()
+    listed = outside_largest_group(skew_join(listed, circles, "node", "left"))
+    only_in_small = skew_join(listed, fringes, ["circle", "other"], "left_anti")
     return (
-        largest.select("node", "neighbours")
-        .unionByName(beyond_largest.selectExpr("node", "1 AS neighbours"))
+        in_large.selectExpr("node", "circle.largest.size - 1 + nvl(count, 0) AS neighbours")
+        .union(only_in_small.selectExpr("node", "1"))
+        .union(members.selectExpr("node", "0"))
         .groupBy("node")
         .agg(F.sum("neighbours").alias("neighbours"))
     )
@@ -133,61 +144,3 @@ def page_rank(members: DataFrame, iterations: int, damping: float = 0.85) -> Dat
         if iteration % _RANK_ITERATIONS_PER_TABLE == 0 and iteration < iterations:
             scores = pin_as_table(scores)
     return nodes.join(scores, "id").select("node", "total_weight", "score")
-
-
-def _wishes(edges: DataFrame, labels: DataFrame, total_weight: int, seed: int) -> DataFrame:
-    """Per node: its ``home``, the ``label`` that would add most modularity, and that ``surplus``.
-
-    Only a random third of the nodes may wish for a smaller community, or neighbours would swap
-    places for ever.
-    """
-    volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
-    labels = skew_join(labels, volumes, "label").selectExpr("node AS dst", "label", "volume")
-    gain = f"pull - degree / {total_weight} * (volume - if(at_home, degree, 0))"
-    option = f"struct({gain} AS gain, at_home, struct(volume, xxhash64({seed}, label)) AS size, label)"
-    allowed = f"best.size > home.size OR pmod(xxhash64({seed}, src), 3) = 0"
-    return (
-        skew_join(edges, labels, "dst")
-        .groupBy("src", "degree", "label", "volume")
-        .agg(F.expr("sum(if(src = dst, 0, weight)) AS pull"), F.expr("bool_or(src = dst) AS at_home"))
-        .groupBy("src", "degree")
-        .agg(F.expr(f"max({option}) AS best"), F.expr(f"max({option}) FILTER (WHERE at_home) AS home"))
-        .selectExpr(
-            "src AS node",
-            "degree",
-            f"if({allowed}, best.label, home.label) AS label",
-            "best.gain - home.gain AS surplus",
-            "home.label AS home",
-        )
-    )
-
-
-def _grant(wishes: DataFrame, total_weight: int) -> DataFrame:
-    """Move the nodes whose move pays even if all others with the same wish arrive as well."""
-    crowds = wishes.where("label != home").groupBy("label").agg(F.sum("degree").alias("influx"))
-    pays = f"surplus > degree / {total_weight} * (influx - degree)"
-    granted = skew_join(wishes, crowds, "label", "left")
-    return granted.selectExpr("node", "degree", f"if({pays}, label, home) AS label")
-
-
-def communities(edges: DataFrame, passes_per_level: Sequence[int] = (4, 2, 2, 2)) -> DataFrame:
-    """A community ``label`` per node of an undirected graph; repeated edges weigh more.
-
-    This is the Louvain method with simultaneous moves: nodes join neighbouring communities while
-    that raises modularity, then each community becomes a node of a smaller graph, and so on.
-    Modularity discounts ties to well-connected nodes, so one hub does not swallow the graph.
-    """
-    # A weightless loop at every node makes staying where it is one of its options.
-    edges = both_directions(edges).selectExpr("src", "stack(2, dst, 1, src, 0) AS (dst, weight)")
-    seeds, result, total_weight = count(), None, None
-    for passes in passes_per_level:
-        edges = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        degrees = edges.groupBy("src").agg(F.sum("weight").alias("degree"))
-        edges = pin_as_table(skew_join(edges, degrees, "src"))
-        total_weight = total_weight or edges.agg(F.sum("weight")).first()[0] or 1
-        labels = edges.where("src = dst").selectExpr("src AS node", "degree", "src AS label")
-        for _ in range(passes):
-            labels = _grant(pin_as_table(_wishes(edges, labels, total_weight, next(seeds))), total_weight)
-        result = labels if result is None else _relabel(result, "label", labels)
-        edges = _relabel(_relabel(edges, "src", labels), "dst", labels)
-    return result.select("node", "label")

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklore.functions.text import first_token, normalize_key
+from tracklore.functions.text import first_token, normalize_key, sql_name
 from tracklore.operators.cleaning import SchemaError, missing_columns, rename_columns
-from tracklore.operators.frequencies import top_k_frequent
-from tracklore.operators.ordering import keep_first
+from tracklore.operators.frequencies import top_k_frequent, value_counts
+from tracklore.operators.ordering import keep_first, sort_by_value
 
 log = logging.getLogger(__name__)
 
@@ -44,8 +44,8 @@ def many_to_many_left_join(
     Spark splits only the left side of a left join. But a key that is hot on the right is sure to
     match, so the hottest ones take an inner join, of which both sides can be split.
     """
-    hottest = top_k_frequent(right, key, _MOST_HOT_KEYS).collect()
-    hot_keys = [row[key] for row in hottest if row.row_count > hot_rows]
+    hot = value_counts(right, key).where(F.col("row_count") > hot_rows)
+    hot_keys = [row[key] for row in sort_by_value(hot, "row_count", [key]).take(_MOST_HOT_KEYS)]
     if not hot_keys:
         return skew_join(left, right, key, "left")
     is_hot = F.col(key).isin(hot_keys).eqNullSafe(True)
@@ -103,7 +103,7 @@ def first_token_lookup(
 def top_k_semi_join(df: DataFrame, column: str, k: int) -> DataFrame:
     """The rows whose value is among the ``k`` most frequent; only those ``k`` are broadcast."""
     frequent = F.broadcast(top_k_frequent(df, column, k).select(column))
-    return df.join(frequent, column, "left_semi").selectExpr(*df.columns)
+    return df.join(frequent, column, "left_semi").selectExpr(*map(sql_name, df.columns))
 
 
 def usable_side(df: DataFrame | None, columns: Sequence[str], name: str) -> bool:

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracklore.functions.text import sql_name
 from tracklore.operators.ordering import Order
 from tracklore.sources.scratch import pin
 
@@ -64,4 +65,4 @@ class SortedSlices:
 
 def dense_row_id(df: DataFrame, order: Order, name: str, start: int = 0) -> DataFrame:
     """Put in front a column that counts from ``start`` without gaps, in the given order."""
-    return SortedSlices(df, order).with_row_number(name, start).selectExpr(name, *df.columns)
+    return SortedSlices(df, order).with_row_number(name, start).selectExpr(name, *map(sql_name, df.columns))

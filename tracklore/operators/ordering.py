@@ -9,18 +9,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracklore.functions.text import sql_name
+from tracklore.operators.cleaning import drop_null_keys
+
 Order = Sequence[Column | str]
 
 
 def distinct_rows(df: DataFrame, position: str) -> DataFrame:
     """Of rows that are equal apart from ``position``, keep the first. Nulls are equal."""
     values = [column for column in df.columns if column != position]
-    return df.groupBy(*values).agg(F.min(position).alias(position)).selectExpr(*df.columns)
+    return df.groupBy(*values).agg(F.min(position).alias(position)).selectExpr(*map(sql_name, df.columns))
 
 
 def distinct_keys(df: DataFrame, column: str) -> DataFrame:
     """The distinct non-null values of one column."""
-    return df.select(column).na.drop().distinct()
+    return drop_null_keys(df, [column]).select(column).distinct()
 
 
 def first_n_per_group(

@@ -34,7 +34,7 @@ def feature_values(df: DataFrame, features: Sequence[str], keep: Sequence[str] =
 def count_values(df: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
     """The ``weight``, or number of rows, of each group's distinct ``value``s."""
     as_double = F.col(value).cast("double").alias("value")
-    return df.na.drop(subset=[value]).groupBy(*keys, as_double).agg(F.count("*").alias("weight"))
+    return drop_null_keys(df, [value]).groupBy(*keys, as_double).agg(F.count("*").alias("weight"))
 
 
 def feature_means(counts: DataFrame) -> DataFrame:

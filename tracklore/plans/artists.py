@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklore import schemas
-from tracklore.functions.responses import response_entries
+from tracklore.functions.responses import OK, response_entries
 from tracklore.operators.cleaning import drop_null_keys
 from tracklore.operators.joins import skew_join
 from tracklore.operators.ordering import distinct_keys, keep_first, keep_last
@@ -16,7 +16,8 @@ _PROFILE_VALUES = ("artist_name", "followers", "popularity", "genres")
 
 def _entries(calls: DataFrame, endpoint: str) -> DataFrame:
     """One row per entry of each answered call, with its ``entry_index`` from 0."""
-    return calls.select("*", F.posexplode(response_entries(endpoint)).alias("entry_index", "entry"))
+    succeeded = calls.where(F.col("http_status") == OK)
+    return succeeded.select("*", F.posexplode(response_entries(endpoint)).alias("entry_index", "entry"))
 
 
 def artist_mentions(track_calls: DataFrame) -> DataFrame:
@@ -98,7 +99,8 @@ def catalog_artists(catalog: DataFrame, track_calls: DataFrame, limit: int | Non
 def profiles_of(artist_ids: DataFrame, artist_calls: DataFrame) -> DataFrame:
     """The latest profile of each of the artists that has one."""
     profiles = latest_profiles(artist_calls).select(*schemas.PROFILES.names)
-    return profiles.join(artist_ids, "artist_id", "left_semi")
+    # A semi join would be moved before the deduplication, where an artist is still a hot key.
+    return profiles.join(artist_ids, "artist_id")
 
 
 def lookup_backlog(catalog: DataFrame, track_calls: DataFrame) -> DataFrame:

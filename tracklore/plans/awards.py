@@ -45,7 +45,7 @@ def drop_uncredited(awards: DataFrame, excluded_categories: DataFrame) -> DataFr
     return _flag_uncredited(awards, excluded_categories).where("NOT uncredited").drop("uncredited")
 
 
-def review_nominations(awards: DataFrame, excluded_categories: DataFrame) -> DataFrame:
+def screen_nominations(awards: DataFrame, excluded_categories: DataFrame) -> DataFrame:
     """Every raw nomination with its ``found_artist``, or with the ``drop_reason`` if it must go.
 
     A nomination that credits nobody is taken to name its artist as the nominee, except in the
@@ -63,22 +63,24 @@ def review_nominations(awards: DataFrame, excluded_categories: DataFrame) -> Dat
     )
 
 
-def kept_nominations(reviewed: DataFrame) -> DataFrame:
-    """The reviewed nominations that stay, in the layout of the cleaned table."""
-    kept = reviewed.where("drop_reason IS NULL").withColumn("artist", F.col("found_artist"))
+def kept_nominations(screened: DataFrame) -> DataFrame:
+    """The screened nominations that stay, in the layout of the cleaned table."""
+    # The test of the nominee is spelled out again so that it reaches the scan.
+    kept = screened.where("nominee IS NOT NULL AND drop_reason IS NULL")
+    kept = kept.withColumn("artist", F.col("found_artist"))
     kept = replace_values(kept, "artist", {rules.COMPILATION_CREDIT: rules.COMPILATION_ARTIST})
     spent = ["published_at", "updated_at", "img", "workers", "found_artist", "drop_reason"]
     return rename_columns(drop_strict(kept, spent), {"winner": "is_nominated"})
 
 
-def dropped_nominations(reviewed: DataFrame) -> DataFrame:
-    """The reviewed nominations that go, unchanged, with their ``drop_reason``."""
-    return reviewed.where("drop_reason IS NOT NULL").drop("found_artist")
+def dropped_nominations(screened: DataFrame) -> DataFrame:
+    """The screened nominations that go, unchanged, with their ``drop_reason``."""
+    return screened.where("drop_reason IS NOT NULL").drop("found_artist")
 
 
 def clean_awards(awards: DataFrame, excluded_categories: DataFrame) -> DataFrame:
     """The nominations that name an artist. ``is_nominated`` holds the winner flag."""
-    return kept_nominations(review_nominations(awards, excluded_categories))
+    return kept_nominations(screen_nominations(awards, excluded_categories))
 
 
 def named_nominations(awards: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklore.operators import graphs
+from tracklore.operators.communities import communities
 from tracklore.operators.joins import skew_join
 from tracklore.sources.scratch import pin_as_table
 
@@ -40,7 +41,7 @@ def collaboration_scenes(links: DataFrame) -> DataFrame:
     labels = pin_as_table(
         members.select("node")
         .distinct()
-        .join(graphs.communities(ties), "node", "left")
+        .join(communities(ties), "node", "left")
         .selectExpr("node", "coalesce(label, node) AS label")
     )
     scenes = labels.groupBy("label").agg(

@@ -1,11 +1,11 @@
 """From the raw catalog, one row per listing of a track under a genre, to one row per song."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklore import rules, schemas
 from tracklore.functions import labels
-from tracklore.operators.cleaning import drop_if_present, drop_incomplete_rows, require_columns
+from tracklore.operators.cleaning import drop_if_present, drop_incomplete_rows, has_values, require_columns
 from tracklore.operators.frequencies import stack_tables
 from tracklore.operators.joins import skew_join
 from tracklore.operators.ordering import best_per_group, distinct_rows, keep_first
@@ -75,17 +75,6 @@ def analysis_listings(catalog: DataFrame) -> DataFrame:
     return listings.withColumn("duration_sec", labels.duration_seconds("duration_ms"))
 
 
-def is_complete() -> Column:
-    """Whether a row has a value, and not NaN, in every catalog column."""
-    checks = [
-        f"NOT isnan({field.name}) AND {field.name} IS NOT NULL"
-        if field.dataType.typeName() == "double"
-        else f"{field.name} IS NOT NULL"
-        for field in schemas.CATALOG
-    ]
-    return F.expr(" AND ".join(checks))
-
-
 def drop_reasons(catalog: DataFrame) -> DataFrame:
     """For every raw row: ``kept``, or the cleaning step that drops it and the row it loses to."""
     steps = {
@@ -95,7 +84,7 @@ def drop_reasons(catalog: DataFrame) -> DataFrame:
         "other_version": (rules.SONG_KEY, "min_by(track_row, struct(-popularity, track_row))"),
     }
     no_rival = F.lit(None).cast(catalog.schema["track_row"].dataType).alias("lost_to_row")
-    outcomes = {"incomplete": catalog.where(~is_complete()).select("track_row", no_rival)}
+    outcomes = {"incomplete": catalog.where(~has_values(schemas.CATALOG)).select("track_row", no_rival)}
     rows = complete_listings(catalog)
     for step, (keys, winner) in steps.items():
         contests = rows.groupBy(*keys).agg(F.expr(f"{winner} AS winner"), F.expr("count(*) AS rivals"))

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklore import rules, schemas
+from tracklore.operators.cleaning import has_values
 from tracklore.operators.ordering import best_per_group, keep_last
 from tracklore.operators.periods import constant_periods
-from tracklore.plans.tracks import first_listings, is_complete
+from tracklore.plans.tracks import first_listings
 
 # The order in which the states of a track follow each other. A starting row has nulls here, so
 # every update outranks it.
@@ -16,7 +17,7 @@ STATE_ORDER = ("changed_at", "update_id")
 def invalid_reason() -> Column:
     """Why an update cannot be applied; null if it can."""
     return F.when(F.col("track_id").isNull(), "no_track_id").when(
-        F.expr("removed IS NOT TRUE") & ~is_complete(), "incomplete"
+        F.expr("removed IS NOT TRUE") & ~has_values(schemas.CATALOG), "incomplete"
     )
 
 

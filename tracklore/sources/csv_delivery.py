@@ -29,6 +29,9 @@ _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _FIELD_AFTER_COMMA = f',("{_QUOTED_TEXT}"(?![^,])|[^,]*+)'
 # A quote opens a field only at the field's start, so a stray one, as in 12" Mix, does no harm.
 _ENDS_INSIDE_QUOTES = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
+# A quote that would stay open through a whole block of more lines than this was never closed.
+# Reading starts afresh in that block, so that the rest of a huge file does not become one record.
+_RUNAWAY_LINES = 10_000
 
 
 class Delivery(NamedTuple):
@@ -86,11 +89,13 @@ def _block_starts(lines: DataFrame) -> DataFrame:
         F.max_by("stays_open", "line").alias("stays_open"),
         F.expr("count_if(NOT opens)").alias("ends_if_closed"),
         F.expr("count_if(NOT stays_open)").alias("ends_if_open"),
+        F.expr(f"bool_and(stays_open) AND count(*) > {_RUNAWAY_LINES}").alias("runaway"),
     )
+    blocks = blocks.withColumn("stays_open", F.expr("if(runaway, opens, stays_open)"))
     record_ends = F.expr("if(starts_open, ends_if_open, ends_if_closed)")
     return (
         _carry_quotes(blocks, in_file)
-        .withColumn("starts_open", F.lag("opens", default=False).over(in_file))
+        .withColumn("starts_open", F.lag("opens", default=False).over(in_file) & ~F.col("runaway"))
         .withColumn("records_before", F.sum(record_ends).over(in_file) - record_ends)
         .withColumn("block_no", F.row_number().over(in_file))
         .select("file_name", "block", "block_no", "first_line", "starts_open", "records_before")
@@ -126,9 +131,8 @@ def read_delivery(spark: SparkSession, path: str) -> Delivery:
 
 def delivery_from_table(lines: DataFrame) -> Delivery:
     """A delivery that is stored as one row per record; a file's lowest line_id is its header."""
-    headers = lines.groupBy("file_name").agg(
-        F.min("line_id").alias("header_id"), F.min_by("line_text", "line_id").alias("header")
-    )
+    first_line = F.min("line_id").alias("header_id"), F.min_by("line_text", "line_id").alias("header")
+    headers = pin_as_table(lines.groupBy("file_name").agg(*first_line))
     records = skew_join(lines, headers, "file_name").where("line_id != header_id")
     return Delivery(
         headers.drop("header_id"), records.selectExpr("file_name", "line_id", "line_text AS text")

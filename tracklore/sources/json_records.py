@@ -13,7 +13,7 @@ def write_json_records(df: DataFrame, folder: str) -> None:
 
 
 def _holds_one_array(file: Location) -> bool:
-    return file.is_file() and file.read_text(4096).lstrip("﻿ \t\r\n").startswith("[")
+    return file.is_file() and file.read_text(4096).lstrip("\ufeff \t\r\n").startswith("[")
 
 
 def read_json_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -24,6 +24,7 @@ from tracklore.functions.responses import (
     RATE_LIMITED,
     WAIT_IN_SECONDS,
 )
+from tracklore.operators.cleaning import drop_null_keys
 from tracklore.operators.numbering import dense_row_id
 from tracklore.sources.tables import Warehouse, read_source
 
@@ -89,7 +90,7 @@ def call_with_retries(
 
 def form_batches(df: DataFrame, key: str, position: str, batch_size: int) -> DataFrame:
     """The distinct non-null keys, by first position, as ``requested_ids`` of calls 1, 2, ..."""
-    firsts = df.na.drop(subset=[key]).groupBy(key).agg(F.min(position).alias("_first"))
+    firsts = drop_null_keys(df, [key]).groupBy(key).agg(F.min(position).alias("_first"))
     in_order = F.sort_array(F.collect_list(F.struct("_number", key)))
     return (
         dense_row_id(firsts, ["_first"], "_number")

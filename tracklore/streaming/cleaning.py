@@ -16,9 +16,9 @@ from tracklore.streaming.jobs import LatestRows, StreamJob, append_rows, each_ba
 
 def award_cleaning(raw: DataFrame, excluded_categories: DataFrame, folder: str) -> StreamJob:
     """Append cleaned nominations under ``kept``, and the others with their reason under ``dropped``."""
-    reviewed = awards.review_nominations(raw, excluded_categories)
-    kept = append_rows(awards.kept_nominations(reviewed), f"{folder}/kept")
-    dropped = append_rows(awards.dropped_nominations(reviewed), f"{folder}/dropped")
+    screened = awards.screen_nominations(raw, excluded_categories)
+    kept = append_rows(awards.kept_nominations(screened), f"{folder}/kept")
+    dropped = append_rows(awards.dropped_nominations(screened), f"{folder}/dropped")
     return StreamJob([*kept.sinks, *dropped.sinks], kept.result)
 
 
