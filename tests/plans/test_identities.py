@@ -5,6 +5,9 @@ from tracklore import schemas
 from tracklore.plans.identities import resolve_artists
 from tracklore.queries.inputs import Inputs
 
+TRACKS, PROFILES = "tracks_raw.artists", "artists_raw.artist_name"
+AWARDS, WORKERS = "awards_raw.artist", "awards_raw.workers"
+
 
 @pytest.fixture(scope="module")
 def resolved(spark):
@@ -16,13 +19,15 @@ def resolved(spark):
         listing(5, artists="Ed, Flo & Daughters"),
         listing(6, artists="Nobody Known; ;nobody  known"),
         listing(7, artists=None),
+        listing(8, artists="Gus & Hal"),
     ]
     awards = [
         nomination(1, artist="Ana", nominee=" dusk"),
         nomination(2, artist="Ana", nominee="Some Album"),
         nomination(3, artist="The Lind Project Featuring Ed, Flo & Daughters"),
-        nomination(4, artist=None, workers="P, producer (zoë lind)"),
+        nomination(4, artist=None, workers="(zoë lind)"),
         nomination(5, artist="(Various Artists)"),
+        nomination(6, workers="Pia & Zoë Lind, engineers/mixers, SOLOIST; Cy, Di & Sons, artists (Gus & Hal)"),
     ]
     profiles = [
         profile(1, "Ana", 1, artist_id="ana1"),
@@ -44,31 +49,36 @@ def resolved(spark):
 
 
 def identities(resolved, source, position):
-    rows = [row for row in resolved if (row.source_table, row.source_row) == (source, position)]
+    rows = [row for row in resolved if (row.source, row.source_row) == (source, position)]
     return [(row.identity_id, row.matched_by) for row in rows]
 
 
 def test_namesakes_stay_apart(resolved):
-    assert identities(resolved, "tracks_raw", 1) == [("ana1", "track_link"), ("zoe", "track_link")]
-    assert identities(resolved, "tracks_raw", 2) == [("ana2", "track_link")]
-    assert identities(resolved, "artists_raw", 2) == [("ana2", "own_id")]
-    assert identities(resolved, "awards_raw", 1) == [("ana2", "same_title")]
-    assert identities(resolved, "awards_raw", 2) == [("ana1", "best_known")]
+    assert identities(resolved, TRACKS, 1) == [("ana1", "track_link"), ("zoe", "track_link")]
+    assert identities(resolved, TRACKS, 2) == [("ana2", "track_link")]
+    assert identities(resolved, PROFILES, 2) == [("ana2", "own_id")]
+    assert identities(resolved, AWARDS, 1) == [("ana2", "same_title")]
+    assert identities(resolved, AWARDS, 2) == [("ana1", "best_known")]
 
 
 def test_respellings_and_renamings_are_one_artist_under_the_latest_name(resolved):
-    assert identities(resolved, "awards_raw", 4) == identities(resolved, "artists_raw", 5) == [("zoe", "only_name")]
+    assert identities(resolved, WORKERS, 4) == identities(resolved, PROFILES, 5) == [("zoe", "only_name")]
     assert {row.identity_name for row in resolved if row.identity_id == "zoe"} == {"The Lind Project"}
 
 
 def test_a_comma_inside_a_name_does_not_split_it(resolved):
-    assert identities(resolved, "tracks_raw", 4) == [("sons", "only_name"), ("zoe", "only_name")]
-    assert identities(resolved, "awards_raw", 3) == [("zoe", "only_name"), ("daughters", "only_name")]
+    assert identities(resolved, TRACKS, 4) == [("sons", "only_name"), ("zoe", "only_name")]
+    assert identities(resolved, AWARDS, 3) == [("zoe", "only_name"), ("daughters", "only_name")]
+
+
+def test_everyone_in_free_text_credits_is_found_but_no_role(resolved):
+    found = [identity for identity, _ in identities(resolved, WORKERS, 6)]
+    assert found == ["name:pia", "zoe", "sons", "name:gus & hal"]
 
 
 def test_unknown_names_get_an_identity_but_placeholders_do_not(resolved):
-    assert identities(resolved, "tracks_raw", 6) == [("name:nobody known", "name_only")] * 2
-    assert identities(resolved, "tracks_raw", 7) == identities(resolved, "awards_raw", 5) == []
+    assert identities(resolved, TRACKS, 6) == [("name:nobody known", "name_only")] * 2
+    assert identities(resolved, TRACKS, 7) == identities(resolved, AWARDS, 5) == []
 
 
 def test_hidden_links_are_recovered_from_the_names(spark, tables):

@@ -61,3 +61,12 @@ def deciding_rule(credits: Column | str) -> Column:
     """The name of the rule behind ``credited_artist``, or ``none``."""
     names = [F.when(rule(credits).isNotNull(), name) for name, rule in CREDIT_RULES.items()]
     return F.coalesce(*names, F.lit("none"))
+
+
+def without_roles(credits: Column | str) -> Column:
+    """All names in the credits as a list, with semicolons in place of parentheses and line breaks.
+
+    Text after a comma is a role if it is all in lower case, or an artist's role in any case.
+    """
+    role = r"(?U),\s*+(?:\p{Ll}[\p{Ll}/ -]*+|(?i)" + _any_of(ARTIST_ROLES) + r")\s*+(?![^,;])"
+    return F.regexp_replace(F.translate(credits, "()\n", ";;;"), role, ";")

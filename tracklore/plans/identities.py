@@ -14,35 +14,35 @@ name that comes without an id is placed by the best evidence there is, recorded
 ==============  ==========================================================================
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklore import rules
-from tracklore.functions.credits import credited_artist
+from tracklore.functions.credits import without_roles
 from tracklore.functions.text import normalize_key, spelling_key, strip_text
 from tracklore.operators.frequencies import stack_tables
 from tracklore.operators.joins import skew_join
 from tracklore.plans.artists import profile_entries, track_artist_links
+from tracklore.plans.credit_lists import split_credits
 from tracklore.sources.scratch import pin
 
-# These always separate two artists. A comma may also stand inside a name, as in "A, B & Sons".
-_BETWEEN_ARTISTS = r"(?iU);|\s(?:featuring|feat\.)\s"
+_PROFILE_SOURCE = "artists_raw.artist_name"
 
 
 def _credits(catalog: DataFrame, awards: DataFrame) -> DataFrame:
-    """The credit of every listing and nomination, with the folded title that it goes with."""
+    """Every credit of a listing or a nomination, with the folded title that it goes with."""
+
+    def of_awards(credit: Column) -> DataFrame:
+        return awards.select("award_row", credit, normalize_key("nominee"), F.lit(None).cast("string"))
+
     newcomer = F.when(F.col("category") == rules.NEWCOMER_CATEGORY, F.col("nominee"))
     sources = {
-        "tracks_raw": catalog.select("track_row", "artists", normalize_key("track_name"), "track_id"),
-        "awards_raw": awards.select(
-            "award_row",
-            F.coalesce("artist", newcomer, credited_artist("workers")),
-            normalize_key("nominee"),
-            F.lit(None).cast("string"),
-        ),
+        "tracks_raw.artists": catalog.select("track_row", "artists", normalize_key("track_name"), "track_id"),
+        "awards_raw.artist": of_awards(F.coalesce("artist", newcomer)),
+        "awards_raw.workers": of_awards(without_roles("workers")),
     }
     named = {name: df.toDF("source_row", "credit", "title", "track_id") for name, df in sources.items()}
-    return stack_tables("source_table", named).where("credit IS NOT NULL")
+    return stack_tables("source", named).where("credit IS NOT NULL")
 
 
 def _profile_names(profiles: DataFrame, artist_calls: DataFrame) -> DataFrame:
@@ -58,60 +58,13 @@ def _profile_names(profiles: DataFrame, artist_calls: DataFrame) -> DataFrame:
     )
 
 
-def _inner_commas(credits: DataFrame, line_ups: DataFrame, profile_names: DataFrame) -> DataFrame:
-    """The keys ``before`` and ``after`` each comma that is known to stand inside one name.
-
-    Such a name is on a profile, or it is the whole credit of tracks that mostly have one artist
-    and does not begin with another artist's name.
-    """
-    known = profile_names.select("name_key")
-    solo_credits = (
-        skew_join(credits.where("credit LIKE '%,%' AND credit NOT LIKE '%;%'"), line_ups, "track_id")
-        .groupBy("credit")
-        .agg(F.expr("avg(int(artists = 1)) AS solo_share"))
-        .where("solo_share > 0.5")
-        .select(spelling_key("credit").alias("whole"))
-        .withColumn("name_key", F.trim(F.substring_index("whole", ",", 1)))
-    )
-    unlisted = skew_join(solo_credits, known.distinct(), "name_key", "left_anti").select("whole")
-    return (
-        known.union(unlisted)
-        .selectExpr("split(name_key, ' ?, ?') AS pieces")
-        .selectExpr("pieces", "posexplode(slice(pieces, 2, size(pieces))) AS (index, after)")
-        .selectExpr("pieces[index] AS before", "after", "true AS inner_comma")
-        .distinct()
-    )
-
-
-def _split_credits(credits: DataFrame, inner_commas: DataFrame) -> DataFrame:
-    """The names in each distinct credit, with their ``credit_no`` and their number, ``artists``."""
-    in_credit = Window.partitionBy("credit").orderBy("segment_no", "piece_no")
-    pieces = (
-        credits.select("credit")
-        .distinct()
-        .select("*", F.posexplode(F.split("credit", _BETWEEN_ARTISTS)).alias("segment_no", "segment"))
-        .selectExpr("credit", "segment_no", "posexplode(split(segment, ',')) AS (piece_no, piece)")
-        .withColumn("after", spelling_key("piece"))
-        .withColumn("before", F.when(F.col("piece_no") > 0, F.lag("after").over(in_credit)))
-        .where("after != ''")
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("piece_no", "piece")))
-    return (
-        skew_join(pieces, inner_commas, ["before", "after"], "left")
-        .withColumn("credit_no", F.count_if(F.isnull("inner_comma")).over(in_credit).cast("int"))
-        .groupBy("credit", "credit_no")
-        .agg(strip_text(F.array_join(in_order["piece"], ",")).alias("name"))
-        .withColumn("artists", F.max("credit_no").over(Window.partitionBy("credit")))
-        .withColumn("name_key", spelling_key("name"))
-    )
-
-
 def _mentions(
     credits: DataFrame, profiles: DataFrame, links: DataFrame, profile_names: DataFrame
 ) -> DataFrame:
     """Every name in the three sources, with an ``artist_id`` where the source itself gives one."""
     line_ups = links.groupBy("track_id").agg(F.max("credit_no").alias("artists"))
-    names = _split_credits(credits, _inner_commas(credits, line_ups, profile_names))
+    names = split_credits(skew_join(credits, line_ups, "track_id", "left"), profile_names)
+    names = names.withColumn("name_key", spelling_key("name"))
     # Places are comparable only if the credit and the service list equally many artists.
     places = skew_join(
         links.groupBy("track_id", "credit_no").agg(F.min("artist_id").alias("artist_id")),
@@ -124,7 +77,7 @@ def _mentions(
         .drop("credit", "track_id", "artists")
     )
     stored = profiles.select(
-        F.lit("artists_raw").alias("source_table"),
+        F.lit(_PROFILE_SOURCE).alias("source"),
         F.col("profile_row").alias("source_row"),
         F.lit(1).alias("credit_no"),
         strip_text("artist_name").alias("name"),
@@ -156,6 +109,7 @@ def resolve_artists(
 ) -> DataFrame:
     """One row per name in a listing, nomination or profile, with the artist's ``identity_id``.
 
+    A name is located by its ``source`` column, ``source_row`` and ``credit_no``, its place there.
     ``identity_name`` is the name on the artist's latest profile, or else the commonest spelling.
     """
     links = pin(track_artist_links(track_calls))
@@ -166,15 +120,15 @@ def resolve_artists(
     sightings = anchored.unionByName(profile_names, allowMissingColumns=True)
     by_name = _likeliest_artist(sightings, ["name_key"], "by_name")
     by_title = _likeliest_artist(anchored, ["name_key", "title"], "by_title")
-    evidence = """CASE WHEN artist_id IS NOT NULL AND source_table = 'artists_raw' THEN 'own_id'
-                       WHEN artist_id IS NOT NULL THEN 'track_link'
-                       WHEN by_name_choices = 1 THEN 'only_name'
-                       WHEN by_title IS NOT NULL THEN 'same_title'
-                       WHEN by_name IS NOT NULL THEN 'best_known' ELSE 'name_only' END"""
+    evidence = f"""CASE WHEN artist_id IS NOT NULL AND source = '{_PROFILE_SOURCE}' THEN 'own_id'
+                        WHEN artist_id IS NOT NULL THEN 'track_link'
+                        WHEN by_name_choices = 1 THEN 'only_name'
+                        WHEN by_title IS NOT NULL THEN 'same_title'
+                        WHEN by_name IS NOT NULL THEN 'best_known' ELSE 'name_only' END"""
     placed = skew_join(mentions, by_name, "name_key", "left")
     placed = pin(
         skew_join(placed, by_title, ["name_key", "title"], "left").selectExpr(
-            "source_table", "source_row", "credit_no", "name",
+            "source", "source_row", "credit_no", "name",
             "coalesce(artist_id, by_title, by_name, 'name:' || name_key) AS identity_id",
             f"{evidence} AS matched_by",
         )
@@ -187,5 +141,5 @@ def resolve_artists(
         .agg(F.expr("max_by(name, struct(fetched_at, seen, name)) AS identity_name"))
     )
     return skew_join(placed, identity_names, "identity_id", "left").select(
-        "source_table", "source_row", "credit_no", "name", "identity_id", "identity_name", "matched_by"
+        "source", "source_row", "credit_no", "name", "identity_id", "identity_name", "matched_by"
     )
