@@ -28,3 +28,8 @@ def test_neighbours_are_the_true_nearest(spark, cloud, cell_size):
     pairs = list(zip(found["point"], found["neighbour_id"]))
     assert [distances[pair] for pair in pairs] == pytest.approx(found["distance"].tolist())
     assert len(set(pairs)) == len(pairs) and all(one != other for one, other in pairs)
+
+
+def test_columns_that_cannot_be_null(spark):
+    line = spark.range(3).selectExpr("id", "id * id AS x")
+    assert sorted(nearest_neighbours(line, "id", ["x"], 1).collect()) == [(0, 1, 1, 1), (1, 1, 0, 1), (2, 1, 1, 3)]

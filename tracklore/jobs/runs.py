@@ -51,8 +51,9 @@ def exclusive_run(
 
     last = max((int(name.partition(".")[0]) for name in folder.names()), default=0)
     if last and not lease(last, "released").exists():
-        if time.time() - lease(last).modified_at() < lease_seconds:
-            raise RunInProgress(f"Another run holds {lease(last).path}")
+        left = lease(last).modified_at() + lease_seconds - time.time()
+        if left > 0:
+            raise RunInProgress(f"Another run holds {lease(last).path}; if it has died, wait {left:.0f} seconds")
     mine = last + 1
     try:
         lease(mine).create()

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Share out rows by key over all shuffle partitions.
@@ -9,4 +11,4 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     Left alone, Spark merges partitions that hold few bytes. That is wrong before a step that
     multiplies its rows or spends long on each.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return df.repartition(int(df.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *keys)

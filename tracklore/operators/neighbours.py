@@ -143,7 +143,8 @@ def _candidates(points: DataFrame, k: int, cell_size: int | None) -> DataFrame:
     def search_home(cell: pa.Table) -> pa.Table:
         # One more than wanted, because a point finds itself.
         found = _neighbours_in_cell(cell, np.full(len(cell), np.inf), cell, k + 1)
-        return cell.select(["id", "vector", "cell"]).add_column(1, "found", found)
+        vectors = cell["vector"].cast(pa.list_(pa.float64()))
+        return pa.table({"id": cell["id"], "found": found, "vector": vectors, "cell": cell["cell"]})
 
     def search_abroad(visitors: pa.Table, cell: pa.Table) -> pa.Table:
         if not len(visitors) or not len(cell):

@@ -2,10 +2,11 @@
 
 A plain window would send all rows of a group to one task. Here the rows are range-partitioned
 into sorted slices of similar size, whatever gaps or hot values the order has. Each slice counts
-on its own, and a table with one row per slice tells it how much came before.
+on its own, and the totals of the slices before it say where to start.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,11 +15,14 @@ from tracklore.functions.text import sql_name
 from tracklore.operators.ordering import Order
 from tracklore.sources.scratch import pin
 
-SLICE, SEQUENCE = "_slice", "_sequence"
+SLICE, _INDEX = "_slice", "_index"
+
+# monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
+_ROWS_PER_PARTITION = 2**33
 
 
 class SortedSlices:
-    """A table cut into sorted slices; ``rows`` has each row's ``SLICE`` and ``SEQUENCE`` added.
+    """A table cut into sorted slices. ``rows`` has each row's ``SLICE`` and its index there added.
 
     The cuts come from a sample, so the rows are pinned: every reader, and every task that is run
     again after a lost executor, sees the same slices.
@@ -26,23 +30,22 @@ class SortedSlices:
 
     def __init__(self, df: DataFrame, order: Order):
         ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-        marks = {SLICE: F.spark_partition_id(), SEQUENCE: F.monotonically_increasing_id()}
+        marks = {SLICE: F.spark_partition_id(), _INDEX: F.monotonically_increasing_id() % _ROWS_PER_PARTITION}
         self.rows = pin(ranged.withColumns(marks))
+        self._slices = max(self.rows.rdd.getNumPartitions(), 1)
 
-    def one_per_task(self, derived: DataFrame | None = None) -> DataFrame:
-        """The rows, or rows derived from them, laid out for a window within each slice.
+    def one_per_task(self) -> DataFrame:
+        """The rows laid out for a window within each slice.
 
         Hashing the slice number instead would give some tasks several slices and others none.
         """
-        return (derived or self.rows).repartitionById(max(self.rows.rdd.getNumPartitions(), 1), SLICE)
+        return self.rows.repartitionById(self._slices, SLICE)
 
-    def with_row_number(self, name: str, start: int = 1, derived: DataFrame | None = None) -> DataFrame:
-        """The rows, or rows derived from them, with their gapless number. They are not shuffled."""
-        sizes = self.rows.groupBy(SLICE).agg(F.count("*").alias("size"), F.min(SEQUENCE).alias("first"))
-        shifts = sizes.selectExpr(SLICE, f"sum(size) OVER (ORDER BY {SLICE}) - size - first AS _shift")
-        # One row per shuffle partition, however large the table is.
-        numbered = (derived or self.rows).join(F.broadcast(shifts), SLICE)
-        return numbered.withColumn(name, F.expr(f"{SEQUENCE} + _shift + {start}")).drop("_shift")
+    def row_number(self, start: int = 1) -> Column:
+        """An expression over ``rows`` that numbers them without gaps. Only one count per slice is fetched."""
+        sizes = dict(self.rows.groupBy(SLICE).count().collect())
+        firsts = accumulate((sizes.get(number, 0) for number in range(self._slices - 1)), initial=start)
+        return F.expr(f"array({', '.join(map(str, firsts))})[{SLICE}] + {_INDEX}")
 
     def with_running_total(self, keys: Sequence[str], weight: Column, running: str, total: str) -> DataFrame:
         """The rows with their group's weight up to and including the row, and the group's total.
@@ -55,14 +58,16 @@ class SortedSlices:
             (F.sum(own).over(group.orderBy(SLICE)) - own).alias(running),
             F.sum(own).over(group).alias(total),
         )
-        so_far = Window.partitionBy(SLICE, *keys).orderBy(SEQUENCE).rowsBetween(Window.unboundedPreceding, 0)
+        so_far = Window.partitionBy(SLICE, *keys).orderBy(_INDEX).rowsBetween(Window.unboundedPreceding, 0)
         return (
-            self.one_per_task(rows.unionByName(carried, allowMissingColumns=True))
+            rows.unionByName(carried, allowMissingColumns=True)
+            .repartitionById(self._slices, SLICE)
             .withColumns({running: F.sum(running).over(so_far), total: F.max(total).over(so_far)})
-            .where(F.col(SEQUENCE).isNotNull())
+            .where(F.col(_INDEX).isNotNull())
         )
 
 
 def dense_row_id(df: DataFrame, order: Order, name: str, start: int = 0) -> DataFrame:
     """Put in front a column that counts from ``start`` without gaps, in the given order."""
-    return SortedSlices(df, order).with_row_number(name, start).selectExpr(name, *map(sql_name, df.columns))
+    slices = SortedSlices(df, order)
+    return slices.rows.withColumn(name, slices.row_number(start)).selectExpr(name, *map(sql_name, df.columns))

@@ -140,16 +140,9 @@ def song_popularity_ranking(songs: DataFrame) -> DataFrame:
         songs.select("track_id", "genre_category", "popularity", "track_row"),
         [F.desc("popularity"), "track_row"],
     )
-    count = slices.rows.agg(F.count("*")).scalar()
-    standing = (
-        slices.with_row_number("overall_place")
-        .groupBy("popularity")
-        .agg(F.max("overall_place").alias("last_place"))
-        .withColumn("less_popular_pct", (count - F.col("last_place")) * 100.0 / count)
-    )
-    placed = slices.with_running_total(["genre_category"], F.lit(1), "category_place", "_songs")
-    placed = slices.with_row_number("overall_place", derived=placed)
-    return skew_join(placed, standing, "popularity").select(
-        "track_id", "genre_category", "popularity", "overall_place", "category_place",
-        "less_popular_pct",
+    place, count = slices.row_number(), slices.rows.count()
+    standing = slices.rows.groupBy("popularity").agg(((count - F.max(place)) * 100.0 / count).alias("less_popular_pct"))
+    in_category = slices.with_running_total(["genre_category"], F.lit(1), "category_place", "_songs")
+    return skew_join(in_category, standing, "popularity").select(
+        "track_id", "genre_category", "popularity", place.alias("overall_place"), "category_place", "less_popular_pct"
     )

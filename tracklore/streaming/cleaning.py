@@ -19,7 +19,7 @@ def award_cleaning(raw: DataFrame, excluded_categories: DataFrame, folder: str)
     screened = awards.screen_nominations(raw, excluded_categories)
     kept = append_rows(awards.kept_nominations(screened), f"{folder}/kept")
     dropped = append_rows(awards.dropped_nominations(screened), f"{folder}/dropped")
-    return StreamJob([*kept.sinks, *dropped.sinks], kept.result)
+    return StreamJob(raw.sparkSession, [*kept.sinks, *dropped.sinks], kept.result)
 
 
 @contextmanager
@@ -57,4 +57,4 @@ def track_cleaning(catalog: DataFrame, genre_map: DataFrame, folder: str) -> Str
                 songs.upsert(touched.join(winners, song_key, "left"), batch_id)
 
     sink = each_batch(catalog, folder, process)
-    return StreamJob([sink], lambda: songs.read().where("track_id IS NOT NULL"))
+    return StreamJob(spark, [sink], lambda: songs.read().where("track_id IS NOT NULL"))

@@ -7,13 +7,13 @@ checkpoint next to its tables, so starting it again on the same folder resumes i
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tracklore.operators.layout import SHUFFLE_PARTITIONS
 from tracklore.sources.change_table import ChangeTable
 
 
@@ -24,7 +24,7 @@ def file_stream(
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
+def first_deliveries(stream: DataFrame, id_columns: Sequence[str]) -> DataFrame:
     """Each id once, however often and however late it is delivered again.
 
     Spark's streaming deduplication shuffles every copy, so copies that lie close together are
@@ -33,28 +33,31 @@ def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(np.unique(batch[id_column], return_index=True)[1])
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column])
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(id_columns))
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """The sinks of a streaming job, and a function that reads its result as it stands."""
+    """The sinks of a streaming job, and a function that reads its result as it stands.
 
+    A job keeps its state in as many partitions as the session shuffles into at its first start.
+    That number is for life and is paid for in every batch, so ``state_partitions`` can set another.
+    """
+
+    spark: SparkSession
     sinks: Sequence[DataStreamWriter]
     result: Callable[[], DataFrame]
 
-    def start(self, every: str = "1 minute") -> list[StreamingQuery]:
+    def start(self, every: str = "1 minute", state_partitions: int | None = None) -> list[StreamingQuery]:
         """Keep running, with a batch at each interval."""
-        return [sink.trigger(processingTime=every).start() for sink in self.sinks]
+        return self._start({"processingTime": every}, state_partitions)
 
-    def catch_up(self) -> DataFrame:
+    def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Process what has arrived so far, stop, and return the result."""
-        running = []
+        running = self._start({"availableNow": True}, state_partitions)
         try:
-            for sink in self.sinks:
-                running.append(sink.trigger(availableNow=True).start())
             for query in running:
                 query.awaitTermination()
         finally:
@@ -62,6 +65,14 @@ class StreamJob:
                 query.stop()
         return self.result()
 
+    def _start(self, trigger: dict, state_partitions: int | None) -> list[StreamingQuery]:
+        usual = self.spark.conf.get(SHUFFLE_PARTITIONS)
+        self.spark.conf.set(SHUFFLE_PARTITIONS, state_partitions or usual)
+        try:
+            return [sink.trigger(**trigger).start() for sink in self.sinks]
+        finally:
+            self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
+
 
 def each_batch(
     stream: DataFrame, folder: str, process: Callable[[DataFrame, int], None]
@@ -72,11 +83,9 @@ def each_batch(
 
 def append_rows(stream: DataFrame, folder: str) -> StreamJob:
     """Append the stream to a Parquet table. Spark's file sink commits each batch exactly once."""
-    table = f"{folder}/rows"
-    sink = stream.writeStream.format("parquet").options(
-        path=table, checkpointLocation=f"{folder}/checkpoint"
-    )
-    return StreamJob([sink], lambda: stream.sparkSession.read.schema(stream.schema).parquet(table))
+    spark, table = stream.sparkSession, f"{folder}/rows"
+    sink = stream.writeStream.format("parquet").options(path=table, checkpointLocation=f"{folder}/checkpoint")
+    return StreamJob(spark, [sink], lambda: spark.read.schema(stream.schema).parquet(table))
 
 
 class LatestRows:
@@ -96,4 +105,5 @@ class LatestRows:
 def upsert_aggregate(aggregate: DataFrame, keys: Sequence[str], folder: str) -> StreamJob:
     """Keep a stored copy of a streaming aggregate, writing only the groups that a batch changed."""
     table = LatestRows(aggregate.sparkSession, folder, aggregate.schema, keys)
-    return StreamJob([each_batch(aggregate, folder, table.upsert).outputMode("update")], table.read)
+    sink = each_batch(aggregate, folder, table.upsert).outputMode("update")
+    return StreamJob(aggregate.sparkSession, [sink], table.read)

@@ -14,8 +14,8 @@ PROFILE_DUE_HOURS = 168
 
 
 def _outcomes(calls: DataFrame, endpoint: str) -> DataFrame:
-    """Each call once, reduced to its hour and what came of it."""
-    outcomes = calls.select(
+    """Each call, reduced to its hour and what came of it."""
+    return calls.select(
         "call_id",
         # Unlike date_trunc, this does not pass through the session's time zone.
         F.expr("timestampadd(HOUR, hour(called_at), to_timestamp_ntz(date(called_at))) AS hour_start"),
@@ -24,14 +24,14 @@ def _outcomes(calls: DataFrame, endpoint: str) -> DataFrame:
         F.size("requested_ids").alias("ids"),
         wait_seconds().alias("wait_seconds"),
     )
-    return first_deliveries(outcomes, "call_id")
 
 
 def lookup_health(track_calls: DataFrame, artist_calls: DataFrame, folder: str) -> StreamJob:
     """Keep hourly totals per endpoint: calls by outcome, ids skipped and seconds spent waiting."""
     outcomes = {"tracks": _outcomes(track_calls, "tracks"), "artists": _outcomes(artist_calls, "artists")}
+    calls = first_deliveries(stack_tables("endpoint", outcomes), ["endpoint", "call_id"])
     keys = ["endpoint", "hour_start"]
-    totals = stack_tables("endpoint", outcomes).groupBy(*keys).agg(
+    totals = calls.groupBy(*keys).agg(
         F.count("*").alias("calls"),
         F.count_if("answered").alias("answered"),
         F.count_if("rate_limited").alias("rate_limited"),
@@ -81,4 +81,4 @@ def artist_discovery(track_calls: DataFrame, artist_calls: DataFrame, folder: st
         history = skew_join(sightings.stored_rows(), mentioned, "artist_id", "left_semi")
         artists.upsert(_discoveries(history), batch_id)
 
-    return StreamJob([each_batch(arriving, folder, process)], artists.read)
+    return StreamJob(spark, [each_batch(arriving, folder, process)], artists.read)

@@ -71,7 +71,8 @@ def enriched_updates(
         # A stateful stream's own session cannot split hot keys. The union moves the batch to ours.
         table.apply(enrich(no_rows.unionByName(batch)), batch_id)
 
-    return StreamJob([each_batch(first_deliveries(keyed, "update_id"), folder, append)], table.stored_rows)
+    sink = each_batch(first_deliveries(keyed, ["update_id"]), folder, append)
+    return StreamJob(spark, [sink], table.stored_rows)
 
 
 def genre_activity(updates: DataFrame, genre_map: DataFrame, folder: str) -> StreamJob:
@@ -84,7 +85,7 @@ def genre_activity(updates: DataFrame, genre_map: DataFrame, folder: str) -> Str
         f"received_at > changed_at + INTERVAL {LATE_AFTER_HOURS} HOURS AS late",
     )
     keys = ["changed_on", "genre_category"]
-    totals = with_genre_category(first_deliveries(changes, "update_id"), genre_map).groupBy(*keys).agg(
+    totals = with_genre_category(first_deliveries(changes, ["update_id"]), genre_map).groupBy(*keys).agg(
         F.expr("count_if(NOT late) AS updates"),
         F.expr("avg(if(late, NULL, popularity)) AS mean_popularity"),
         F.expr("count_if(late) AS late_updates"),
