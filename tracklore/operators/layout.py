@@ -12,3 +12,8 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     multiplies its rows or spends long on each.
     """
     return df.repartition(int(df.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *keys)
+
+
+def never_broadcast(df: DataFrame) -> DataFrame:
+    """Make the next join a shuffle join. Spark takes exploded rows to be as small as their source."""
+    return df.hint("merge")

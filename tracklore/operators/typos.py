@@ -9,9 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklore.operators.joins import skew_join
-from tracklore.operators.layout import spread
+from tracklore.operators.layout import never_broadcast, spread
 from tracklore.sources.scratch import pin
 
+# SQL for the text around a gap that follows ``kept`` characters and takes up ``removed`` ones.
+_BEFORE, _AFTER = "left(text, kept)", "substr(text, kept + removed + 1)"
+
+# A pattern travels as a 128-bit digest, so that long texts do not swell the shuffle.
+_PATTERN = {"high": f"xxhash64({_BEFORE}, {_AFTER})", "low": f"xxhash64(1, {_AFTER}, {_BEFORE})"}
+
 
 def _halves(texts: DataFrame, lengths: str) -> DataFrame:
     """Hashes of the start and the end of each text, cut as a text of each length is halved."""
@@ -21,9 +27,26 @@ def _halves(texts: DataFrame, lengths: str) -> DataFrame:
     return sized.selectExpr("text", f"explode(array({start}, {end})) AS half")
 
 
-def _pattern(before: str, after: str) -> str:
-    """SQL: a 128-bit digest of the texts around a gap, so that long texts do not swell the shuffle."""
-    return f"struct(xxhash64({before}, {after}) AS high, xxhash64(1, {after}, {before}) AS low)"
+def _worth_comparing(unknown: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The texts that share a half with one on the other side; one edit leaves a half intact."""
+
+    def sharing_a_half(halves: DataFrame, others: DataFrame) -> DataFrame:
+        return pin(skew_join(halves, never_broadcast(others.select("half").distinct()), "half", "left_semi"))
+
+    unknown = _halves(pin(unknown), "sequence(length(text) - 1, length(text) + 1)")
+    known = sharing_a_half(_halves(known, "array(length(text))"), unknown)
+    unknown = sharing_a_half(unknown, known)
+    return tuple(spread(side.select("text"), "text").distinct() for side in (unknown, known))
+
+
+def _gaps(texts: DataFrame) -> DataFrame:
+    """Every gap between two characters of each text, or in place of one, with its pattern."""
+    return (
+        texts.selectExpr("text", "explode(sequence(0, length(text))) AS kept")
+        .selectExpr("*", "explode(array(0, 1)) AS removed")
+        .where("kept + removed <= length(text)")
+        .withColumns({name: F.expr(digest) for name, digest in _PATTERN.items()})
+    )
 
 
 def _gap_fillers(known: DataFrame) -> DataFrame:
@@ -31,19 +54,11 @@ def _gap_fillers(known: DataFrame) -> DataFrame:
 
     Doubling a letter can be seen as an insertion before or after it; only the first is counted.
     """
-    gaps = known.where("text != ''").selectExpr("text", "explode(sequence(1, length(text))) AS at")
-    return (
-        gaps.selectExpr(
-            f"{_pattern('left(text, at - 1)', 'substr(text, at + 1)')} AS pattern",
-            "substr(text, at, 1) AS filler",
-            "at = 1 OR substr(text, at, 1) != substr(text, at - 1, 1) AS starts_run",
-        )
-        .groupBy("pattern")
-        .agg(
-            F.count("*").alias("as_replacement"),
-            F.count_if("starts_run").alias("as_insertion"),
-            F.min("filler").alias("filler"),
-        )
+    filler = "substr(text, kept + 1, 1)"
+    return _gaps(known).where("removed = 1").groupBy(*_PATTERN).agg(
+        F.expr("count(*) AS as_replacement"),
+        F.expr(f"count_if(kept = 0 OR {filler} != substr(text, kept, 1)) AS as_insertion"),
+        F.expr(f"min({filler}) AS filler"),
     )
 
 
@@ -53,32 +68,17 @@ def one_edit_matches(unknown: DataFrame, known: DataFrame) -> DataFrame:
     Both tables hold distinct values of ``text``. Texts that are in both are left out.
     """
     known = pin(known)
-    unknown = pin(unknown.join(known, "text", "left_anti"))
-    # One edit leaves the first or the second half intact, which rules out most texts cheaply.
-    known_halves = _halves(known, "array(length(text))")
-    unknown_halves = _halves(unknown, "sequence(length(text) - 1, length(text) + 1)")
-    near = pin(skew_join(known_halves, unknown_halves.select("half").distinct(), "half", "left_semi"))
-    unknown = skew_join(unknown_halves, near.select("half").distinct(), "half", "left_semi")
-    known, unknown = (spread(side.select("text"), "text").distinct() for side in (near, unknown))
-
-    gaps = (
-        unknown.selectExpr("text", "explode(sequence(0, length(text))) AS kept")
-        .selectExpr("*", "explode(array(0, 1)) AS removed")
-        .where("kept + removed <= length(text)")
-        .selectExpr(
-            "text", "removed", "left(text, kept) AS before", "substr(text, kept + removed + 1) AS after"
-        )
-    )
-    patterns = gaps.selectExpr("*", f"{_pattern('before', 'after')} AS pattern")
-    filled = skew_join(patterns, _gap_fillers(known), "pattern").selectExpr(
+    unknown, known = _worth_comparing(unknown.join(known, "text", "left_anti"), known)
+    gaps = never_broadcast(_gaps(unknown))
+    filled = skew_join(gaps, _gap_fillers(known), list(_PATTERN)).selectExpr(
         "text",
-        "before || filler || after AS match",
+        f"{_BEFORE} || filler || {_AFTER} AS match",
         "if(removed = 1, as_replacement, as_insertion) AS matches",
     )
-    shortened = gaps.where("removed = 1").selectExpr("text", "before || after AS match", "1L AS matches")
-    shortened = skew_join(shortened, known.selectExpr("text AS match"), "match", "left_semi")
+    shortened = gaps.where("removed = 1").selectExpr("text", f"{_BEFORE} || {_AFTER} AS match", "1L AS matches")
+    shortened = skew_join(shortened, known.toDF("match"), "match", "left_semi").distinct()
     return (
-        filled.unionByName(shortened.distinct())
+        filled.unionByName(shortened)
         .groupBy("text")
         .agg(F.min("match").alias("match"), F.sum("matches").alias("matches"))
     )
