@@ -68,6 +68,12 @@ def _with_nearest(sounds: DataFrame, centres: list[Point], name: str) -> DataFra
     return measured.withColumn(name, F.expr("int(array_position(squares, array_min(squares))) - 1"))
 
 
+def _farthest_sound(sounds: DataFrame, centres: list[Point]) -> list[Point]:
+    """The sound at which an empty cluster starts anew; none if all songs sit on the centres."""
+    apart = sounds.withColumn("square", F.array_min(F.expr(_squared_distances(centres)))).where("square > 1e-18")
+    return [list(sound) for sound in apart.orderBy(F.desc("square"), "track_id").select(*AUDIO_FEATURES).take(1)]
+
+
 def _k_means(points: np.ndarray, k: int, seed: int) -> tuple[float, np.ndarray]:
     """The cost and centres of one k-means++ run on a sample; fewer centres if points run out."""
     draw = np.random.default_rng(seed)
@@ -118,21 +124,13 @@ class SoundClusters:
             return cls(scaling, [scaling.means], [scaling.means])
         sounds = scaling.sounds(songs)
         centres = _starting_centres(sounds, scaling.songs, k)
-        sound = f"array({', '.join(AUDIO_FEATURES)})"
-        summary = [
-            F.array(*map(F.avg, AUDIO_FEATURES)).alias("mean"),
-            F.expr(f"max(struct(array_min(squares) AS square, {sound} AS sound)) AS farthest"),
-            F.expr(f"min({sound}) != max({sound}) AS mixed"),
-        ]
         for _ in range(_MAX_REFINEMENTS):
             placed = _with_nearest(sounds, centres, "cluster_no")
-            clusters = sorted(placed.groupBy("cluster_no").agg(*summary).collect())
-            means = [cluster.mean for cluster in clusters]
-            fitted = cls(scaling, [centres[cluster.cluster_no] for cluster in clusters], means)
-            # A cluster that is missing starts anew at the song farthest from its centre.
-            outliers = sorted((cluster.farthest for cluster in clusters if cluster.mixed), reverse=True)
-            centres = means + [outlier.sound for outlier in outliers[: k - len(means)]]
-            if len(centres) == len(means):
+            clusters = sorted(placed.groupBy("cluster_no").avg(*AUDIO_FEATURES).collect())
+            means = [mean for _, *mean in clusters]
+            fitted = cls(scaling, [centres[number] for number, *_ in clusters], means)
+            centres = means + (_farthest_sound(sounds, means) if len(means) < k else [])
+            if centres == means:
                 moving = _with_nearest(placed, means, "next_no").where("next_no != cluster_no")
                 if moving.count() <= _SETTLED_SHARE * scaling.songs:
                     break

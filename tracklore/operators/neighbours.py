@@ -7,7 +7,6 @@ cells that this radius reaches.
 """
 
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,107 +14,43 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracklore.operators import kd_tree
 from tracklore.operators.joins import skew_join
 from tracklore.operators.layout import spread
 from tracklore.operators.ordering import first_n_per_group
 from tracklore.sources.scratch import pin
 
+# Cells should keep all cores busy, but each has to fit into the memory of one task.
 _CELLS_PER_CORE = 4
 _CELL_SIZES = (2_000, 500_000)
+
+# Together these bound the sample from which the cuts are taken.
 _SAMPLE_PER_CELL = 32
 _MAX_CELLS = 65_536
-_LEAF_SIZE = 192
-_QUERIES_PER_STEP = 4_096
-
-
-class _Cut(NamedTuple):
-    """A node of a k-d tree. Its leaves are arrays of row numbers."""
-
-    axis: int
-    value: float
-    below: "_Cut | np.ndarray"
-    above: "_Cut | np.ndarray"
-
-
-def _grow(points: np.ndarray, rows: np.ndarray, leaf_size: int) -> "_Cut | np.ndarray":
-    if len(rows) <= leaf_size or not np.ptp(points[rows], axis=0).any():
-        return rows
-    axis = int((points[rows] - points[rows[0]]).var(axis=0).argmax())
-    values = points[rows, axis]
-    value = max(np.median(values), values[values > values.min()].min())
-    below, above = rows[values < value], rows[values >= value]
-    return _Cut(axis, value, _grow(points, below, leaf_size), _grow(points, above, leaf_size))
-
-
-def _reach(tree, queries: np.ndarray, radius: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each leaf with the queries that lie in it or nearer to it than their radius."""
-    pending = [(tree, np.arange(len(queries)), np.zeros_like(queries))]
-    while pending:
-        node, rows, gaps = pending.pop()
-        if not isinstance(node, _Cut):
-            yield node, rows
-            continue
-        offset = queries[rows, node.axis] - node.value
-        for child, beyond in ((node.below, offset >= 0), (node.above, offset < 0)):
-            child_gaps = gaps.copy()
-            child_gaps[beyond, node.axis] = offset[beyond]
-            reaches = ~beyond | (np.linalg.norm(child_gaps, axis=1) < radius[rows])
-            if reaches.any():
-                pending.append((child, rows[reaches], child_gaps[reaches]))
-
-
-def _search(queries: np.ndarray, radius: np.ndarray, points: np.ndarray, k: int) -> np.ndarray:
-    """Per query, the row numbers of its k nearest points within its radius, padded with -1."""
-    tree = _grow(points, np.arange(len(points)), _LEAF_SIZE)
-    radius, home = radius.copy(), np.full(len(queries), -1)
-    found, squares = np.full((len(queries), k), -1), np.repeat(radius[:, None] ** 2, k, axis=1)
-
-    def visit(leaf: np.ndarray, visitors: np.ndarray) -> None:
-        origin = points[leaf[0]]
-        targets = points[leaf] - origin
-        for start in range(0, len(visitors), _QUERIES_PER_STEP):
-            rows = visitors[start : start + _QUERIES_PER_STEP]
-            sources = queries[rows] - origin
-            new = (sources**2).sum(1)[:, None] - 2 * sources @ targets.T + (targets**2).sum(1)
-            both = np.hstack([squares[rows], new])
-            best = np.argpartition(both, k - 1, axis=1)[:, :k]
-            kept = np.take_along_axis(found[rows], np.minimum(best, k - 1), axis=1)
-            found[rows] = np.where(best < k, kept, leaf[np.maximum(best - k, 0)])
-            squares[rows] = np.take_along_axis(both, best, axis=1)
-            radius[rows] = np.sqrt(squares[rows].max(axis=1).clip(0))
-
-    # A query's own leaf comes first: it shrinks the radius, so that few other leaves are reached.
-    for leaf, rows in _reach(tree, queries, np.zeros(len(queries))):
-        home[rows] = leaf[0]
-        visit(leaf, rows)
-    for leaf, rows in _reach(tree, queries, radius):
-        visit(leaf, rows[home[rows] != leaf[0]])
-    return found
-
-
-def _vectors(table: "pa.Table | pa.RecordBatch") -> np.ndarray:
+
+
+def _vectors(table: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.asarray(pc.list_flatten(table["vector"])).reshape(table.num_rows, -1)
 
 
-def _cut_space(points: DataFrame, cell_size: int | None):
+def _cut_space(points: DataFrame, cell_size: int | None) -> kd_tree.Tree:
     """A tree whose leaves are the cells. Its sample has a fixed upper size."""
     size = points.count()
     even_share = size // (_CELLS_PER_CORE * points.sparkSession.sparkContext.defaultParallelism)
     cell_size = cell_size or int(np.clip(even_share, *_CELL_SIZES))
     wanted = _SAMPLE_PER_CELL * min(size // cell_size + 1, _MAX_CELLS)
-    drawn = F.pmod(F.xxhash64("id"), F.lit(size // wanted + 1)) == 0
-    sample = points.where(drawn).select("vector").toArrow()
+    sample = points.select("vector").sample(wanted / max(size, wanted), seed=0).toArrow()
     if sample.num_rows == 0:
         return np.arange(1)
-    return _grow(_vectors(sample), np.arange(sample.num_rows), _SAMPLE_PER_CELL * 3 // 2)
+    return kd_tree.grow(_vectors(sample), np.arange(sample.num_rows), _SAMPLE_PER_CELL * 3 // 2)
 
 
-def _route(points: DataFrame, cells) -> DataFrame:
+def _route(points: DataFrame, cells: kd_tree.Tree) -> DataFrame:
     """Each point once for every ``cell`` that it lies in or reaches with its ``radius``."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            visits = list(_reach(cells, _vectors(batch), batch["radius"].to_numpy()))
+            visits = list(kd_tree.reach(cells, _vectors(batch), batch["radius"].to_numpy()))
             cell = np.concatenate([np.full(len(rows), leaf[0]) for leaf, rows in visits])
             routed = batch.take(np.concatenate([rows for _, rows in visits]))
             yield routed.append_column("cell", pa.array(cell, pa.int64()))
@@ -124,9 +59,9 @@ def _route(points: DataFrame, cells) -> DataFrame:
 
 
 def _neighbours_in_cell(queries: pa.Table, radius: np.ndarray, points: pa.Table, k: int) -> pa.Array:
-    """Per query, a list of the ``neighbour`` and true ``distance`` of what ``_search`` finds."""
+    """Per query, a list of the ``neighbour`` and true ``distance`` of its k nearest points in reach."""
     sources, targets = _vectors(queries), _vectors(points)
-    found = _search(sources, radius, targets, k)
+    found = kd_tree.search(sources, radius, targets, k)
     owner, neighbour = np.nonzero(found >= 0)[0], found[found >= 0]
     distance = np.linalg.norm(sources[owner] - targets[neighbour], axis=1)
     pairs = pa.StructArray.from_arrays(
