@@ -115,7 +115,7 @@ def test_null_markers_do_not_spoil_inferred_types(spark, tmp_path):
 def test_an_export_is_ordered_and_read_back_without_loss(spark, tmp_path, many_partitions):
     rows = [(2**62 + number, text, number / 7, True) for number, text in enumerate(AWKWARD * 5)]
     df = table(spark, "id bigint, text string, share double, flag boolean", reversed(rows))
-    export_csv(df, str(tmp_path / "out"), order_by="id")
+    export_csv(df.orderBy("id"), str(tmp_path / "out"))
     assert sorted(map(tuple, read_export(spark, str(tmp_path / "out"), df.schema).collect())) == rows
 
     files, seen = sorted((tmp_path / "out").glob("*.csv")), []
@@ -129,5 +129,5 @@ def test_an_export_is_ordered_and_read_back_without_loss(spark, tmp_path, many_p
 def test_an_export_never_overwrites(spark, tmp_path):
     (tmp_path / "keep.txt").write_text("precious")
     with pytest.raises(AnalysisException):
-        export_csv(spark.range(1), str(tmp_path), order_by="id")
+        export_csv(spark.range(1), str(tmp_path))
     assert (tmp_path / "keep.txt").exists()

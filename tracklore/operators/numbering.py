@@ -68,6 +68,6 @@ class SortedSlices:
 
 
 def dense_row_id(df: DataFrame, order: Order, name: str, start: int = 0) -> DataFrame:
-    """Put in front a column that counts from ``start`` without gaps, in the given order."""
+    """Sort the rows, and put in front a column that counts them from ``start`` without gaps."""
     slices = SortedSlices(df, order)
     return slices.rows.withColumn(name, slices.row_number(start)).selectExpr(name, *map(sql_name, df.columns))

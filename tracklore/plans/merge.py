@@ -53,7 +53,7 @@ def merge_catalog(
     profiles: DataFrame | None,
     profile_order: str = "profile_row",
 ) -> DataFrame:
-    """The merged table, its ``record_id`` counting from 0 in catalog order, then award order.
+    """The merged table, sorted and numbered from 0 by catalog order, then award order.
 
     The songs are required. Nominations or profiles that are absent, empty or lack a column are
     skipped with a warning, and their columns hold the defaults.

@@ -62,7 +62,7 @@ def sql_type_profile(spark: SparkSession, folder: str) -> DataFrame:
 def export_merged_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The merged table, exported as CSV and read back."""
     files = f"{scratch_folder(spark, 'export')}/csv"
-    export_csv(Inputs(spark, folder).merged(), files, order_by="record_id")
+    export_csv(Inputs(spark, folder).merged(), files)
     return read_export(spark, files, schemas.MERGED)
 
 

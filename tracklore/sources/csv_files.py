@@ -69,13 +69,13 @@ def scan_csv(
     return texts.selectExpr(*[f"CAST({name} AS {kind})" for name, kind in zip(columns, kinds)])
 
 
-def export_csv(df: DataFrame, folder: str, order_by: str) -> None:
-    """Write CSV files with headers into a new folder; in name order they ascend by ``order_by``.
+def export_csv(df: DataFrame, folder: str) -> None:
+    """Write CSV files with headers into a new folder. Sorted rows stay sorted, file after file.
 
     White space is kept, and the empty string is written as ``""`` to tell it from null.
     """
     keep_space = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    df.orderBy(order_by).write.options(**_DIALECT, **keep_space, lineSep="\n").csv(folder)
+    df.write.options(**_DIALECT, **keep_space, lineSep="\n").csv(folder)
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
