@@ -4,7 +4,7 @@ import time
 import pytest
 
 from tracklore.jobs.runs import Attempt, RunInProgress, exclusive_run
-from tracklore.sources.files import Location
+from tracklore.storage.files import Location
 
 
 @pytest.fixture

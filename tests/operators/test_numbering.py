@@ -27,6 +27,15 @@ def test_ids_have_no_gaps_whatever_gaps_the_order_has(gappy):
     assert [row.id for row in numbered.orderBy("position").collect()] == list(range(2002))
 
 
+def test_ids_stay_the_same_after_all_shuffle_output_is_lost(spark, gappy):
+    numbered = numbering.dense_row_id(gappy, ["weight"], "id").repartition("key")
+    before = sorted(numbered.select("id", "position").collect())
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(numbered.select("id", "position").collect()) == before
+    assert "ReliableCheckpointRDD" in numbering.SortedSlices(gappy, ["weight"]).rows.rdd.toDebugString().decode()
+
+
 def test_no_rows_give_no_ids(gappy):
     assert numbering.dense_row_id(gappy.limit(0), ["position"], "id").isEmpty()
 

@@ -7,9 +7,9 @@ from tests.comparison import assert_same_rows
 from tests.rows import column, table
 from tracklore import schemas
 from tracklore.operators.cleaning import SchemaError
-from tracklore.sources import scratch
 from tracklore.sources.change_table import ChangeTable
 from tracklore.sources.tables import conform, default_excluded_categories, default_genre_map, read_source
+from tracklore.storage import scratch
 
 
 def failing_rows(spark):

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklore.operators.literals import small_table
-from tracklore.sources.files import Location
+from tracklore.storage.files import Location
 
 log = logging.getLogger(__name__)
 

@@ -15,8 +15,8 @@ from tracklore.operators.frequencies import stack_tables
 from tracklore.plans import artists, awards, merge, tracks
 from tracklore.sources import csv_delivery
 from tracklore.sources.lookup import LookupService
-from tracklore.sources.scratch import pin
 from tracklore.sources.tables import Warehouse
+from tracklore.storage.scratch import pin
 
 log = logging.getLogger(__name__)
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tracklore.functions.text import normalize_key
 from tracklore.models.offsets import apply_offsets, fit_offsets
 from tracklore.models.store import save_model, saved_model
-from tracklore.sources.files import Location
-from tracklore.sources.scratch import pin
+from tracklore.storage.files import Location
+from tracklore.storage.scratch import pin
 
 log = logging.getLogger(__name__)
 

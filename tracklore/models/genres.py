@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tracklore import rules
 from tracklore.models.store import is_held_out, save_model, saved_model
-from tracklore.sources.scratch import pin
+from tracklore.storage.scratch import pin
 
 log = logging.getLogger(__name__)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklore.operators.joins import skew_join
-from tracklore.sources.files import Location
+from tracklore.storage.files import Location
 
 
 def _add_offset(rows: DataFrame, key: str, model: Location) -> DataFrame:

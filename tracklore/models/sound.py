@@ -13,7 +13,7 @@ from tracklore.operators.literals import small_table
 from tracklore.operators.neighbours import nearest_neighbours
 from tracklore.operators.statistics import correlation_matrix
 from tracklore.rules import AUDIO_FEATURES, AUDIO_MEASURES
-from tracklore.sources.scratch import pin
+from tracklore.storage.scratch import pin
 
 Point = list[float]
 

@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tracklore.sources.files import Location
-from tracklore.sources.versions import current_version, publish_version
+from tracklore.storage.files import Location
+from tracklore.storage.versions import current_version, publish_version
 
 HELD_OUT_ONE_IN = 5
 

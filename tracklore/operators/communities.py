@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tracklore.operators.graphs import both_directions, relabel
 from tracklore.operators.joins import skew_join
-from tracklore.sources.scratch import pin_as_table
+from tracklore.storage.scratch import pin_as_table
 
 
 def _wishes(edges: DataFrame, labels: DataFrame, total_weight: int, seed: int) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklore.operators.joins import skew_join
-from tracklore.sources.scratch import pin_as_table
+from tracklore.storage.scratch import pin_as_table
 
 _RANK_ITERATIONS_PER_TABLE = 4
 

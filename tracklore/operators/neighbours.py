@@ -18,7 +18,7 @@ from tracklore.operators import kd_tree
 from tracklore.operators.joins import skew_join
 from tracklore.operators.layout import spread
 from tracklore.operators.ordering import first_n_per_group
-from tracklore.sources.scratch import pin
+from tracklore.storage.scratch import pin
 
 # Cells should keep all cores busy, but each has to fit into the memory of one task.
 _CELLS_PER_CORE = 4

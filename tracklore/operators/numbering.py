@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tracklore.functions.text import sql_name
 from tracklore.operators.ordering import Order
-from tracklore.sources.scratch import pin
+from tracklore.storage.scratch import pin
 
 SLICE, _INDEX = "_slice", "_index"
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tracklore.operators.joins import skew_join
 from tracklore.operators.layout import never_broadcast, spread
-from tracklore.sources.scratch import pin
+from tracklore.storage.scratch import pin
 
 # SQL for the text around a gap that follows ``kept`` characters and takes up ``removed`` ones.
 _BEFORE, _AFTER = "left(text, kept)", "substr(text, kept + removed + 1)"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tracklore.functions.text import spelling_key, strip_text
 from tracklore.operators.joins import skew_join
-from tracklore.sources.scratch import pin
+from tracklore.storage.scratch import pin
 
 _ALWAYS_SEPARATES = r"(?iU);|\s(?:featuring|feat\.)\s"
 _BEFORE_A_JOINT = "(?=[,&])"

@@ -16,7 +16,7 @@ from tracklore.operators.numbering import SortedSlices
 from tracklore.operators.ordering import top_rows
 from tracklore.operators.statistics import exact_quantiles
 from tracklore.plans.merge import nomination_totals, with_followers
-from tracklore.sources.scratch import pin
+from tracklore.storage.scratch import pin
 
 ALL = "All"
 OTHER_GENRES = "Others"

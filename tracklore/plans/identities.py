@@ -24,7 +24,7 @@ from tracklore.operators.frequencies import stack_tables
 from tracklore.operators.joins import skew_join
 from tracklore.plans.artists import profile_entries, track_artist_links
 from tracklore.plans.credit_lists import split_credits
-from tracklore.sources.scratch import pin
+from tracklore.storage.scratch import pin
 
 _PROFILE_SOURCE = "artists_raw.artist_name"
 

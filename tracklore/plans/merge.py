@@ -47,13 +47,13 @@ def with_followers(
     return fill_defaults(found, _FOLLOWER_DEFAULTS)
 
 
-def merge_catalog(
+def unnumbered_merge(
     songs: DataFrame | None,
     nominations: DataFrame | None,
     profiles: DataFrame | None,
     profile_order: str = "profile_row",
 ) -> DataFrame:
-    """The merged table, sorted and numbered from 0 by catalog order, then award order.
+    """The merged rows with ``track_row`` and ``award_row`` in place of ``record_id``.
 
     The songs are required. Nominations or profiles that are absent, empty or lack a column are
     skipped with a warning, and their columns hold the defaults.
@@ -63,9 +63,18 @@ def merge_catalog(
     require_columns(songs, ["track_row", *_SONG_COLUMNS], "The song table")
     # Followers come first because the nominations multiply the rows.
     rows = with_followers(songs.selectExpr("track_row", *_SONG_COLUMNS), profiles, profile_order)
-    rows = with_nominations(rows, nominations).selectExpr("track_row", "award_row", *_VALUE_COLUMNS)
-    numbered = dense_row_id(rows, ["track_row", "award_row"], "record_id")
-    return numbered.selectExpr(*schemas.MERGED.names)
+    return with_nominations(rows, nominations).selectExpr("track_row", "award_row", *_VALUE_COLUMNS)
+
+
+def merge_catalog(
+    songs: DataFrame | None,
+    nominations: DataFrame | None,
+    profiles: DataFrame | None,
+    profile_order: str = "profile_row",
+) -> DataFrame:
+    """The rows of ``unnumbered_merge``, sorted and numbered from 0 by catalog order, then award order."""
+    rows = unnumbered_merge(songs, nominations, profiles, profile_order)
+    return dense_row_id(rows, ["track_row", "award_row"], "record_id").selectExpr(*schemas.MERGED.names)
 
 
 def nomination_totals(nominations: DataFrame, column: str, key: str) -> DataFrame:

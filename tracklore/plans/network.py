@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tracklore.operators import graphs
 from tracklore.operators.communities import communities
 from tracklore.operators.joins import skew_join
-from tracklore.sources.scratch import pin_as_table
+from tracklore.storage.scratch import pin_as_table
 
 
 def _members(links: DataFrame) -> DataFrame:

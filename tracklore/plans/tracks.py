@@ -9,7 +9,7 @@ from tracklore.operators.cleaning import drop_if_present, drop_incomplete_rows,
 from tracklore.operators.frequencies import stack_tables
 from tracklore.operators.joins import skew_join
 from tracklore.operators.ordering import best_per_group, distinct_rows, keep_first
-from tracklore.sources.scratch import pin
+from tracklore.storage.scratch import pin
 
 # Catalog columns that a cleaned song keeps as they are.
 _KEPT_COLUMNS = (

@@ -6,12 +6,12 @@ from tracklore import schemas
 from tracklore.jobs import steps
 from tracklore.jobs.upkeep import TrackTable
 from tracklore.operators import profiling
-from tracklore.plans import awards, tracks, updates
+from tracklore.plans import awards, merge, tracks, updates
 from tracklore.queries.inputs import Inputs, scratch_warehouse
 from tracklore.sources.csv_delivery import delivery_from_table, summarize_delivery
 from tracklore.sources.csv_files import export_csv, read_export
 from tracklore.sources.json_records import read_json_records, write_json_records
-from tracklore.sources.scratch import pin, scratch_folder
+from tracklore.storage.scratch import pin, scratch_folder
 
 
 def validate_track_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +56,10 @@ def merge_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def sql_type_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The database type that each column of the merged table needs."""
-    return profiling.sql_type_profile(Inputs(spark, folder).merged())
+    inputs = Inputs(spark, folder)
+    rows = merge.unnumbered_merge(inputs.labelled_songs(), inputs.nominations(), inputs["artists_raw"])
+    # Of record_id only the type matters here, which spares the sort that would number the rows.
+    return profiling.sql_type_profile(rows.withColumnRenamed("track_row", "record_id").drop("award_row"))
 
 
 def export_merged_csv(spark: SparkSession, folder: str) -> DataFrame:

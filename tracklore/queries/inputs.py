@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklore.plans import artists, awards, merge, tracks
-from tracklore.sources.scratch import scratch_folder
 from tracklore.sources.tables import Warehouse, read_source
+from tracklore.storage.scratch import scratch_folder
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:

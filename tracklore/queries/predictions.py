@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracklore.models import award_wins, genres, popularity, sound
 from tracklore.queries.inputs import Inputs
-from tracklore.sources.scratch import scratch_folder
+from tracklore.storage.scratch import scratch_folder
 
 
 def predict_popularity(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The statistical operators applied to the raw tables, missing values and all."""
+"""The statistical operators on their own, mostly on the raw tables with all their missing values."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Jobs of many stages outgrow the default cache and would compile the same code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets longer methods, so wide stages are better off in several short ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 
 from tracklore.operators.literals import empty_table
 from tracklore.operators.ordering import Order, keep_first
-from tracklore.sources.files import Location
-from tracklore.sources.versions import current_version, publish_version
+from tracklore.storage.files import Location
+from tracklore.storage.versions import current_version, publish_version
 
 _PART = re.compile(r"(?P<batch>\d{20})-(?P<kind>changes|whole)")
 

@@ -19,8 +19,8 @@ from pyspark.sql.types import StructType
 from tracklore.functions.text import sql_name, sql_text
 from tracklore.operators.joins import skew_join
 from tracklore.sources.csv_files import parse_as, unless_marker
-from tracklore.sources.files import Location
-from tracklore.sources.scratch import pin, pin_as_table
+from tracklore.storage.files import Location
+from tracklore.storage.scratch import pin, pin_as_table
 
 ACCEPTED, BAD_HEADER = "accepted", "bad_header"
 WRONG_FIELD_COUNT, BAD_VALUE = "wrong_field_count", "bad_value"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tracklore.operators.cleaning import nan_to_null
-from tracklore.sources.files import Location
+from tracklore.storage.files import Location
 
 
 def write_json_records(df: DataFrame, folder: str) -> None:

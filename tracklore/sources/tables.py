@@ -20,8 +20,8 @@ from tracklore.functions.text import sql_name
 from tracklore.operators.cleaning import SchemaError, require_columns
 from tracklore.operators.literals import small_table
 from tracklore.operators.profiling import require_key
-from tracklore.sources.files import Location
-from tracklore.sources.versions import current_version, publish_version
+from tracklore.storage.files import Location
+from tracklore.storage.versions import current_version, publish_version
 
 log = logging.getLogger(__name__)
 

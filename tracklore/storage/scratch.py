@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracklore.sources.files import Location
+from tracklore.storage.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

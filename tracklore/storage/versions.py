@@ -8,7 +8,7 @@ deleted; expiring old versions is left to the storage's retention rules.
 import re
 from collections.abc import Callable
 
-from tracklore.sources.files import Location
+from tracklore.storage.files import Location
 
 _VERSION = re.compile(r"v\d{8}")
 _PUBLISHED = "_PUBLISHED"

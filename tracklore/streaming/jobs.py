@@ -68,8 +68,15 @@ class StreamJob:
     def _start(self, trigger: dict, state_partitions: int | None) -> list[StreamingQuery]:
         usual = self.spark.conf.get(SHUFFLE_PARTITIONS)
         self.spark.conf.set(SHUFFLE_PARTITIONS, state_partitions or usual)
+        running = []
         try:
-            return [sink.trigger(**trigger).start() for sink in self.sinks]
+            for sink in self.sinks:
+                running.append(sink.trigger(**trigger).start())
+            return running
+        except Exception:
+            for query in running:
+                query.stop()
+            raise
         finally:
             self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
 

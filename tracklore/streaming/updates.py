@@ -10,7 +10,7 @@ from tracklore.operators.literals import empty_table
 from tracklore.plans.merge import nomination_totals
 from tracklore.plans.tracks import with_genre_category
 from tracklore.sources.change_table import ChangeTable
-from tracklore.sources.scratch import pin_as_table
+from tracklore.storage.scratch import pin_as_table
 from tracklore.streaming.jobs import StreamJob, each_batch, first_deliveries, upsert_aggregate
 
 LATE_AFTER_HOURS = 48
