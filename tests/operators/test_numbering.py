@@ -28,11 +28,11 @@ def test_ids_have_no_gaps_whatever_gaps_the_order_has(gappy):
 
 
 def test_ids_stay_the_same_after_all_shuffle_output_is_lost(spark, gappy):
-    numbered = numbering.dense_row_id(gappy, ["weight"], "id").repartition("key")
-    before = sorted(numbered.select("id", "position").collect())
+    numbered = numbering.dense_row_id(gappy, ["weight"], "id").select("id", "position").repartition("position")
+    before = sorted(numbered.collect())
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    assert sorted(numbered.select("id", "position").collect()) == before
+    assert sorted(numbered.collect()) == before
     assert "ReliableCheckpointRDD" in numbering.SortedSlices(gappy, ["weight"]).rows.rdd.toDebugString().decode()
 
 
