@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
     derby_log = tmp_path_factory.mktemp("derby") / "derby.log"
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("spark-warehouse")),
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={derby_log}",
     }
@@ -24,6 +25,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def tables():
     """A function from a scale, such as ``sf0.01``, to the folder with the tables of that scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     root = Path(os.environ["TEST_DATA_DIR"])
     return lambda scale: str(root / scale)
 

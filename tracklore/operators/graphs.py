@@ -53,12 +53,16 @@ def _merge_with_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def connected_groups(nodes: DataFrame, members: DataFrame) -> DataFrame:
-    """Each of the distinct ``nodes`` with its component's lowest node and size.
+    """Each of the distinct ``nodes`` with its component's lowest node and size."""
+    return connected_components(nodes, pin_as_table(star_edges(members)))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Like ``connected_groups``, for a stored table of edges ``src``, ``dst`` between different nodes.
 
     The graph is contracted until no edge is left. It shrinks by a constant factor each time, so
     the iterations are logarithmic in number even for one long chain, and ever cheaper.
     """
-    edges = pin_as_table(star_edges(members))
     merges = []
     for iteration in count():
         if edges.isEmpty():

@@ -28,6 +28,11 @@ class Location:
         system, path = self._resolve()
         return system.isFile(path)
 
+    def qualified(self) -> str:
+        """The absolute path with its file system's scheme, which means the same on every machine."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toString()
+
     def depth(self) -> int:
         """The number of names in the absolute form of the path."""
         system, path = self._resolve()

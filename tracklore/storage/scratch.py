@@ -1,6 +1,5 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +9,22 @@ from tracklore.storage.files import Location
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def _temporary_folder(parent: Location, purpose: str) -> str:
+    folder = parent / f"{purpose}-{uuid.uuid4().hex}"
+    folder.create_temporary_folder()
+    return folder.path
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    Where that is unset, a new folder in the session's warehouse serves until the application ends.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tracklore-")
+        folder = _temporary_folder(Location(spark, spark.conf.get("spark.sql.warehouse.dir")), "scratch")
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
@@ -29,9 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new empty folder inside the shared one. It is removed when the application ends."""
-    folder = Location(spark, shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
-    folder.create_temporary_folder()
-    return folder.path
+    return _temporary_folder(Location(spark, shared_folder(spark)), purpose)
 
 
 def pin(df: DataFrame) -> DataFrame:
