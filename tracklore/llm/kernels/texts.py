@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 
 from tracklore.llm.kernels.arrays import GOLDEN, expand, mix, octets, offsets_of, reduce_groups
 
-_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 _BLANK_ASCII_SIGNS = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 _OTHER_SIGNS = r"[^\x00-\x7f\p{L}\p{M}\p{N}]"
 
@@ -44,12 +44,12 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of every byte of each string."""
     data, offsets = as_bytes(strings)
     blocks, starts, lengths = octets(np.pad(data, (0, 8))), offsets[:-1], np.diff(offsets)
-    hashes = mix(blocks[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+    hashes = mix(blocks[starts] & LOW_BYTES[np.minimum(lengths, 8)])
     long = np.flatnonzero(lengths > 8)
     further = (lengths[long] - 1) // 8
     owners, index = expand(further)
     owners, skipped = long[owners], 8 * (index + 1)
-    rest = blocks[starts[owners] + skipped] & _LOW_BYTES[np.minimum(lengths[owners] - skipped, 8)]
+    rest = blocks[starts[owners] + skipped] & LOW_BYTES[np.minimum(lengths[owners] - skipped, 8)]
     hashes[long] += reduce_groups(np.add, mix(rest + skipped.view(np.uint64) * GOLDEN), offsets_of(further))
     return hashes + lengths.view(np.uint64) * GOLDEN
 

@@ -6,7 +6,17 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklore.llm import language_id, mixing, sharding, token_counts
+from tracklore.llm import (
+    decontamination,
+    language_id,
+    line_dedup,
+    lm_scoring,
+    mixing,
+    near_duplicates,
+    sharding,
+    token_counts,
+    toxicity,
+)
 from tracklore.llm.execution import text_or_empty
 from tracklore.sources.tables import Warehouse
 
@@ -62,3 +72,37 @@ def document_token_counts(spark: SparkSession, folder: str, tokenizer_folder: st
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The draws of a mixture as large as the corpus, with the sources' shares flattened."""
     return mixing.plan_mixture(read_table(spark, folder))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates on four-word shingles, and whether it is the one to keep."""
+    similarity = near_duplicates.Similarity(shingle_words=4)
+    return near_duplicates.find_near_duplicates(read_table(spark, folder), similarity)
+
+
+def documents_without_similar_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that resemble an earlier one."""
+    cleaned = line_dedup.remove_similar_lines(read_table(spark, folder))
+    return cleaned.select("doc_id", "text", "n_lines", F.size("removed_lines").alias("n_removed"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, whether it holds passages of benchmark items, and which."""
+    found = decontamination.find_contamination(read_table(spark, folder), read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", "contaminated", F.size("matches").alias("n_matches"), "matches")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity. The labels of a fifth of the documents are held out from training."""
+    docs, held_out = read_table(spark, folder), _in_fold(0, 5)
+    model = toxicity.train_toxicity_model(docs, read_table(spark, folder, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out, "score", "predicted")
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under a trigram model. A seventh of the documents are held out from training."""
+    docs, held_out = read_table(spark, folder), _in_fold(2, 7)
+    model = lm_scoring.train_ngram_model(docs.where(~held_out))
+    train_tokens = F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens")
+    scored = lm_scoring.score_texts(docs, model)
+    return scored.select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
