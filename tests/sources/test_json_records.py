@@ -21,7 +21,7 @@ def test_records_come_back_unchanged_except_for_nan(spark, tmp_path):
 @pytest.mark.parametrize("indent", [None, 2])
 def test_a_file_may_hold_one_array(spark, tmp_path, indent):
     file = tmp_path / "records.json"
-    file.write_text("\n" + json.dumps([{"id": 1, "text": "a"}, {"id": 2, "share": 0.5}], indent=indent))
+    file.write_text(" \n" * 100_000 + json.dumps([{"id": 1, "text": "a"}, {"id": 2, "share": 0.5}], indent=indent))
     found = read_json_records(spark, str(file), table(spark, LAYOUT, []).schema)
     assert found.collect() == [(1, "a", None), (2, None, 0.5)]
 

@@ -1,5 +1,8 @@
 """Hand a table from one stage to the next as JSON records."""
 
+import codecs
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -13,7 +16,11 @@ def write_json_records(df: DataFrame, folder: str) -> None:
 
 
 def _holds_one_array(file: Location) -> bool:
-    return file.is_file() and file.read_text(4096).lstrip("\ufeff \t\r\n").startswith("[")
+    if not file.is_file():
+        return False
+    with closing(file.blocks()) as blocks:
+        contents = (block.lstrip(codecs.BOM_UTF8 + b" \t\r\n") for block in blocks)
+        return next(filter(None, contents), b"").startswith(b"[")
 
 
 def read_json_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

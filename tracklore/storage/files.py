@@ -1,5 +1,6 @@
 """Folders and marker files on any file system that Spark can reach. Table data never passes here."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -17,7 +18,7 @@ class Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._class("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
@@ -38,34 +39,48 @@ class Location:
         system, path = self._resolve()
         return system.makeQualified(path).depth()
 
+    def _class(self, name: str):
+        return getattr(self.spark._jvm, name)
+
+    def _relative_names(self, statuses) -> list[str]:
+        # Fetching the entries one by one is slow, so they come as one text: {folder/a,folder/b}
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = self._class("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(entry[:-1] for entry in listing.split(f"{self.qualified().rstrip('/')}/")[1:])
+
     def names(self) -> list[str]:
         """The sorted names inside the folder; none if it does not exist."""
         system, path = self._resolve()
-        if not system.exists(path):
-            return []
-        # Fetching the entries one by one is slow, so they come as one text: {folder/a,folder/b}
-        jvm = self.spark._jvm
-        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
-        listing = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        entries = listing.split(f"{paths[0].getParent()}/")[1:] if len(paths) else []
-        return sorted(entry[:-1] for entry in entries)
+        return self._relative_names(system.listStatus(path)) if system.exists(path) else []
 
     def modified_at(self) -> float:
         """The time of the last change, in seconds since the epoch."""
         system, path = self._resolve()
         return system.getFileStatus(path).getModificationTime() / 1000
 
-    def read_text(self, max_bytes: int = 65_536) -> str:
-        """The content of a small file, or the start of a large one."""
+    def file_names(self) -> list[str]:
+        """The names of all files at any depth, relative to the folder; for a file, its own name."""
+        system, path = self._resolve()
+        if system.isFile(path):
+            return [path.getName()]
+        files = self._class("org.apache.hadoop.util.functional.RemoteIterators").toList(system.listFiles(path, True))
+        array_type = system.listStatus(path).getClass()
+        return self._relative_names(self._class("java.util.Arrays").copyOf(files.toArray(), len(files), array_type))
+
+    def blocks(self, size: int = 65_536) -> Iterator[bytes]:
+        """The file's bytes, a block at a time."""
         system, path = self._resolve()
         stream = system.open(path)
         try:
-            read = getattr(self.spark._jvm, "org.apache.commons.io.IOUtils").toByteArray
-            size = min(max_bytes, system.getFileStatus(path).getLen())
-            return bytes(read(stream, size)).decode(errors="replace")
+            while block := stream.readNBytes(size):
+                yield bytes(block)
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        """The whole content of a small file."""
+        return b"".join(self.blocks()).decode()
+
     def create(self, text: str = "") -> None:
         """Write a small new file. Raises ``FileExistsError`` rather than replace one."""
         system, path = self._resolve()
