@@ -1,9 +1,11 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.rows import column, final_plan, table
-from tracklore.operators import joins
+from tracklore.operators import fan_out, joins
 from tracklore.operators.cleaning import SchemaError
 
 
@@ -24,13 +26,22 @@ def test_a_hot_key_is_split_where_a_plain_join_would_not_be(spark, settings):
 
 def test_keys_that_are_hot_on_the_right_give_the_rows_of_a_plain_left_join(spark):
     left = table(spark, "key string, id int", [("hot", 1), ("hot", 2), ("cold", 3), ("alone", 4), (None, 5)])
-    keys = ["hot"] * 9 + ["unwanted"] * 9 + [None] * 9 + ["cold"] * 2
+    keys = ["hot"] * 300 + ["unwanted"] * 90 + [None] * 9 + ["cold"] * 2
     right = table(spark, "other int, key string", enumerate(keys))
-    joined = joins.many_to_many_left_join(left, right, "key", hot_rows=5)
-    assert "Inner" in final_plan(joined)
+    joined = fan_out.many_to_many_left_join(left, right, "key")
     assert_same_rows(joined.collect(), left.join(right, "key", "left").collect())
 
 
+def test_a_key_that_is_hot_on_both_sides_is_numbered_in_order_by_many_tasks(spark, many_partitions):
+    left = spark.range(30, numPartitions=1).selectExpr("id AS a", "if(id < 3, 0, id) AS key")
+    right = spark.range(6400, numPartitions=1).selectExpr("-id AS b", "0L AS key")
+    joined = fan_out.numbered_left_join(left, right, "key", ["a"], ["b"], "number")
+    rows = joined.rows.withColumn("task", F.spark_partition_id()).collect()
+    assert joined[1:] == (30, 6400, 3 * 6400 + 27)
+    assert [row.number for row in sorted(rows, key=lambda row: (row.a, row.b))] == list(range(joined.joined_count))
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 4
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(SchemaError, match="same type"):
         joins.skew_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), "id")
@@ -39,7 +50,7 @@ def test_keys_of_different_types_are_refused(spark):
 def test_folded_names_match_many_to_many_and_null_matches_nothing(spark):
     left = table(spark, "id int, title string", [(1, "One"), (2, None), (3, "Two")])
     right = table(spark, "id int, nominee string", [(7, " ONE\t"), (8, "one"), (9, None), (10, "none")])
-    joined = joins.normalized_left_join(left, right, "title", "nominee", ("_song", "_award"))
+    joined = fan_out.normalized_left_join(left, right, "title", "nominee", ("_song", "_award"))
     assert_same_rows(joined.select("id_song", "id_award").collect(), [(1, 7), (1, 8), (2, None), (3, None)])
 
 

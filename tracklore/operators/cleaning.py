@@ -40,6 +40,14 @@ def require_columns(df: DataFrame, columns: Iterable[str], table: str = "The tab
     return df
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """A name for a helper column that clashes with none of the table's own."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def select_required(spark: SparkSession, df: DataFrame | None, schema: StructType) -> DataFrame:
     """The schema's columns of an optional table; no rows if it is absent or lacks one of them."""
     if df is None or missing_columns(df, schema.names):

@@ -7,15 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklore.functions.text import first_token, normalize_key, sql_name
-from tracklore.operators.cleaning import SchemaError, missing_columns, rename_columns
-from tracklore.operators.frequencies import top_k_frequent, value_counts
-from tracklore.operators.ordering import keep_first, sort_by_value
+from tracklore.operators.cleaning import SchemaError, missing_columns, unused_name
+from tracklore.operators.frequencies import top_k_frequent
+from tracklore.operators.ordering import keep_first
 
 log = logging.getLogger(__name__)
 
-# Any further key holds less than a thousandth of the rows.
-_MOST_HOT_KEYS = 1000
-
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -31,47 +28,9 @@ def skew_join(
     left_types, right_types = dict(left.dtypes), dict(right.dtypes)
     if unlike := [key for key in keys if left_types.get(key) != right_types.get(key)]:
         raise SchemaError(f"Join keys need the same type on both sides: {', '.join(unlike)}")
-    key_hash = F.xxhash64(*keys)
-    left, right = (side.withColumn("_key_hash", key_hash) for side in (left, right))
-    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
-
-
-def many_to_many_left_join(
-    left: DataFrame, right: DataFrame, key: str, hot_rows: int = 100_000
-) -> DataFrame:
-    """A left join that can also be split where a key has over ``hot_rows`` rows on the right.
-
-    Spark splits only the left side of a left join. But a key that is hot on the right is sure to
-    match, so the hottest ones take an inner join, of which both sides can be split.
-    """
-    hot = value_counts(right, key).where(F.col("row_count") > hot_rows)
-    hot_keys = [row[key] for row in sort_by_value(hot, "row_count", [key]).take(_MOST_HOT_KEYS)]
-    if not hot_keys:
-        return skew_join(left, right, key, "left")
-    is_hot = F.col(key).isin(hot_keys).eqNullSafe(True)
-    usual = skew_join(left.where(~is_hot), right.where(~is_hot), key, "left")
-    return usual.unionByName(skew_join(left.where(is_hot), right.where(is_hot), key))
-
-
-def normalized_left_join(
-    left: DataFrame,
-    right: DataFrame,
-    left_on: str,
-    right_on: str,
-    suffixes: tuple[str, str] = ("_left", "_right"),
-) -> DataFrame:
-    """Pair each left row with every right row whose folded text is the same, or with nulls.
-
-    Columns that both sides have get the suffixes.
-    """
-    clashes = set(left.columns) & set(right.columns)
-
-    def keyed(side: DataFrame, column: str, suffix: str) -> DataFrame:
-        side = side.withColumn("_folded", normalize_key(column))
-        return rename_columns(side, {name: name + suffix for name in clashes})
-
-    left, right = keyed(left, left_on, suffixes[0]), keyed(right, right_on, suffixes[1])
-    return many_to_many_left_join(left, right, "_folded").drop("_folded")
+    key_hash = unused_name(right, unused_name(left, "_key_hash"))
+    left, right = (side.withColumn(key_hash, F.xxhash64(*keys)) for side in (left, right))
+    return left.join(right, [key_hash, *keys], how).drop(key_hash)
 
 
 def first_per_name(
@@ -101,7 +60,10 @@ def first_token_lookup(
 
 
 def top_k_semi_join(df: DataFrame, column: str, k: int) -> DataFrame:
-    """The rows whose value is among the ``k`` most frequent; only those ``k`` are broadcast."""
+    """The rows whose value is among the ``k`` most frequent; only those ``k`` are broadcast.
+
+    The table is read twice, so store it first if it is costly to compute.
+    """
     frequent = F.broadcast(top_k_frequent(df, column, k).select(column))
     return df.join(frequent, column, "left_semi").selectExpr(*map(sql_name, df.columns))
 

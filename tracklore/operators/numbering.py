@@ -6,9 +6,10 @@ on its own, and the totals of the slices before it say where to start.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tracklore.functions.text import sql_name
@@ -25,10 +26,11 @@ class SortedSlices:
     """A table cut into sorted slices. ``rows`` has each row's ``SLICE`` and its index there added.
 
     The cuts come from a sample, so the rows are pinned: every reader, and every task that is run
-    again after a lost executor, sees the same slices.
+    again after a lost executor, sees the same slices. Each row may have a whole-number ``weight``.
     """
 
-    def __init__(self, df: DataFrame, order: Order):
+    def __init__(self, df: DataFrame, order: Order, weight: Column | None = None):
+        self._weight = F.lit(1) if weight is None else weight
         ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
         marks = {SLICE: F.spark_partition_id(), _INDEX: F.monotonically_increasing_id() % _ROWS_PER_PARTITION}
         self.rows = pin(ranged.withColumns(marks))
@@ -41,11 +43,33 @@ class SortedSlices:
         """
         return self.rows.repartitionById(self._slices, SLICE)
 
+    @cached_property
+    def _totals(self) -> list[Row]:
+        """One small row per slice that is not empty."""
+        return self.rows.groupBy(SLICE).agg(F.count("*").alias("size"), F.sum(self._weight).alias("weight")).collect()
+
+    @property
+    def row_count(self) -> int:
+        return sum(totals.size for totals in self._totals)
+
+    @property
+    def total_weight(self) -> int:
+        return sum(totals.weight for totals in self._totals)
+
+    def _before_slice(self, measure: str) -> Column:
+        amounts = {totals[SLICE]: totals[measure] for totals in self._totals}
+        before = accumulate((amounts.get(number, 0) for number in range(self._slices - 1)), initial=0)
+        return F.expr(f"array({', '.join(f'{amount}L' for amount in before)})[{SLICE}]")
+
     def row_number(self, start: int = 1) -> Column:
-        """An expression over ``rows`` that numbers them without gaps. Only one count per slice is fetched."""
-        sizes = dict(self.rows.groupBy(SLICE).count().collect())
-        firsts = accumulate((sizes.get(number, 0) for number in range(self._slices - 1)), initial=start)
-        return F.expr(f"array({', '.join(map(str, firsts))})[{SLICE}] + {_INDEX}")
+        """An expression over ``rows`` that numbers them without gaps."""
+        return self._before_slice("size") + F.col(_INDEX) + start
+
+    def with_weight_before(self, name: str) -> DataFrame:
+        """The table's own columns, and the total weight of all rows before each."""
+        so_far = Window.partitionBy(SLICE).orderBy(_INDEX).rowsBetween(Window.unboundedPreceding, 0)
+        before = self._before_slice("weight") + F.sum(self._weight).over(so_far) - self._weight
+        return self.one_per_task().withColumn(name, before).drop(SLICE, _INDEX)
 
     def with_running_total(self, keys: Sequence[str], weight: Column, running: str, total: str) -> DataFrame:
         """The rows with their group's weight up to and including the row, and the group's total.

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklore.functions.text import sql_name
-from tracklore.operators.cleaning import drop_null_keys
+from tracklore.operators.cleaning import drop_null_keys, unused_name
 
 Order = Sequence[Column | str]
 
@@ -40,7 +40,8 @@ def first_n_per_group(
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The first row of each group."""
-    return first_n_per_group(df, keys, order, 1, "_nth").drop("_nth")
+    place = unused_name(df, "_nth")
+    return first_n_per_group(df, keys, order, 1, place).drop(place)
 
 
 def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -1,36 +1,29 @@
 """Join cleaned songs with their nominations and their first artist's followers."""
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklore import rules, schemas
 from tracklore.functions.text import normalize_key
 from tracklore.operators.cleaning import fill_defaults, require_columns
-from tracklore.operators.joins import first_token_lookup, normalized_left_join, usable_side
-from tracklore.operators.numbering import dense_row_id
+from tracklore.operators.fan_out import many_to_many_left_join, numbered_left_join
+from tracklore.operators.joins import first_token_lookup, usable_side
+from tracklore.operators.literals import empty_table
+
+log = logging.getLogger(__name__)
 
 _AWARD_DEFAULTS = {"title": rules.NO_AWARD, "category": rules.NO_AWARD, "is_nominated": False}
 _FOLLOWER_DEFAULTS = {"followers": 0}
 
-_AWARD_COLUMNS = ("award_row", "nominee", *_AWARD_DEFAULTS)
 _VALUE_COLUMNS = schemas.MERGED.names[1:]
 _SONG_COLUMNS = [
     name for name in _VALUE_COLUMNS if name not in {**_AWARD_DEFAULTS, **_FOLLOWER_DEFAULTS}
 ]
 
 
-def with_nominations(songs: DataFrame, nominations: DataFrame | None) -> DataFrame:
-    """One row per song and nomination of its title, or one row of defaults if there is none.
-
-    Only titles are compared, so a cover inherits the nominations of the original.
-    """
-    if not usable_side(nominations, _AWARD_COLUMNS, "nominations"):
-        defaults = {"award_row": 0, **_AWARD_DEFAULTS}
-        return songs.withColumns({name: F.lit(value) for name, value in defaults.items()})
-    paired = normalized_left_join(songs, nominations.select(*_AWARD_COLUMNS), "track_name", "nominee")
-    return fill_defaults(paired, _AWARD_DEFAULTS)
-
-
 def with_followers(
     songs: DataFrame, profiles: DataFrame | None, profile_order: str = "profile_row"
 ) -> DataFrame:
@@ -47,34 +40,54 @@ def with_followers(
     return fill_defaults(found, _FOLLOWER_DEFAULTS)
 
 
-def unnumbered_merge(
+def _sides(
+    songs: DataFrame | None, nominations: DataFrame | None, profiles: DataFrame | None, profile_order: str
+) -> tuple[DataFrame, DataFrame]:
+    """The songs with their followers, and the nominations, both with a ``folded_title``."""
+    if songs is None:
+        raise ValueError("There is no song table to merge")
+    require_columns(songs, ["track_row", *_SONG_COLUMNS], "The song table")
+    if not usable_side(nominations, schemas.MERGED_NOMINATIONS.names, "nominations"):
+        nominations = empty_table(songs.sparkSession, schemas.MERGED_NOMINATIONS)
+    # Followers come first because the nominations multiply the rows.
+    songs = with_followers(songs.selectExpr("track_row", *_SONG_COLUMNS), profiles, profile_order)
+    return (
+        songs.withColumn("folded_title", normalize_key("track_name")),
+        nominations.select("award_row", *_AWARD_DEFAULTS, normalize_key("nominee").alias("folded_title")),
+    )
+
+
+def merge_catalog(
     songs: DataFrame | None,
     nominations: DataFrame | None,
     profiles: DataFrame | None,
     profile_order: str = "profile_row",
+    also: Sequence[str] = (),
 ) -> DataFrame:
-    """The merged rows with ``track_row`` and ``award_row`` in place of ``record_id``.
+    """One row per song and nomination of its title, or one row of defaults if there is none.
+
+    ``record_id`` counts from 0 by catalog order, then award order; the rows come in no order. ``also``
+    may name ``track_row`` and ``award_row`` to keep them. Only titles are compared, so a cover
+    inherits the nominations of the original.
 
     The songs are required. Nominations or profiles that are absent, empty or lack a column are
     skipped with a warning, and their columns hold the defaults.
     """
-    if songs is None:
-        raise ValueError("There is no song table to merge")
-    require_columns(songs, ["track_row", *_SONG_COLUMNS], "The song table")
-    # Followers come first because the nominations multiply the rows.
-    rows = with_followers(songs.selectExpr("track_row", *_SONG_COLUMNS), profiles, profile_order)
-    return with_nominations(rows, nominations).selectExpr("track_row", "award_row", *_VALUE_COLUMNS)
+    sides = _sides(songs, nominations, profiles, profile_order)
+    rows, *counts = numbered_left_join(*sides, "folded_title", ["track_row"], ["award_row"], "record_id")
+    log.log(logging.INFO if counts[0] else logging.WARNING, "Merge: %d songs and %d nominations give %d rows", *counts)
+    return fill_defaults(rows, _AWARD_DEFAULTS).selectExpr(*schemas.MERGED.names, *also)
 
 
-def merge_catalog(
+def unnumbered_merge(
     songs: DataFrame | None,
     nominations: DataFrame | None,
     profiles: DataFrame | None,
     profile_order: str = "profile_row",
 ) -> DataFrame:
-    """The rows of ``unnumbered_merge``, sorted and numbered from 0 by catalog order, then award order."""
-    rows = unnumbered_merge(songs, nominations, profiles, profile_order)
-    return dense_row_id(rows, ["track_row", "award_row"], "record_id").selectExpr(*schemas.MERGED.names)
+    """The rows of ``merge_catalog`` with ``track_row`` and ``award_row`` in place of ``record_id``."""
+    rows = many_to_many_left_join(*_sides(songs, nominations, profiles, profile_order), "folded_title")
+    return fill_defaults(rows, _AWARD_DEFAULTS).selectExpr("track_row", "award_row", *_VALUE_COLUMNS)
 
 
 def nomination_totals(nominations: DataFrame, column: str, key: str) -> DataFrame:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklore import rules, schemas
-from tracklore.operators import cleaning, joins, numbering, ordering
+from tracklore.operators import cleaning, fan_out, joins, numbering, ordering
 from tracklore.plans import artists, awards, tracks
 from tracklore.queries.inputs import Inputs
+from tracklore.storage.scratch import pin_as_table
 
 
 def select_required(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,7 +134,7 @@ def normalized_left_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every song beside each nomination of the same folded title."""
     inputs = Inputs(spark, folder)
     songs = inputs.songs().select("track_id", "track_name", "artists")
-    return joins.normalized_left_join(songs, inputs.nominations(), "track_name", "nominee")
+    return fan_out.normalized_left_join(songs, inputs.nominations(), "track_name", "nominee")
 
 
 def first_token_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,7 +148,7 @@ def first_token_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_k_semi_join(spark: SparkSession, folder: str) -> DataFrame:
     """The prepared listings of the 20 largest genres."""
-    return joins.top_k_semi_join(Inputs(spark, folder).analysis_listings(), "track_genre", 20)
+    return joins.top_k_semi_join(pin_as_table(Inputs(spark, folder).analysis_listings()), "track_genre", 20)
 
 
 def explode_artist_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,8 +55,7 @@ TRACK_UPDATES = _table(
 
 CSV_LINES = _table(line_id=_LONG, file_name=_TEXT, line_text=_TEXT)
 
-AWARDS = _table(
-    award_row=_LONG,
+PLAIN_AWARDS = _table(
     year=_LONG,
     title=_TEXT,
     published_at=_TEXT,
@@ -69,6 +68,11 @@ AWARDS = _table(
     winner=_FLAG,
 )
 
+AWARDS = StructType([StructField("award_row", _LONG), *PLAIN_AWARDS])
+
+# What the merge needs of a cleaned nomination.
+MERGED_NOMINATIONS = _table(award_row=_LONG, nominee=_TEXT, title=_TEXT, category=_TEXT, is_nominated=_FLAG)
+
 PROFILES = _table(
     artist_id=_TEXT, artist_name=_TEXT, followers=_LONG, popularity=_LONG, genres=_TEXT
 )
