@@ -43,13 +43,14 @@ def _cut(texts: pa.Array) -> Words:
     kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
     left, right = kinds[:-1], kinds[1:]
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = (left != right) & (left <= _SIGN) & (right <= _SIGN)
+    cuts[offsets] = True
+    before_word = (right <= _VISIBLE) & ~cuts[1:-1]
+    cuts[1:-1] |= (left != right) & (left <= _SIGN) & (right <= _SIGN)
     cuts[1:-1] |= (left <= _DIGIT) & (right == _APOSTROPHE)
     # The last character of white space before a word leaves its run; only a blank joins the word.
-    last_break = (left == _BREAK) & (right <= _VISIBLE)
+    last_break = (left == _BREAK) & before_word
     cuts[1:-1] |= last_break
-    cuts[:-2] |= last_break | (left == _BLANK) & (right <= _VISIBLE)
-    cuts[offsets] = True
+    cuts[:-2] |= last_break | (left == _BLANK) & before_word
     bounds = np.flatnonzero(cuts)
     return Words(as_strings(data, bounds), np.searchsorted(bounds, offsets))
 
