@@ -4,10 +4,12 @@ import random
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.comparison import assert_same_rows
 from tests.rows import table
+from tracklore.operators.cleaning import SchemaError
 from tracklore.sources import csv_delivery
 from tracklore.sources.csv_files import export_csv, read_export, scan_csv
 
@@ -43,12 +45,29 @@ def test_records_survive_being_split_anywhere(spark, settings, tmp_path, block_b
     assert_same_rows(checked.select("record_no", "verdict", "a", "b").collect(), expected)
 
 
-def test_an_unclosed_quote_does_not_swallow_a_large_file(spark, settings, tmp_path, layout):
-    settings({"spark.sql.files.maxPartitionBytes": "200k"})
-    delivery = deliver(spark, tmp_path, {"a.csv": f'{HEADER}\n"never closed\n' + "x,1,1,true\n" * 60_000})
-    [summary] = csv_delivery.summarize_delivery(delivery, layout).collect()
-    assert summary.wrong_field_count == 1 and summary.accepted > 40_000
-    assert delivery.records.selectExpr("sum(size(split(text, '\\n')))").first()[0] == 60_001
+@pytest.mark.parametrize("block_bytes", ["200k", "128m"])
+def test_the_whole_file_decides_whether_a_quote_closes(spark, settings, tmp_path, layout, block_bytes):
+    settings({"spark.sql.files.maxPartitionBytes": block_bytes})
+    good = "x,1,1,true\n"
+    start = f'{HEADER}\n{good}"opened\n{good * 60_000}'
+    delivery = deliver(spark, tmp_path, {"broken.csv": start, "long.csv": f'{start}closed",1,1,true\n{good}'})
+    checked = csv_delivery.check_records(delivery, layout).groupBy("file_name", "verdict")
+    assert_same_rows(
+        checked.agg(F.count_distinct("record_no"), F.max("record_no")).collect(),
+        [
+            ("broken.csv", "accepted", 1, 1),
+            ("broken.csv", "unclosed_quote", 60_001, 60_002),
+            ("long.csv", "accepted", 3, 3),
+        ],
+    )
+    assert dict(delivery.headers.select("file_name", "record_count").collect()) == {"broken.csv": 60_002, "long.csv": 3}
+
+
+def test_files_that_spark_skips_are_accounted_for(spark, tmp_path):
+    files = {"ok.csv": HEADER, "_a.csv": HEADER, "_old/b.csv": HEADER, "empty, too.csv": "", "_SUCCESS": ""}
+    assert dict(deliver(spark, tmp_path, files).headers.select("file_name", "unread").collect()) == {
+        "ok.csv": None, "_a.csv": "hidden_name", "_old/b.csv": "hidden_name", "empty, too.csv": "empty_file",
+    }
 
 
 def test_each_record_gets_a_verdict(spark, tmp_path, layout):
@@ -65,7 +84,7 @@ def test_each_record_gets_a_verdict(spark, tmp_path, layout):
         "x,1,1": ("wrong_field_count",),
         "x,1,1,true,": ("wrong_field_count",),
         "": ("wrong_field_count",),
-        '"never closed,1,1,true': ("accepted", '"never closed', 1, 1.0, True),
+        '"never closed,1,1,true': ("unclosed_quote",),
     }
     delivery = deliver(spark, tmp_path, {"a.csv": "\n".join([HEADER, *records])})
     checked = csv_delivery.check_records(delivery, layout).orderBy("record_no")
@@ -96,7 +115,8 @@ def test_each_file_is_judged_by_its_own_header(spark, tmp_path, layout):
 
 def test_a_single_file_is_a_delivery_too(spark, tmp_path):
     (tmp_path / "one.csv").write_text(HEADER)
-    assert csv_delivery.read_delivery(spark, str(tmp_path / "one.csv")).headers.collect() == [("one.csv", HEADER)]
+    headers = csv_delivery.read_delivery(spark, str(tmp_path / "one.csv")).headers
+    assert headers.select("file_name", "header").collect() == [("one.csv", HEADER)]
 
 
 @pytest.mark.parametrize("read", [csv_delivery.read_delivery, scan_csv])
@@ -112,6 +132,26 @@ def test_null_markers_do_not_spoil_inferred_types(spark, tmp_path):
     assert_same_rows(scanned.collect(), [(0, 'say "hi"\nagain', None, 1.0, True), (1, None, 2, 0.5, None)])
 
 
+def test_a_scan_counts_records_through_split_files_in_name_order(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "500"})
+    (tmp_path / "B.csv").write_text("n,text\n" + "".join(f'{n},"two\nlines"\n' for n in range(200)))
+    (tmp_path / "a.csv").write_text("n,text\n")
+    (tmp_path / "c.csv").write_text(",n,text\n" + "".join(f"0,{n},x\n" for n in range(200, 300)))
+    scanned = scan_csv(spark, str(tmp_path), StructType.fromDDL("n bigint"), position="place")
+    assert sorted(scanned.collect()) == [(n, n) for n in range(300)]
+
+
+@pytest.mark.parametrize(
+    "second, error, message",
+    [("b,a\n2,1\n", SchemaError, "do not match"), ("", SchemaError, "empty_file"), ("a,b\n1\n", Exception, "Record 1")],
+)
+def test_a_scan_refuses_files_that_do_not_fit(spark, tmp_path, second, error, message):
+    (tmp_path / "1.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "2.csv").write_text(second)
+    with pytest.raises(error, match=message):
+        scan_csv(spark, str(tmp_path), StructType.fromDDL("a bigint, b bigint")).collect()
+
+
 def test_an_export_is_ordered_and_read_back_without_loss(spark, tmp_path, many_partitions):
     rows = [(2**62 + number, text, number / 7, True) for number, text in enumerate(AWKWARD * 5)]
     df = table(spark, "id bigint, text string, share double, flag boolean", reversed(rows))

@@ -3,7 +3,8 @@
 Quoted fields may hold line breaks, and for such files Spark's CSV reader uses one task per file,
 however large. Here files are read as plain lines, which Spark splits into blocks, and the lines
 are put back together: whether a line ends inside quotes is carried from line to line within a
-block, and from block to block within a file, by two small windows.
+block, and from block to block within a file, by two small windows. If a file ends inside quotes,
+the lines from that quote on are set aside one by one. Where the blocks are cut changes nothing.
 
 A file may also come as a subfolder ``<name>.parts`` of pieces cut at line ends. The pieces are
 read in name order as the one file ``<name>``.
@@ -16,26 +17,28 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tracklore.functions.csv_fields import ENDS_INSIDE_QUOTES, field_values, parse_as, split_fields
 from tracklore.functions.text import sql_name, sql_text
 from tracklore.operators.joins import skew_join
-from tracklore.sources.csv_files import parse_as, unless_marker
+from tracklore.operators.literals import small_table
 from tracklore.storage.files import Location
-from tracklore.storage.scratch import pin, pin_as_table
+from tracklore.storage.scratch import pin_as_table
 
-ACCEPTED, BAD_HEADER = "accepted", "bad_header"
-WRONG_FIELD_COUNT, BAD_VALUE = "wrong_field_count", "bad_value"
+ACCEPTED, WRONG_FIELD_COUNT, BAD_VALUE, UNCLOSED_QUOTE = "accepted", "wrong_field_count", "bad_value", "unclosed_quote"
+BAD_HEADER, EMPTY_FILE, HIDDEN_NAME = "bad_header", "empty_file", "hidden_name"
 
-_QUOTED_TEXT = '(?:[^"]++|"")*+'
-_FIELD_AFTER_COMMA = f',("{_QUOTED_TEXT}"(?![^,])|[^,]*+)'
-# A quote opens a field only at the field's start, so a stray one, as in 12" Mix, does no harm.
-_ENDS_INSIDE_QUOTES = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
-# A quote that would stay open through a whole block of more lines than this was never closed.
-# Reading starts afresh in that block, so that the rest of a huge file does not become one record.
-_RUNAWAY_LINES = 10_000
+_PIECE = r"\.parts/[^/]*\z"
+# Spark's readers never open a file or folder with such a name.
+_HIDDEN = r"(\A|/)[._]|\._COPYING_\z"
+# What Spark's and Hadoop's writers leave beside the data.
+_BOOKKEEPING = r"(\A|/)(_SUCCESS|\..*\.crc)\z"
 
 
 class Delivery(NamedTuple):
-    """``headers`` has file_name and header; ``records`` has file_name, text and a position."""
+    """``headers`` has each file_name, with its header or else the reason why it is ``unread``.
+
+    ``records`` has file_name, a position, the text, and whether that follows an ``unclosed`` quote.
+    """
 
     headers: DataFrame
     records: DataFrame
@@ -49,7 +52,7 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     root = Location(spark, path)
     folder_depth = root.depth() - root.is_file()
-    outside_name = rf"\A[^:/]+:(//[^/]*)?(/[^/]+){{{folder_depth}}}/|\.parts/[^/]*\z"
+    outside_name = rf"\A[^:/]+:(//[^/]*)?(/[^/]+){{{folder_depth}}}/|{_PIECE}"
     encoded_name = F.regexp_replace("_metadata.file_path", outside_name, "")
     has_quote = F.col("value").contains('"')
     return lines.select(
@@ -57,8 +60,8 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.struct("_metadata.file_name", "_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
         F.col("value").alias("text"),
-        (has_quote & F.col("value").rlike(_ENDS_INSIDE_QUOTES)).alias("opens"),
-        (~has_quote | F.concat(F.lit('"'), "value").rlike(_ENDS_INSIDE_QUOTES)).alias("stays_open"),
+        (has_quote & F.col("value").rlike(ENDS_INSIDE_QUOTES)).alias("opens"),
+        (~has_quote | F.concat(F.lit('"'), "value").rlike(ENDS_INSIDE_QUOTES)).alias("stays_open"),
     )
 
 
@@ -81,24 +84,38 @@ def _carry_quotes(steps: DataFrame, order: WindowSpec) -> DataFrame:
 
 
 def _block_starts(lines: DataFrame) -> DataFrame:
-    """Per block: its first line, whether it starts inside quotes, and the records before it."""
-    in_file = Window.partitionBy("file_name").orderBy("block")
+    """Per block: its first line, whether it starts inside quotes, and the lines and records before it.
+
+    With them come the file's ``line_count`` and its ``record_ends``, the header's included.
+    """
+    in_file, whole_file = Window.partitionBy("file_name").orderBy("block"), Window.partitionBy("file_name")
+
+    def endings(still_open: str) -> Column:
+        return F.expr(f"struct(count_if(NOT {still_open}) AS count, max(if({still_open}, NULL, line)) AS last)")
+
     blocks = lines.groupBy("file_name", "block").agg(
-        F.min_by("text", "line").alias("first_line"),
+        F.min("line").alias("first_line"),
+        F.count("*").alias("lines"),
         F.max_by("opens", "line").alias("opens"),
         F.max_by("stays_open", "line").alias("stays_open"),
-        F.expr("count_if(NOT opens)").alias("ends_if_closed"),
-        F.expr("count_if(NOT stays_open)").alias("ends_if_open"),
-        F.expr(f"bool_and(stays_open) AND count(*) > {_RUNAWAY_LINES}").alias("runaway"),
+        endings("opens").alias("if_closed"),
+        endings("stays_open").alias("if_open"),
     )
-    blocks = blocks.withColumn("stays_open", F.expr("if(runaway, opens, stays_open)"))
-    record_ends = F.expr("if(starts_open, ends_if_open, ends_if_closed)")
+    starts = {
+        "starts_open": F.lag("opens", default=False).over(in_file),
+        "lines_before": F.sum("lines").over(in_file) - F.col("lines"),
+    }
     return (
         _carry_quotes(blocks, in_file)
-        .withColumn("starts_open", F.lag("opens", default=False).over(in_file) & ~F.col("runaway"))
-        .withColumn("records_before", F.sum(record_ends).over(in_file) - record_ends)
-        .withColumn("block_no", F.row_number().over(in_file))
-        .select("file_name", "block", "block_no", "first_line", "starts_open", "records_before")
+        .withColumns(starts)
+        .withColumn("ends", F.expr("if(starts_open, if_open, if_closed)"))
+        .select(
+            "file_name", "block", "first_line", *starts,
+            (F.sum("ends.count").over(in_file) - F.col("ends.count")).alias("records_before"),
+            F.sum("lines").over(whole_file).alias("line_count"),
+            F.sum("ends.count").over(whole_file).alias("record_ends"),
+            F.max(F.expr("nvl(lines_before + ends.last - first_line + 1, 0)")).over(whole_file).alias("closed_lines"),
+        )
     )
 
 
@@ -106,26 +123,47 @@ def _without_carriage_return(text: Column | str) -> Column:
     return F.regexp_replace(text, r"\r\z", "")
 
 
+def _all_files(spark: SparkSession, path: str, read: DataFrame) -> DataFrame:
+    """The files that were read, and with them those that the folder holds besides."""
+    listed = small_table(spark, "name string", zip(Location(spark, path).file_names()))
+    names = listed.where(~F.col("name").rlike(_BOOKKEEPING)).select(F.regexp_replace("name", _PIECE, ""))
+    reason = F.when(F.col("file_name").rlike(_HIDDEN), HIDDEN_NAME).otherwise(EMPTY_FILE)
+    files = read.join(names.toDF("file_name").distinct(), "file_name", "full")
+    return files.withColumn("unread", F.when(F.isnull("header"), reason))
+
+
 def read_delivery(spark: SparkSession, path: str) -> Delivery:
-    """The files under ``path``. ``record_no`` counts a file's records after the header, from 1."""
+    """The files under ``path``, each with its ``record_count``. ``record_no`` counts from 1 after the header."""
     in_block = Window.partitionBy("file_name", "block").orderBy("line")
-    # Pinned so that lines and block totals refer to the same split of the files.
-    lines = _carry_quotes(pin(_read_lines(spark, path)), in_block)
+    # Stored so that lines and block totals refer to the same split of the files.
+    stored = pin_as_table(_read_lines(spark, path))
+    lines = _carry_quotes(stored, in_block)
     blocks = pin_as_table(_block_starts(lines))
-
-    ends_record = F.expr("NOT if(starts_open, stays_open, opens)")
-    ends_before = F.count_if(ends_record).over(in_block.rowsBetween(Window.unboundedPreceding, -1))
-    lines_in_order = F.sort_array(F.collect_list(F.struct("block_no", "line", "text")))
-    records = (
-        lines.join(blocks.drop("first_line"), ["file_name", "block"])
-        .withColumn("record_no", F.col("records_before") + ends_before)
-        .groupBy("file_name", "record_no")
-        .agg(F.array_join(lines_in_order["text"], "\n").alias("text"))
+    first_lines = blocks.where("lines_before = 0").selectExpr(
+        "file_name", "first_line AS line", "record_ends - 1 + line_count - closed_lines AS record_count"
     )
-    header = _without_carriage_return(F.min_by("first_line", "block"))
+    headers = first_lines.join(stored.select("line", _without_carriage_return("text").alias("header")), "line")
+
+    ends = F.expr("NOT if(starts_open, stays_open, opens)")
+    line_no = F.expr("lines_before + line - first_line")
+    beyond_end = line_no - F.col("closed_lines")
+    ends_before = F.count_if(ends).over(in_block.rowsBetween(Window.unboundedPreceding, -1))
+    placed = lines.join(blocks, ["file_name", "block"]).select(
+        "file_name",
+        (F.col("records_before") + ends_before + F.greatest(beyond_end, F.lit(0))).alias("record_no"),
+        (beyond_end >= 0).alias("unclosed"),
+        "text",
+        line_no.alias("line_no"),
+        (ends & F.coalesce(F.lag(ends).over(in_block), ~F.col("starts_open"))).alias("is_whole"),
+    )
+    # Only the lines of records that span several are shuffled once more.
+    alone, placed = F.expr("is_whole OR unclosed"), placed.where("record_no > 0")
+    joined_up = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"], "\n")
+    continued = placed.where(~alone).groupBy("file_name", "record_no", "unclosed").agg(joined_up.alias("text"))
+    records = placed.where(alone).select(*continued.columns).union(continued)
     return Delivery(
-        blocks.groupBy("file_name").agg(header.alias("header")),
-        records.where("record_no > 0").withColumn("text", _without_carriage_return("text")),
+        pin_as_table(_all_files(spark, path, headers.drop("line"))),
+        records.withColumn("text", _without_carriage_return("text")),
     )
 
 
@@ -135,30 +173,24 @@ def delivery_from_table(lines: DataFrame) -> Delivery:
     headers = pin_as_table(lines.groupBy("file_name").agg(*first_line))
     records = skew_join(lines, headers, "file_name").where("line_id != header_id")
     return Delivery(
-        headers.drop("header_id"), records.selectExpr("file_name", "line_id", "line_text AS text")
+        headers.selectExpr("file_name", "header", "CAST(NULL AS STRING) AS unread"),
+        records.selectExpr("file_name", "line_id", "false AS unclosed", "line_text AS text"),
     )
 
 
-def _split_fields(record: str) -> str:
-    """SQL: the unquoted fields of a record. Most records have no quotes and need no regex."""
-    found = f"regexp_extract_all(',' || {record}, {sql_text(_FIELD_AFTER_COMMA)}, 1)"
-    unquoted = """if(f LIKE '"%"', replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
-    return f"""if(contains({record}, '"'), transform({found}, f -> {unquoted}), split({record}, ','))"""
-
-
 def check_headers(delivery: Delivery, schema: StructType) -> DataFrame:
     """Per file, its header and the ``field_count`` that its records need; null for a bad header.
 
     A good header is the schema's names in order, optionally after an unnamed index column.
     """
-    fields, names = _split_fields("header"), ", ".join(map(sql_text, schema.names))
+    fields, names = split_fields("header"), ", ".join(map(sql_text, schema.names))
     good = f"{fields} = array({names}) OR {fields} = array('', {names})"
     return delivery.headers.selectExpr("*", f"if({good}, size({fields}), NULL) AS field_count")
 
 
 def check_records(delivery: Delivery, schema: StructType) -> DataFrame:
     """Every record with its ``verdict`` and the schema's typed columns, valid if it is accepted."""
-    layouts = check_headers(delivery, schema).drop("header")
+    layouts = check_headers(delivery, schema).select("file_name", "field_count")
     texts_by_type, columns = defaultdict(list), []
     # Fields are counted from the end, which skips an index column if there is one.
     for index, field in enumerate(schema, start=-len(schema)):
@@ -172,13 +204,12 @@ def check_records(delivery: Delivery, schema: StructType) -> DataFrame:
     ]
     misfits = [f"exists(`all {kind}`, f -> f.t IS NOT NULL AND f.value IS NULL)" for kind in texts_by_type]
     verdict = f"""CASE WHEN field_count IS NULL THEN '{BAD_HEADER}'
+                       WHEN unclosed THEN '{UNCLOSED_QUOTE}'
                        WHEN size(fields) != field_count THEN '{WRONG_FIELD_COUNT}'
                        WHEN {' OR '.join(misfits)} THEN '{BAD_VALUE}' ELSE '{ACCEPTED}' END"""
-    fields = f"transform({_split_fields('text')}, field -> {unless_marker('field')})"
     return (
         skew_join(delivery.records, layouts, "file_name")
-        # Exploding a one-element array keeps later filters from splitting the record again.
-        .selectExpr("*", f"explode(array({fields})) AS fields")
+        .selectExpr("*", field_values("text"))
         .selectExpr("*", *parsed)
         .selectExpr(*delivery.records.columns, f"{verdict} AS verdict", *columns)
     )

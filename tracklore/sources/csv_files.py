@@ -1,39 +1,40 @@
-"""Plain CSV: a quick scan of trusted files, and an export that loses nothing.
+"""Plain CSV: a strict scan of files that are expected to be sound, and an export that loses nothing.
 
-Deliveries that need checking, record numbers or huge files go through ``csv_delivery``.
+Deliveries whose bad files and records are to be set aside go through ``csv_delivery``.
 """
 
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tracklore.functions.text import sql_name, sql_text
-from tracklore.operators.cleaning import require_columns
+from tracklore.functions.csv_fields import TYPE_PATTERNS, field_values, parse_as, split_fields
+from tracklore.functions.text import sql_name
+from tracklore.operators.cleaning import SchemaError, require_columns
+from tracklore.operators.joins import skew_join
+from tracklore.operators.numbering import SortedSlices
 from tracklore.rules import NULL_MARKERS
+from tracklore.sources.csv_delivery import read_delivery
 
 # Quotes inside a field are doubled, and a backslash is an ordinary character.
 _DIALECT = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
-# How text must look to be read as each type, from the narrowest type to the widest.
-TYPE_PATTERNS = {
-    "boolean": r"(?i)\A(true|false)\z",
-    "bigint": r"\A[+-]?[0-9]+\z",
-    "double": r"\A[+-]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z",
-}
 
-
-def unless_marker(text: str, markers: Sequence[str] = NULL_MARKERS) -> str:
-    """SQL: the text, or null if it is one of the markers for a missing value."""
-    return f"if({text} IN ({', '.join(map(sql_text, markers))}), NULL, {text})" if markers else text
-
-
-def parse_as(text: str, kind: str) -> str:
-    """SQL: the text as a value of the type, or null if it does not fit."""
-    value = f"try_cast({text} AS {kind})"
-    pattern = TYPE_PATTERNS.get(kind)
-    return f"if({text} RLIKE {sql_text(pattern)}, {value}, NULL)" if pattern else value
+def _shared_header(headers: DataFrame, path: str) -> list[str]:
+    """The column names that all files have. Some may have an unnamed index column before them."""
+    layouts = headers.groupBy(F.expr(split_fields("header")).alias("names"), "unread").agg(F.min("file_name"))
+    layouts = layouts.orderBy(F.desc("unread"), F.size("names")).take(3)
+    if not layouts:
+        raise SchemaError(f"{path} holds no CSV file")
+    shared, unread, example = layouts[0]
+    if unread:
+        raise SchemaError(f"{example} in {path} cannot be read: {unread}")
+    for names, _, file_name in layouts[1:]:
+        if names != ["", *shared]:
+            raise SchemaError(f"The headers of {example} and {file_name} in {path} do not match")
+    return [name or f"_c{index}" for index, name in enumerate(shared)]
 
 
 def _infer_types(texts: DataFrame) -> list[str]:
@@ -53,20 +54,34 @@ def scan_csv(
     path: str,
     schema: StructType | None = None,
     null_markers: Sequence[str] = NULL_MARKERS,
-    quoted_line_breaks: bool = True,
+    position: str | None = None,
 ) -> DataFrame:
     """Read files that share one header: the schema's columns, or else all with inferred types.
 
-    Spark's own inference knows a single null marker, so one ``NA`` would turn a numeric column
-    into text. Pass ``quoted_line_breaks=False`` where there are none, and large files are split.
+    ``position`` names a leading column that counts the records from 0, file after file by name.
+    Large files are split over tasks even if fields hold line breaks. Headers that differ, a file
+    that cannot be read, a malformed record and a value unfit for its type are errors.
+
+    Spark's own inference knows a single null marker, so one ``NA`` would turn a numeric column into text.
     """
-    raw = spark.read.options(**_DIALECT, multiLine=quoted_line_breaks).csv(path)
+    headers, records = read_delivery(spark, path)
+    names = _shared_header(headers, path)
+    files = headers.selectExpr("file_name", "record_count", f"size({split_fields('header')}) AS field_count")
+    files = SortedSlices(files, ["file_name"], weight=F.col("record_count")).with_weight_before("records_before")
+    malformed = "raise_error(concat('Record ', record_no, ' of ', file_name, ' does not fit its header'))"
+    rows = skew_join(records, files, "file_name").selectExpr("*", field_values("text", null_markers))
+    rows = rows.where(f"if(unclosed OR size(fields) != field_count, {malformed}, true)")
+    leading = [f"records_before + record_no - 1 AS {sql_name(position)}"] if position else []
+    # Fields are counted from the end, which skips an index column that only some files have.
+    fields = [f"element_at(fields, {index}) AS {sql_name(name)}" for index, name in enumerate(names, -len(names))]
+    texts = rows.selectExpr(*leading, *fields)
     if schema:
-        raw = require_columns(raw, schema.names, path).select(*schema.names)
-    columns = [sql_name(name) for name in raw.columns]
-    texts = raw.selectExpr(*[f"{unless_marker(name, null_markers)} AS {name}" for name in columns])
-    kinds = [field.dataType.simpleString() for field in schema] if schema else _infer_types(texts)
-    return texts.selectExpr(*[f"CAST({name} AS {kind})" for name, kind in zip(columns, kinds)])
+        names, kinds = schema.names, [field.dataType.simpleString() for field in schema]
+        require_columns(texts, names, path)
+    else:
+        kinds = _infer_types(texts.select(*map(sql_name, names)))
+    typed = [f"CAST({sql_name(name)} AS {kind})" for name, kind in zip(names, kinds)]
+    return texts.selectExpr(*map(sql_name, texts.columns[: len(leading)]), *typed)
 
 
 def export_csv(df: DataFrame, folder: str) -> None:

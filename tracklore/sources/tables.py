@@ -1,6 +1,7 @@
 """Named tables in a folder of Parquet files, and the check against their declared schemas."""
 
 import logging
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql.types import (
 from tracklore import rules, schemas
 from tracklore.functions.text import sql_name
 from tracklore.operators.cleaning import SchemaError, require_columns
-from tracklore.operators.literals import small_table
+from tracklore.operators.literals import empty_table, small_table
 from tracklore.operators.profiling import require_key
 from tracklore.storage.files import Location
 from tracklore.storage.versions import current_version, publish_version
@@ -96,10 +97,16 @@ class Warehouse:
         """Create the table, or replace its rows and columns."""
         self.save(name, df)
 
-    def save(self, name: str, df: DataFrame) -> DataFrame:
+    def save(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table and return the stored rows, for the next step to read."""
-        path = publish_version(self.folder / name, df.write.parquet)
-        return self.spark.read.schema(df.schema).parquet(path)
+
+        def write(folder: str) -> None:
+            df.write.parquet(folder, partitionBy=list(partition_by))
+            # Without rows, a partitioned write leaves no file that would tell readers the columns.
+            if partition_by and not any("=" in entry for entry in Location(self.spark, folder).names()):
+                empty_table(self.spark, df.schema).write.parquet(folder, mode="append")
+
+        return self.spark.read.schema(df.schema).parquet(publish_version(self.folder / name, write))
 
     def create_if_absent(self, name: str, df: DataFrame, key: str) -> bool:
         """Create and fill the table unless it exists. Returns whether it wrote."""
