@@ -1,6 +1,6 @@
 from tests.rows import call, column, table
 from tracklore import schemas
-from tracklore.functions.responses import response_entries, wait_seconds
+from tracklore.functions.responses import is_answered, response_entries, wait_seconds
 
 
 def results(spark, expression, calls):
@@ -12,12 +12,20 @@ def test_only_wholly_valid_bodies_with_the_list_are_answers(spark):
     unusable = [
         None, "", "{}", "null", "<html>", '{"tracks":[{"artists":[]}', '{"tracks":[]} x', '{"tracks":[]}}',
         '{"tracks":[]},{}', "{'tracks':[]}", '{"tracks":{}}', '[{"tracks":[]}]', '{"Tracks":[]}',
+        '{"tracks":[]},"x":1', '{"tracks":[]}]', '{"tracks":[]},{"seal":0}]', '{"tracks":[],"x":NaN}',
+        '{"tracks":[],"x":1,"x":2', '{"tracks":[{"artists":[1 2]}],"x":1,"x":2}', '{"tracks":[],"x":"a\nb"}',
     ]
     calls = [call(number, 0, [], body) for number, body in enumerate([' {"tracks":[]}\n', *unusable])]
     calls.append(call(99, 0, [], {"tracks": []}, status=500))
     assert results(spark, response_entries("tracks"), calls) == [[], *[None] * (len(unusable) + 1)]
 
 
+def test_a_body_may_repeat_a_key(spark):
+    body = '{"x":1,"tracks":[{"artists":[{"id":"a","y":1,"y":2}]},null],"x":2}'
+    assert results(spark, response_entries("tracks"), [call(1, 0, [], body)]) == [[([("a",)],), None]]
+    assert results(spark, is_answered("tracks"), [call(1, 0, [], body)]) == [True]
+
+
 def test_a_mistyped_field_costs_only_itself(spark):
     body = {"artists": [{"id": "a", "followers": 5, "genres": "pop"}, "text", {"id": "b", "popularity": 3}]}
     [[first, second, third]] = results(spark, response_entries("artists"), [call(1, 0, [], body)])

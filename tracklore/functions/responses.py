@@ -17,19 +17,24 @@ WAIT_IN_SECONDS = "[0-9]{1,9}"
 
 
 def _listed(endpoint: str, entry_type: str) -> Column:
-    # Spark stops reading after the first JSON value. The marker after the body is reached only
-    # if nothing but white space follows that value.
-    wrapped = """concat('{"body":', body, ',"complete":true}')"""
-    layout = f"struct<body:struct<{endpoint}:array<{entry_type}>>,complete:boolean>"
-    parsed = f"try_variant_get(try_parse_json({wrapped}), '$', '{layout}')"
-    complete = f"get(filter(array({parsed}), document -> document.complete), 0)"
-    return F.expr(f"if(http_status = {OK}, {complete}.body.{endpoint}, NULL)")
+    # Spark stops reading after the first JSON value. So the body is followed by its own hash, which
+    # is the second of two elements only if the body is one value with nothing but white space after it.
+    wrapped = """concat('[', body, ',{"seal":', xxhash64(body), '}]')"""
+    listing = f"{endpoint}:array<{entry_type}>"
+    sealed = "parts -> size(parts) = 2 AND get(parts, 1).seal = xxhash64(body)"
+    parts = f"try_variant_get(try_parse_json({wrapped}), '$', 'array<struct<{listing},seal:bigint>>')"
+    # That parser refuses a key that an object repeats, though JSON allows it. Only then does the slower one run.
+    strictly = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+    is_valid = f"exists(array(from_json({wrapped}, 'array<struct<seal:bigint>>', {strictly})), {sealed})"
+    second_try = f"if({is_valid}, from_json({wrapped}, 'array<struct<{listing},seal:bigint>>'), NULL)"
+    document = f"get(get(filter(array(coalesce({parts}, {second_try})), {sealed}), 0), 0)"
+    return F.expr(f"if(http_status = {OK}, {document}.{endpoint}, NULL)")
 
 
 def is_answered(endpoint: str) -> Column:
     """Whether a call has status 200 and a wholly valid JSON body with the endpoint's list."""
-    # The entries are not needed, so they are read as the cheapest type.
-    return _listed(endpoint, "boolean").isNotNull()
+    # The entries are not needed, so none of their fields is read.
+    return _listed(endpoint, "struct<unused:boolean>").isNotNull()
 
 
 def response_entries(endpoint: str) -> Column:

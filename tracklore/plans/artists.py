@@ -14,10 +14,18 @@ _FETCH_ORDER = ("called_at", "call_id", "entry_no")
 _PROFILE_VALUES = ("artist_name", "followers", "popularity", "genres")
 
 
+def with_entries(calls: DataFrame, endpoint: str) -> DataFrame:
+    """The calls with their parsed ``entries``, null if unanswered. The plans here do not parse these again."""
+    if "entries" in calls.columns:
+        return calls
+    # Exploding a one-element array keeps later filters from parsing the body again.
+    return calls.withColumn("entries", F.explode(F.array(response_entries(endpoint))))
+
+
 def _entries(calls: DataFrame, endpoint: str) -> DataFrame:
     """One row per entry of each answered call, with its ``entry_index`` from 0."""
-    succeeded = calls.where(F.col("http_status") == OK)
-    return succeeded.select("*", F.posexplode(response_entries(endpoint)).alias("entry_index", "entry"))
+    succeeded = with_entries(calls, endpoint).where(F.col("http_status") == OK)
+    return succeeded.select("*", F.posexplode("entries").alias("entry_index", "entry"))
 
 
 def artist_mentions(track_calls: DataFrame) -> DataFrame:
@@ -88,12 +96,11 @@ def latest_profiles(artist_calls: DataFrame) -> DataFrame:
     return latest.selectExpr(*schemas.PROFILES.names, "called_at AS fetched_at")
 
 
-def catalog_artists(catalog: DataFrame, track_calls: DataFrame, limit: int | None) -> DataFrame:
-    """The ids of the artists on the catalog's tracks; with a limit, only that many lowest."""
+def catalog_artists(catalog: DataFrame, track_calls: DataFrame) -> DataFrame:
+    """The ids of the artists on the catalog's tracks."""
     track_ids = distinct_keys(catalog, "track_id")
     mentions = skew_join(artist_mentions(track_calls), track_ids, "track_id", "left_semi")
-    artist_ids = distinct_keys(mentions, "artist_id")
-    return artist_ids if limit is None else artist_ids.orderBy("artist_id").limit(limit)
+    return distinct_keys(mentions, "artist_id")
 
 
 def profiles_of(artist_ids: DataFrame, artist_calls: DataFrame) -> DataFrame:
