@@ -6,10 +6,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
-from tracklore import schemas
 from tracklore.operators.literals import small_table
 from tracklore.plans import award_reports, awards, quality, track_reports, tracks
-from tracklore.sources.tables import TableStore, Warehouse
+from tracklore.sources.tables import Warehouse
 
 Plan = Callable[[DataFrame], DataFrame]
 
@@ -77,15 +76,13 @@ def _analyse(
     return small_table(target.spark, "report string, row_count bigint", written)
 
 
-def analyse_tracks(source: TableStore, target: Warehouse, table: str = "tracks_raw") -> DataFrame:
+def analyse_tracks(catalog: DataFrame, target: Warehouse) -> DataFrame:
     """Publish each catalog report as a table, replacing earlier ones. Returns their row counts."""
     preparation = ("prepare_track_analysis", tracks.analysis_listings)
-    catalog = source.read(table, schemas.TRACKS)
     return _analyse(catalog, preparation, RAW_TRACK_REPORTS, PREPARED_TRACK_REPORTS, target)
 
 
-def analyse_awards(source: TableStore, target: Warehouse, table: str = "awards_raw") -> DataFrame:
+def analyse_awards(raw: DataFrame, target: Warehouse) -> DataFrame:
     """Publish each awards report as a table, replacing earlier ones. Returns their row counts."""
     preparation = ("prepare_award_analysis", awards.analysis_nominations)
-    raw = source.read(table, schemas.AWARDS)
     return _analyse(raw, preparation, RAW_AWARD_REPORTS, PREPARED_AWARD_REPORTS, target)

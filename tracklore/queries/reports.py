@@ -5,17 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tracklore.jobs import analysis
 from tracklore.plans import award_reports, estimates, quality, track_reports
 from tracklore.queries.inputs import Inputs, scratch_warehouse
-from tracklore.sources.tables import Warehouse
 
 
 def track_analysis_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write all catalog reports and list their row counts."""
-    return analysis.analyse_tracks(Warehouse(spark, folder), scratch_warehouse(spark))
+    return analysis.analyse_tracks(Inputs(spark, folder)["tracks_raw"], scratch_warehouse(spark))
 
 
 def award_analysis_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write all awards reports and list their row counts."""
-    return analysis.analyse_awards(Warehouse(spark, folder), scratch_warehouse(spark))
+    return analysis.analyse_awards(Inputs(spark, folder)["awards_raw"], scratch_warehouse(spark))
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
