@@ -2,12 +2,12 @@ import logging
 
 import pytest
 
-from tests.rows import artist_call, call, column, listing, table, track_call
+from tests.rows import artist_call, call, column, listing, nomination, table, track_call
 from tracklore import schemas
 from tracklore.jobs import steps
 from tracklore.operators.cleaning import SchemaError
 from tracklore.sources.lookup import LoggedService
-from tracklore.sources.tables import default_genre_map
+from tracklore.sources.tables import default_excluded_categories, default_genre_map
 
 ARTISTS = [f"A{number:03d}" for number in range(120)]
 
@@ -31,6 +31,7 @@ def test_discovery_keeps_the_hundred_lowest_ids_unless_told_otherwise(catalog, s
     assert column(found, "artist_id") == ARTISTS[:100]
     assert tuple(found.orderBy("artist_id").first()) == ("A000", "New", None, None, "")
     assert "skipping 1 failed calls to tracks" in caplog.text
+    assert "the limit of 100 leaves out 20 artists" in caplog.text
     assert column(steps.discover_artists(catalog, service, warehouse, None), "artist_id") == ARTISTS
 
 
@@ -46,3 +47,21 @@ def test_cleaning_saves_and_reports(spark, catalog, warehouse, caplog):
     steps.clean_tracks(catalog, default_genre_map(spark), warehouse)
     assert column(warehouse.read("songs"), "track_id") == ["T1"]
     assert "catalog: 2, songs: 1" in caplog.text
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_award_cleaning_is_reported_step_by_step(spark, warehouse, caplog, copies):
+    caplog.set_level(logging.INFO, "tracklore")
+    raw = [nomination(1), nomination(2, nominee=None), nomination(3, artist=None)]
+    raw.append(nomination(4, artist=None, workers="Bo, producer"))
+    awards = table(spark, schemas.AWARDS, raw * copies)
+    steps.explain_award_cleaning(awards, default_excluded_categories(spark), warehouse)
+    assert f"no_nominee drops {copies} rows and leaves {3 * copies}" in caplog.text
+    assert f"no_artist drops {copies} rows and leaves {2 * copies}" in caplog.text
+    assert f"{copies} artists are taken from the nominee" in caplog.text
+
+
+def test_a_delivery_without_records_gives_an_empty_catalog(spark, tmp_path, warehouse):
+    (tmp_path / "a.csv").write_text(",".join(schemas.CATALOG.names))
+    catalog = steps.ingest_catalog(spark, str(tmp_path / "a.csv"), warehouse)
+    assert catalog.columns == ["file_name", "record_no", *schemas.CATALOG.names] and catalog.isEmpty()

@@ -27,7 +27,7 @@ def test_every_nomination_gets_an_artist_or_a_reason(spark):
     kept = dict(awards.kept_nominations(screened).select("award_row", "artist").collect())
     dropped = dict(awards.dropped_nominations(screened).select("award_row", "drop_reason").collect())
     assert kept == {0: "", 1: "Various Artists", 2: "One", 3: "One", 4: "Bo", 5: "Ana"}
-    assert dropped == {6: "excluded_category", 7: "no_artist_in_credits", 8: "no_nominee"}
+    assert dropped == {6: "excluded_category", 7: "no_artist", 8: "no_nominee"}
 
 
 def test_a_missing_column_is_an_error(spark):

@@ -9,22 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklore import schemas
-from tracklore.functions.responses import is_answered
 from tracklore.operators.cleaning import require_columns
+from tracklore.operators.counting import Counted
 from tracklore.operators.frequencies import stack_tables
 from tracklore.plans import artists, awards, merge, tracks
 from tracklore.sources import csv_delivery
 from tracklore.sources.lookup import LookupService
 from tracklore.sources.tables import Warehouse
-from tracklore.storage.scratch import pin
+from tracklore.storage.scratch import pin_as_table
 
 log = logging.getLogger(__name__)
 
 DEFAULT_ARTIST_LIMIT = 100
 
 
-def _log_row_counts(step: str, **tables: DataFrame | None) -> None:
-    """Count the rows of all the tables in a single Spark job; an empty one makes it a warning."""
+def log_row_counts(step: str, **tables: DataFrame | None) -> None:
+    """Count stored tables in a single job that reads none of their columns; an empty one makes it a warning."""
     present = {name: df.select() for name, df in tables.items() if df is not None}
     counts = dict(stack_tables("name", present).groupBy("name").count().collect())
     level = logging.INFO if len(counts) == len(tables) else logging.WARNING
@@ -32,44 +32,75 @@ def _log_row_counts(step: str, **tables: DataFrame | None) -> None:
 
 
 def ingest_catalog(spark: SparkSession, csv_folder: str, target: Warehouse) -> DataFrame:
-    """Load delivered CSV files as table ``catalog``, keyed by file name and record number.
+    """Load delivered CSV files as table ``records``, and return the accepted ones.
 
-    What cannot be loaded goes, with the reason, to ``rejected_files`` and ``rejected_records``.
+    The table is partitioned by ``verdict``, so what is set aside lies apart, with its text. Files
+    that cannot be loaded at all are listed, with the reason, in ``rejected_files``.
     """
     delivery = csv_delivery.read_delivery(spark, csv_folder)
     bad_files = csv_delivery.check_headers(delivery, schemas.CATALOG).where("field_count IS NULL")
-    reason = F.lit(csv_delivery.BAD_HEADER).alias("reason")
-    target.replace("rejected_files", bad_files.select("file_name", "header", reason))
+    reason = F.coalesce("unread", F.lit(csv_delivery.BAD_HEADER)).alias("reason")
+    files = Counted(bad_files.select("file_name", "header", reason), rejected=F.lit(True))
+    target.replace("rejected_files", files.rows)
 
-    checked = pin(csv_delivery.check_records(delivery, schemas.CATALOG))
-    is_good, position = F.col("verdict") == csv_delivery.ACCEPTED, ["file_name", "record_no"]
-    rejected = checked.where(~is_good).selectExpr(*position, "text", "verdict AS reason")
-    if rejections := target.save("rejected_records", rejected).count():
-        log.warning("Catalog ingest: %d records were set aside", rejections)
-    return target.save("catalog", checked.where(is_good).selectExpr(*position, *schemas.CATALOG.names))
+    is_bad = F.col("verdict") != csv_delivery.ACCEPTED
+    checked = csv_delivery.check_records(delivery, schemas.CATALOG).drop("unclosed")
+    records = Counted(checked.withColumn("text", F.when(is_bad, F.col("text"))), rejected=is_bad)
+    target.save("records", records.rows, partition_by=["verdict"])
+    if files["rejected"] or records["rejected"]:
+        log.warning("Catalog ingest: %d files and %d records were set aside", files["rejected"], records["rejected"])
+    return ingested_catalog(target)
+
+
+def ingested_catalog(target: Warehouse) -> DataFrame:
+    """The records that ``ingest_catalog`` accepted, keyed by file name and record number."""
+    return target.read("records").where(F.col("verdict") == csv_delivery.ACCEPTED).drop("text", "verdict")
+
+
+def rejected_records(target: Warehouse) -> DataFrame:
+    """The records that ``ingest_catalog`` set aside, with their text and the reason."""
+    rejected = target.read("records").where(F.col("verdict") != csv_delivery.ACCEPTED)
+    return rejected.selectExpr("file_name", "record_no", "text", "verdict AS reason")
 
 
 def clean_tracks(catalog: DataFrame, genre_map: DataFrame, target: Warehouse) -> DataFrame:
     """Save one labelled row per song as table ``songs``."""
     songs = target.save("songs", tracks.clean_tracks(catalog, genre_map))
-    _log_row_counts("Track cleaning", catalog=catalog, songs=songs)
+    log_row_counts("Track cleaning", catalog=catalog, songs=songs)
     return songs
 
 
 def clean_awards(raw: DataFrame, excluded_categories: DataFrame, target: Warehouse) -> DataFrame:
     """Save the nominations that name an artist as table ``nominations``."""
     nominations = target.save("nominations", awards.clean_awards(raw, excluded_categories))
-    _log_row_counts("Award cleaning", awards=raw, nominations=nominations)
+    log_row_counts("Award cleaning", awards=raw, nominations=nominations)
     return nominations
 
 
-def _look_up(
-    service: LookupService, endpoint: str, wanted: DataFrame, key: str, position: str
-) -> DataFrame:
-    calls = service.calls(endpoint, wanted, key, position)
-    if failed := calls.where(~is_answered(endpoint)).select("call_id").distinct().count():
-        log.warning("Artist discovery: skipping %d failed calls to %s", failed, endpoint)
-    return calls
+def explain_award_cleaning(raw: DataFrame, excluded_categories: DataFrame, target: Warehouse) -> DataFrame:
+    """Save what cleaning does to each nomination as table ``award_outcomes``, and log the rows of each step."""
+    steps = {reason: F.col("outcome") == reason for reason in awards.DROP_REASONS}
+    steps |= {"all": F.lit(True), "from_nominee": F.col("artist_from") == "nominee"}
+    outcomes = Counted(awards.drop_reasons(raw, excluded_categories), **steps)
+    saved, remaining = target.save("award_outcomes", outcomes.rows), outcomes["all"]
+    for reason in awards.DROP_REASONS:
+        remaining -= outcomes[reason]
+        log.info("Award cleaning: %s drops %d rows and leaves %d", reason, outcomes[reason], remaining)
+    log.info("Award cleaning: %d artists are taken from the nominee", outcomes["from_nominee"])
+    return saved
+
+
+def _look_up(service: LookupService, endpoint: str, wanted: DataFrame, key: str, position: str) -> Counted:
+    calls = artists.with_entries(service.calls(endpoint, wanted, key, position), endpoint)
+    return Counted(calls.drop("body"), failed=F.isnull("entries"))
+
+
+def _lowest_ids(artist_ids: DataFrame, limit: int | None) -> DataFrame:
+    if limit is None:
+        return artist_ids
+    if (beyond := artist_ids.count() - limit) > 0:
+        log.warning("Artist discovery: the limit of %d leaves out %d artists", limit, beyond)
+    return artist_ids.orderBy("artist_id").limit(limit)
 
 
 def discover_artists(
@@ -85,10 +116,13 @@ def discover_artists(
     require_columns(catalog, ["track_id"], "The catalog")
     position = "track_row" if "track_row" in catalog.columns else "track_id"
     track_calls = _look_up(service, "tracks", catalog, "track_id", position)
-    wanted = artists.catalog_artists(catalog, track_calls, artist_limit)
+    wanted = _lowest_ids(pin_as_table(artists.catalog_artists(catalog, track_calls.rows)), artist_limit)
     artist_calls = _look_up(service, "artists", wanted, "artist_id", "artist_id")
-    profiles = target.save("profiles", artists.profiles_of(wanted, artist_calls))
-    _log_row_counts("Artist discovery", profiles=profiles)
+    profiles = target.save("profiles", artists.profiles_of(wanted, artist_calls.rows))
+    for endpoint, calls in {"tracks": track_calls, "artists": artist_calls}.items():
+        if calls["failed"]:
+            log.warning("Artist discovery: skipping %d failed calls to %s", calls["failed"], endpoint)
+    log_row_counts("Artist discovery", profiles=profiles)
     return profiles
 
 
@@ -99,6 +133,5 @@ def merge_sources(
     profile_order: str = "profile_row",
 ) -> DataFrame:
     """The numbered join of the three sources. Where it is stored is up to the caller."""
-    merged = merge.merge_catalog(songs, nominations, profiles, profile_order)
-    _log_row_counts("Merge", songs=songs, nominations=nominations, profiles=profiles, merged=merged)
-    return merged
+    log_row_counts("Merge", profiles=profiles)
+    return merge.merge_catalog(songs, nominations, profiles, profile_order)

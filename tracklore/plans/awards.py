@@ -21,6 +21,9 @@ from tracklore.operators.ordering import distinct_rows
 # The columns that tell one nomination from another in the analysis.
 ANALYSIS_COLUMNS = ("year", "category", "nominee", "artist", "winner")
 
+# The steps that drop a nomination, in the order in which they apply.
+DROP_REASONS = ("no_nominee", "excluded_category", "no_artist")
+
 UNSTATED_ROLE = "unstated"
 
 
@@ -55,7 +58,7 @@ def screen_nominations(awards: DataFrame, excluded_categories: DataFrame) -> Dat
     own_nominee = F.expr("if(workers IS NULL, nominee, NULL)")
     reason = """CASE WHEN nominee IS NULL THEN 'no_nominee'
                      WHEN uncredited THEN 'excluded_category'
-                     WHEN found_artist IS NULL THEN 'no_artist_in_credits' END"""
+                     WHEN found_artist IS NULL THEN 'no_artist' END"""
     return (
         _flag_uncredited(awards, excluded_categories)
         .withColumn("found_artist", F.coalesce("artist", own_nominee, credited_artist("workers")))
@@ -83,6 +86,18 @@ def clean_awards(awards: DataFrame, excluded_categories: DataFrame) -> DataFrame
     return kept_nominations(screen_nominations(awards, excluded_categories))
 
 
+def drop_reasons(awards: DataFrame, excluded_categories: DataFrame) -> DataFrame:
+    """For every raw nomination: the step that drops it, or ``kept`` and where its artist comes from."""
+    origin = (
+        F.when(F.isnotnull("artist"), "artist").when(F.isnull("workers"), "nominee").otherwise(deciding_rule("workers"))
+    )
+    return screen_nominations(awards, excluded_categories).select(
+        "award_row",
+        F.coalesce("drop_reason", F.lit("kept")).alias("outcome"),
+        F.when(F.isnull("drop_reason"), origin).alias("artist_from"),
+    )
+
+
 def named_nominations(awards: DataFrame) -> DataFrame:
     """The nominations with a nominee, repeats included. A newcomer is their own artist."""
     named = drop_null_keys(awards, ["nominee"]).select("award_row", *ANALYSIS_COLUMNS)
