@@ -42,6 +42,16 @@ def test_late_updates_neither_overwrite_nor_revive(spark, tmp_path, catalog, bat
     ]
 
 
+def test_updates_that_show_up_after_their_time_of_arrival_are_merged_too(spark, tmp_path, catalog):
+    tracks = TrackTable(spark, str(tmp_path))
+    tracks.start(catalog)
+    same_time = update(9, "T3", changed=100, popularity=70)
+    for feed in (FEED[3:], [*FEED, same_time]):
+        tracks.catch_up(table(spark, schemas.TRACK_UPDATES, feed), batches=1)
+    assert listed(tracks) == [("T1", 60, 1), ("T3", 70, 9), ("T4", 4, 8)]
+    assert tracks.rejected_updates().count() == 2
+
+
 def test_after_a_stop_only_the_unfinished_batches_are_merged(spark, tmp_path, catalog, monkeypatch):
     merge, merged = updates.updated_states, []
 

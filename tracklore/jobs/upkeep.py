@@ -2,15 +2,18 @@
 
 import logging
 from datetime import datetime
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tracklore import schemas
+from tracklore.operators.joins import skew_join
 from tracklore.plans import artists, updates
 from tracklore.sources.change_table import ChangeTable
 from tracklore.sources.tables import Warehouse
+from tracklore.storage.scratch import pin_as_table
 
 log = logging.getLogger(__name__)
 
@@ -18,26 +21,26 @@ PROFILE_TABLE = "artist_profiles"
 
 _STATES = StructType([field for field in schemas.TRACK_UPDATES if field.name != "received_at"])
 _REJECTED = StructType([*schemas.TRACK_UPDATES, StructField("reason", StringType())])
-
-# A batch is numbered by the digits of the time up to which it has read the feed.
-_BATCH_NUMBER = "%Y%m%d%H%M%S%f"
+_MERGED_IDS = StructType([schemas.TRACK_UPDATES["update_id"]])
 _STARTING_BATCH = 0
 
 
-def _received_after(time: datetime | None):
+def _received_after(time: datetime | None) -> Column:
     return F.expr(f"received_at > TIMESTAMP_NTZ '{time}'") if time else F.lit(True)
 
 
 class TrackTable:
     """The stored tracks, one row per id, into which the update feed is merged.
 
-    A withdrawn track stays stored as such, so that a late, older update cannot revive it.
+    A withdrawn track stays stored as such, so that a late, older update cannot revive it. Progress is
+    kept as the ids of the merged updates, so it does not matter when or in what order they show up.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         newest_first = [F.desc(column) for column in updates.STATE_ORDER]
         self._states = ChangeTable(spark, f"{folder}/states", _STATES, ["track_id"], newest_first)
         self._rejected = ChangeTable(spark, f"{folder}/rejected", _REJECTED, ["update_id"], ["reason"])
+        self._merged_ids = ChangeTable(spark, f"{folder}/merged", _MERGED_IDS, ["update_id"], ["update_id"])
 
     def start(self, catalog: DataFrame) -> None:
         """Fill the table from the raw catalog, unless it exists."""
@@ -45,27 +48,25 @@ class TrackTable:
             self._states.apply(updates.starting_states(catalog), _STARTING_BATCH)
 
     def catch_up(self, feed: DataFrame, batches: int = 3) -> None:
-        """Merge what was received after the last finished batch, in equal spans of arrival time."""
+        """Merge the updates that no finished batch has held, in equal spans of arrival time."""
         last = self._states.last_batch()
         if last is None:
             raise FileNotFoundError("The track table has not been started")
-        done_to = None if last == _STARTING_BATCH else datetime.strptime(f"{last:020d}", _BATCH_NUMBER)
-        pending = feed.where(_received_after(done_to))
+        pending = pin_as_table(skew_join(feed, self._merged_ids.stored_rows(), "update_id", "left_anti"))
         earliest, latest = pending.agg(F.min("received_at"), F.max("received_at")).first()
         if earliest is None:
             return
-        span = (latest - earliest) / batches
-        for until in sorted({latest - span * ahead for ahead in range(batches)}):
-            self._merge(feed.where(_received_after(done_to) & ~_received_after(until)), until)
-            done_to = until
+        ends = sorted({latest - (latest - earliest) / batches * ahead for ahead in range(batches)})
+        for number, (start, end) in enumerate(pairwise([None, *ends]), last + 1):
+            self._merge(pending.where(_received_after(start) & ~_received_after(end)), number)
+            log.info("Track table: batch %d merged the updates received up to %s", number, end)
 
-    def _merge(self, batch: DataFrame, until: datetime) -> None:
-        number = int(until.strftime(_BATCH_NUMBER))
+    def _merge(self, batch: DataFrame, number: int) -> None:
         invalid = batch.withColumn("reason", updates.invalid_reason()).where("reason IS NOT NULL")
         self._rejected.apply(invalid, number)
-        # Written last, since this is what marks the batch as finished.
         self._states.apply(updates.updated_states(batch), number)
-        log.info("Track table: merged the updates received up to %s", until)
+        # Written last, since this is what marks the batch as finished.
+        self._merged_ids.apply(batch.select("update_id").distinct(), number)
 
     def tracks(self) -> DataFrame:
         """The tracks that are listed now."""
