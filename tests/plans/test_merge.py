@@ -6,9 +6,8 @@ from tracklore import schemas
 from tracklore.operators.cleaning import SchemaError
 from tracklore.plans import awards, matching, tracks
 from tracklore.plans.merge import merge_catalog
-from tracklore.queries.inputs import Inputs
+from tracklore.queries.catalog import export_merged_csv
 from tracklore.rules import NO_AWARD
-from tracklore.sources.csv_files import export_csv
 from tracklore.sources.tables import default_excluded_categories, default_genre_map
 
 
@@ -75,8 +74,7 @@ def test_a_cover_inherits_no_confirmed_award(songs, nominations):
     assert sorted(confirmed.select("track_id", "award_row").collect()) == [("T3", 1), ("T3", 9)]
 
 
-def test_the_merged_table_is_exported_in_order_without_another_sort(spark, tables, tmp_path, many_partitions):
-    export_csv(Inputs(spark, tables("sf0.001")).merged(), str(tmp_path / "out"))
-    files = sorted((tmp_path / "out").glob("*.csv"))
+def test_the_merged_table_is_exported_in_order(spark, tables, many_partitions):
+    files = sorted(export_merged_csv(spark, tables("sf0.001")).inputFiles())
     ids = pd.concat(map(pd.read_csv, files)).record_id.tolist()
     assert len(files) > 1 and ids == list(range(len(ids)))

@@ -20,7 +20,7 @@ def test_a_query_is_shown_and_saved(spark, tables, tmp_path, capsys):
 def test_the_daily_run(spark, tables, tmp_path, capsys):
     catalog, sources = tmp_path / "catalog.csv", tables("sf0.001")
     catalog.write_text(",".join(TRACK) + "\n" + ",".join(map(str, TRACK.values())))
-    options = ["--awards", sources, "--call-logs", sources, "--rules", sources, "--all-artists"]
+    options = ["--awards", sources, "--call-logs", sources, "--rules", sources, "--awards-order", "year", "title"]
     main(["daily", str(catalog), str(tmp_path / "target"), *options])
     assert "export|      1|        1|" in capsys.readouterr().out
 

@@ -9,8 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklore import schemas
-from tracklore.jobs import analysis, steps, upkeep
+from tracklore.jobs import analysis, plain_sources, upkeep
 from tracklore.jobs.daily import DailyJob
+from tracklore.jobs.merged_table import MergedTable
 from tracklore.jobs.runs import stage_report
 from tracklore.models import award_wins, genres, popularity, sound
 from tracklore.queries.inputs import Inputs
@@ -76,8 +77,9 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         options.target,
         awards_store=_store(spark, options.awards),
         awards_table=options.awards_table,
+        awards_order=options.awards_order,
         lookups=_lookups(spark, options),
-        artist_limit=None if options.all_artists else options.artist_limit,
+        artist_limit=options.artist_limit,
         merged_store=_store(spark, options.publish_to),
         replace_table=options.replace_table,
         **{name: read_source(spark, options.rules, name) for name in rule_tables},
@@ -91,7 +93,27 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return _ANALYSES[options.name](_store(spark, options.source), Warehouse(spark, options.target))
+    table = f"{options.name}_raw"
+    raw = _store(spark, options.source).read(table, schemas.SOURCE_TABLES[table])
+    return _ANALYSES[options.name](raw, Warehouse(spark, options.target))
+
+
+def _analyse_csv(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return plain_sources.analyse_csv_sources(spark, options.catalog, options.awards, options.target)
+
+
+def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    store, target = _store(spark, options.source), Warehouse(spark, options.target)
+    return plain_sources.merge_plain_sources(options.catalog, store, options.awards_order, store, target)
+
+
+def _refresh_merged(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    inputs = Inputs(spark, options.source)
+    sources = inputs["tracks_raw"], inputs.nominations(), inputs["artists_raw"], inputs["genre_map"]
+    table = MergedTable(Warehouse(spark, options.target), *sources)
+    table.start()
+    table.refresh(inputs["track_updates"], inputs["artist_responses"])
+    return table.rows().groupBy("outcome").count()
 
 
 def _apply_updates(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -151,14 +173,20 @@ def _parser() -> argparse.ArgumentParser:
     lookups = daily.add_mutually_exclusive_group()
     lookups.add_argument("--call-logs", metavar="FOLDER", help="use the calls logged there")
     lookups.add_argument("--service", metavar="MODULE:NAME", help="a dict of fetch functions by endpoint")
-    daily.add_argument("--artist-limit", type=int, default=steps.DEFAULT_ARTIST_LIMIT)
-    daily.add_argument("--all-artists", action="store_true", help="switch the artist limit off")
+    daily.add_argument("--artist-limit", type=int, help="look up only this many artists; the rest get 0 followers")
     daily.add_argument("--rules", metavar="FOLDER", help="rule tables to use instead of the built-in ones")
     daily.add_argument("--publish-to", metavar="STORE", help=_STORE_HELP)
     daily.add_argument("--replace-table", action="store_true", help="write merged_data even if it exists")
 
+    merge = command("merge", _merge, "merge plain CSV with stored tables", **catalog, source=_STORE_HELP, **target)
+    for job in daily, merge:
+        job.add_argument("--awards-order", nargs="+", default=(), metavar="COLUMN", help="if there is no award_row")
+
     command("validate", _validate, "check a CSV delivery, worst files first", **catalog)
     command("analyse", _analyse, "write all reports on a source", _ANALYSES, source=_STORE_HELP, **target)
+    awards = {"awards": "folder of CSV files with the nominations"}
+    command("analyse-csv", _analyse_csv, "write all reports from plain CSV files", **catalog, **awards, **target)
+    command("refresh-merged", _refresh_merged, "bring the merged table up to date", **source, **target)
     command("apply-updates", _apply_updates, "merge the update feed into the track table", **source, **target)
     command("refresh-profiles", _refresh_profiles, "upsert fetched artist profiles", **source, **target)
     command("train", _train, "train, test and save a model", _MODELS, **source, **target)

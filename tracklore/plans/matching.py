@@ -7,8 +7,9 @@ from tracklore.functions.text import credit_names, normalize_key
 from tracklore.operators.cleaning import drop_null_keys
 from tracklore.operators.graphs import connected_groups
 from tracklore.operators.joins import skew_join
-from tracklore.operators.ordering import distinct_keys
+from tracklore.operators.ordering import distinct_keys, keep_first
 from tracklore.operators.typos import one_edit_matches
+from tracklore.storage.scratch import pin
 
 _NAME_SEPARATORS = "[;,&]| featuring "
 
@@ -35,6 +36,52 @@ def artist_confirmed_awards(songs: DataFrame, nominations: DataFrame) -> DataFra
     return pairs.select("track_id", *award_columns).distinct()
 
 
+def nomination_coverage(songs: DataFrame, nominations: DataFrame) -> DataFrame:
+    """Per nomination: whether it ``refers_to`` a song, an album or the artist, among that artist's own songs.
+
+    ``songs`` counts the songs that fit and ``top_track_id`` is the most popular. ``in_merged`` says
+    whether the title-only merge finds any song. Nominations with the same nominee and credit are
+    traced once, and songs are counted per credit before they meet them, so a prolific artist costs
+    a row per credit and not per song.
+    """
+    kinds = ("song", "album", "artist")
+    songs = pin(songs.select("track_row", "track_id", "artists", "track_name", "album_name", "popularity"))
+    # Every song of a credit answers a nomination of the artist, so that rule needs no text.
+    texts = F.array(normalize_key("track_name"), normalize_key("album_name"), F.lit(""))
+    best = F.max(F.struct("popularity", F.bitwise_not("track_row"), "track_id"))
+    offers = (
+        songs.select("*", F.posexplode(texts).alias("rule", "text"))
+        .groupBy("artists", "rule", "text")
+        .agg(F.count("*").alias("songs"), best.alias("best"))
+        .withColumn("name", F.explode(credit_names("artists", _NAME_SEPARATORS)))
+    )
+    question = ["folded_title", "artist"]
+    nominations = pin(nominations.select("award_row", "artist", normalize_key("nominee").alias("folded_title")))
+    names_artist = F.when(F.col("folded_title") == normalize_key("artist"), "")
+    searches = (
+        nominations.select(*question)
+        .distinct()
+        .select("*", F.posexplode(F.array("folded_title", "folded_title", names_artist)).alias("rule", "text"))
+        .withColumn("name", F.explode(credit_names("artist", _NAME_SEPARATORS)))
+    )
+    answers = (
+        skew_join(searches, offers, ["name", "rule", "text"])
+        .drop("name", "text")
+        .distinct()
+        .groupBy(*question, "rule")
+        .agg(F.sum("songs").alias("songs"), F.max("best")["track_id"].alias("top_track_id"))
+    )
+    titles = songs.select(normalize_key("track_name").alias("folded_title"), F.lit(True).alias("titled")).distinct()
+    traced = skew_join(nominations, keep_first(answers, question, ["rule"]), question, "left")
+    return skew_join(traced, titles, "folded_title", "left").select(
+        "award_row",
+        F.coalesce(F.get(F.lit(list(kinds)), "rule"), F.lit("none")).alias("refers_to"),
+        F.coalesce("songs", F.lit(0)).alias("songs"),
+        "top_track_id",
+        F.isnotnull("titled").alias("in_merged"),
+    )
+
+
 def nearest_title_matches(catalog: DataFrame, awards: DataFrame) -> DataFrame:
     """For nominees that equal no title, the titles one typo away: their number and the lowest."""
 

@@ -43,6 +43,21 @@ def listed_tracks(states: DataFrame) -> DataFrame:
     return states.where("NOT removed").selectExpr(*schemas.CATALOG.names, "update_id")
 
 
+def _best_versions(versions: DataFrame, *groups: str) -> DataFrame:
+    """Each song's most popular track. Of several, one from the catalog goes before the added ones."""
+    ties = [F.asc_nulls_last("track_row"), "track_id"]
+    return best_per_group(versions, [*rules.SONG_KEY, *groups], "popularity", ties)
+
+
+def current_songs(catalog: DataFrame, updates: DataFrame) -> DataFrame:
+    """One row per song after all updates. A track that the catalog lacks has a null ``track_row``."""
+    state = f"struct({', '.join(schemas.CATALOG.names)}, removed)"
+    before = starting_states(catalog).selectExpr("track_id", "track_row", f"{state} AS old")
+    after = updated_states(updates).selectExpr("track_id", f"{state} AS new")
+    states = before.join(after, "track_id", "full").selectExpr("track_row", "nvl(new, old) AS state")
+    return _best_versions(states.select("track_row", "state.*").where("NOT removed").drop("removed"))
+
+
 def catalog_changes(catalog: DataFrame, updates: DataFrame) -> DataFrame:
     """The cleaned songs that the updates add, drop, replace by another track, or rescore."""
     version = "struct(track_name, artists, popularity, removed)"
@@ -54,8 +69,7 @@ def catalog_changes(catalog: DataFrame, updates: DataFrame) -> DataFrame:
         .where("NOT v.removed")
         .select("side", "track_id", "track_row", "v.*")
     )
-    ties = [F.asc_nulls_last("track_row"), "track_id"]
-    best = best_per_group(versions, [*rules.SONG_KEY, "side"], "popularity", ties)
+    best = _best_versions(versions, "side")
     compared = {
         f"{side}_{column}": F.expr(f"max({column}) FILTER (WHERE side = '{side}')")
         for column in ("track_id", "popularity")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracklore import schemas
 from tracklore.jobs import steps
+from tracklore.jobs.merged_table import MergedTable
 from tracklore.jobs.upkeep import TrackTable
 from tracklore.operators import profiling
 from tracklore.plans import awards, merge, tracks, updates
@@ -11,7 +12,7 @@ from tracklore.queries.inputs import Inputs, scratch_warehouse
 from tracklore.sources.csv_delivery import delivery_from_table, summarize_delivery
 from tracklore.sources.csv_files import export_csv, read_export
 from tracklore.sources.json_records import read_json_records, write_json_records
-from tracklore.storage.scratch import pin, scratch_folder
+from tracklore.storage.scratch import pin_as_table, scratch_folder
 
 
 def validate_track_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,6 +38,12 @@ def clean_awards(spark: SparkSession, folder: str) -> DataFrame:
     return steps.clean_awards(inputs["awards_raw"], inputs["excluded_categories"], target)
 
 
+def award_drop_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Which cleaning step drops each raw nomination, or where its artist comes from."""
+    inputs, target = Inputs(spark, folder), scratch_warehouse(spark)
+    return steps.explain_award_cleaning(inputs["awards_raw"], inputs["excluded_categories"], target)
+
+
 def recover_award_artists(spark: SparkSession, folder: str) -> DataFrame:
     """The artists found in free-text credits, and the rule that found each."""
     return awards.recover_artists(Inputs(spark, folder)["awards_raw"])
@@ -50,8 +57,17 @@ def award_credit_people(spark: SparkSession, folder: str) -> DataFrame:
 def merge_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned songs with their nominations and their first artist's followers, numbered."""
     inputs = Inputs(spark, folder)
-    songs, nominations = pin(inputs.labelled_songs()), pin(inputs.nominations())
-    return steps.merge_sources(songs, nominations, inputs["artists_raw"])
+    return steps.merge_sources(inputs.labelled_songs(), inputs.nominations(), inputs["artists_raw"])
+
+
+def refresh_merged_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored merged table after catalog changes and fresh follower counts, under its old record ids."""
+    inputs = Inputs(spark, folder)
+    sources = inputs["tracks_raw"], pin_as_table(inputs.nominations()), inputs["artists_raw"], inputs["genre_map"]
+    table = MergedTable(scratch_warehouse(spark), *sources)
+    table.start()
+    table.refresh(inputs["track_updates"], inputs["artist_responses"])
+    return table.rows()
 
 
 def sql_type_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +81,7 @@ def sql_type_profile(spark: SparkSession, folder: str) -> DataFrame:
 def export_merged_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The merged table, exported as CSV and read back."""
     files = f"{scratch_folder(spark, 'export')}/csv"
-    export_csv(Inputs(spark, folder).merged(), files)
+    export_csv(Inputs(spark, folder).merged().orderBy("record_id"), files)
     return read_export(spark, files, schemas.MERGED)
 
 

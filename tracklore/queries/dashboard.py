@@ -59,6 +59,12 @@ def artist_confirmed_awards(spark: SparkSession, folder: str) -> DataFrame:
     return matching.artist_confirmed_awards(inputs.songs(), inputs.nominations())
 
 
+def nomination_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """The song, album or artist that each nomination honours, and whether the title-only merge finds it."""
+    inputs = Inputs(spark, folder)
+    return matching.nomination_coverage(inputs.songs(), inputs.nominations())
+
+
 def nearest_title_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The catalog titles behind nominees that miss the exact match by one typo."""
     inputs = Inputs(spark, folder)
