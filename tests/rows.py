@@ -84,3 +84,9 @@ def final_plan(df: DataFrame) -> str:
     """The physical plan as it was really run, after adaptive execution has had its say."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def scanned_rows(df: DataFrame) -> int:
+    """How many rows the file scan under a plan without shuffles hands on, before any filter in Spark."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()

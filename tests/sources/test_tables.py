@@ -10,6 +10,7 @@ from tracklore.operators.cleaning import SchemaError
 from tracklore.sources.change_table import ChangeTable
 from tracklore.sources.tables import conform, default_excluded_categories, default_genre_map, read_source
 from tracklore.storage import scratch
+from tracklore.storage.files import Location
 
 
 def failing_rows(spark):
@@ -58,10 +59,18 @@ def test_changes_apply_by_precedence_across_repeats_and_compaction(spark, tmp_pa
         changes.apply(table(spark, layout, rows), number)
     assert changes.last_batch() == 10
     assert_same_rows(changes.read().collect(), [("a", 2), ("b", 5), ("c", 1)])
-    assert changes.stored_rows().count() == 3
+    assert ("a", 1) not in changes.stored_rows().collect()
     for _ in range(2):
         changes.apply(table(spark, layout, [("a", 9)]), 11)
-        assert ("a", 2) in changes.stored_rows().collect()
+        assert_same_rows(changes.stored_rows().collect(), [("a", 2), ("b", 5), ("c", 1), ("a", 9)])
+
+
+def test_compaction_rewrites_old_rows_ever_more_rarely(spark, tmp_path):
+    changes = ChangeTable(spark, str(tmp_path), spark.range(0).schema, ["id"], ["id"], compact_every=3)
+    for number in range(9):
+        changes.apply(spark.range(number, number + 1, numPartitions=1), number)
+    assert column(changes.stored_rows(), "id") == list(range(9))
+    assert spark.read.parquet(f"{tmp_path}/*/*").where("id = 0").count() == 2
 
 
 def test_scratch_data_goes_to_the_shared_folder(spark):
@@ -69,7 +78,14 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
     assert spark.sparkContext.getCheckpointDir() is not None
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+def test_without_a_shared_folder_the_warehouse_serves(spark, tmp_path):
+    chosen = []
+    context = SimpleNamespace(getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    settings = {"spark.sql.warehouse.dir": str(tmp_path)}
+    unset = SimpleNamespace(sparkContext=context, conf=settings, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert [scratch.shared_folder(unset)] == chosen == list(map(str, tmp_path.iterdir()))
+
+
+def test_a_small_file_is_read_whole(spark, tmp_path):
+    (tmp_path / "model.json").write_text("é" * 100_000)
+    assert Location(spark, str(tmp_path / "model.json")).read_text() == "é" * 100_000

@@ -7,8 +7,9 @@ import pytest
 
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.rough_tables import rough_rows, write_rows
-from tests.rows import artist_call, at, call, column, listing, profile, table, track_call, update
+from tests.rows import artist_call, at, call, column, listing, profile, scanned_rows, table, track_call, update
 from tracklore import schemas
+from tracklore.operators.joins import skew_join
 from tracklore.queries.definitions import definition
 from tracklore.sources.tables import default_excluded_categories, default_genre_map
 from tracklore.streaming import cleaning, lookups, updates
@@ -74,6 +75,22 @@ def test_a_song_that_loses_its_track_falls_back_or_disappears(spark, inbox):
     assert songs_after(listing(1, track_id="T9", track_name="Two")) == {"Two": "T9"}
 
 
+def test_a_batch_of_one_row_reads_little_of_a_long_history(spark, inbox, monkeypatch):
+    def songs_after(rows):
+        job = cleaning.track_cleaning(inbox.deliver("tracks_raw", rows), default_genre_map(spark), inbox.target)
+        return job.catch_up()
+
+    def watched_join(history, *others):
+        rows_read.append(scanned_rows(history))
+        return skew_join(history, *others)
+
+    rows_read = []
+    songs_after([listing(row, track_name=f"Song {row}") for row in range(1, 60_001)])
+    monkeypatch.setattr("tracklore.sources.change_table.skew_join", watched_join)
+    assert songs_after([listing(0, track_id="T7", track_name="Song 8")]).count() == 59_999
+    assert len(rows_read) == 3 and 0 < min(rows_read) and max(rows_read) < 5_000
+
+
 def test_a_late_update_adds_to_the_history_but_is_not_the_latest(inbox):
     deliveries = [
         [update(1, "T", 5), update(2, "T", 5, popularity=None, removed=True), update(3, None, 9)],

@@ -2,23 +2,40 @@
 
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from tracklore.operators.joins import skew_join
 from tracklore.operators.literals import empty_table
 from tracklore.operators.ordering import Order, keep_first
 from tracklore.storage.files import Location
 from tracklore.storage.versions import current_version, publish_version
 
-_PART = re.compile(r"(?P<batch>\d{20})-(?P<kind>changes|whole)")
+_PART = re.compile(r"(?P<last>\d{20})-(?P<tier>\d\d)-(?P<first>\d{20})")
+
+_BUCKET, _BUCKETS = "_bucket", 16_384
+# Small row groups and pages let a lookup skip nearly all of a file that is sorted by bucket.
+_FINE_GRAINED = {"parquet.block.size": 4 * 2**20, "parquet.page.row.count.limit": 1_000}
+
+
+class _Part(NamedTuple):
+    """The changes of the batches ``first`` to ``last``, which have been merged ``tier`` times."""
+
+    last: int
+    tier: int
+    first: int
+    path: str
 
 
 class ChangeTable:
     """Parquet folders of changed rows, one per batch. Per key, the first by ``precedence`` counts.
 
-    After every ``compact_every`` batches the current rows are written whole, and readers ignore
-    the folders before that.
+    Whenever ``compact_every`` folders of the same tier have gathered, they are merged into one of the
+    next tier. So a row is rewritten only a logarithmic number of times, and readers open few folders.
+    With ``lookup_by``, rows are stored by a hash bucket of those columns, for ``lookup`` to find them.
     """
 
     def __init__(
@@ -28,7 +45,8 @@ class ChangeTable:
         schema: StructType,
         keys: Sequence[str],
         precedence: Order,
-        compact_every: int = 32,
+        compact_every: int = 16,
+        lookup_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.folder = Location(spark, folder)
@@ -36,25 +54,43 @@ class ChangeTable:
         self.keys = keys
         self.precedence = precedence
         self.compact_every = compact_every
+        self.lookup_by = list(lookup_by)
 
-    def _live_parts(self) -> list[tuple[int, str]]:
-        """Batch number and path of the complete parts that readers need, newest first."""
+    def _live_parts(self) -> list[_Part]:
+        """The complete parts that no merged one covers, newest first."""
         parts = []
-        for name in reversed(self.folder.names()):
-            if (part := _PART.fullmatch(name)) and (path := current_version(self.folder / name)):
-                parts.append((int(part["batch"]), path))
-                if part["kind"] == "whole":
-                    break
+        for name in filter(None, map(_PART.fullmatch, reversed(self.folder.names()))):
+            last, tier, first = map(int, name.groups())
+            if (not parts or last < parts[-1].first) and (path := current_version(self.folder / name[0])):
+                parts.append(_Part(last, tier, first, path))
         return parts
 
-    def _write(self, rows: DataFrame, batch: int, kind: str) -> str:
-        writer = rows.selectExpr(*self.schema.names).write
-        return publish_version(self.folder / f"{batch:020d}-{kind}", writer.parquet)
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self.lookup_by), F.lit(_BUCKETS)).alias(_BUCKET)
+
+    def _write(self, rows: DataFrame, last: int, tier: int, first: int) -> _Part:
+        rows, options = rows.selectExpr(*self.schema.names), {}
+        if self.lookup_by:
+            rows = rows.select("*", self._bucket()).hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET)
+            options = _FINE_GRAINED
+        folder = self.folder / f"{last:020d}-{tier:02d}-{first:020d}"
+        return _Part(last, tier, first, publish_version(folder, rows.write.options(**options).parquet))
+
+    def _rows_of(self, parts: Sequence[_Part]) -> DataFrame:
+        layout = StructType([*self.schema, StructField(_BUCKET, IntegerType())])
+        if not parts:
+            return empty_table(self.spark, layout)
+        return self.spark.read.schema(layout).parquet(*[part.path for part in parts])
+
+    def _compact(self, parts: list[_Part]) -> None:
+        while len(newest := parts[: self.compact_every]) == self.compact_every and newest[0].tier >= newest[-1].tier:
+            rows = keep_first(self._rows_of(newest), self.keys, self.precedence)
+            parts[: self.compact_every] = [self._write(rows, newest[0].last, newest[0].tier + 1, newest[-1].first)]
 
     def last_batch(self) -> int | None:
         """The number of the last batch that was applied completely."""
         parts = self._live_parts()
-        return parts[0][0] if parts else None
+        return parts[0].last if parts else None
 
     def apply(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store changed rows and return them. Batch numbers must rise, or repeat the last one.
@@ -62,16 +98,19 @@ class ChangeTable:
         Only earlier batches are compacted, so the rows that this one outranks stay visible to it.
         """
         parts = self._live_parts()
-        if len(parts) >= self.compact_every and parts[0][0] < batch:
-            self._write(self.read(), parts[0][0], "whole")
-        return self.spark.read.schema(self.schema).parquet(self._write(rows, batch, "changes"))
+        if parts and parts[0].last < batch:
+            self._compact(parts)
+        return self._rows_of([self._write(rows, batch, 0, batch)]).drop(_BUCKET)
 
     def stored_rows(self) -> DataFrame:
         """The current rows together with outranked ones. Unlike ``read``, this shuffles nothing."""
-        paths = [path for _, path in self._live_parts()]
-        if not paths:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self._rows_of(self._live_parts()).drop(_BUCKET)
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows whose ``lookup_by`` values are wanted. Only their buckets are read."""
+        buckets = wanted.agg(F.collect_set(self._bucket())).first()[0]
+        near = self._rows_of(self._live_parts()).where(f"{_BUCKET} IN ({', '.join(map(str, buckets or [-1]))})")
+        return skew_join(near.drop(_BUCKET), wanted.select(*self.lookup_by), self.lookup_by, "left_semi")
 
     def read(self) -> DataFrame:
         """The current row of each key."""

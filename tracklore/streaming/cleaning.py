@@ -6,7 +6,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from tracklore import rules, schemas
-from tracklore.operators.joins import skew_join
 from tracklore.operators.literals import empty_table
 from tracklore.operators.ordering import keep_first
 from tracklore.plans import awards, tracks
@@ -37,21 +36,25 @@ def track_cleaning(catalog: DataFrame, genre_map: DataFrame, folder: str) -> Str
 
     A late listing can take a track away from one song and give it to another. So the first
     listings of all tracks are stored, and each batch decides anew the songs that its tracks have
-    ever belonged to. The stored listings are scanned, but only those of these songs are ranked.
+    ever belonged to. It looks up its tracks' songs, their other tracks, and those tracks' listings,
+    and reads nothing else of the history.
     """
     spark, song_key = catalog.sparkSession, list(rules.SONG_KEY)
-    layout = tracks.clean_tracks(empty_table(spark, schemas.TRACKS), genre_map).schema
-    listings = ChangeTable(spark, f"{folder}/listings", schemas.TRACKS, ["track_id"], ["track_row"])
-    songs = LatestRows(spark, folder, layout, song_key)
+    no_listings, version_key = empty_table(spark, schemas.TRACKS), [*song_key, "track_id"]
+    listings = ChangeTable(
+        spark, f"{folder}/listings", schemas.TRACKS, ["track_id"], ["track_row"], lookup_by=["track_id"]
+    )
+    versions = ChangeTable(
+        spark, f"{folder}/versions", no_listings.select(version_key).schema, version_key, song_key, lookup_by=song_key
+    )
+    songs = LatestRows(spark, folder, tracks.clean_tracks(no_listings, genre_map).schema, song_key)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         arrived = listings.apply(tracks.first_listings(batch), batch_id)
-        known = listings.stored_rows()
-        moved = known.join(arrived, "track_id", "left_semi").select(*song_key).distinct()
-        with _measured(moved) as touched:
-            contenders = skew_join(known, touched, song_key, "left_semi").select("track_id")
-            with _measured(contenders) as rival_ids:
-                rivals = keep_first(known.join(rival_ids, "track_id", "left_semi"), ["track_id"], ["track_row"])
+        versions.apply(arrived, batch_id)
+        with _measured(listings.lookup(arrived).select(*song_key).distinct()) as touched:
+            with _measured(versions.lookup(touched).select("track_id")) as rival_ids:
+                rivals = keep_first(listings.lookup(rival_ids), ["track_id"], ["track_row"])
                 winners = tracks.best_versions(tracks.label_songs(rivals, genre_map))
                 # A song without a winner is stored without a track, which marks it as gone.
                 songs.upsert(touched.join(winners, song_key, "left"), batch_id)

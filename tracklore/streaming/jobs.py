@@ -4,10 +4,9 @@ No job sets a watermark, because in this domain no row is too late to count. Eve
 checkpoint next to its tables, so starting it again on the same folder resumes it.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -16,6 +15,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tracklore.operators.layout import SHUFFLE_PARTITIONS
 from tracklore.sources.change_table import ChangeTable
 
+_LANES = 64
+
 
 def file_stream(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000
@@ -27,15 +28,11 @@ def file_stream(
 def first_deliveries(stream: DataFrame, id_columns: Sequence[str]) -> DataFrame:
     """Each id once, however often and however late it is delivered again.
 
-    Spark's streaming deduplication shuffles every copy, so copies that lie close together are
-    dropped before it: a flood of one id then reaches its task as a trickle.
+    Spark's streaming deduplication shuffles every copy. So copies first meet in one of a few lanes,
+    by the task that read them, and a flood of one id reaches its own task as one row per lane.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(id_columns))
+    lanes = stream.withColumn("_lane", F.spark_partition_id() % _LANES).dropDuplicates([*id_columns, "_lane"])
+    return lanes.drop("_lane").dropDuplicates(list(id_columns))
 
 
 @dataclass(frozen=True)

@@ -62,14 +62,16 @@ def artist_discovery(track_calls: DataFrame, artist_calls: DataFrame, folder: st
     """Keep, per artist, when a track first named them and when a profile followed within a week.
 
     A late track call moves the start of that week back, which a stream-stream join could not take
-    back. So the sightings are stored, and each batch decides anew the artists that it mentions.
+    back. So the sightings are stored, and each batch looks up those of the artists that it mentions.
     """
     spark = track_calls.sparkSession
     sides = {"tracks": artist_mentions(track_calls), "artists": profile_entries(artist_calls)}
     arriving = stack_tables(
         "endpoint", {name: side.select("artist_id", "called_at") for name, side in sides.items()}
     )
-    sightings = ChangeTable(spark, f"{folder}/sightings", arriving.schema, arriving.columns, ["called_at"])
+    sightings = ChangeTable(
+        spark, f"{folder}/sightings", arriving.schema, arriving.columns, ["called_at"], lookup_by=["artist_id"]
+    )
     artists = LatestRows(spark, folder, _discoveries(sightings.stored_rows()).schema, ["artist_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -77,8 +79,7 @@ def artist_discovery(track_calls: DataFrame, artist_calls: DataFrame, folder: st
         profile_time = F.expr("if(endpoint = 'artists', called_at, NULL) AS profile_time")
         condensed = batch.groupBy("endpoint", "artist_id", profile_time)
         written = sightings.apply(condensed.agg(F.min("called_at").alias("called_at")), batch_id)
-        mentioned = written.select("artist_id").distinct()
-        history = skew_join(sightings.stored_rows(), mentioned, "artist_id", "left_semi")
+        history = sightings.lookup(written.select("artist_id").distinct())
         artists.upsert(_discoveries(history), batch_id)
 
     return StreamJob(spark, [each_batch(arriving, folder, process)], artists.read)
