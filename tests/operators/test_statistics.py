@@ -1,10 +1,11 @@
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.rows import column, table
-from tracklore.operators import distributions, statistics
+from tracklore.operators import correlations, distributions, statistics
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -60,13 +61,24 @@ def test_a_value_on_the_fence_is_no_outlier(spark):
 
 
 def test_correlations_agree_with_numpy_and_are_null_for_constants(df):
-    for row in statistics.correlation_matrix(df, list(VALUES)).collect():
+    for row in correlations.correlation_matrix(df, list(VALUES)).collect():
         if "constant" in (row.feature_a, row.feature_b):
             assert row.correlation is None
         else:
             assert row.correlation == pytest.approx(np.corrcoef(VALUES[row.feature_a], VALUES[row.feature_b])[0, 1])
 
 
+def test_correlations_use_every_row_that_has_both_features_as_pandas_does(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    frame = pd.DataFrame(VALUES).drop(columns="constant").mask(np.random.default_rng(3).random((1001, 3)) < 0.3)
+    frame["flat_where_heavy"] = np.where(frame.heavy.isna(), frame.index, 0.5)
+    found = correlations.correlation_matrix(spark.createDataFrame(frame).repartition(5), list(frame)).collect()
+    assert len(found) == 16
+    for a, b, correlation, row_count in found:
+        assert (np.nan if correlation is None else correlation) == pytest.approx(frame.corr()[a][b], nan_ok=True)
+        assert row_count == len(frame[[a, b]].dropna())
+
+
 def test_an_empty_cohort_has_no_mean(df):
     means = statistics.cohort_means(df, ["heavy"], {"some": F.col("tied") == 7, "none": F.col("tied") < 0})
     assert_same_rows(means.collect(), [("heavy", float(VALUES["heavy"][VALUES["tied"] == 7].mean()), None)])

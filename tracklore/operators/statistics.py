@@ -121,35 +121,3 @@ def cohort_means(df: DataFrame, features: Sequence[str], cohorts: Mapping[str, C
         for feature in features
     ]
     return aggregate_to_rows(flagged, ["feature", *cohorts], rows)
-
-
-def correlation_matrix(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Pearson's coefficient per ordered pair of features, over the ``row_count`` complete rows.
-
-    It is null where a feature is constant. Every two features form one group of a narrow
-    aggregate; a single aggregate with a column per pair would be too wide for Spark to compile.
-    """
-    last = len(features) - 1
-    values = ", ".join(f"CAST({sql_name(name)} AS DOUBLE)" for name in features)
-    # A row without values keeps every pair in the result even if the table is empty.
-    blank = df.sparkSession.range(1).selectExpr("CAST(NULL AS ARRAY<DOUBLE>) AS v")
-    # Rounding can leave a constant column a tiny variance; its extremes are exact.
-    spreads = "if(min(x) < max(x) AND min(y) < max(y), sqrt(var_pop(x) * var_pop(y)), NULL)"
-    names = f"array({', '.join(map(sql_text, features))})"
-    return (
-        drop_null_keys(df, features)
-        .selectExpr(f"array({values}) AS v")
-        .union(blank)
-        .selectExpr("v", f"explode(sequence(0, {last})) AS a")
-        .selectExpr("v", "a", f"explode(sequence(a, {last})) AS b")
-        .selectExpr("a", "b", "v[a] AS x", "v[b] AS y")
-        .groupBy("a", "b")
-        .agg(F.expr(f"try_divide(covar_pop(x, y), {spreads}) AS r"), F.count("x").alias("row_count"))
-        .selectExpr("*", "explode(array_distinct(array(a, b))) AS first")
-        .selectExpr(
-            f"{names}[first] AS feature_a",
-            f"{names}[a + b - first] AS feature_b",
-            "if(a = b OR abs(r) > 1, sign(r), r) AS correlation",
-            "row_count",
-        )
-    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklore import rules
-from tracklore.operators import distributions, statistics
+from tracklore.operators import correlations, distributions, statistics
 from tracklore.operators.cleaning import filter_compare, nan_to_null, select_numeric
 from tracklore.operators.ordering import first_n_per_group, head_rows, top_rows
 from tracklore.operators.profiling import distinct_counts
@@ -77,7 +77,7 @@ def popularity_density(listings: DataFrame) -> DataFrame:
 def feature_correlations(listings: DataFrame) -> DataFrame:
     """The correlation matrix of popularity, track length and the audio measures."""
     measures = select_numeric(listings, exclude=_NOT_MEASURES)
-    return statistics.correlation_matrix(measures, measures.columns).drop("row_count")
+    return correlations.correlation_matrix(measures, measures.columns).drop("row_count")
 
 
 def dance_energy_grid(listings: DataFrame, bins: int = 30) -> DataFrame:

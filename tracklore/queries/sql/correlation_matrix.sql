@@ -1,9 +1,8 @@
 -- uses: catalog_without_nan
-WITH complete AS (
+WITH present AS (
     SELECT track_row, feature, value
     FROM catalog_without_nan
     UNPIVOT (value FOR feature IN (danceability, energy, acousticness, instrumentalness, valence, tempo))
-    QUALIFY count(*) OVER (PARTITION BY track_row) = 6
 ), features AS (
     SELECT ['danceability', 'energy', 'acousticness', 'instrumentalness', 'valence', 'tempo'] AS names
 ), pairs AS (
@@ -15,6 +14,5 @@ SELECT feature_a, feature_b,
            AS correlation,
        count(a.value) AS row_count
 FROM pairs
-LEFT JOIN complete a ON a.feature = feature_a
-LEFT JOIN complete b ON b.feature = feature_b AND b.track_row = a.track_row
+LEFT JOIN (present a JOIN present b USING (track_row)) ON a.feature = feature_a AND b.feature = feature_b
 GROUP BY ALL

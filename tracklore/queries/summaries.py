@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklore import rules
-from tracklore.operators import distributions, frequencies, profiling, statistics
+from tracklore.operators import correlations, distributions, frequencies, profiling, statistics
 from tracklore.queries.inputs import Inputs
 
 
@@ -58,8 +58,8 @@ def cohort_means(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """The correlations of the audio features over the raw listings that have them all."""
-    return statistics.correlation_matrix(Inputs(spark, folder)["tracks_raw"], rules.AUDIO_FEATURES)
+    """The correlation of each two audio features, over the raw listings that have both."""
+    return correlations.correlation_matrix(Inputs(spark, folder)["tracks_raw"], rules.AUDIO_FEATURES)
 
 
 def box_stats(spark: SparkSession, folder: str) -> DataFrame:
