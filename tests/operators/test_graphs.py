@@ -9,6 +9,8 @@ from tests.comparison import assert_same_rows
 from tests.rows import table
 from tracklore.operators import graphs
 from tracklore.operators.communities import communities
+from tracklore.plans.network import collaboration_scenes
+from tracklore.queries.inputs import Inputs
 
 
 def memberships(spark, groups):
@@ -77,7 +79,17 @@ def test_planted_communities_are_found_despite_a_hub(spark):
     everyone = [node for nodes in planted for node in nodes]
     edges = [pair for nodes in planted for pair in combinations(nodes, 2) if draw.random() < 0.6]
     edges += [tuple(draw.sample(everyone, 2)) for _ in range(40)] + [("hub", node) for node in everyone[::2]]
-    labels = dict(communities(table(spark, "src string, dst string", edges)).collect())
+    labels = dict(communities(memberships(spark, edges)).collect())
     leading = [Counter(labels[node] for node in nodes).most_common(1)[0] for nodes in planted]
     assert len({label for label, _ in leading}) == len(planted)
     assert sum(count for _, count in leading) >= 0.95 * len(everyone)
+
+
+def test_scenes_count_every_tie_and_have_a_high_modularity(spark, tables):
+    links = Inputs(spark, tables("sf0.01")).links()
+    line_ups = links.toPandas().groupby("track_id").artist_id.agg(list)
+    weights, scenes = pair_weights(line_ups), collaboration_scenes(links).toPandas().set_index("artist_id")
+    inside = sum(weight for (one, other), weight in weights.items() if scenes.scene_id[one] == scenes.scene_id[other])
+    assert (scenes.ties.sum(), scenes.scene_ties.sum()) == (weights.total(), inside)
+    expected_inside = ((scenes.groupby("scene_id").ties.sum() / weights.total()) ** 2).sum()
+    assert inside / weights.total() - expected_inside > 0.75

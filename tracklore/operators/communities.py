@@ -1,38 +1,56 @@
-"""Community detection by modularity, as joins and aggregates over an edge table."""
+"""Community detection by modularity, as joins and aggregates over memberships.
+
+Every two nodes of a group are tied once. These pairs are never listed: a node's ties to a community
+within a group are just the number of the group's other nodes that carry its label.
+"""
 
-from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklore.operators.graphs import both_directions, relabel
+from tracklore.operators.graphs import relabel
 from tracklore.operators.joins import skew_join
+from tracklore.operators.ordering import first_n_per_group
 from tracklore.storage.scratch import pin_as_table
 
+# In one pass a group suggests its strongest few communities, with a new draw among equals each time.
+_SUGGESTIONS = 8
+
 
-def _wishes(edges: DataFrame, labels: DataFrame, total_weight: int, seed: int) -> DataFrame:
-    """Per node: its ``home``, the ``label`` that would add most modularity, and that ``surplus``.
+def _wishes(members: DataFrame, labels: DataFrame, total_weight: int, seed: int) -> DataFrame:
+    """Per node: its ``home`` and what it gains there, the ``label`` that would add most, and that ``surplus``.
 
-    Only a random third of the nodes may wish for a smaller community, or neighbours would swap
-    places for ever.
+    All ties count at home, and elsewhere those of the groups that suggest the move, so no surplus is
+    overstated. Only a random third of the nodes may wish for a smaller community, or neighbours
+    would swap places for ever.
     """
+    placed = skew_join(members, labels, "node")
+    crowds = placed.groupBy("group", "label").agg(F.sum("mass").alias("crowd"))
+    draw = f"xxhash64({seed}, label)"
+    suggested = first_n_per_group(crowds, ["group"], [F.desc("crowd"), F.expr(draw)], _SUGGESTIONS)
+    away = skew_join(placed.withColumnRenamed("label", "own"), suggested, "group").where("label != own")
+    pulls = (
+        skew_join(placed, crowds, ["group", "label"])
+        .selectExpr("node", "degree", "label", "true AS at_home", "mass * (crowd - mass) AS pull")
+        .union(away.selectExpr("node", "degree", "label", "false", "mass * crowd"))
+        .groupBy("node", "degree", "label", "at_home")
+        .agg(F.sum("pull").alias("pull"))
+    )
     volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
-    labels = skew_join(labels, volumes, "label").selectExpr("node AS dst", "label", "volume")
     gain = f"pull - degree / {total_weight} * (volume - if(at_home, degree, 0))"
-    option = f"struct({gain} AS gain, at_home, struct(volume, xxhash64({seed}, label)) AS size, label)"
-    allowed = f"best.size > home.size OR pmod(xxhash64({seed}, src), 3) = 0"
+    option = f"struct({gain} AS gain, at_home, struct(volume, {draw}) AS size, label)"
+    allowed = f"best.size > home.size OR pmod(xxhash64({seed}, node), 3) = 0"
     return (
-        skew_join(edges, labels, "dst")
-        .groupBy("src", "degree", "label", "volume")
-        .agg(F.expr("sum(if(src = dst, 0, weight)) AS pull"), F.expr("bool_or(src = dst) AS at_home"))
-        .groupBy("src", "degree")
+        skew_join(pulls, volumes, "label")
+        .groupBy("node", "degree")
         .agg(F.expr(f"max({option}) AS best"), F.expr(f"max({option}) FILTER (WHERE at_home) AS home"))
         .selectExpr(
-            "src AS node",
+            "node",
             "degree",
             f"if({allowed}, best.label, home.label) AS label",
             "best.gain - home.gain AS surplus",
+            "home.gain AS gain",
             "home.label AS home",
         )
     )
@@ -46,24 +64,31 @@ def _grant(wishes: DataFrame, total_weight: int) -> DataFrame:
     return granted.selectExpr("node", "degree", f"if({pays}, label, home) AS label")
 
 
-def communities(edges: DataFrame, passes_per_level: Sequence[int] = (4, 2, 2, 2)) -> DataFrame:
-    """A community ``label`` per node of an undirected graph; repeated edges weigh more.
+def communities(members: DataFrame, least_gain: float = 0.03) -> DataFrame:
+    """A community ``label`` for each ``node`` of distinct memberships in a ``group``.
 
-    This is the Louvain method with simultaneous moves: nodes join neighbouring communities while
-    that raises modularity, then each community becomes a node of a smaller graph, and so on.
+    This is the Louvain method with simultaneous moves: nodes join neighbouring communities, then
+    each community becomes a node of a smaller graph, and so on. A level ends when a pass adds, or
+    could add, less than ``least_gain`` to the modularity, and the search when a whole level does.
     Modularity discounts ties to well-connected nodes, so one hub does not swallow the graph.
     """
-    # A weightless loop at every node makes staying where it is one of its options.
-    edges = both_directions(edges).selectExpr("src", "stack(2, dst, 1, src, 0) AS (dst, weight)")
-    seeds, result, total_weight = count(), None, None
-    for passes in passes_per_level:
-        edges = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        degrees = edges.groupBy("src").agg(F.sum("weight").alias("degree"))
-        edges = pin_as_table(skew_join(edges, degrees, "src"))
-        total_weight = total_weight or edges.agg(F.sum("weight")).first()[0] or 1
-        labels = edges.where("src = dst").selectExpr("src AS node", "degree", "src AS label")
-        for _ in range(passes):
-            labels = _grant(pin_as_table(_wishes(edges, labels, total_weight, next(seeds))), total_weight)
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
+    members = pin_as_table(skew_join(members, sizes, "group").selectExpr("node", "group", "1L AS mass", "size"))
+    labels = members.groupBy("node").agg(F.expr("sum(size - 1) AS degree")).withColumn("label", F.col("node"))
+    total_weight = members.selectExpr("sum(size - 1)").first()[0] or 1
+    seeds, result = count(), None
+    while True:
+        reached = None
+        while True:
+            wishes = pin_as_table(_wishes(members, labels, total_weight, next(seeds)))
+            sums = wishes.selectExpr("nvl(sum(gain), 0)", "nvl(sum(surplus), 0)").first()
+            before, (reached, promised) = reached, (amount / total_weight for amount in sums)
+            labels = pin_as_table(_grant(wishes, total_weight))
+            if promised < least_gain or (before is not None and reached - before < least_gain):
+                break
         result = labels if result is None else relabel(result, "label", labels)
-        edges = relabel(relabel(edges, "src", labels), "dst", labels)
-    return result.select("node", "label")
+        if reached < least_gain:
+            return result.select("node", "label")
+        merged = relabel(members, "node", labels).groupBy("node", "group")
+        members = pin_as_table(merged.agg(F.sum("mass").alias("mass")))
+        labels = labels.groupBy("label").agg(F.sum("degree").alias("degree")).withColumn("node", F.col("label"))

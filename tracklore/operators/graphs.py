@@ -7,7 +7,7 @@ Loops store their state as they go, which bounds the lineage and survives a lost
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklore.operators.joins import skew_join
@@ -16,9 +16,9 @@ from tracklore.storage.scratch import pin_as_table
 _RANK_ITERATIONS_PER_TABLE = 4
 
 
-def star_edges(members: DataFrame, centre_first: Column | str = "node") -> DataFrame:
-    """Edges ``src``, ``dst`` from each group's first node to its others: one per membership."""
-    centres = members.groupBy("group").agg(F.min_by("node", centre_first).alias("src"))
+def star_edges(members: DataFrame) -> DataFrame:
+    """Edges ``src``, ``dst`` from each group's lowest node to its others: one per membership."""
+    centres = members.groupBy("group").agg(F.min("node").alias("src"))
     return skew_join(members, centres, "group").selectExpr("src", "node AS dst").where("src != dst")
 
 

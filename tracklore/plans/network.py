@@ -10,7 +10,7 @@ from tracklore.storage.scratch import pin_as_table
 
 
 def _members(links: DataFrame) -> DataFrame:
-    return pin_as_table(links.selectExpr("artist_id AS node", "track_id AS group", "credit_no"))
+    return pin_as_table(links.selectExpr("artist_id AS node", "track_id AS group"))
 
 
 def collaboration_groups(links: DataFrame) -> DataFrame:
@@ -32,29 +32,20 @@ def collaboration_rank(links: DataFrame, iterations: int = 20) -> DataFrame:
 def collaboration_scenes(links: DataFrame) -> DataFrame:
     """Scenes of artists who mostly work with each other; one row per linked artist.
 
-    A track ties its lead artist to each guest. ``scene_id`` is the scene's lowest artist id,
+    A track ties each of its artists to each other. ``scene_id`` is the scene's lowest artist id,
     ``ties`` counts the artist's ties, and ``scene_ties`` those that stay inside the scene. An
     artist without partners is a scene of one.
     """
     members = _members(links)
-    ties = pin_as_table(graphs.star_edges(members, F.struct("credit_no", "node")))
-    labels = pin_as_table(
-        members.select("node")
-        .distinct()
-        .join(communities(ties), "node", "left")
-        .selectExpr("node", "coalesce(label, node) AS label")
-    )
-    scenes = labels.groupBy("label").agg(
-        F.min("node").alias("scene_id"), F.count("*").alias("scene_size")
-    )
-    ties = graphs.both_directions(ties).toDF("node", "partner")
-    ties = skew_join(skew_join(ties, labels, "node"), labels.toDF("partner", "theirs"), "partner")
-    tie_counts = ties.groupBy("node").agg(
-        F.count("*").alias("ties"), F.expr("count_if(label = theirs) AS scene_ties")
-    )
-    return (
-        skew_join(labels, scenes, "label")
-        .join(tie_counts, "node", "left")
-        .selectExpr("node AS artist_id", "scene_id", "scene_size", "ties", "scene_ties")
-        .na.fill(0)
+    labels = pin_as_table(communities(members))
+    scenes = labels.groupBy("label").agg(F.min("node").alias("scene_id"), F.count("*").alias("scene_size"))
+    placed = skew_join(members, labels, "node")
+    crowds = placed.groupBy("group", "label").agg(F.count("*").alias("crowd"))
+    line_ups = members.groupBy("group").agg(F.count("*").alias("size"))
+    ties = (
+        skew_join(skew_join(placed, crowds, ["group", "label"]), line_ups, "group")
+        .groupBy("node", "label")
+        .agg(F.expr("sum(size - 1) AS ties"), F.expr("sum(crowd - 1) AS scene_ties"))
     )
+    described = skew_join(ties, scenes, "label")
+    return described.selectExpr("node AS artist_id", "scene_id", "scene_size", "ties", "scene_ties")
