@@ -17,8 +17,9 @@ def standardised(songs):
 def converged_cost(points, seed):
     centres = np.random.default_rng(seed).choice(points, 8, replace=False)
     for _ in range(100):
-        squares = ((points[:, None] - centres) ** 2).sum(axis=2)
-        centres = np.array([points[squares.argmin(axis=1) == number].mean(axis=0) for number in range(8)])
+        squares = (points**2).sum(axis=1, keepdims=True) - 2 * points @ centres.T + (centres**2).sum(axis=1)
+        nearest = squares.argmin(axis=1)
+        centres = np.array([points[nearest == number].mean(axis=0) for number in range(8)])
     return squares.min(axis=1).sum()
 
 
@@ -31,8 +32,9 @@ def test_similar_songs_are_the_true_nearest(spark, tables):
 
 
 def test_clusters_are_tight_settled_and_kept(spark, tables, tmp_path):
-    songs = Inputs(spark, tables("sf0.01")).songs()
+    songs = Inputs(spark, tables("sf0.1")).songs()
     points, placed = standardised(songs), sound.cluster_songs(songs, str(tmp_path))
+    assert len(points) > 20_000
     rows = placed.orderBy("track_id").toPandas()
     means = np.array([points[rows.cluster_no == number].mean(axis=0) for number in range(8)])
     distances = np.linalg.norm(points[:, None] - means, axis=2)

@@ -16,8 +16,11 @@ CLOUDS = {
 }
 
 
-@pytest.mark.parametrize("cloud, cell_size", [*[(name, 40) for name in CLOUDS], ("clusters", 700)])
-def test_neighbours_are_the_true_nearest(spark, cloud, cell_size):
+@pytest.mark.parametrize(
+    "cloud, cell_size, most_cells", [*[(name, 40, 99) for name in CLOUDS], ("clusters", 700, 99), ("clusters", 60, 2)]
+)
+def test_neighbours_are_the_true_nearest(spark, monkeypatch, cloud, cell_size, most_cells):
+    monkeypatch.setattr("tracklore.operators.neighbours._MAX_CELLS", most_cells)
     points = CLOUDS[cloud]
     rows = [(number, *point) for number, point in enumerate(points.tolist())]
     df = table(spark, "point int, a double, b double, c double, d double", rows)

@@ -1,25 +1,29 @@
 """Songs as points in the space of their audio features: neighbours, clusters and main axes."""
 
 import json
+import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
 import numpy as np
-import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklore.models.store import save_model, saved_model
+from tracklore.operators.correlations import correlation_matrix
 from tracklore.operators.literals import small_table
 from tracklore.operators.neighbours import nearest_neighbours
-from tracklore.operators.statistics import correlation_matrix
 from tracklore.rules import AUDIO_FEATURES, AUDIO_MEASURES
 from tracklore.storage.scratch import pin
 
+log = logging.getLogger(__name__)
+
 Point = list[float]
 
-_SEEDING_SAMPLE = 20_000
-_SEEDING_RESTARTS = 8
-_SEEDING_ITERATIONS = 40
+_RESTARTS = 3
 _MAX_REFINEMENTS = 100
 _SETTLED_SHARE = 0.01
 
@@ -74,38 +78,17 @@ def _farthest_sound(sounds: DataFrame, centres: list[Point]) -> list[Point]:
     return [list(sound) for sound in apart.orderBy(F.desc("square"), "track_id").select(*AUDIO_FEATURES).take(1)]
 
 
-def _k_means(points: np.ndarray, k: int, seed: int) -> tuple[float, np.ndarray]:
-    """The cost and centres of one k-means++ run on a sample; fewer centres if points run out."""
-    draw = np.random.default_rng(seed)
-
-    def squares_to(centres: np.ndarray) -> np.ndarray:
-        return np.stack([((points - centre) ** 2).sum(axis=1) for centre in centres])
-
-    centres = draw.choice(points, 1)
-    while len(centres) < k and (squares := squares_to(centres).min(axis=0)).any():
-        centres = np.vstack([centres, draw.choice(points, p=squares / squares.sum())])
-    for _ in range(_SEEDING_ITERATIONS):
-        nearest = squares_to(centres).argmin(axis=0)
-        centres = np.stack([points[nearest == number].mean(axis=0) for number in np.unique(nearest)])
-    return squares_to(centres).min(axis=0).sum(), centres
-
-
-def _starting_centres(sounds: DataFrame, songs: int, k: int) -> list[Point]:
-    """The best of several runs on a sample of fixed size, each run in a task of its own.
-
-    Spark's own k-means has no restarts and takes no starting centres, so it could only guard
-    against a poor start by clustering all songs many times.
-    """
+def _starting_centres(sounds: DataFrame, k: int) -> list[Point]:
+    """The centres of the cheapest of a few k-means runs, side by side and each on all songs."""
+    vectors = sounds.select(array_to_vector(F.array(*AUDIO_FEATURES)).alias("features"))
 
-    def run(sample: pa.Table) -> pa.Table:
-        ordered = sample.sort_by("track_id").select(AUDIO_FEATURES)
-        cost, centres = _k_means(np.column_stack(ordered.columns), k, sample["seed"][0].as_py())
-        return pa.table({"cost": [cost], "centres": [centres.tolist()]})
+    @inheritable_thread_target(sounds.sparkSession)
+    def run(seed: int) -> tuple[float, list[Point]]:
+        model = KMeans(k=k, seed=seed, tol=0.01).fit(vectors)
+        return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
 
-    sample = sounds.where(f"pmod(xxhash64(track_id), {songs // _SEEDING_SAMPLE + 1}) = 0")
-    copies = sample.selectExpr("*", f"explode(sequence(1, {_SEEDING_RESTARTS})) AS seed")
-    runs = copies.repartitionById(_SEEDING_RESTARTS, "seed").groupBy("seed")
-    return min(runs.applyInArrow(run, "cost double, centres array<array<double>>").collect()).centres
+    with ThreadPoolExecutor(_RESTARTS) as pool:
+        return min(pool.map(run, range(_RESTARTS)))[1]
 
 
 @dataclass(frozen=True)
@@ -120,10 +103,11 @@ class SoundClusters:
     def fit(cls, songs: DataFrame, k: int = 8) -> "SoundClusters":
         """Refine the starting centres on all songs until hardly any song changes its cluster."""
         scaling = Scaling.fit(songs)
-        if not scaling.songs:
-            return cls(scaling, [scaling.means], [scaling.means])
+        if not any(scaling.spreads):
+            only_sound = [0.0] * len(AUDIO_FEATURES)
+            return cls(scaling, [only_sound], [only_sound])
         sounds = scaling.sounds(songs)
-        centres = _starting_centres(sounds, scaling.songs, k)
+        centres = _starting_centres(sounds, k)
         for _ in range(_MAX_REFINEMENTS):
             placed = _with_nearest(sounds, centres, "cluster_no")
             clusters = sorted(placed.groupBy("cluster_no").avg(*AUDIO_FEATURES).collect())
@@ -133,7 +117,8 @@ class SoundClusters:
             if centres == means:
                 moving = _with_nearest(placed, means, "next_no").where("next_no != cluster_no")
                 if moving.count() <= _SETTLED_SHARE * scaling.songs:
-                    break
+                    return fitted
+        log.warning("Sound clusters: songs were still moving after %d refinements", _MAX_REFINEMENTS)
         return fitted
 
     def place(self, songs: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 Space is cut into cells of similar size, by medians of a bounded sample. Spark groups the points
 by cell, and each cell finds neighbours among its own points. That gives every point a radius
 within which a nearer one would have to lie; a second shuffle sends the point to just those other
-cells that this radius reaches.
+cells that this radius reaches. A cell that turns out too full is dealt into rooms, and a room's
+visitors into shifts, so the sample decides only the speed and no task outgrows its memory.
 """
 
 from collections.abc import Iterator, Sequence
@@ -26,18 +27,15 @@ _CELL_SIZES = (2_000, 500_000)
 
 # Together these bound the sample from which the cuts are taken.
 _SAMPLE_PER_CELL = 32
-_MAX_CELLS = 65_536
+_MAX_CELLS = 8_192
 
 
 def _vectors(table: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.asarray(pc.list_flatten(table["vector"])).reshape(table.num_rows, -1)
 
 
-def _cut_space(points: DataFrame, cell_size: int | None) -> kd_tree.Tree:
+def _cut_space(points: DataFrame, size: int, cell_size: int) -> kd_tree.Tree:
     """A tree whose leaves are the cells. Its sample has a fixed upper size."""
-    size = points.count()
-    even_share = size // (_CELLS_PER_CORE * points.sparkSession.sparkContext.defaultParallelism)
-    cell_size = cell_size or int(np.clip(even_share, *_CELL_SIZES))
     wanted = _SAMPLE_PER_CELL * min(size // cell_size + 1, _MAX_CELLS)
     sample = points.select("vector").sample(wanted / max(size, wanted), seed=0).toArrow()
     if sample.num_rows == 0:
@@ -58,6 +56,13 @@ def _route(points: DataFrame, cells: kd_tree.Tree) -> DataFrame:
     return points.mapInArrow(route, points.withColumn("cell", F.lit(0).cast("bigint")).schema)
 
 
+def _deal(rows: DataFrame, keys: list[str], part: str, most: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with the ``part`` of their group that they fall into, and a list of all these parts."""
+    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / most).alias("parts"))
+    dealt = skew_join(rows, counts, keys).withColumn(part, F.expr(f"pmod(xxhash64('{part}', id), parts)"))
+    return dealt.drop("parts"), counts.selectExpr(*keys, f"explode(sequence(0, parts - 1)) AS {part}")
+
+
 def _neighbours_in_cell(queries: pa.Table, radius: np.ndarray, points: pa.Table, k: int) -> pa.Array:
     """Per query, a list of the ``neighbour`` and true ``distance`` of its k nearest points in reach."""
     sources, targets = _vectors(queries), _vectors(points)
@@ -74,12 +79,13 @@ def _candidates(points: DataFrame, k: int, cell_size: int | None) -> DataFrame:
     """Rows of ``id``, ``neighbour`` and ``distance`` that include each point's k nearest others."""
     id_type = points.schema["id"].dataType.simpleString()
     found_layout = f"id {id_type}, found array<struct<neighbour: {id_type}, distance: double>>"
+    room, shift = ["cell", "room"], ["cell", "room", "shift"]
 
     def search_home(cell: pa.Table) -> pa.Table:
         # One more than wanted, because a point finds itself.
         found = _neighbours_in_cell(cell, np.full(len(cell), np.inf), cell, k + 1)
         vectors = cell["vector"].cast(pa.list_(pa.float64()))
-        return pa.table({"id": cell["id"], "found": found, "vector": vectors, "cell": cell["cell"]})
+        return pa.table({"id": cell["id"], "found": found, "vector": vectors, **{key: cell[key] for key in room}})
 
     def search_abroad(visitors: pa.Table, cell: pa.Table) -> pa.Table:
         if not len(visitors) or not len(cell):
@@ -87,17 +93,21 @@ def _candidates(points: DataFrame, k: int, cell_size: int | None) -> DataFrame:
         found = _neighbours_in_cell(visitors, visitors["radius"].to_numpy(), cell, k)
         return pa.table({"id": visitors["id"], "found": found})
 
-    cells = _cut_space(points, cell_size)
-    housed = spread(_route(points.withColumn("radius", F.lit(0.0)), cells), "cell").groupBy("cell")
-    at_home = pin(housed.applyInArrow(search_home, f"{found_layout}, vector array<double>, cell bigint"))
+    size = points.count()
+    even_share = size // (_CELLS_PER_CORE * points.sparkSession.sparkContext.defaultParallelism)
+    cell_size = cell_size or int(np.clip(even_share, *_CELL_SIZES))
+    cells = _cut_space(points, size, cell_size)
+    housed, rooms = _deal(pin(_route(points.withColumn("radius", F.lit(0.0)), cells)), ["cell"], "room", 2 * cell_size)
+    home_layout = f"{found_layout}, vector array<double>, cell bigint, room bigint"
+    at_home = pin(spread(housed, *room).groupBy(*room).applyInArrow(search_home, home_layout))
+
     radius = f"if(size(found) > {k}, array_max(found.distance), double('inf')) AS radius"
-    visitors = _route(at_home.selectExpr("id", "vector", radius, "cell AS home"), cells)
-    abroad = (
-        spread(visitors.where("cell != home"), "cell")
-        .groupBy("cell")
-        .cogroup(at_home.select("id", "vector", "cell").groupBy("cell"))
-        .applyInArrow(search_abroad, found_layout)
-    )
+    visitors = _route(at_home.selectExpr("id", "vector", radius, "struct(cell, room) AS home"), cells)
+    visitors = skew_join(visitors, rooms, "cell").where("struct(cell, room) != home").drop("home")
+    visitors, shifts = _deal(pin(visitors), room, "shift", 4 * cell_size)
+    hosts = skew_join(at_home.select("id", "vector", *room), shifts, room)
+    abroad = spread(visitors, *shift).groupBy(*shift).cogroup(hosts.groupBy(*shift))
+    abroad = abroad.applyInArrow(search_abroad, found_layout)
     found = at_home.select("id", "found").unionByName(abroad)
     return found.select("id", F.inline("found")).where("id != neighbour")
 
