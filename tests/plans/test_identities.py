@@ -28,6 +28,7 @@ def resolved(spark):
         nomination(4, artist=None, workers="(zoë lind)"),
         nomination(5, artist="(Various Artists)"),
         nomination(6, workers="Pia & Zoë Lind, engineers/mixers, SOLOIST; Cy, Di & Sons, artists (Gus & Hal)"),
+        nomination(7, artist="Zoe Lind"),
     ]
     profiles = [
         profile(1, "Ana", 1, artist_id="ana1"),
@@ -98,3 +99,7 @@ def test_hidden_links_are_recovered_from_the_names(spark, tables):
         if row.matched_by == "track_link" and guessed[key].matched_by != "track_link"
     ]
     assert len(hidden) > 500 and sum(hidden) / len(hidden) > 0.97
+
+
+def test_a_name_without_its_accents_is_matched_as_a_last_resort(resolved):
+    assert identities(resolved, AWARDS, 7) == [("zoe", "no_accents")]

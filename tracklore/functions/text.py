@@ -61,3 +61,8 @@ def spelling_key(name: Column | str) -> Column:
     """
     decomposed = F.arrow_udf(_decompose, StringType())(name)
     return F.trim(F.regexp_replace(F.lower(decomposed), r"(?U)[\s().\p{Pd}]+", " "))
+
+
+def without_accents(spelling: Column | str) -> Column:
+    """A ``spelling_key`` without the accents of Latin letters. In other scripts, marks make letters of their own."""
+    return F.regexp_replace(spelling, r"(?<=\p{IsLatin})\p{Mn}+", "")

@@ -9,7 +9,8 @@ name that comes without an id is placed by the best evidence there is, recorded
 ``track_link``  the service lists an artist at this place in this track's credits
 ``only_name``   just one known artist goes by this name
 ``same_title``  of several namesakes, this one is linked to a song of this title
-``best_known``  of several namesakes, this one is seen most often; the weakest evidence
+``best_known``  of several namesakes, this one is seen most often
+``no_accents``  a known artist has this name but for its accents; the weakest evidence
 ``name_only``   no known artist has the name, so its spellings form an identity of their own
 ==============  ==========================================================================
 """
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tracklore import rules
 from tracklore.functions.credits import without_roles
-from tracklore.functions.text import normalize_key, spelling_key, strip_text
+from tracklore.functions.text import normalize_key, spelling_key, strip_text, without_accents
 from tracklore.operators.frequencies import stack_tables
 from tracklore.operators.joins import skew_join
 from tracklore.plans.artists import profile_entries, track_artist_links
@@ -119,17 +120,21 @@ def resolve_artists(
     anchored = mentions.where("artist_id IS NOT NULL")
     sightings = anchored.unionByName(profile_names, allowMissingColumns=True)
     by_name = _likeliest_artist(sightings, ["name_key"], "by_name")
+    plain_key = without_accents("name_key")
+    by_letters = _likeliest_artist(sightings.withColumn("plain_key", plain_key), ["plain_key"], "by_letters")
     by_title = _likeliest_artist(anchored, ["name_key", "title"], "by_title")
     evidence = f"""CASE WHEN artist_id IS NOT NULL AND source = '{_PROFILE_SOURCE}' THEN 'own_id'
                         WHEN artist_id IS NOT NULL THEN 'track_link'
                         WHEN by_name_choices = 1 THEN 'only_name'
                         WHEN by_title IS NOT NULL THEN 'same_title'
-                        WHEN by_name IS NOT NULL THEN 'best_known' ELSE 'name_only' END"""
+                        WHEN by_name IS NOT NULL THEN 'best_known'
+                        WHEN by_letters IS NOT NULL THEN 'no_accents' ELSE 'name_only' END"""
     placed = skew_join(mentions, by_name, "name_key", "left")
+    placed = skew_join(placed.withColumn("plain_key", plain_key), by_letters, "plain_key", "left")
     placed = pin(
         skew_join(placed, by_title, ["name_key", "title"], "left").selectExpr(
             "source", "source_row", "credit_no", "name",
-            "coalesce(artist_id, by_title, by_name, 'name:' || name_key) AS identity_id",
+            "coalesce(artist_id, by_title, by_name, by_letters, 'name:' || name_key) AS identity_id",
             f"{evidence} AS matched_by",
         )
     )
