@@ -7,15 +7,36 @@ import pytest
 from tests.comparison import assert_matches_sql
 from tracklore.queries.definitions import definition, has_definition
 from tracklore.queries.registry import QUERIES
+from tracklore.storage.scratch import pin, pin_as_table
 
 NEVER_IN_A_PLAN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def check(spark, name, folder):
-    result = QUERIES[name](spark, folder)
-    assert_matches_sql(result, definition(name), folder)
-    plan = result._jdf.queryExecution().executedPlan().toString()
+def assert_scalable(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
     assert not [operator for operator in NEVER_IN_A_PLAN if operator in plan]
+    return df
+
+
+def check(spark, name, folder):
+    assert_matches_sql(assert_scalable(QUERIES[name](spark, folder)), definition(name), folder)
+
+
+@pytest.fixture(scope="module", autouse=True)
+def stored_plans_are_checked(spark):
+    """A result's plan starts at its last checkpoint or saved table, so those are checked on the way."""
+    frame = type(spark.range(0))
+    checkpoint, write = frame.checkpoint, frame.write.fget
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "checkpoint", lambda df: checkpoint(assert_scalable(df)))
+        patch.setattr(frame, "write", property(lambda df: write(assert_scalable(df))))
+        yield
+
+
+@pytest.mark.parametrize("store", [pin, pin_as_table])
+def test_a_bad_plan_cannot_hide_behind_a_stored_result(spark, store):
+    with pytest.raises(AssertionError):
+        store(spark.range(2).crossJoin(spark.range(2).toDF("other")))
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +46,7 @@ def checks(request, spark, tables, rough_tables):
     abroad = spark.newSession()
     abroad.conf.set("spark.sql.session.timeZone", "America/New_York")
     folders = {"sample": tables("sf0.01"), "rough": rough_tables}
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
     pool = ThreadPoolExecutor(5)
     yield {
         (case["name"], case["data"]): pool.submit(check, abroad, case["name"], folders[case["data"]])
