@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from tracklore.llm.kernels.texts import chunks
 from tracklore.operators.layout import SHUFFLE_PARTITIONS
@@ -63,12 +64,16 @@ def store(df: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def _leaves(kind: DataType) -> int:
+    return sum(_leaves(field.dataType) for field in kind) if isinstance(kind, StructType) else 1
+
+
 def broadcast_if_small(df: DataFrame, numbers: int | None = None) -> DataFrame:
     """Spare the other side of a join its shuffle if this one holds few numbers; else both are shuffled.
 
     ``numbers`` is counted here unless given, which suits a stored table of numeric columns.
     """
-    numbers = df.count() * len(df.columns) if numbers is None else numbers
+    numbers = df.count() * _leaves(df.schema) if numbers is None else numbers
     return F.broadcast(df) if numbers <= _BROADCAST_NUMBERS else df
 
 

@@ -10,7 +10,9 @@ from tracklore.llm.kernels.texts import hash_runs, hash_strings, spaced_words
 
 # A sketch keeps this many bits of each coordinate, as bit planes of 64 coordinates.
 SKETCH_BITS = 8
-SIGNATURE_TYPE = "n_shingles long, digest struct<low: long, high: long>, signature array<long>, sketch array<long>"
+BITMAP_WORDS = 32
+SIGNATURE_TYPE = "n_shingles long, digest struct<low: long, high: long>, signature array<long>"
+PROFILE_TYPE = "shingles array<long>, size long, sketch array<long>, bitmap array<long>"
 
 
 def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
@@ -37,23 +39,34 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[new], offsets_of(new)[offsets]
 
 
-def shingle_sets(texts: pa.Array, width: int) -> pa.ListArray:
-    """Each text's distinct shingles of ``width`` words, as sorted 64-bit hashes."""
-    return _lists(*_shingle_sets(texts, width))
+def _signatures(shingles: np.ndarray, offsets: np.ndarray, coordinates: int) -> np.ndarray:
+    """A signature's value is mixed with its coordinate, so it names the pair of both."""
+    permutations = mix(np.arange(coordinates, dtype=np.uint64)) | np.uint64(1)
+    minima = np.stack([reduce_groups(np.minimum, shingles * odd, offsets) for odd in permutations], axis=1)
+    return mix(minima ^ permutations)
 
 
 def signatures(texts: pa.Array, width: int, coordinates: int) -> pa.StructArray:
-    """Each text's set size, a 128-bit digest of the set, its signature and a sketch of that.
+    """Per text: its number of distinct shingles of ``width`` words, a 128-bit digest of them, and their signature."""
+    shingles, offsets = _shingle_sets(texts, width)
+    sums = [reduce_groups(np.add, values, offsets).view(np.int64) for values in (shingles, mix(shingles))]
+    digest = pa.StructArray.from_arrays(sums, ["low", "high"])
+    columns = [np.diff(offsets), digest, _rows(_signatures(shingles, offsets, coordinates))]
+    return pa.StructArray.from_arrays(columns, ["n_shingles", "digest", "signature"])
+
 
-    A signature's value is mixed with its coordinate, so it names the pair of both.
+def profiles(texts: pa.Array, width: int, coordinates: int) -> pa.StructArray:
+    """Per text: its shingles as 64-bit hashes, their number, a sketch of the signature, and a bitmap.
+
+    Each shingle flips one bit of the bitmap, so two texts differ in no more bits than shingles.
     """
     shingles, offsets = _shingle_sets(texts, width)
-    permutations = mix(np.arange(coordinates, dtype=np.uint64)) | np.uint64(1)
-    minima = np.stack([reduce_groups(np.minimum, shingles * odd, offsets) for odd in permutations], axis=1)
-    signature = mix(minima ^ permutations)
-    low_bytes = signature.astype(np.uint8)
+    sizes, bits = np.diff(offsets), 64 * BITMAP_WORDS
+    low_bytes = _signatures(shingles, offsets, coordinates).astype(np.uint8)
     planes = [np.packbits(low_bytes >> bit & 1, axis=1).view(np.uint64) for bit in range(SKETCH_BITS)]
-    sums = [reduce_groups(np.add, values, offsets).view(np.int64) for values in (shingles, mix(shingles))]
-    digest = pa.StructArray.from_arrays(sums, ["low", "high"])
-    columns = [np.diff(offsets), digest, _rows(signature), _rows(np.stack(planes, axis=2))]
-    return pa.StructArray.from_arrays(columns, ["n_shingles", "digest", "signature", "sketch"])
+    places = np.repeat(np.arange(len(texts)) * bits, sizes) + (shingles % np.uint64(bits)).view(np.int64)
+    flipped = np.zeros(len(texts) * bits, np.uint8)
+    np.bitwise_xor.at(flipped, places, np.uint8(1))
+    bitmaps = np.packbits(flipped).view(np.uint64).reshape(len(texts), -1)
+    columns = [_lists(shingles, offsets), sizes, _rows(np.stack(planes, axis=2)), _rows(bitmaps)]
+    return pa.StructArray.from_arrays(columns, ["shingles", "size", "sketch", "bitmap"])

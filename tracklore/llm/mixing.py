@@ -127,6 +127,5 @@ def mix_sources(docs: DataFrame, target: MixingTarget = MixingTarget(), tokens:
     document, draws = unused_name(docs, "document"), unused_name(docs, "draws")
     identity = F.struct(F.xxhash64("source").alias("source"), "doc_id")
     counts = plan_mixture(docs, target, tokens).groupBy(identity.alias(document)).agg(F.count("*").alias(draws))
-    counts = store(counts)
-    drawn = skew_join(docs.withColumn(document, identity), broadcast_if_small(counts, 3 * counts.count()), document)
+    drawn = skew_join(docs.withColumn(document, identity), broadcast_if_small(store(counts)), document)
     return drawn.withColumn(draws, F.explode(F.sequence(F.lit(1), draws))).drop(document, draws)

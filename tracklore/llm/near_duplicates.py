@@ -7,16 +7,19 @@
 3. Each prefix list is compared with its leader. That joins a group of near copies, however large,
    with one comparison for each member.
 4. What is left of the lists is merged in tiles, skipping everyone who is connected already.
+   A bitmap of the shingles, which can lose no link, sets aside the many pairs that nearly match.
 
 Every link is confirmed on the two full sets, whose shingles are 64-bit hashes.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial, reduce
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +31,8 @@ from tracklore.operators.joins import skew_join
 from tracklore.operators.ordering import keep_first
 
 _CHUNK_BYTES = MEGABYTE // 2
+# Taking a posting through a pass of the leaders costs about as much as this many comparisons in a tile.
+_COMPARISONS_PER_POSTING = 200
 
 
 @dataclass(frozen=True)
@@ -57,40 +62,40 @@ class Similarity:
         at_most = accumulate(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n))
         return sum(chance <= self.miss_rate for chance in at_most)
 
-    def collide(self) -> Column:
-        """Whether the sketches of ``entry`` and ``other`` agree often enough. Sketches never undercount."""
+    def collide(self, one: str, other: str) -> Column:
+        """Whether two profiles' sketches agree in enough coordinates. Sketches never undercount."""
         differences = []
         for first in range(0, self.coordinates // 64 * minhash.SKETCH_BITS, minhash.SKETCH_BITS):
             planes = range(first, first + minhash.SKETCH_BITS)
-            differences.append(" | ".join(f"(entry.sketch[{plane}] ^ other.sketch[{plane}])" for plane in planes))
+            differences.append(" | ".join(f"({one}.sketch[{plane}] ^ {other}.sketch[{plane}])" for plane in planes))
         unequal = " + ".join(f"bit_count({bits})" for bits in differences)
         return F.expr(f"{self.coordinates} - ({unequal}) >= {self.least_collisions}")
 
+    def allows(self, differing: str, one: str, other: str) -> Column:
+        """Whether two profiles reach the threshold if so many shingles are in only one of them."""
+        top, bottom = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+        return F.expr(f"({differing}) * {bottom + top}L <= ({one}.size + {other}.size) * {bottom - top}L")
 
-def _prefix_postings(signed: DataFrame, least_collisions: int) -> DataFrame:
-    """Postings under the rarest shared values of the documents that share enough of them at all."""
+
+def _prefixes(signed: DataFrame, least_collisions: int) -> DataFrame:
+    """The rarest shared values of the documents that share enough at all, and how much these share."""
     posted = signed.select("doc_id", F.explode("signature").alias("token"))
     shared = posted.groupBy("token").agg(F.count("*").alias("frequency")).where("frequency > 1")
     in_lists = skew_join(posted, shared.hint("shuffle_hash"), "token")
     by_rarity = F.sort_array(F.collect_set(F.struct("frequency", "token")))["token"]
     lists = in_lists.groupBy("doc_id").agg(by_rarity.alias("tokens"), F.sum("frequency").alias("centrality"))
-    hopeful = lists.where(F.size("tokens") >= least_collisions)
-    return hopeful.join(signed.select("doc_id", "sketch").distinct(), "doc_id").select(
-        F.explode(F.slice("tokens", 1, F.size("tokens") - least_collisions + 1)).alias("token"),
-        F.struct("centrality", "doc_id", F.col("doc_id").alias("label"), "sketch").alias("entry"),
-    )
+    prefix = F.slice("tokens", 1, F.size("tokens") - least_collisions + 1)
+    return lists.where(F.size("tokens") >= least_collisions).select("doc_id", "centrality", prefix.alias("prefix"))
 
 
-def _confirmed(meetings: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs whose full sets are similar enough: edges, with the ``label`` at one end and the ``target``."""
-    least = Fraction(threshold).limit_denominator(10**6)
-    target = "struct(other.centrality, other.label) AS target"
-    pairs = meetings.selectExpr("entry.doc_id AS src", "other.doc_id AS dst", "entry.label", target).distinct()
+def _confirmed(meetings: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """The distinct pairs of an ``entry`` and an ``other`` that collide often enough and whose full sets agree."""
+    pairs = meetings.select("entry", "other").distinct().selectExpr("*", "entry.doc_id AS src", "other.doc_id AS dst")
     # A leader's set joins last, when its many partners are heavy enough to be seen as skew and split.
-    pairs = skew_join(pairs, sets.selectExpr("doc_id AS src", "shingles AS own"), "src")
-    pairs = skew_join(pairs, sets.selectExpr("doc_id AS dst", "shingles AS others"), "dst")
-    common, both = F.expr("bigint(size(array_intersect(own, others)))"), F.expr("bigint(size(own)) + size(others)")
-    return pairs.where(common * (least.denominator + least.numerator) >= both * least.numerator).drop("own", "others")
+    pairs = skew_join(pairs, profiles.selectExpr("doc_id AS src", "struct(shingles, size, sketch) AS a"), "src")
+    pairs = skew_join(pairs, profiles.selectExpr("doc_id AS dst", "struct(shingles, size, sketch) AS b"), "dst")
+    similar = similarity.allows("a.size + b.size - 2L * size(array_intersect(a.shingles, b.shingles))", "a", "b")
+    return pairs.where(similarity.collide("a", "b") & similar).drop("a", "b")
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -104,35 +109,52 @@ def _open_lists(postings: DataFrame, links: DataFrame) -> DataFrame:
 
     Documents with equal labels are known to be connected. ``settled`` marks a list's commonest label.
     """
-    moves = links.groupBy("label").agg(F.max("target")["label"].alias("moved"))
+    moves = store(links.groupBy("entry.label").agg(F.max("other")["label"].alias("moved")))
     entry = F.col("entry").withField("label", F.coalesce("moved", "label")).alias("entry")
-    labelled = store(skew_join(postings.select("*", "entry.label"), moves, "label", "left").select("token", entry))
+    labelled = skew_join(postings.select("*", "entry.label"), broadcast_if_small(moves), "label", "left")
+    labelled = labelled.select("token", entry)
     classes = labelled.groupBy("token", "entry.label").count()
     lists = classes.groupBy("token").agg(F.sum("count").alias("size"), F.max(F.struct("count", "label")).alias("top"))
     mixed = skew_join(labelled, lists.where("top.count < size"), "token")
     return mixed.selectExpr("token", "entry", "size", "entry.label = top.label AS settled")
 
 
-def _spanning_links(postings: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Enough confirmed links to connect everything that all links within the lists would connect."""
-    apart = F.expr("entry.label != other.label") & similarity.collide()
-    one_pass, comparisons, links = postings.count(), math.inf, []
-    postings = postings.withColumn("settled", F.lit(False))
+def _remaining_meetings(postings: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs with different labels that pass all filters, each from the first list that they share."""
+    own_lists = F.sort_array(F.collect_list(F.struct("token", "settled")))
+    lists = postings.groupBy("entry.doc_id", "entry.label").agg(own_lists.alias("own"))
+    described = lists.join(profiles.drop("shingles"), "doc_id").select("*", F.inline("own"))
+    entry = F.struct("doc_id", "label", "settled", "size", "sketch", "bitmap", F.col("own.token").alias("tokens"))
+    postings = store(described.select("token", entry.alias("entry")))
+    flipped = " + ".join(f"bit_count(entry.bitmap[{at}] ^ other.bitmap[{at}])" for at in range(minhash.BITMAP_WORDS))
+    candidate = (
+        F.expr("entry.label != other.label AND (other.settled OR entry.doc_id > other.doc_id)")
+        & similarity.collide("entry", "other")
+        & similarity.allows(flipped, "entry", "other")
+        & F.expr("token = array_min(array_intersect(entry.tokens, other.tokens))")
+    )
+    meetings = meet_in_tiles(postings.where("NOT entry.settled"), postings, candidate)
+    return meetings.select(F.struct("entry.doc_id").alias("entry"), F.struct("other.doc_id").alias("other"))
+
+
+def _spanning_links(prefixes: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Enough confirmed links to connect everything that all links within the prefix lists would connect."""
+    postings = prefixes.selectExpr(
+        "explode(prefix) AS token", "struct(centrality, doc_id, doc_id AS label) AS entry", "false AS settled"
+    )
+    one_pass, comparisons, links = _COMPARISONS_PER_POSTING * postings.count(), math.inf, []
     while True:
         leaders = store(postings.where("NOT settled").groupBy("token").agg(F.max("entry").alias("other")))
         # A leader has met its whole list after this pass, and leaves it.
-        followers = skew_join(postings, leaders, "token").where("entry != other")
-        links.append(store(_confirmed(followers.where(apart), sets, similarity.threshold)))
+        followers = skew_join(postings, broadcast_if_small(leaders), "token").where("entry != other")
+        links.append(store(_confirmed(followers.where("entry.label != other.label"), profiles, similarity)))
         postings = store(_open_lists(followers, links[-1]))
         before, comparisons = comparisons, postings.where("NOT settled").agg(F.sum("size")).first()[0] or 0
         # Passes go on while they save more comparisons than they cost.
         if comparisons <= one_pass or before - comparisons <= one_pass:
             break
-    once = F.expr("other.settled OR entry.doc_id > other.doc_id")
-    marked = postings.withColumn("entry", F.col("entry").withField("settled", F.col("settled")))
-    rest = meet_in_tiles(marked.where("NOT settled"), marked, once & apart)
-    links.append(store(_confirmed(rest, sets, similarity.threshold)))
-    return reduce(DataFrame.union, links).select("src", "dst")
+    links.append(store(_confirmed(_remaining_meetings(postings, profiles, similarity), profiles, similarity)))
+    return reduce(DataFrame.union, (found.select("src", "dst") for found in links))
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -144,23 +166,23 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     document with the links of all its texts, and each gets a result row. An empty table gives an
     empty result. Other columns are ignored.
     """
-    spark, width = docs.sparkSession, similarity.shingle_words
-    docs = docs.select("doc_id", "text")
-    sign = partial(minhash.signatures, width=width, coordinates=similarity.coordinates)
-    signed = docs.withColumn("signed", per_text(spark, sign, minhash.SIGNATURE_TYPE, _CHUNK_BYTES))
-    signed = store(signed.select("doc_id", "signed.*"))
 
+    def described(rows: DataFrame, describe: Callable[..., pa.Array], result_type: str) -> DataFrame:
+        compute = partial(describe, width=similarity.shingle_words, coordinates=similarity.coordinates)
+        results = rows.select("doc_id", per_text(docs.sparkSession, compute, result_type, _CHUNK_BYTES).alias("result"))
+        return store(results.select("doc_id", "result.*"))
+
+    signed = described(docs, minhash.signatures, minhash.SIGNATURE_TYPE)
     linkable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
     firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     copies = skew_join(linkable, firsts.where("first < last"), "digest").where("doc_id != first")
     copies = store(copies.select("doc_id", "digest", "first"))
     originals = linkable.join(broadcast_if_small(copies), ["doc_id", "digest"], "left_anti")
 
-    postings = store(_prefix_postings(originals, similarity.least_collisions))
-    hopeful = broadcast_if_small(store(postings.select("entry.doc_id").distinct()))
-    shingles = per_text(spark, partial(minhash.shingle_sets, width=width), "array<long>", _CHUNK_BYTES)
-    sets = store(docs.join(hopeful, "doc_id", "left_semi").select("doc_id", shingles.alias("shingles")))
-    links = _spanning_links(postings, sets, similarity).union(copies.select("doc_id", "first"))
+    prefixes = store(_prefixes(originals, similarity.least_collisions))
+    hopeful = docs.select("doc_id", "text").join(broadcast_if_small(prefixes.select("doc_id")), "doc_id", "left_semi")
+    profiles = described(hopeful, minhash.profiles, minhash.PROFILE_TYPE)
+    links = _spanning_links(prefixes, profiles, similarity).union(copies.select("doc_id", "first"))
 
     labelled = skew_join(signed.select("doc_id", "n_shingles"), _components(links), "doc_id", "left")
     component = F.coalesce("label", "doc_id")

@@ -6,7 +6,7 @@ A posting is a row of a ``token`` and a struct ``entry``; the postings of a toke
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklore.llm.execution import store
+from tracklore.llm.execution import broadcast_if_small, store
 from tracklore.operators.joins import skew_join
 from tracklore.operators.layout import never_broadcast, spread
 
@@ -24,7 +24,7 @@ def meet_in_tiles(probes: DataFrame, others: DataFrame, condition: Column, side:
     bands = both.groupBy("token").agg(
         F.ceil(F.count_if("probes") / side).alias("rows"), F.ceil(F.count_if(~F.col("probes")) / side).alias("columns")
     )
-    bands = store(bands.where("rows > 0 AND columns > 0"))
+    bands = broadcast_if_small(store(bands.where("rows > 0 AND columns > 0")))
 
     def tiled(postings: DataFrame, own: str, crossing: str, name: str) -> DataFrame:
         copies = skew_join(postings, bands, "token").select(
