@@ -8,7 +8,7 @@ ITEMS = "item_id long, text string"
 def test_items_of_every_size_are_found_where_they_were_planted(spark):
     writer = Writer(1)
     items = [f"q{size} {writer.text(size - 1)}" for size in [*range(1, 70), 255, 256, 700]]
-    texts = [f"{writer.text(number * 300)} “{item.upper()}”, {writer.text(number % 3)}" for number, item in enumerate(items)]
+    texts = [f"{writer.text(n * 300)} “{item.upper()}”, {writer.text(n % 3)}" for n, item in enumerate(items)]
     docs, benchmark = corpus(spark, [*texts, writer.text(50_000)]), corpus(spark, items, ITEMS)
     expected = [[(number, number * 300, len(item.split()), 1.0)] for number, item in enumerate(items)]
     for search in Search(), Search(items_per_pass=30):

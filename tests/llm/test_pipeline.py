@@ -17,8 +17,9 @@ def folder(spark, tmp_path_factory):
     texts = [writer.text(60) + " grimblewort" * (number < 100) for number in range(400)]
     item = writer.text(25)
     texts += [f"{texts[200]} more", f"{writer.text(40)} {item}"]
+    rows = [(number, text, "large" if number % 5 else "small") for number, text in enumerate(texts)]
     tables = {
-        "documents": ([(number, text, "small" if number % 5 == 0 else "large") for number, text in enumerate(texts)], DOCUMENTS),
+        "documents": (rows, DOCUMENTS),
         "labels": ([(number, int(number < 100)) for number in range(0, 400, 2)], "doc_id long, toxic int"),
         "benchmark": ([item], "item_id long, text string"),
     }

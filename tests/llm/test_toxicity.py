@@ -23,8 +23,8 @@ def model(spark):
     writer = Writer(1)
     texts = [writer.text(100) if number % 4 else insulting(writer, 100) for number in range(600)]
     labels = [(number, int(number % 4 == 0)) for number in range(602)] + [(None, 1), (1, None), (0, 0), (999, 1)]
-    docs = corpus(spark, [*texts, None, ""])
-    return train_toxicity_model(with_clashing_columns(docs), corpus(spark, labels, LABELS), Training(steps_per_phase=40))
+    docs = with_clashing_columns(corpus(spark, [*texts, None, ""]))
+    return train_toxicity_model(docs, corpus(spark, labels, LABELS), Training(steps_per_phase=40))
 
 
 def test_unseen_texts_and_unseen_spellings_are_judged_rightly(model):

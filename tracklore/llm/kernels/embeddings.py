@@ -8,8 +8,11 @@ import pyarrow as pa
 from tracklore.llm.kernels.arrays import HashTable, expand, octets, offsets_of
 from tracklore.llm.kernels.texts import LOW_BYTES, as_bytes, hash_strings
 
+# The last row of each table, a zero vector.
+UNKNOWN = HashTable.MISSING
+
 _GRAM_BYTES = 5
-# The most words, and the most character n-grams, that get a vector. All others share the zero vector.
+# The most words, and the most character n-grams, that get a vector.
 _TABLE_ROWS = 2**18
 _CONFIDENCE = 3.0
 
@@ -20,7 +23,8 @@ def _character_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     framed, lengths = np.pad(np.insert(data, offsets, ord(" ")), (0, 8)), np.diff(offsets) + 2
     counts = np.maximum(lengths - _GRAM_BYTES + 1, 1)
     owners, index = expand(counts)
-    return octets(framed)[offsets[owners] + owners + index] & LOW_BYTES[np.minimum(lengths, _GRAM_BYTES)][owners], counts
+    masks = LOW_BYTES[np.minimum(lengths, _GRAM_BYTES)]
+    return octets(framed)[offsets[owners] + owners + index] & masks[owners], counts
 
 
 def _evidence(positive: np.ndarray, negative: np.ndarray) -> np.ndarray:
@@ -46,12 +50,11 @@ class _Table:
         self.vectors[:-1, 0] = evidence[best]
 
     def rows(self, keys: np.ndarray) -> np.ndarray:
-        """A missing key gets row -1, which is the zero vector."""
         return self._rows.lookup(keys)
 
     def move(self, rows: np.ndarray, change: np.ndarray) -> None:
         np.add.at(self.vectors, rows, change)
-        self.vectors[-1] = 0
+        self.vectors[UNKNOWN] = 0
 
 
 class Spellings(NamedTuple):

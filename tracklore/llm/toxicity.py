@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tracklore.llm.execution import MEGABYTE, per_text, store, text_or_empty, unused_name
 from tracklore.llm.kernels.arrays import expand, offsets_of, reduce_groups, runs
-from tracklore.llm.kernels.embeddings import Embeddings, Spellings
+from tracklore.llm.kernels.embeddings import UNKNOWN, Embeddings, Spellings
 from tracklore.llm.kernels.recurrent import Adam, Pass, Weights, initial_weights, sigmoid
 from tracklore.llm.kernels.texts import bare_words
 from tracklore.operators.literals import small_table
@@ -30,7 +30,10 @@ _WINDOW, _STRIDE = 32, 24
 _WINDOWS_AT_ONCE = 512
 _INPUT_WIDTH, _HIDDEN_WIDTH = 8, 8
 _TEXTS_PER_CLASS_AND_STEP = 32
-_NETWORK_RATE, _EMBEDDING_RATE = 0.02, 0.5
+# This share of the training windows is shown without word vectors, as if all its spellings were new.
+_CHARACTERS_ONLY = 0.3
+_LABEL_NOISE = 0.1
+_NETWORK_RATE, _EMBEDDING_RATE = 0.02, 0.25
 
 
 @dataclass(frozen=True)
@@ -104,6 +107,13 @@ def _initial_embeddings(windows: _Windows, toxic: np.ndarray) -> Embeddings:
     return Embeddings(windows.words, positive, negative, _INPUT_WIDTH)
 
 
+def _loss_gradient(logits: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Of the mean log loss, given that some labels are wrong: what the network finds hopeless pulls little."""
+    right = sigmoid(np.where(targets, logits, -logits))
+    trust = (1 - _LABEL_NOISE) * right / ((1 - _LABEL_NOISE) * right + _LABEL_NOISE)
+    return trust * (sigmoid(logits) - targets) / len(targets)
+
+
 def fit(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) -> ToxicityModel:
     """Fit the network to labelled texts. Without words from both classes, it calls everything harmless."""
     random, windows = np.random.default_rng(training.seed), _Windows.of(texts)
@@ -124,9 +134,11 @@ def fit(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) ->
             drawn = [random.choice(blamed[side], _TEXTS_PER_CLASS_AND_STEP) for side in (toxic, ~toxic)]
             words, present = windows.batch(np.concatenate(drawn))
             used = spellings.take(words.ravel())
+            by_characters = np.tile(random.random(len(targets)) < _CHARACTERS_ONLY, _WINDOW)
+            used.words[by_characters] = UNKNOWN
             inputs = model.embeddings.vectors(used).reshape(*words.shape, -1).mT
             run = Pass(model.weights, inputs, present, for_training=True)
-            gradients, of_inputs = run.gradients((sigmoid(run.logits) - targets) / len(targets))
+            gradients, of_inputs = run.gradients(_loss_gradient(run.logits, targets))
             optimiser.step(gradients, pace * _NETWORK_RATE)
             model.embeddings.move(used, -pace * _EMBEDDING_RATE * of_inputs.mT.reshape(words.size, -1))
     return model
