@@ -5,11 +5,14 @@ tables ``documents``, ``labels`` and ``benchmark``. All stages but the last retu
 were given. Every stage reads whole texts and turns an empty table into an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklore.llm import decontamination, mixing, near_duplicates, sharding, toxicity
 from tracklore.llm.execution import store
 from tracklore.llm.queries import SHARD_WEIGHTS, read_table
+from tracklore.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,3 +56,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("source", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("target", help="new folder that gets one subfolder per shard")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.source).write.parquet(options.target, partitionBy="shard")
+
+
+if __name__ == "__main__":
+    main()
