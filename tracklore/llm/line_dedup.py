@@ -20,14 +20,19 @@ from tracklore.operators.joins import skew_join
 # Words are counted in this many hashed slots. Any fixed order of words keeps the join exact.
 _SLOTS = 2**20
 _SLOTS_PER_PAGE = 2**10
-# A token is a word's hash under its frequency class; a class spans a factor of 2 ** (1 / 4).
-_CLASS_SHIFT, _CLASSES_PER_DOUBLING, _TOP_CLASS = 56, 4, 127
-# Below this class a word occurs under 2 ** 14 times, so its list is short enough for one task.
+# Slots are ordered by their frequency class, which spans a factor of 2 ** (1 / 4).
+_CLASSES_PER_DOUBLING, _TOP_CLASS = 4, 127
+# Below this class a word is in under 2 ** 14 lines, so its list is short enough for one task.
 _SHORT_LIST_CLASS = 14 * _CLASSES_PER_DOUBLING
+_TRAITS = ("size", "odd_bits", "even_bits")
 
 
-def _words(text: Column | str) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"\s"), "")
+def _words(line: str) -> Column:
+    """The distinct words of a line. Splitting at one character needs no regular expression."""
+    spaced = F.lower(line)
+    for white_space in "\t\v\f\r":
+        spaced = F.replace(spaced, F.lit(white_space), F.lit(" "))
+    return F.array_except(F.split(spaced, " "), F.lit([""]))
 
 
 def _document() -> Column:
@@ -40,9 +45,28 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.select(F.struct("document", "number").alias("place"), "line")
 
 
-def _frequency_classes(docs: DataFrame) -> bytes:
-    """For each slot, the class of the number of words in the whole corpus that fall into it."""
-    slots = docs.select(F.explode(_words("text")).alias("word")).selectExpr(f"pmod(hash(word), {_SLOTS}) AS slot")
+def _token_sets(lines: DataFrame) -> DataFrame:
+    """Per line with words: an id, its place, a 128-bit digest, its size, two bitmaps and its hashed words.
+
+    Words whose hashes collide stay apart, and can only make lines look more alike than they are.
+    """
+    digest = F.struct(F.xxhash64("line").alias("low"), F.xxhash64(F.lit(1), "line").alias("high"))
+    # A generator is a barrier: the optimiser cannot copy the costly expression to each of its uses.
+    tokens = F.explode(F.array(F.transform(_words("line"), lambda word: F.hash(word))))
+    sets = lines.select("place", digest.alias("digest"), tokens.alias("tokens")).where("size(tokens) > 0")
+    # Each word flips one of 128 bits, so two lines differ in no more bits than words.
+    return sets.selectExpr(
+        "*",
+        "monotonically_increasing_id() AS line_id",
+        "size(tokens) AS size",
+        "aggregate(tokens, 0L, (bits, token) -> if(token < 0, bits ^ shiftleft(1L, token), bits)) AS odd_bits",
+        "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, token)) AS all_bits",
+    )
+
+
+def _frequency_classes(sets: DataFrame) -> bytes:
+    """For each slot, the class of the number of words in all the lines that fall into it."""
+    slots = sets.select(F.explode("tokens").alias("token")).selectExpr(f"token & {_SLOTS - 1} AS slot")
     word_class = f"least(int({_CLASSES_PER_DOUBLING} * log2(count(*))), {_TOP_CLASS})"
     entries = slots.groupBy("slot").agg(F.expr(f"slot * 256 + {word_class} AS entry"))
     pages = entries.groupBy(F.expr(f"slot div {_SLOTS_PER_PAGE}")).agg(F.collect_list("entry").alias("entries"))
@@ -53,26 +77,18 @@ def _frequency_classes(docs: DataFrame) -> bytes:
     return bytes(classes)
 
 
-def _summaries(lines: DataFrame, classes: bytes, least: Fraction) -> DataFrame:
-    """Per line with words: an id, its place, size, 128-bit digest, two bitmaps and prefix."""
+def _prefixes(sets: DataFrame, least: Fraction) -> DataFrame:
+    """Per line: its id, place and traits, and its rarest tokens, each under its frequency class."""
 
-    def token(word: Column) -> Column:
-        word_class = F.ascii(F.substring(F.lit(classes), F.hash(word).bitwiseAND(_SLOTS - 1) + 1, 1).cast("string"))
-        return F.shiftleft(word_class.cast("long"), _CLASS_SHIFT).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
+    def ranked(token: Column) -> Column:
+        word_class = F.ascii(F.substring(classes, token.bitwiseOR(-_SLOTS), 1).cast("string"))
+        return F.shiftleft(word_class.cast("long"), 32) + token
 
-    tokens = F.sort_array(F.array_distinct(F.transform(_words("line"), token)))
-    # A generator is a barrier: the optimiser cannot copy the costly expression to each of its uses.
-    sets = lines.select("place", F.explode(F.array(tokens)).alias("tokens")).where("size(tokens) > 0")
-    spare = f"size(tokens) * {least.denominator - least.numerator}L div {least.denominator}"
-    # Each word flips one of 128 bits, so two lines differ in no more bits than words.
-    return sets.selectExpr(
-        "monotonically_increasing_id() AS line_id",
-        "place",
-        "size(tokens) AS size",
-        "struct(xxhash64(tokens) AS low, xxhash64(1, tokens) AS high) AS digest",
-        "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(token & 1, int(token >> 1 & 63))) AS odd_bits",
-        "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(~token & 1, int(token >> 1 & 63))) AS even_bits",
-        f"slice(tokens, 1, int({spare}) + 1) AS prefix",
+    classes = F.lit(_frequency_classes(sets))
+    length = F.expr(f"int(size * {least.denominator - least.numerator}L div {least.denominator}) + 1")
+    prefix = F.slice(F.sort_array(F.transform("tokens", ranked)), 1, length)
+    return sets.withColumns({"prefix": prefix, "even_bits": F.expr("all_bits ^ odd_bits")}).select(
+        "line_id", "place", *_TRAITS, "prefix"
     )
 
 
@@ -86,19 +102,18 @@ def _could_match(one: str, other: str, least: Fraction) -> Column:
     )
 
 
-def _suspect_postings(summaries: DataFrame, least: Fraction) -> DataFrame:
+def _suspect_postings(prefixes: DataFrame, least: Fraction) -> DataFrame:
     """The prefix postings, without those in short lists where no other line could match."""
-    traits = ["size", "odd_bits", "even_bits"]
-    postings = summaries.select("line_id", *traits, F.posexplode("prefix").alias("position", "token"))
-    in_short_list = F.col("token") < _SHORT_LIST_CLASS << _CLASS_SHIFT
+    # Without nulls the join's inner loop needs no checks, and its two sides share one shuffle.
+    filled = [f"nvl({name}, 0) AS {name}" for name in ("line_id", "token", *_TRAITS)]
+    postings = prefixes.withColumn("token", F.explode("prefix")).selectExpr(*filled)
+    in_short_list = F.col("token") < _SHORT_LIST_CLASS << 32
     short = postings.where(in_short_list)
     partnered = F.expr("a.token = b.token") & _could_match("a", "b", least) & F.expr("a.line_id != b.line_id")
-    # Both sides use the same columns, so they share one shuffle.
-    in_reach = F.expr("a.position < a.size AND b.position + a.position < b.size + a.size")
-    screened = short.alias("a").join(short.alias("b").hint("merge"), partnered & in_reach, "left_semi")
-    suspects = screened.union(postings.where(~in_short_list)).select("line_id", "position", "token")
-    placed = suspects.join(summaries.select("line_id", "place", *traits), "line_id")
-    return placed.select("token", F.struct("place", "position", *traits).alias("entry"))
+    screened = short.alias("a").join(short.alias("b").hint("merge"), partnered, "left_semi")
+    suspects = screened.union(postings.where(~in_short_list)).select("line_id", "token")
+    position = (F.array_position("prefix", F.col("token")) - 1).alias("position")
+    return suspects.join(prefixes, "line_id").select("token", F.struct("place", position, *_TRAITS).alias("entry"))
 
 
 def _matched(meetings: DataFrame, lines: DataFrame, least: Fraction) -> DataFrame:
@@ -123,7 +138,7 @@ def _matched(meetings: DataFrame, lines: DataFrame, least: Fraction) -> DataFram
     pairs = pairs.where(enough(f"in_prefixes + least(after, {after_prefix})", "size", "other_size"))
     pairs = skew_join(pairs.select("later", "earlier"), lines.selectExpr("place AS later", "line"), "later")
     pairs = skew_join(pairs, lines.selectExpr("place AS earlier", "line AS other_line"), "earlier")
-    both = F.struct(F.array_distinct(_words("line")).alias("own"), F.array_distinct(_words("other_line")).alias("other"))
+    both = F.struct(_words("line").alias("own"), _words("other_line").alias("other"))
     sets = pairs.select("later", F.inline(F.array(both)))
     similar = sets.where(enough("size(array_intersect(own, other))", "size(own)", "size(other)"))
     return similar.selectExpr("later AS place").distinct()
@@ -131,15 +146,17 @@ def _matched(meetings: DataFrame, lines: DataFrame, least: Fraction) -> DataFram
 
 def _later_matches(docs: DataFrame, least: Fraction) -> DataFrame:
     """The ``place`` of each line that is similar to an earlier one."""
-    summaries = store(_summaries(_lines(docs), _frequency_classes(docs), least))
-    firsts = summaries.groupBy("digest").agg(F.min(F.struct("place", "line_id")).alias("first"), F.count("*").alias("n"))
-    copies = skew_join(summaries, firsts.where("n > 1"), "digest").where("line_id != first.line_id")
+    sets = store(_token_sets(_lines(docs)))
+    repeated = store(sets.groupBy("digest.low").count().where("count > 1").select("low"))
+    alike = skew_join(sets.select("line_id", "place", "digest.*"), broadcast_if_small(repeated), "low", "left_semi")
+    firsts = alike.groupBy("low", "high").agg(F.min(F.struct("place", "line_id")).alias("first"))
+    copies = skew_join(alike, firsts, ["low", "high"]).where("line_id != first.line_id")
     copies = store(copies.selectExpr("line_id", "place", "place > first.place AS is_later"))
-    originals = summaries.join(broadcast_if_small(copies.select("line_id")), "line_id", "left_anti")
+    originals = sets.join(broadcast_if_small(copies.select("line_id")), "line_id", "left_anti")
 
-    postings = store(_suspect_postings(originals, least))
+    postings = store(_suspect_postings(store(_prefixes(originals, least)), least))
     places = store(postings.select("entry.place").distinct())
-    lines = store(_lines(docs).join(broadcast_if_small(places, 3 * places.count()), "place", "left_semi"))
+    lines = store(_lines(docs).join(broadcast_if_small(places), "place", "left_semi"))
 
     # One earlier match is enough. The earliest line of a list settles a whole group of near copies,
     # and only the lines that it does not match have to search the rest of their lists.
