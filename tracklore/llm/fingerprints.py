@@ -41,7 +41,9 @@ def _anchor_rows(docs: DataFrame, keys: Sequence[str], shape: Syncmers) -> DataF
     texts = docs.select(*keys, text_or_empty().cast("binary").alias("_bytes"))
     tiles = texts.selectExpr("*", f"explode(sequence(0, greatest(length(_bytes) - {k}, 0), {_TILE})) AS _start")
     tiles = tiles.selectExpr(*keys, "_start", f"substring(_bytes, _start + 1, {_TILE + k - 1}) AS _tile")
-    inner = f"transform(sequence(1, greatest(length(_tile) - {s - 1}, 1)), i -> hash(substring(_tile, i, {s})))"
+    # A lambda that named the column itself would copy the whole tile out of the row for every s-mer.
+    hashes = f"transform(sequence(1, greatest(length(held) - {s - 1}, 1)), i -> hash(substring(held, i, {s})))"
+    inner = f"transform(array(_tile), held -> {hashes})[0]"
     places = f"sequence(if(_start = 0, {_OPENING}, 0), greatest(length(_tile) - {k}, {_OPENING}))"
     kmers = tiles.selectExpr("*", f"{inner} AS _inner").selectExpr("*", f"explode({places}) AS _at")
     edge = f"least(_inner[_at], _inner[_at + {last}])"
