@@ -46,4 +46,5 @@ def test_odd_rows(spark):
     assert found[None][1:] == found[4][1:]
     assert found[6].anchors[: len(found[5].anchors)] == found[5].anchors
     assert found[6].anchors[-len(found[4].anchors) :] == found[4].anchors
+    assert fingerprint_documents(corpus(spark, [(7, text), (7, text), (7, "tiny")])).count() == 2
     assert fingerprint_documents(corpus(spark, [])).isEmpty()

@@ -68,12 +68,12 @@ def fingerprint_documents(
 
     Texts of any length count whole. One too short to hold a syncmer is its own single anchor, at
     position -1; null counts as empty. Where s-mers tie for the lowest hash, one at an edge is enough.
-    Null is a key like any other. Rows that share their keys are one document with the anchors of
-    them all, so repeated rows change nothing. An empty table gives an empty result. Other columns
-    are ignored.
+    Null is a key like any other. Rows equal in keys and text give one row, and different texts under
+    the same keys one each. An empty table gives an empty result. Other columns are ignored.
     """
     packed = F.expr("sort_array(collect_set(shiftleft(bigint(position), 32) | shiftrightunsigned(anchor, 32)))")
-    lists = _anchor_rows(docs, keys, shape).groupBy(*keys).agg(packed.alias("_packed"))
+    texts, identity = docs.withColumn("_text_hash", F.xxhash64(text_or_empty())), [*keys, "_text_hash"]
+    lists = _anchor_rows(texts, identity, shape).groupBy(*identity).agg(packed.alias("_packed"))
     lists = lists.withColumn("_packed", F.expr("slice(_packed, least(size(_packed), 2), size(_packed))"))
     return lists.selectExpr(
         *keys,
