@@ -16,9 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tracklore.llm.execution import MEGABYTE, per_text, store, text_or_empty, unused_name
+from tracklore.llm.execution import MEGABYTE, per_text, store, text_or_empty
 from tracklore.llm.kernels.simhash import HammingIndex, SlidingSimHash
 from tracklore.llm.kernels.texts import bare_words, hash_runs, hash_strings
+from tracklore.operators.cleaning import unused_name
 
 _CHUNK_BYTES = MEGABYTE
 _WINDOWS_AT_ONCE = 2**13

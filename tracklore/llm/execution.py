@@ -1,7 +1,9 @@
 """How the corpus operators use Spark: shared values, functions of texts, stored steps, safe names."""
 
+import math
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import Generic, TypeVar
 
 import pyarrow as pa
@@ -19,6 +21,7 @@ T = TypeVar("T")
 MEGABYTE = 2**20
 # As a hash table, this many numbers take some tens of megabytes.
 _BROADCAST_NUMBERS = 2_000_000
+_SUMMARIES_PER_MERGE = 4
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -53,6 +56,20 @@ def per_text(
     return F.arrow_udf(from_text, result_type).asNondeterministic()(text_or_empty())
 
 
+def summarise_texts(
+    docs: DataFrame, summarise: Callable[[pa.Array], T], merge: Callable[[T, T], T], nothing: T, chunk_bytes: int
+) -> T:
+    """One summary of bounded size for all texts. Each task makes its own, and these merge in a tree."""
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (summarise(texts) for batch in batches for texts in chunks(batch["text"], chunk_bytes))
+        yield pa.record_batch({"summary": [pickle.dumps(reduce(merge, parts, nothing))]})
+
+    packed = docs.select(text_or_empty().alias("text")).mapInArrow(of_task, "summary binary").rdd
+    depth = max(2, math.ceil(math.log(packed.getNumPartitions() + 1, _SUMMARIES_PER_MERGE)))
+    return packed.map(lambda row: pickle.loads(row.summary)).treeAggregate(nothing, merge, merge, depth)
+
+
 def store(df: DataFrame) -> DataFrame:
     """Write the rows to the shared folder, and free the disk that the shuffles before them took."""
     settings = df.sparkSession.conf
@@ -79,11 +96,3 @@ def broadcast_if_small(df: DataFrame, numbers: int | None = None) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
-
-
-def unused_name(df: DataFrame, name: str) -> str:
-    """A name for a helper column that clashes with none of the table's own."""
-    taken = {column.lower() for column in df.columns}
-    while name in taken:
-        name += "_"
-    return name

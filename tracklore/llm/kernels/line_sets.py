@@ -1,0 +1,77 @@
+"""Lines as sets of words: how common the words are, and what a similarity join needs to know of each line."""
+
+from fractions import Fraction
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from tracklore.llm.kernels.arrays import expand, mix, offsets_of, reduce_groups, runs
+from tracklore.llm.kernels.texts import chunks, hash_strings, split_words
+
+BITMAP = ("bits_0", "bits_1", "bits_2")
+SUMMARIES_TYPE = (
+    f"array<struct<low: long, high: long, size: long, {': long, '.join(BITMAP)}: long, prefix: array<long>>>"
+)
+
+# Words are counted in hashed slots. Any fixed order of the words keeps a prefix join exact.
+_SLOT_BITS = 21
+# Slots are ordered by their frequency class, which spans a factor of 2 ** (1 / 4).
+_CLASSES_PER_DOUBLING, _CLASS_BITS = 4, 7
+# One sort key holds a word's line, class and hash. A token is the class and the top of the hash.
+_LINE_BITS, _HASH_BITS, _TOKEN_HASH_BITS = 14, 42, 32
+
+
+def count_slots(texts: pa.Array) -> np.ndarray:
+    """How many of the texts' words fall into each slot."""
+    slots = hash_strings(split_words(pc.utf8_lower(texts)).tokens) >> np.uint64(64 - _SLOT_BITS)
+    return np.bincount(slots.view(np.int64), minlength=2**_SLOT_BITS).astype(np.float32)
+
+
+def frequency_classes(counts: np.ndarray | int) -> np.ndarray:
+    classes = _CLASSES_PER_DOUBLING * np.log2(np.maximum(counts, np.ones(2**_SLOT_BITS)))
+    return np.minimum(classes, 2**_CLASS_BITS - 1).astype(np.uint8)
+
+
+def first_token_from(occurrences: int) -> int:
+    """All lower tokens are words that occur fewer times than this power of two."""
+    return _CLASSES_PER_DOUBLING * (occurrences.bit_length() - 1) << _TOKEN_HASH_BITS
+
+
+def _summarise(lines: pa.Array, classes: np.ndarray, least: Fraction) -> pa.StructArray:
+    words = split_words(lines)
+    hashes = hash_strings(words.tokens)
+    digest = [reduce_groups(np.add, mix(hashes ^ np.uint64(seed)), words.offsets).view(np.int64) for seed in (0, 1)]
+
+    tops = (hashes >> np.uint64(64 - _HASH_BITS)).view(np.int64)
+    groups = np.repeat(np.arange(len(lines)) << _CLASS_BITS, np.diff(words.offsets))
+    keys, _ = runs(np.sort((groups | classes[tops >> _HASH_BITS - _SLOT_BITS]) << _HASH_BITS | tops))
+    offsets = np.searchsorted(keys >> _HASH_BITS + _CLASS_BITS, np.arange(len(lines) + 1))
+    sizes = np.diff(offsets)
+
+    # Each word flips one bit, so two lines differ in no more bits than words.
+    bits, parts = 1 << (keys & 63), (keys >> 6 & 255) * len(BITMAP) >> 8
+    bitmap = [reduce_groups(np.bitwise_xor, bits * (parts == part), offsets) for part in range(len(BITMAP))]
+
+    lengths = np.minimum(sizes * (least.denominator - least.numerator) // least.denominator + 1, sizes)
+    owners, index = expand(lengths)
+    tokens = keys[offsets[owners] + index] % 2 ** (_HASH_BITS + _CLASS_BITS) >> _HASH_BITS - _TOKEN_HASH_BITS
+    prefix = pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), tokens)
+    return pa.StructArray.from_arrays([*digest, sizes, *bitmap, prefix], ["low", "high", "size", *BITMAP, "prefix"])
+
+
+def summaries(texts: pa.Array, classes: np.ndarray, least: Fraction) -> pa.ListArray:
+    """For each line of each text: a 128-bit digest, its number of distinct words, a bitmap, and its rarest tokens.
+
+    Two lines with a Jaccard similarity of ``least`` or more share a token of these prefixes.
+    """
+    lines = pc.split_pattern(pc.utf8_lower(texts), "\n")
+    parts = [_summarise(part, classes, least) for part in chunks(lines.flatten(), 2**18, 2**_LINE_BITS)]
+    return pa.ListArray.from_arrays(lines.offsets, pa.concat_arrays(parts))
+
+
+def are_similar(lines: pa.Array, others: pa.Array, least: Fraction) -> pa.Array:
+    """Whether the words of each line and of its partner have a Jaccard similarity of ``least`` or more."""
+    own, other = ((set(line.encode().split()) for line in pc.utf8_lower(side).to_pylist()) for side in (lines, others))
+    top, bottom = least.as_integer_ratio()
+    return pa.array([len(a & b) * bottom >= len(a | b) * top for a, b in zip(own, other)], pa.bool_())

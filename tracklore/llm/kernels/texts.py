@@ -75,7 +75,8 @@ class Words(NamedTuple):
         return encoded.dictionary, encoded.indices.to_numpy()
 
 
-def _split(texts: pa.Array) -> Words:
+def split_words(texts: pa.Array) -> Words:
+    """Whatever stands between ASCII white space."""
     pieces = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
     tokens, offsets = pieces.flatten(), pieces.offsets.to_numpy().astype(np.int64)
     filled = pc.binary_length(tokens).to_numpy() > 0
@@ -83,11 +84,18 @@ def _split(texts: pa.Array) -> Words:
 
 
 def spaced_words(texts: pa.Array) -> Words:
-    """Whatever stands between ASCII white space, with A to Z in lower case."""
-    return _split(pc.ascii_lower(texts))
+    """The same, with A to Z in lower case."""
+    return split_words(pc.ascii_lower(texts))
+
+
+def _bare_words(texts: pa.Array) -> Words:
+    data, offsets = as_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SIGNS, " "))
+    return split_words(as_strings(data.tobytes().translate(_BLANK_ASCII_SIGNS), offsets).cast(pa.string()))
 
 
 def bare_words(texts: pa.Array) -> Words:
     """Runs of letters, marks and digits of any script, in lower case. Punctuation only separates."""
-    data, offsets = as_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SIGNS, " "))
-    return _split(as_strings(data.tobytes().translate(_BLANK_ASCII_SIGNS), offsets))
+    # Every step makes a copy of the texts, so they go through in small parts.
+    parts = [_bare_words(part) for part in chunks(texts, 2**19)] or [_bare_words(texts)]
+    lengths = np.concatenate([np.diff(part.offsets) for part in parts])
+    return Words(pa.concat_arrays([part.tokens for part in parts]), offsets_of(lengths))

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tracklore.llm.execution import MEGABYTE, WorkerValue, per_text, store, text_or_empty, unused_name
+from tracklore.llm.execution import MEGABYTE, WorkerValue, per_text, store, text_or_empty
 from tracklore.llm.kernels.arrays import reduce_groups
 from tracklore.llm.kernels.lattice import Lattice, PieceTrie
 from tracklore.llm.kernels.texts import bare_words, chunks
+from tracklore.operators.cleaning import unused_name
 from tracklore.operators.layout import spread
 
 UNDETERMINED = "und"

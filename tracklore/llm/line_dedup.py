@@ -5,34 +5,30 @@ first few words, the prefix, so only lines in the same prefix list meet. Filters
 bitmap of the words and on positions set most meetings aside, and the Jaccard similarity of the
 rest is computed on the words themselves. No filter can lose a match.
 
-Everything runs in Spark's built-in functions.
+Splitting and ranking the words runs on Arrow batches, at a third of the cost of Spark's interpreted
+array functions. All joins and filters are Spark's own.
 """
 
 from fractions import Fraction
+from functools import partial
+from operator import add
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklore.llm.execution import broadcast_if_small, store, text_or_empty, unused_name
+from tracklore.llm.execution import MEGABYTE, broadcast_if_small, per_text, store, summarise_texts, text_or_empty
+from tracklore.llm.kernels import line_sets
 from tracklore.llm.postings import meet_in_tiles
+from tracklore.operators.cleaning import unused_name
 from tracklore.operators.joins import skew_join
+from tracklore.operators.ordering import first_n_per_group
 
-# Words are counted in this many hashed slots. Any fixed order of words keeps the join exact.
-_SLOTS = 2**20
-_SLOTS_PER_PAGE = 2**10
-# Slots are ordered by their frequency class, which spans a factor of 2 ** (1 / 4).
-_CLASSES_PER_DOUBLING, _TOP_CLASS = 4, 127
-# Below this class a word is in under 2 ** 14 lines, so its list is short enough for one task.
-_SHORT_LIST_CLASS = 14 * _CLASSES_PER_DOUBLING
-_TRAITS = ("size", "odd_bits", "even_bits")
-
-
-def _words(line: str) -> Column:
-    """The distinct words of a line. Splitting at one character needs no regular expression."""
-    spaced = F.lower(line)
-    for white_space in "\t\v\f\r":
-        spaced = F.replace(spaced, F.lit(white_space), F.lit(" "))
-    return F.array_except(F.split(spaced, " "), F.lit([""]))
+_CHUNK_BYTES = 8 * MEGABYTE
+# The list of a word with fewer occurrences than this is short enough for one task.
+_SHORT_LIST = 2**14
+_LEADERS = 3
+_TRAITS = ("size", *line_sets.BITMAP)
 
 
 def _document() -> Column:
@@ -40,131 +36,88 @@ def _document() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    lines = docs.select(_document().alias("document"), F.posexplode(F.split("text", "\n")).alias("number", "line"))
+def _per_line(docs: DataFrame, values: Column) -> DataFrame:
+    """The ``place`` of each line, and as ``line`` its element of an array that has one for every line."""
+    texts = docs.select(_document().alias("document"), values.alias("lines"))
+    lines = texts.select("document", F.posexplode_outer("lines").alias("number", "line"))
     return lines.select(F.struct("document", "number").alias("place"), "line")
 
 
-def _token_sets(lines: DataFrame) -> DataFrame:
-    """Per line with words: an id, its place, a 128-bit digest, its size, two bitmaps and its hashed words.
-
-    Words whose hashes collide stay apart, and can only make lines look more alike than they are.
-    """
-    digest = F.struct(F.xxhash64("line").alias("low"), F.xxhash64(F.lit(1), "line").alias("high"))
-    # A generator is a barrier: the optimiser cannot copy the costly expression to each of its uses.
-    tokens = F.explode(F.array(F.transform(_words("line"), lambda word: F.hash(word))))
-    sets = lines.select("place", digest.alias("digest"), tokens.alias("tokens")).where("size(tokens) > 0")
-    # Each word flips one of 128 bits, so two lines differ in no more bits than words.
-    return sets.selectExpr(
-        "*",
-        "monotonically_increasing_id() AS line_id",
-        "size(tokens) AS size",
-        "aggregate(tokens, 0L, (bits, token) -> if(token < 0, bits ^ shiftleft(1L, token), bits)) AS odd_bits",
-        "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, token)) AS all_bits",
-    )
-
-
-def _frequency_classes(sets: DataFrame) -> bytes:
-    """For each slot, the class of the number of words in all the lines that fall into it."""
-    slots = sets.select(F.explode("tokens").alias("token")).selectExpr(f"token & {_SLOTS - 1} AS slot")
-    word_class = f"least(int({_CLASSES_PER_DOUBLING} * log2(count(*))), {_TOP_CLASS})"
-    entries = slots.groupBy("slot").agg(F.expr(f"slot * 256 + {word_class} AS entry"))
-    pages = entries.groupBy(F.expr(f"slot div {_SLOTS_PER_PAGE}")).agg(F.collect_list("entry").alias("entries"))
-    classes = bytearray(_SLOTS)
-    for page in pages.collect():
-        for entry in page.entries:
-            classes[entry // 256] = entry % 256
-    return bytes(classes)
-
-
-def _prefixes(sets: DataFrame, least: Fraction) -> DataFrame:
-    """Per line: its id, place and traits, and its rarest tokens, each under its frequency class."""
-
-    def ranked(token: Column) -> Column:
-        word_class = F.ascii(F.substring(classes, token.bitwiseOR(-_SLOTS), 1).cast("string"))
-        return F.shiftleft(word_class.cast("long"), 32) + token
-
-    classes = F.lit(_frequency_classes(sets))
-    length = F.expr(f"int(size * {least.denominator - least.numerator}L div {least.denominator}) + 1")
-    prefix = F.slice(F.sort_array(F.transform("tokens", ranked)), 1, length)
-    return sets.withColumns({"prefix": prefix, "even_bits": F.expr("all_bits ^ odd_bits")}).select(
-        "line_id", "place", *_TRAITS, "prefix"
-    )
+def _summaries(docs: DataFrame, least: Fraction) -> DataFrame:
+    """Per line with words: an id, its place, digest and traits, and its prefix by the whole corpus's counts."""
+    classes = line_sets.frequency_classes(summarise_texts(docs, line_sets.count_slots, add, 0, _CHUNK_BYTES))
+    summarise = partial(line_sets.summaries, classes=classes, least=least)
+    lines = _per_line(docs, per_text(docs.sparkSession, summarise, line_sets.SUMMARIES_TYPE, _CHUNK_BYTES))
+    return lines.where("line.size > 0").select(F.monotonically_increasing_id().alias("line_id"), "place", "line.*")
 
 
 def _could_match(one: str, other: str, least: Fraction) -> Column:
-    """The length filter and the bitmap filter, for two rows or structs of these names."""
-    top, bottom = least.numerator, least.denominator
-    flipped = f"bit_count({one}.odd_bits ^ {other}.odd_bits) + bit_count({one}.even_bits ^ {other}.even_bits)"
+    """The bitmap, length and positional filters, for two postings of these names.
+
+    The last takes the token to be the first that the lines share, so it holds for a matching pair there.
+    """
+    top, bottom = least.as_integer_ratio()
+    flipped = " + ".join(f"bit_count({one}.{part} ^ {other}.{part})" for part in line_sets.BITMAP)
+    from_here = f"least({one}.size - {one}.position, {other}.size - {other}.position)"
     return F.expr(
         f"""({flipped}) * {bottom + top}L <= ({one}.size + {other}.size) * {bottom - top}L
-            AND {one}.size * {bottom}L >= {other}.size * {top}L AND {other}.size * {bottom}L >= {one}.size * {top}L"""
+            AND {one}.size * {bottom}L >= {other}.size * {top}L AND {other}.size * {bottom}L >= {one}.size * {top}L
+            AND {from_here} * {bottom + top}L >= ({one}.size + {other}.size) * {top}L"""
     )
 
 
-def _suspect_postings(prefixes: DataFrame, least: Fraction) -> DataFrame:
+def _suspect_postings(summaries: DataFrame, least: Fraction) -> DataFrame:
     """The prefix postings, without those in short lists where no other line could match."""
     # Without nulls the join's inner loop needs no checks, and its two sides share one shuffle.
     filled = [f"nvl({name}, 0) AS {name}" for name in ("line_id", "token", *_TRAITS)]
-    postings = prefixes.withColumn("token", F.explode("prefix")).selectExpr(*filled)
-    in_short_list = F.col("token") < _SHORT_LIST_CLASS << 32
+    postings = summaries.select("*", F.posexplode("prefix").alias("position", "token")).selectExpr("position", *filled)
+    in_short_list = F.col("token") < line_sets.first_token_from(_SHORT_LIST)
     short = postings.where(in_short_list)
     partnered = F.expr("a.token = b.token") & _could_match("a", "b", least) & F.expr("a.line_id != b.line_id")
     screened = short.alias("a").join(short.alias("b").hint("merge"), partnered, "left_semi")
-    suspects = screened.union(postings.where(~in_short_list)).select("line_id", "token")
-    position = (F.array_position("prefix", F.col("token")) - 1).alias("position")
-    return suspects.join(prefixes, "line_id").select("token", F.struct("place", position, *_TRAITS).alias("entry"))
+    suspects = screened.union(postings.where(~in_short_list)).groupBy("line_id")
+    suspects = store(suspects.agg(F.collect_list("position").alias("positions")))
+    described = summaries.join(broadcast_if_small(suspects.select("line_id")), "line_id", "left_semi")
+    posted = described.join(suspects, "line_id").withColumn("position", F.explode("positions"))
+    entry = F.struct("place", "position", *_TRAITS, F.expr("get(prefix, position - 1) AS previous"))
+    return posted.select(F.expr("prefix[position] AS token"), entry.alias("entry"))
 
 
 def _matched(meetings: DataFrame, lines: DataFrame, least: Fraction) -> DataFrame:
-    """The places of the entries that pass the positional filter and are similar to the other line."""
-    top, bottom = least.numerator, least.denominator
-
-    def enough(common: str, one: str, other: str) -> str:
-        return f"({common}) * {bottom + top}L >= ({one} + {other}) * {top}L"
-
-    sides = meetings.selectExpr(
-        "entry.place AS later",
-        "other.place AS earlier",
-        "entry.size AS size",
-        "other.size AS other_size",
-        "least(entry.size - entry.position, other.size - other.position) - 1 AS after",
-    )
-    pairs = sides.groupBy("later", "earlier", "size", "other_size").agg(
-        F.count("*").alias("in_prefixes"), F.min("after").alias("after")
-    )
-    # Further common words stand after the last common one, and after the end of one of the prefixes.
-    after_prefix = f"(greatest(size, other_size) * {top}L - 1) div {bottom}"
-    pairs = pairs.where(enough(f"in_prefixes + least(after, {after_prefix})", "size", "other_size"))
-    pairs = skew_join(pairs.select("later", "earlier"), lines.selectExpr("place AS later", "line"), "later")
-    pairs = skew_join(pairs, lines.selectExpr("place AS earlier", "line AS other_line"), "earlier")
-    both = F.struct(_words("line").alias("own"), _words("other_line").alias("other"))
-    sets = pairs.select("later", F.inline(F.array(both)))
-    similar = sets.where(enough("size(array_intersect(own, other))", "size(own)", "size(other)"))
-    return similar.selectExpr("later AS place").distinct()
+    """The places of the entries that are truly similar to the other line."""
+
+    @F.arrow_udf("boolean")
+    def are_similar(own: pa.Array, others: pa.Array) -> pa.Array:
+        return line_sets.are_similar(own, others, least)
+
+    pairs = meetings.selectExpr("entry.place", "other.place AS earlier").distinct()
+    # The earlier line joins last, when its many partners are heavy enough to be seen as skew and split.
+    pairs = skew_join(skew_join(pairs, lines, "place"), lines.toDF("earlier", "other_line"), "earlier")
+    return pairs.where(are_similar("line", "other_line")).select("place").distinct()
 
 
 def _later_matches(docs: DataFrame, least: Fraction) -> DataFrame:
     """The ``place`` of each line that is similar to an earlier one."""
-    sets = store(_token_sets(_lines(docs)))
-    repeated = store(sets.groupBy("digest.low").count().where("count > 1").select("low"))
-    alike = skew_join(sets.select("line_id", "place", "digest.*"), broadcast_if_small(repeated), "low", "left_semi")
+    summaries = store(_summaries(docs, least))
+    repeated = broadcast_if_small(store(summaries.groupBy("low").count().where("count > 1").select("low")))
+    alike = skew_join(summaries.select("line_id", "place", "low", "high"), repeated, "low", "left_semi")
     firsts = alike.groupBy("low", "high").agg(F.min(F.struct("place", "line_id")).alias("first"))
     copies = skew_join(alike, firsts, ["low", "high"]).where("line_id != first.line_id")
     copies = store(copies.selectExpr("line_id", "place", "place > first.place AS is_later"))
-    originals = sets.join(broadcast_if_small(copies.select("line_id")), "line_id", "left_anti")
+    originals = summaries.join(broadcast_if_small(copies.select("line_id")), "line_id", "left_anti")
 
-    postings = store(_suspect_postings(store(_prefixes(originals, least)), least))
-    places = store(postings.select("entry.place").distinct())
-    lines = store(_lines(docs).join(broadcast_if_small(places), "place", "left_semi"))
+    postings = store(_suspect_postings(originals, least))
+    places = broadcast_if_small(store(postings.select("entry.place").distinct()))
+    lines = store(_per_line(docs, F.split("text", "\n")).join(places, "place", "left_semi"))
 
-    # One earlier match is enough. The earliest line of a list settles a whole group of near copies,
-    # and only the lines that it does not match have to search the rest of their lists.
+    # One earlier match is enough. The earliest lines of a list settle a whole group of near copies,
+    # and only the lines that they do not match have to search the rest of their lists.
     plausible = _could_match("entry", "other", least) & F.expr("other.place < entry.place")
-    leaders = postings.groupBy("token").agg(F.min("entry").alias("other"))
+    leaders = first_n_per_group(postings, ["token"], ["entry.place"], _LEADERS).selectExpr("token", "entry AS other")
     followers = store(_matched(skew_join(postings, leaders, "token").where(plausible), lines, least))
-    searching = skew_join(postings.select("*", "entry.place"), followers, "place", "left_anti")
-    others = _matched(meet_in_tiles(store(searching.drop("place")), postings, plausible), lines, least)
+    searching = skew_join(postings.select("*", "entry.place"), broadcast_if_small(followers), "place", "left_anti")
+    not_met_before = F.expr("(entry.previous = other.previous) IS NOT TRUE")
+    others = _matched(meet_in_tiles(searching, postings, plausible & not_met_before), lines, least)
     return copies.where("is_later").select("place").union(followers).union(others)
 
 

@@ -12,7 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklore.llm.execution import broadcast_if_small, store, text_or_empty, unused_name
+from tracklore.llm.execution import broadcast_if_small, store, text_or_empty
+from tracklore.operators.cleaning import unused_name
 from tracklore.operators.joins import skew_join
 
 _BISECTIONS = 50

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklore.functions.text import as_column, sql_name
-from tracklore.llm.execution import shuffle_partitions, unused_name
+from tracklore.llm.execution import shuffle_partitions
+from tracklore.operators.cleaning import unused_name
 
 _FRACTION_BITS = 52
 

@@ -6,9 +6,7 @@ only its misses reach the tokenizer. No pre-token is ever shuffled to meet its l
 """
 
 import json
-import math
-from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -17,14 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tracklore.llm.execution import MEGABYTE, per_text, text_or_empty
+from tracklore.llm.execution import MEGABYTE, per_text, summarise_texts
 from tracklore.llm.kernels.arrays import HashTable, reduce_groups
 from tracklore.llm.kernels.pretokens import pretokens
-from tracklore.llm.kernels.texts import chunks, hash_strings
+from tracklore.llm.kernels.texts import hash_strings
 
 _CHUNK_BYTES = 4 * MEGABYTE
 _SUMMARY = pa.schema([("piece", pa.large_string()), ("count", pa.int64())])
-_SUMMARIES_PER_MERGE = 8
 # Longer pieces are left to the second tier, which bounds the bytes of a summary.
 _LONGEST_FREQUENT_PIECE = 64
 
@@ -50,27 +47,15 @@ def _merge_summaries(first: pa.Table, second: pa.Table, size: int) -> pa.Table:
 
 
 def _frequent_pieces(docs: DataFrame, special_strings: list[str], size: int) -> pa.Array:
-    """About the ``size`` commonest pre-tokens. Each task sums up all its texts; the summaries merge in a tree."""
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary = _SUMMARY.empty_table()
-        for batch in batches:
-            for texts in chunks(batch["text"], _CHUNK_BYTES):
-                pieces, counts = pretokens(texts, special_strings)[0].tokens.value_counts().flatten()
-                short = pc.binary_length(pieces).to_numpy() <= _LONGEST_FREQUENT_PIECE
-                summary = _merge_summaries(summary, pa.table([pieces, counts], schema=_SUMMARY).filter(short), size)
-        for part in summary.to_batches():
-            yield pa.record_batch({"summary": [part.serialize().to_pybytes()]})
-
-    def read(row) -> pa.Table:
-        return pa.table(pa.ipc.read_record_batch(pa.py_buffer(row.summary), _SUMMARY))
-
-    def merge(first: pa.Table, second: pa.Table) -> pa.Table:
-        return _merge_summaries(first, second, size)
-
-    summaries = docs.select(text_or_empty().alias("text")).mapInArrow(summarise, "summary binary").rdd.map(read)
-    depth = max(2, math.ceil(math.log(summaries.getNumPartitions() + 1, _SUMMARIES_PER_MERGE)))
-    return summaries.treeAggregate(_SUMMARY.empty_table(), merge, merge, depth)["piece"].combine_chunks()
+    """About the ``size`` commonest pre-tokens of all the texts."""
+
+    def count(texts: pa.Array) -> pa.Table:
+        pieces, counts = pretokens(texts, special_strings)[0].tokens.value_counts().flatten()
+        short = pc.less_equal(pc.binary_length(pieces), _LONGEST_FREQUENT_PIECE)
+        return pa.table([pieces, counts], schema=_SUMMARY).filter(short)
+
+    summary = summarise_texts(docs, count, partial(_merge_summaries, size=size), _SUMMARY.empty_table(), _CHUNK_BYTES)
+    return summary["piece"].combine_chunks()
 
 
 def _encoded_lengths(tokenizer: Tokenizer, pieces: pa.Array) -> list[int]:

@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklore.llm.execution import MEGABYTE, per_text, store, text_or_empty, unused_name
+from tracklore.llm.execution import MEGABYTE, per_text, store, text_or_empty
 from tracklore.llm.kernels.arrays import expand, offsets_of, reduce_groups, runs
 from tracklore.llm.kernels.embeddings import UNKNOWN, Embeddings, Spellings
 from tracklore.llm.kernels.recurrent import Adam, Pass, Weights, initial_weights, sigmoid
 from tracklore.llm.kernels.texts import bare_words
+from tracklore.operators.cleaning import unused_name
 from tracklore.operators.literals import small_table
 
 THRESHOLD = 0.5
