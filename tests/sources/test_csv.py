@@ -136,7 +136,7 @@ def test_a_scan_counts_records_through_split_files_in_name_order(spark, settings
     settings({"spark.sql.files.maxPartitionBytes": "500"})
     (tmp_path / "B.csv").write_text("n,text\n" + "".join(f'{n},"two\nlines"\n' for n in range(200)))
     (tmp_path / "a.csv").write_text("n,text\n")
-    (tmp_path / "c.csv").write_text(",n,text\n" + "".join(f"0,{n},x\n" for n in range(200, 300)))
+    (tmp_path / "c.csv").write_text(",n,text\n" + "".join(f"0,{n},x\n" for n in range(200, 300)) + "\n")
     scanned = scan_csv(spark, str(tmp_path), StructType.fromDDL("n bigint"), position="place")
     assert sorted(scanned.collect()) == [(n, n) for n in range(300)]
 

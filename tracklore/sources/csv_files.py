@@ -58,9 +58,10 @@ def scan_csv(
 ) -> DataFrame:
     """Read files that share one header: the schema's columns, or else all with inferred types.
 
-    ``position`` names a leading column that counts the records from 0, file after file by name.
-    Large files are split over tasks even if fields hold line breaks. Headers that differ, a file
-    that cannot be read, a malformed record and a value unfit for its type are errors.
+    ``position`` names a leading column that counts the records from 0, file after file by name; a
+    blank line is counted but gives no row. Large files are split over tasks even if fields hold line
+    breaks. Headers that differ, a file that cannot be read, a malformed record and a value unfit for
+    its type are errors.
 
     Spark's own inference knows a single null marker, so one ``NA`` would turn a numeric column into text.
     """
@@ -69,7 +70,8 @@ def scan_csv(
     files = headers.selectExpr("file_name", "record_count", f"size({split_fields('header')}) AS field_count")
     files = SortedSlices(files, ["file_name"], weight=F.col("record_count")).with_weight_before("records_before")
     malformed = "raise_error(concat('Record ', record_no, ' of ', file_name, ' does not fit its header'))"
-    rows = skew_join(records, files, "file_name").selectExpr("*", field_values("text", null_markers))
+    rows = skew_join(records.where("text != ''"), files, "file_name")
+    rows = rows.selectExpr("*", field_values("text", null_markers))
     rows = rows.where(f"if(unclosed OR size(fields) != field_count, {malformed}, true)")
     leading = [f"records_before + record_no - 1 AS {sql_name(position)}"] if position else []
     # Fields are counted from the end, which skips an index column that only some files have.
