@@ -4,7 +4,7 @@ from functools import cached_property
 
 import numpy as np
 
-from tracklore.llm.kernels.arrays import octets, offsets_of
+from tracklore.llm.kernels.arrays import octets, offsets_of, runs
 
 # Row b lists the positions of the set bits of byte b.
 _SET_BITS = np.argsort(1 - (np.arange(256)[:, None] >> np.arange(8) & 1), axis=1, kind="stable").astype(np.uint8)
@@ -65,16 +65,17 @@ class EliasFano:
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The index of the first number that is not below each target, and whether it equals the target."""
-        buckets, lows = targets >> self._low_bits, targets & (1 << self._low_bits) - 1
-        first, end, equal = self._bucket_start(buckets), self._bucket_start(buckets + 1), np.zeros(len(targets), bool)
-        searching = np.flatnonzero(first < end)
-        left, right, lows = first[searching], end[searching], lows[searching]
-        while len(searching):
-            middle = (left + right) >> 1
-            met = self._low(middle)
-            equal[searching[met == lows]] = True
-            left, right = np.where(met < lows, middle + 1, left), np.where(met < lows, right, middle)
-            first[searching] = left
-            goes_on = np.flatnonzero(left < right)
-            searching, left, right, lows = searching[goes_on], left[goes_on], right[goes_on], lows[goes_on]
-        return first, equal
+        buckets, repeats = runs(targets >> self._low_bits)
+        first, end = self._bucket_start(np.stack([buckets, buckets + 1], axis=1).ravel()).reshape(-1, 2).T
+        # The fullest buckets come first, so those that need one more halving are always at the front.
+        steps = np.repeat(np.frexp(end - first)[1].astype(np.uint8), repeats)
+        order = np.argsort(~steps, kind="stable")
+        first, end = np.repeat(first, repeats), np.repeat(end, repeats)
+        lows = targets & (1 << self._low_bits) - 1
+        below, last, wanted = first[order] - 1, end[order] - 1, lows[order]
+        searching = np.cumsum(np.bincount(steps)[:0:-1]).tolist()
+        for step, count in zip(reversed(range(len(searching))), searching):
+            probes = np.minimum(below[:count] + (1 << step), last[:count])
+            below[:count] += (probes - below[:count]) * (self._low(probes) < wanted[:count])
+        first[order] = below + 1
+        return first, (first < end) & (self._low(first) == lows)

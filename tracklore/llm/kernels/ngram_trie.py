@@ -103,11 +103,12 @@ class Level(NamedTuple):
 
     def find(self, parents: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """The node of each code under its parent, or ``ABSENT``: a successor search from the parent's base."""
-        parents, repeats = runs(parents)
+        parents, owners = _ranked(parents)
         bases, ends = self.values[self.pointers[parents]], self.pointers[parents + 1]
-        targets, again = runs(np.repeat(bases, repeats) + codes + 1)
-        found, equal = (np.repeat(answer, again) for answer in self.values.successor(targets))
-        return np.where(equal & (found <= np.repeat(ends, repeats)), found - 1, ABSENT)
+        targets, which = np.unique(bases[owners] + codes + 1, return_inverse=True)
+        found, equal = self.values.successor(targets)
+        nodes = np.where(equal, found - 1, ABSENT)[which]
+        return np.where(nodes < ends[owners], nodes, ABSENT)
 
 
 class Smoothing(NamedTuple):

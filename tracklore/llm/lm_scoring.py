@@ -10,17 +10,18 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklore.llm.execution import MEGABYTE, WorkerValue, shuffle_partitions, store, text_or_empty
-from tracklore.llm.kernels.arrays import HashTable, mix, offsets_of, reduce_groups
+from tracklore.llm.kernels.arrays import HashTable, mix, offsets_of, reduce_groups, runs
 from tracklore.llm.kernels.ngram_trie import CODES, COSTS_PER_DECADE, NgramTrie, Smoothing, Trigrams, cost_of
 from tracklore.llm.kernels.packing import pack, unpack
 from tracklore.llm.kernels.texts import chunks, hash_strings, spaced_words
@@ -28,6 +29,7 @@ from tracklore.storage.files import Location
 from tracklore.storage.scratch import scratch_folder
 
 _CHUNK_BYTES = 6 * MEGABYTE
+_QUESTION_BYTES = 3 * MEGABYTE
 _END = np.uint64(0)
 # The message that carries a chunk's ids and own sums past the shards.
 _HEADER = -1
@@ -68,11 +70,16 @@ class Vocabulary:
         self._roots = np.maximum(-(-self._counts // root_tokens), 1).astype(np.uint64)
         rare_types = types - len(words) + 1
         self._probabilities = (np.append(counts, (tokens - counts.sum()) / rare_types) + 1) / (tokens + types + 1)
+        self._costs = cost_of(self._probabilities)
 
     def probabilities(self, codes: np.ndarray) -> np.ndarray:
         """Add-one probabilities without context."""
         return self._probabilities[np.minimum(codes, self._size)]
 
+    def costs(self, codes: np.ndarray) -> np.ndarray:
+        """The same, quantised."""
+        return self._costs[np.minimum(codes, self._size)]
+
     def counts(self, tokens: np.ndarray) -> np.ndarray:
         """The training count of each frequent token, and 0 for any other."""
         return self._counts[self._ranks.lookup(tokens)]
@@ -104,7 +111,8 @@ def _count_words(texts: DataFrame, layout: Layout) -> Vocabulary:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch["text"], 2 * _CHUNK_BYTES):
-                yield pa.record_batch(pa.array(_tokens(chunk)[0].view(np.int64)).value_counts().flatten(), ["word", "n"])
+                tokens, _ = _tokens(chunk)
+                yield pa.record_batch(pc.value_counts(tokens.view(np.int64)).flatten(), ["word", "n"])
 
     counts = store(texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     # n tokens allow fewer than sqrt(2n) different counts.
@@ -168,7 +176,8 @@ def train_ngram_model(
 def _open_trie(name: str) -> NgramTrie:
     """Map a shard into memory where its file system is mounted; from any other store, fetch that one file."""
     system, path = fs.FileSystem.from_uri(name)
-    return NgramTrie.read(pa.memory_map(path) if isinstance(system, fs.LocalFileSystem) else system.open_input_file(path))
+    is_mounted = isinstance(system, fs.LocalFileSystem)
+    return NgramTrie.read(pa.memory_map(path) if is_mounted else system.open_input_file(path))
 
 
 def _questions(model: NgramModel, ids: pa.Array, texts: pa.Array) -> list[tuple[int, bytes]]:
@@ -181,15 +190,27 @@ def _questions(model: NgramModel, ids: pa.Array, texts: pa.Array) -> list[tuple[
     return [(_HEADER, header), *((shard, pack(*part)) for shard, part in asked.by_shard(len(model.files)))]
 
 
-def _answer(trie: NgramTrie, vocabulary: Vocabulary, question: bytes) -> bytes:
-    """Per text: its costs in this shard, and its sums over the rare words, each of which is a root once."""
-    asked = Trigrams(*unpack(question))
-    costs, counts = trie.query(asked, cost_of(vocabulary.probabilities(asked.words)))
-    counts[asked.roots % 2 == 1] = 0
-    known, log_counts = (np.repeat(values, asked.sizes) for values in (counts > 0, np.log10(counts + 1)))
-    texts = np.flatnonzero(np.bincount(asked.tags))
-    costs, known, log_counts = (np.bincount(asked.tags, values)[texts] for values in (costs, known, log_counts))
-    return pack(texts, costs.astype(np.int64), known.astype(np.int64), log_counts.view(np.int64))
+def _sums_by_text(texts: np.ndarray, costs: np.ndarray, counts: np.ndarray) -> bytes:
+    present, known = np.flatnonzero(np.bincount(texts)), np.flatnonzero(counts)
+    known_words = np.bincount(texts[known], minlength=present[-1] + 1)
+    log_counts = np.bincount(texts[known], np.log10(counts[known] + 1), len(known_words)).astype(float)
+    sums = np.bincount(texts, costs).astype(np.int64), known_words, log_counts.view(np.int64)
+    return pack(present, *(column[present] for column in sums))
+
+
+def _answers(trie: NgramTrie, vocabulary: Vocabulary, questions: pa.Array) -> Iterator[bytes]:
+    """Per question and text: its costs in this shard, and its sums over the rare words, each a root once.
+
+    Questions are searched many at a time, since they repeat each other's n-grams.
+    """
+    _, group_sizes = runs(np.cumsum(pc.binary_length(questions)) // _QUESTION_BYTES)
+    for start, end in pairwise(offsets_of(group_sizes)):
+        parts = [Trigrams(*unpack(question)) for question in questions[start:end].to_pylist()]
+        asked = Trigrams(*map(np.concatenate, zip(*parts)))
+        costs, counts = trie.query(asked, vocabulary.costs(asked.words))
+        counts = np.repeat(np.where(asked.roots % 2, 0, counts), asked.sizes)
+        for first, last in pairwise(offsets_of([len(part.tags) for part in parts])):
+            yield _sums_by_text(asked.tags[first:last], costs[first:last], counts[first:last])
 
 
 def _add_up(messages: pa.Table) -> pa.Table:
@@ -238,11 +259,12 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, open_trie = shared.get(), cache(_open_trie)
         for batch in batches:
-            answers = [
-                message if shard == _HEADER else _answer(open_trie(current.files[shard]), current.vocabulary, message)
-                for shard, message in zip(batch["shard"].to_pylist(), batch["message"].to_pylist())
-            ]
-            yield batch.drop_columns("message").append_column("message", pa.array(answers, pa.binary()))
+            is_header = pc.equal(batch["shard"], _HEADER)
+            yield batch.filter(is_header)
+            if len(asked := batch.filter(pc.invert(is_header))):
+                trie = open_trie(current.files[asked["shard"][0].as_py()])
+                answers = pa.array(_answers(trie, current.vocabulary, asked["message"]), asked["message"].type)
+                yield asked.drop_columns("message").append_column(batch.field("message"), answers)
 
     # Sorted rows make a repeated task cut the very same chunks, whatever order its input arrives in.
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
