@@ -92,4 +92,4 @@ def test_scenes_count_every_tie_and_have_a_high_modularity(spark, tables):
     inside = sum(weight for (one, other), weight in weights.items() if scenes.scene_id[one] == scenes.scene_id[other])
     assert (scenes.ties.sum(), scenes.scene_ties.sum()) == (weights.total(), inside)
     expected_inside = ((scenes.groupby("scene_id").ties.sum() / weights.total()) ** 2).sum()
-    assert inside / weights.total() - expected_inside > 0.75
+    assert inside / weights.total() - expected_inside > 0.85
