@@ -22,6 +22,7 @@ MEGABYTE = 2**20
 # As a hash table, this many numbers take some tens of megabytes.
 _BROADCAST_NUMBERS = 2_000_000
 _SUMMARIES_PER_MERGE = 4
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -46,7 +47,13 @@ def text_or_empty() -> Column:
 def per_text(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str, chunk_bytes: int
 ) -> Column:
-    """A column computed from ``text``, null read as empty, in chunks that bound a worker's memory."""
+    """A column computed from ``text``, null read as empty, in chunks that bound a worker's memory.
+
+    Spark's default Arrow batches are meant for short rows, and both the JVM and the worker hold copies
+    of them. So unless the session has chosen a batch size, this gives it a small one.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 8 * MEGABYTE)
     shared = WorkerValue(spark, compute)
 
     def from_text(texts: pa.Array) -> pa.Array:
