@@ -12,7 +12,18 @@ from tracklore.llm.kernels.texts import hash_runs, hash_strings, spaced_words
 SKETCH_BITS = 8
 BITMAP_WORDS = 32
 SIGNATURE_TYPE = "n_shingles long, digest struct<low: long, high: long>, signature array<long>"
-PROFILE_TYPE = "shingles array<long>, size long, sketch array<long>, bitmap array<long>"
+
+
+def profile_type(coordinates: int) -> str:
+    """Sketch and bitmap are structs: in a join's inner loop, Spark reads fields far faster than array elements."""
+    widths = coordinates * SKETCH_BITS // 64, BITMAP_WORDS
+    sketch, bitmap = (", ".join(f"w{word}: long" for word in range(words)) for words in widths)
+    return f"shingles array<long>, size long, sketch struct<{sketch}>, bitmap struct<{bitmap}>"
+
+
+def _fields(matrix: np.ndarray) -> pa.StructArray:
+    words = matrix.reshape(len(matrix), -1).view(np.int64).T
+    return pa.StructArray.from_arrays(list(words), [f"w{word}" for word in range(len(words))])
 
 
 def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
@@ -68,5 +79,5 @@ def profiles(texts: pa.Array, width: int, coordinates: int) -> pa.StructArray:
     flipped = np.zeros(len(texts) * bits, np.uint8)
     np.bitwise_xor.at(flipped, places, np.uint8(1))
     bitmaps = np.packbits(flipped).view(np.uint64).reshape(len(texts), -1)
-    columns = [_lists(shingles, offsets), sizes, _rows(np.stack(planes, axis=2)), _rows(bitmaps)]
+    columns = [_lists(shingles, offsets), sizes, _fields(np.stack(planes, axis=2)), _fields(bitmaps)]
     return pa.StructArray.from_arrays(columns, ["shingles", "size", "sketch", "bitmap"])

@@ -67,7 +67,7 @@ class Similarity:
         differences = []
         for first in range(0, self.coordinates // 64 * minhash.SKETCH_BITS, minhash.SKETCH_BITS):
             planes = range(first, first + minhash.SKETCH_BITS)
-            differences.append(" | ".join(f"({one}.sketch[{plane}] ^ {other}.sketch[{plane}])" for plane in planes))
+            differences.append(" | ".join(f"({one}.sketch.w{plane} ^ {other}.sketch.w{plane})" for plane in planes))
         unequal = " + ".join(f"bit_count({bits})" for bits in differences)
         return F.expr(f"{self.coordinates} - ({unequal}) >= {self.least_collisions}")
 
@@ -126,7 +126,7 @@ def _remaining_meetings(postings: DataFrame, profiles: DataFrame, similarity: Si
     described = lists.join(profiles.drop("shingles"), "doc_id").select("*", F.inline("own"))
     entry = F.struct("doc_id", "label", "settled", "size", "sketch", "bitmap", F.col("own.token").alias("tokens"))
     postings = store(described.select("token", entry.alias("entry")))
-    flipped = " + ".join(f"bit_count(entry.bitmap[{at}] ^ other.bitmap[{at}])" for at in range(minhash.BITMAP_WORDS))
+    flipped = " + ".join(f"bit_count(entry.bitmap.w{at} ^ other.bitmap.w{at})" for at in range(minhash.BITMAP_WORDS))
     candidate = (
         F.expr("entry.label != other.label AND (other.settled OR entry.doc_id > other.doc_id)")
         & similarity.collide("entry", "other")
@@ -146,7 +146,7 @@ def _spanning_links(prefixes: DataFrame, profiles: DataFrame, similarity: Simila
     while True:
         leaders = store(postings.where("NOT settled").groupBy("token").agg(F.max("entry").alias("other")))
         # A leader has met its whole list after this pass, and leaves it.
-        followers = skew_join(postings, broadcast_if_small(leaders), "token").where("entry != other")
+        followers = skew_join(postings, leaders, "token").where("entry != other")
         links.append(store(_confirmed(followers.where("entry.label != other.label"), profiles, similarity)))
         postings = store(_open_lists(followers, links[-1]))
         before, comparisons = comparisons, postings.where("NOT settled").agg(F.sum("size")).first()[0] or 0
@@ -181,7 +181,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     prefixes = store(_prefixes(originals, similarity.least_collisions))
     hopeful = docs.select("doc_id", "text").join(broadcast_if_small(prefixes.select("doc_id")), "doc_id", "left_semi")
-    profiles = described(hopeful, minhash.profiles, minhash.PROFILE_TYPE)
+    profiles = described(hopeful, minhash.profiles, minhash.profile_type(similarity.coordinates))
     links = _spanning_links(prefixes, profiles, similarity).union(copies.select("doc_id", "first"))
 
     labelled = skew_join(signed.select("doc_id", "n_shingles"), _components(links), "doc_id", "left")
