@@ -13,6 +13,8 @@ BITMAP = ("bits_0", "bits_1", "bits_2")
 SUMMARIES_TYPE = (
     f"array<struct<low: long, high: long, size: long, {': long, '.join(BITMAP)}: long, prefix: array<long>>>"
 )
+POSTING = ["token", "position", "line_id", "size", *BITMAP]
+BUCKETS_TYPE = f"bucket long, postings array<struct<{': long, '.join(POSTING)}: long>>"
 
 # Words are counted in hashed slots. Any fixed order of the words keeps a prefix join exact.
 _SLOT_BITS = 21
@@ -70,6 +72,44 @@ def summaries(texts: pa.Array, classes: np.ndarray, least: Fraction) -> pa.ListA
     return pa.ListArray.from_arrays(lines.offsets, pa.concat_arrays(parts))
 
 
+def bucketed_postings(lines: pa.RecordBatch, buckets: int, below: int) -> pa.RecordBatch:
+    """The lines' prefix tokens ``below`` a bound, as one list of postings for each bucket of tokens."""
+    tokens = lines["prefix"].flatten().to_numpy()
+    owners, positions = expand(pc.list_value_length(lines["prefix"]).to_numpy())
+    posted = np.flatnonzero(tokens < below)
+    homes = (tokens[posted] % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(homes, kind="stable")
+    posted, (homes, counts) = posted[order], runs(homes[order])
+    traits = lines.select(POSTING[2:]).take(owners[posted])
+    postings = pa.StructArray.from_arrays([tokens[posted], positions[posted], *traits.columns], POSTING)
+    lists = pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), postings)
+    return pa.record_batch({"bucket": homes.astype(np.int64), "postings": lists})
+
+
+def partnered_postings(bucket: pa.Table, least: Fraction) -> pa.Table:
+    """The postings for which another in their list passes the length, positional and bitmap filters."""
+    top, bottom = least.as_integer_ratio()
+    columns = [column.to_numpy() for column in pc.list_flatten(bucket["postings"]).flatten()]
+    tokens, _, _, sizes, *_ = columns
+    order = np.lexsort((sizes.astype(np.min_scalar_type(sizes.max())), tokens))
+    tokens, positions, lines, sizes, *bitmap = (column[order] for column in columns)
+    # Were this their first common word, a partner could be at most this long.
+    longest = (sizes - positions) * (bottom + top) // top - sizes
+
+    partnered, shorter, distance = np.zeros(len(tokens), bool), np.arange(len(tokens) - 1), 1
+    while len(shorter):
+        longer = shorter + distance
+        shorter = shorter[(tokens[longer] == tokens[shorter]) & (sizes[longer] <= longest[shorter])]
+        one = shorter[sizes[shorter] <= longest[shorter + distance]]
+        other = one + distance
+        flipped = sum(np.bitwise_count((part[one] ^ part[other]).view(np.uint64)).astype(int) for part in bitmap)
+        close = flipped * (bottom + top) <= (sizes[one] + sizes[other]) * (bottom - top)
+        partnered[one[close]] = partnered[other[close]] = True
+        distance += 1
+        shorter = shorter[: np.searchsorted(shorter, len(tokens) - distance)]
+    return pa.table({"line_id": lines[partnered], "position": positions[partnered].astype(np.int32)})
+
+
 def are_similar(lines: pa.Array, others: pa.Array, least: Fraction) -> pa.Array:
     """Whether the words of each line and of its partner have a Jaccard similarity of ``least`` or more."""
     own, other = ((set(line.encode().split()) for line in pc.utf8_lower(side).to_pylist()) for side in (lines, others))

@@ -5,10 +5,15 @@ first few words, the prefix, so only lines in the same prefix list meet. Filters
 bitmap of the words and on positions set most meetings aside, and the Jaccard similarity of the
 rest is computed on the words themselves. No filter can lose a match.
 
-Splitting and ranking the words runs on Arrow batches, at a third of the cost of Spark's interpreted
-array functions. All joins and filters are Spark's own.
+1. Lines with the same words collapse into their first.
+2. Lists that are provably short are screened bucket by bucket, which leaves few postings.
+3. These and all long lists meet their earliest few lines, and what is still unmatched meets the
+   rest in tiles.
+
+The work per word runs on Arrow batches, at under half the cost of Spark's interpreted array functions.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 from operator import add
@@ -17,7 +22,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklore.llm.execution import MEGABYTE, broadcast_if_small, per_text, store, summarise_texts, text_or_empty
+from tracklore.llm.execution import (
+    MEGABYTE,
+    broadcast_if_small,
+    per_text,
+    shuffle_partitions,
+    store,
+    summarise_texts,
+    text_or_empty,
+)
 from tracklore.llm.kernels import line_sets
 from tracklore.llm.postings import meet_in_tiles
 from tracklore.operators.cleaning import unused_name
@@ -27,6 +40,7 @@ from tracklore.operators.ordering import first_n_per_group
 _CHUNK_BYTES = 8 * MEGABYTE
 # The list of a word with fewer occurrences than this is short enough for one task.
 _SHORT_LIST = 2**14
+_POSTINGS_PER_BUCKET = 100_000
 _LEADERS = 3
 _TRAITS = ("size", *line_sets.BITMAP)
 
@@ -51,31 +65,36 @@ def _summaries(docs: DataFrame, least: Fraction) -> DataFrame:
     return lines.where("line.size > 0").select(F.monotonically_increasing_id().alias("line_id"), "place", "line.*")
 
 
-def _could_match(one: str, other: str, least: Fraction) -> Column:
-    """The bitmap, length and positional filters, for two postings of these names.
+def _could_match(least: Fraction) -> Column:
+    """The bitmap and positional filters for an ``entry`` and an ``other``; the latter implies the length filter.
 
-    The last takes the token to be the first that the lines share, so it holds for a matching pair there.
+    It takes the token to be the first that the lines share, so it holds for a matching pair there.
     """
     top, bottom = least.as_integer_ratio()
-    flipped = " + ".join(f"bit_count({one}.{part} ^ {other}.{part})" for part in line_sets.BITMAP)
-    from_here = f"least({one}.size - {one}.position, {other}.size - {other}.position)"
+    flipped = " + ".join(f"bit_count(entry.{part} ^ other.{part})" for part in line_sets.BITMAP)
+    from_here = "least(entry.size - entry.position, other.size - other.position)"
     return F.expr(
-        f"""({flipped}) * {bottom + top}L <= ({one}.size + {other}.size) * {bottom - top}L
-            AND {one}.size * {bottom}L >= {other}.size * {top}L AND {other}.size * {bottom}L >= {one}.size * {top}L
-            AND {from_here} * {bottom + top}L >= ({one}.size + {other}.size) * {top}L"""
+        f"""({flipped}) * {bottom + top}L <= (entry.size + other.size) * {bottom - top}L
+            AND {from_here} * {bottom + top}L >= (entry.size + other.size) * {top}L"""
     )
 
 
 def _suspect_postings(summaries: DataFrame, least: Fraction) -> DataFrame:
     """The prefix postings, without those in short lists where no other line could match."""
-    # Without nulls the join's inner loop needs no checks, and its two sides share one shuffle.
-    filled = [f"nvl({name}, 0) AS {name}" for name in ("line_id", "token", *_TRAITS)]
-    postings = summaries.select("*", F.posexplode("prefix").alias("position", "token")).selectExpr("position", *filled)
-    in_short_list = F.col("token") < line_sets.first_token_from(_SHORT_LIST)
-    short = postings.where(in_short_list)
-    partnered = F.expr("a.token = b.token") & _could_match("a", "b", least) & F.expr("a.line_id != b.line_id")
-    screened = short.alias("a").join(short.alias("b").hint("merge"), partnered, "left_semi")
-    suspects = screened.union(postings.where(~in_short_list)).groupBy("line_id")
+    first_common = line_sets.first_token_from(_SHORT_LIST)
+    postings = summaries.agg(F.sum(F.col("size") * float(1 - least) + 1)).first()[0] or 0
+    buckets = max(int(postings // _POSTINGS_PER_BUCKET), 4 * shuffle_partitions(summaries.sparkSession))
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (line_sets.bucketed_postings(batch, buckets, first_common) for batch in batches)
+
+    def screen(bucket: pa.Table) -> pa.Table:
+        return line_sets.partnered_postings(bucket, least)
+
+    short_lists = summaries.select("line_id", *_TRAITS, "prefix").mapInArrow(post, line_sets.BUCKETS_TYPE)
+    screened = short_lists.groupBy("bucket").applyInArrow(screen, "line_id long, position int")
+    long_lists = summaries.select("line_id", F.posexplode("prefix")).where(F.col("col") >= first_common)
+    suspects = screened.union(long_lists.drop("col")).groupBy("line_id")
     suspects = store(suspects.agg(F.collect_list("position").alias("positions")))
     described = summaries.join(broadcast_if_small(suspects.select("line_id")), "line_id", "left_semi")
     posted = described.join(suspects, "line_id").withColumn("position", F.explode("positions"))
@@ -112,7 +131,7 @@ def _later_matches(docs: DataFrame, least: Fraction) -> DataFrame:
 
     # One earlier match is enough. The earliest lines of a list settle a whole group of near copies,
     # and only the lines that they do not match have to search the rest of their lists.
-    plausible = _could_match("entry", "other", least) & F.expr("other.place < entry.place")
+    plausible = _could_match(least) & F.expr("other.place < entry.place")
     leaders = first_n_per_group(postings, ["token"], ["entry.place"], _LEADERS).selectExpr("token", "entry AS other")
     followers = store(_matched(skew_join(postings, leaders, "token").where(plausible), lines, least))
     searching = skew_join(postings.select("*", "entry.place"), broadcast_if_small(followers), "place", "left_anti")
