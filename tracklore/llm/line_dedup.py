@@ -132,11 +132,13 @@ def _later_matches(docs: DataFrame, least: Fraction) -> DataFrame:
     # One earlier match is enough. The earliest lines of a list settle a whole group of near copies,
     # and only the lines that they do not match have to search the rest of their lists.
     plausible = _could_match(least) & F.expr("other.place < entry.place")
-    leaders = first_n_per_group(postings, ["token"], ["entry.place"], _LEADERS).selectExpr("token", "entry AS other")
+    leaders = store(first_n_per_group(postings.toDF("token", "other"), ["token"], ["other.place"], _LEADERS, "nth"))
     followers = store(_matched(skew_join(postings, leaders, "token").where(plausible), lines, least))
-    searching = skew_join(postings.select("*", "entry.place"), broadcast_if_small(followers), "place", "left_anti")
+    last_leaders = broadcast_if_small(leaders.where(f"nth = {_LEADERS}").selectExpr("token", "other.place AS cut"))
+    rest = store(skew_join(postings, last_leaders, "token").where("entry.place > cut").drop("cut"))
+    searching = skew_join(rest.select("*", "entry.place"), broadcast_if_small(followers), "place", "left_anti")
     not_met_before = F.expr("(entry.previous = other.previous) IS NOT TRUE")
-    others = _matched(meet_in_tiles(searching, postings, plausible & not_met_before), lines, least)
+    others = _matched(meet_in_tiles(searching, rest, plausible & not_met_before), lines, least)
     return copies.where("is_later").select("place").union(followers).union(others)
 
 
@@ -168,9 +170,10 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
 
     lines = F.split(text_or_empty(), "\n")
+    line_feeds = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
     results = {
         "text": F.when(F.isnull(removed), F.col("text")).otherwise(F.transform(F.array(lines), without_removed)[0]),
-        "n_lines": F.when(text_or_empty() == "", 0).otherwise(F.size(lines)),
+        "n_lines": F.when(text_or_empty() == "", 0).otherwise(line_feeds + 1),
         "removed_lines": F.coalesce(removed, F.array().cast("array<int>")),
     }
     return marked.withColumns(results).drop(document, removed)
