@@ -1,12 +1,13 @@
 """Word vectors made of two halves: one for the word itself and one pooled over its characters."""
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from tracklore.llm.kernels.arrays import HashTable, expand, octets, offsets_of
-from tracklore.llm.kernels.texts import LOW_BYTES, as_bytes, hash_strings
+from tracklore.llm.kernels.texts import LOW_BYTES, as_bytes, chunks, hash_strings
 
 # The last row of each table, a zero vector.
 UNKNOWN = HashTable.MISSING
@@ -15,6 +16,7 @@ _GRAM_BYTES = 5
 # The most words, and the most character n-grams, that get a vector.
 _TABLE_ROWS = 2**18
 _CONFIDENCE = 3.0
+_PART_BYTES = 2**18
 
 
 def _character_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -39,9 +41,13 @@ def _evidence(positive: np.ndarray, negative: np.ndarray) -> np.ndarray:
 class _Table:
     """Vectors for the features seen more than once. The first coordinate starts at the feature's evidence."""
 
-    def __init__(self, keys: np.ndarray, positive: np.ndarray, negative: np.ndarray, width: int):
-        keys, which = np.unique(keys, return_inverse=True)
-        positive, negative = (np.bincount(which, counts, len(keys)) for counts in (positive, negative))
+    def __init__(self, parts: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]], width: int):
+        """Each part has keys, and their counts in the positive and in the negative class."""
+        keys, positive, negative = np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)
+        for part in parts:
+            keys, *counts = map(np.concatenate, zip((keys, positive, negative), part))
+            keys, which = np.unique(keys, return_inverse=True)
+            positive, negative = (np.bincount(which, each) for each in counts)
         evidence, total = _evidence(positive, negative), positive + negative
         best = np.lexsort((-total, -evidence))
         best = best[total[best] > 1][:_TABLE_ROWS]
@@ -77,14 +83,19 @@ class Embeddings:
     """
 
     def __init__(self, words: pa.Array, positive: np.ndarray, negative: np.ndarray, width: int):
-        grams, counts = _character_grams(words)
-        self.width = width
-        self._words = _Table(hash_strings(words), positive, negative, width // 2)
-        self._grams = _Table(grams, np.repeat(positive, counts), np.repeat(negative, counts), width // 2)
+        def gram_counts() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+            start = 0
+            for grams, sizes in map(_character_grams, chunks(words, _PART_BYTES)):
+                own, start = slice(start, start + len(sizes)), start + len(sizes)
+                yield grams, np.repeat(positive[own], sizes), np.repeat(negative[own], sizes)
+
+        self._words = _Table([(hash_strings(words), positive, negative)], width // 2)
+        self._grams = _Table(gram_counts(), width // 2)
 
     def spell(self, words: pa.Array) -> Spellings:
-        grams, counts = _character_grams(words)
-        return Spellings(self._words.rows(hash_strings(words)), self._grams.rows(grams), offsets_of(counts))
+        parts = map(_character_grams, [*chunks(words, _PART_BYTES)] or [words])
+        grams, sizes = map(np.concatenate, zip(*[(self._grams.rows(grams), sizes) for grams, sizes in parts]))
+        return Spellings(self._words.rows(hash_strings(words)), grams, offsets_of(sizes))
 
     def vectors(self, spellings: Spellings) -> np.ndarray:
         """Each word's own vector, followed by the mean of its n-grams' vectors."""

@@ -8,6 +8,7 @@ The network is fitted in numpy on a bounded sample of the labelled rows, then br
 reads the corpus once and shuffles nothing.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklore.llm.execution import MEGABYTE, per_text, store, text_or_empty
-from tracklore.llm.kernels.arrays import expand, offsets_of, reduce_groups, runs
+from tracklore.llm.kernels.arrays import expand, offsets_of, reduce_groups
 from tracklore.llm.kernels.embeddings import UNKNOWN, Embeddings, Spellings
 from tracklore.llm.kernels.recurrent import Adam, Pass, Weights, initial_weights, sigmoid
 from tracklore.llm.kernels.texts import bare_words
@@ -73,6 +74,14 @@ class _Windows(NamedTuple):
         places, ends = self.starts[which] + np.arange(_WINDOW)[:, None], self.ends[which]
         return self.tokens[np.minimum(places, ends - 1)], places < ends
 
+    def map(self, judge: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        """A value for every window, from a function of one ``batch``."""
+        values = np.zeros(len(self.starts))
+        for first in range(0, len(values), _WINDOWS_AT_ONCE):
+            which = slice(first, first + _WINDOWS_AT_ONCE)
+            values[which] = judge(*self.batch(which))
+        return values
+
     def worst(self, values: np.ndarray) -> np.ndarray:
         """For each text that has windows, the one with the highest value."""
         counts = np.diff(self.offsets)
@@ -85,12 +94,8 @@ class ToxicityModel:
     weights: Weights
 
     def window_logits(self, windows: _Windows, spellings: Spellings) -> np.ndarray:
-        vectors, logits = self.embeddings.vectors(spellings), np.zeros(len(windows.starts))
-        for first in range(0, len(logits), _WINDOWS_AT_ONCE):
-            batch = slice(first, first + _WINDOWS_AT_ONCE)
-            words, present = windows.batch(batch)
-            logits[batch] = Pass(self.weights, vectors.take(words, 0).mT, present).logits
-        return logits
+        vectors = self.embeddings.vectors(spellings)
+        return windows.map(lambda words, present: Pass(self.weights, vectors.take(words, 0).mT, present).logits)
 
     def score(self, texts: pa.Array) -> pa.Array:
         """The highest probability among each text's windows; 0 for a text without words."""
@@ -100,11 +105,10 @@ class ToxicityModel:
 
 
 def _initial_embeddings(windows: _Windows, toxic: np.ndarray) -> Embeddings:
-    size = len(windows.words)
-    occurrences = np.repeat(np.arange(len(toxic)) * size, np.diff(windows.token_offsets)) + windows.tokens
-    occurrences.sort()
-    texts, words = np.divmod(runs(occurrences)[0], max(size, 1))
-    positive, negative = (np.bincount(words[side], minlength=size) for side in (toxic[texts], ~toxic[texts]))
+    negative, positive = np.zeros((2, len(windows.words)), np.int32)
+    for words, is_toxic in zip(np.split(windows.tokens, windows.token_offsets[1:]), toxic):
+        # An index that is repeated is raised only once.
+        (positive if is_toxic else negative)[words] += 1
     return Embeddings(windows.words, positive, negative, _INPUT_WIDTH)
 
 
@@ -118,6 +122,8 @@ def _loss_gradient(logits: np.ndarray, targets: np.ndarray) -> np.ndarray:
 def fit(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) -> ToxicityModel:
     """Fit the network to labelled texts. Without words from both classes, it calls everything harmless."""
     random, windows = np.random.default_rng(training.seed), _Windows.of(texts)
+    # From here on numpy needs the memory that Arrow would keep for itself.
+    pa.default_memory_pool().release_unused()
     model = ToxicityModel(_initial_embeddings(windows, toxic), initial_weights(_INPUT_WIDTH, _HIDDEN_WIDTH, random))
     toxic = toxic[np.diff(windows.offsets) > 0]
     if toxic.all() or not toxic.any():
@@ -126,8 +132,8 @@ def fit(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) ->
 
     spellings, optimiser = model.embeddings.spell(windows.words), Adam(model.weights)
     targets = np.repeat(np.float32([1, 0]), _TEXTS_PER_CLASS_AND_STEP)
-    evidence = np.append(0, np.cumsum(model.embeddings.vectors(spellings).sum(axis=1, dtype=float)[windows.tokens]))
-    suspicion = evidence[windows.ends] - evidence[windows.starts]
+    evidence = model.embeddings.vectors(spellings).sum(axis=1)
+    suspicion = windows.map(lambda words, present: (evidence[words] * present).sum(axis=0))
     for phase in range(training.phases):
         blamed = windows.worst(model.window_logits(windows, spellings) if phase else suspicion)
         pace = 1 - phase / training.phases
