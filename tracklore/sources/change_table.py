@@ -17,6 +17,8 @@ from tracklore.storage.versions import current_version, publish_version
 _PART = re.compile(r"(?P<last>\d{20})-(?P<tier>\d\d)-(?P<first>\d{20})")
 
 _BUCKET, _BUCKETS = "_bucket", 16_384
+# A longer list of buckets would skip little and is slow to plan. The rows found are the same without it.
+_BUCKETS_WORTH_NAMING = 1_024
 # Small row groups and pages let a lookup skip nearly all of a file that is sorted by bucket.
 _FINE_GRAINED = {"parquet.block.size": 4 * 2**20, "parquet.page.row.count.limit": 1_000}
 
@@ -107,9 +109,11 @@ class ChangeTable:
         return self._rows_of(self._live_parts()).drop(_BUCKET)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows whose ``lookup_by`` values are wanted. Only their buckets are read."""
+        """The stored rows whose ``lookup_by`` values are wanted. For a few, only their buckets are read."""
         buckets = wanted.agg(F.collect_set(self._bucket())).first()[0]
-        near = self._rows_of(self._live_parts()).where(f"{_BUCKET} IN ({', '.join(map(str, buckets or [-1]))})")
+        near = self._rows_of(self._live_parts())
+        if len(buckets) <= _BUCKETS_WORTH_NAMING:
+            near = near.where(f"{_BUCKET} IN ({', '.join(map(str, buckets or [-1]))})")
         return skew_join(near.drop(_BUCKET), wanted.select(*self.lookup_by), self.lookup_by, "left_semi")
 
     def read(self) -> DataFrame:
