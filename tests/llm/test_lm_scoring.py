@@ -74,11 +74,18 @@ def test_split_roots_and_rare_words_keep_exact_counts_and_beat_the_unigrams(spar
     assert max(model.loads) < 2 * np.mean(model.loads) < plain.counts[b"the"]
 
 
+@pytest.mark.parametrize("root_tokens, smoothing", [(3, Smoothing()), (200, Smoothing(0.7, 1.0, 0.5))])
+def test_splitting_words_into_several_roots_changes_no_score(spark, root_tokens, smoothing):
+    texts = ["the unseen the", *(text.replace(" ", " the ", 20) for text in phrases(Writer(3), 200)), "", "the"]
+    layout, plain = Layout(shard_tokens=1000, root_tokens=root_tokens), PlainModel(texts[50:], smoothing)
+    model = train_ngram_model(corpus(spark, texts[50:]), layout=layout, smoothing=smoothing)
+    assert sorted(score_texts(corpus(spark, texts), model).collect()) == [plain.row(*row) for row in enumerate(texts)]
+
+
 def test_odd_rows(spark):
     rows = [(None, "no id"), (1, None), (2, ""), (3, "b a"), (3, "b a"), (3, "c"), (4, "a b c " * 100_000 + "end")]
     docs = with_clashing_columns(corpus(spark, rows))
-    # The plain model has one root for each word, however common.
-    model = train_ngram_model(docs, layout=Layout(root_tokens=10**6))
+    model = train_ngram_model(docs)
     plain = PlainModel([text for _, text in rows], Smoothing())
     found = score_texts(docs, model).orderBy("doc_id", "n_tokens", ascending=[True, False])
     assert found.collect() == [plain.row(*row) for row in rows]

@@ -3,6 +3,7 @@
 import math
 import pickle
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 from typing import Generic, TypeVar
 
@@ -14,7 +15,7 @@ from pyspark.sql.types import DataType, StructType
 
 from tracklore.llm.kernels.texts import chunks
 from tracklore.operators.layout import SHUFFLE_PARTITIONS
-from tracklore.storage.scratch import pin_as_table
+from tracklore.storage.scratch import brief_folder, pin_as_table
 
 T = TypeVar("T")
 
@@ -77,15 +78,30 @@ def summarise_texts(
     return packed.map(lambda row: pickle.loads(row.summary)).treeAggregate(nothing, merge, merge, depth)
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
 def store(df: DataFrame) -> DataFrame:
     """Write the rows to the shared folder, and free the disk that the shuffles before them took."""
-    settings = df.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(df.sparkSession):
         return pin_as_table(df)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+
+
+@contextmanager
+def stored_briefly(df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``store``, for rows that are only read inside the block."""
+    spark = df.sparkSession
+    with brief_folder(spark, "table") as path:
+        with _releasing_shuffles(spark):
+            df.write.mode("append").parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
 
 
 def _leaves(kind: DataType) -> int:

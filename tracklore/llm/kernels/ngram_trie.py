@@ -1,16 +1,17 @@
 """One shard of a trigram model as an Elias-Fano trie.
 
-A trigram is (earlier, root, word): it hangs under its middle word. So a root has both contexts of
-its trigrams below it, and a shard of roots can be smoothed and queried without any other.
+A trigram is (earlier, root, word): it hangs under its middle word, and there under its last one.
 
-    roots -+- bigrams               P(word | root)
-           +- contexts - trigrams   P(word | earlier, root)
+    roots - bigrams - trigrams
 
-Roots are 62-bit keys, and the other two words 32-bit codes. Probabilities and back-off weights are
-stored as one-byte costs.
+A text costs what its words cost without context, plus the costs of all nodes that its trigrams pass.
+A node charges for backing off from it as a context, and refunds what its n-gram saves against backing
+off. The sum is that of the usual back-off search, but no shard needs to know what another has found.
+
+Roots are 62-bit keys, and the other two words 32-bit codes. A cost mostly takes one byte.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -18,15 +19,20 @@ import pyarrow as pa
 
 from tracklore.llm.kernels.arrays import offsets_of, reduce_groups, runs
 from tracklore.llm.kernels.elias_fano import EliasFano
+from tracklore.llm.kernels.vocabulary import CODES, ROOT_KEYS, Vocabulary
 
-ROOT_KEYS, CODES = 2**62, 2**32
 COSTS_PER_DECADE = 20
 ABSENT = -1
 
 
 def cost_of(probabilities: np.ndarray) -> np.ndarray:
     """The negative log10, in twentieths."""
-    return np.rint(-COSTS_PER_DECADE * np.log10(probabilities)).clip(0, 255).astype(np.uint8)
+    return np.rint(-COSTS_PER_DECADE * np.log10(probabilities)).clip(0, 255).astype(np.int64)
+
+
+def shard_of(roots: np.ndarray, shards: int) -> np.ndarray:
+    """Shards are equal ranges of root keys."""
+    return roots // -(-ROOT_KEYS // shards)
 
 
 def _owners(sizes: np.ndarray) -> np.ndarray:
@@ -75,7 +81,7 @@ class Trigrams(NamedTuple):
 
     def by_shard(self, shards: int) -> Iterator[tuple[int, "Trigrams"]]:
         """The parts that fall into equal ranges of root keys."""
-        numbers, counts = runs(self.roots // -(-ROOT_KEYS // shards))
+        numbers, counts = runs(shard_of(self.roots, shards))
         bounds = offsets_of(counts)
         ends = offsets_of(self.sizes)[bounds]
         for part, shard in enumerate(numbers.tolist()):
@@ -83,23 +89,63 @@ class Trigrams(NamedTuple):
             yield shard, Trigrams(self.roots[roots], self.sizes[roots], *(column[rows] for column in self[2:]))
 
 
+class Successors(NamedTuple):
+    """Distinct trigrams in runs of one root, each with the ``totals`` and distinct ``types`` after its context."""
+
+    roots: np.ndarray
+    sizes: np.ndarray
+    earlier: np.ndarray
+    words: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+    types: np.ndarray
+
+
+class Contexts(NamedTuple):
+    """Pairs of codes, with the cost of backing off from each pair."""
+
+    firsts: np.ndarray
+    seconds: np.ndarray
+    costs: np.ndarray
+
+    def select(self, firsts: np.ndarray, seconds: np.ndarray) -> "Contexts":
+        """The given pairs, with zeros for those that are no context."""
+        pairs = np.append(self.firsts, firsts) << 32 | np.append(self.seconds, seconds)
+        held, asked = np.split(pa.array(pairs).dictionary_encode().indices.to_numpy(), [len(self.firsts)])
+        columns = np.zeros((len(self) - 2, len(pairs)), np.int64)
+        for column, values in zip(columns, self[2:]):
+            np.maximum.at(column, held, values)
+        return Contexts(firsts, seconds, *columns[:, asked])
+
+
 class Level(NamedTuple):
     """The nodes of one trie level, ordered by parent and code.
 
     ``pointers`` says where each parent's children begin. A child's code is stored on top of the last
-    value of the parents before, which makes the level one rising sequence.
+    value of the parents before, which makes the level one rising sequence. Costs are stored as their
+    distance from the ``least``.
     """
 
     pointers: EliasFano
     values: EliasFano
+    least: np.ndarray
     costs: np.ndarray
 
     @classmethod
-    def build(cls, children: np.ndarray, codes: np.ndarray, probabilities: np.ndarray) -> "Level":
+    def build(cls, children: np.ndarray, codes: np.ndarray, costs: np.ndarray) -> "Level":
         pointers = offsets_of(children)
         bases = offsets_of(reduce_groups(np.maximum, codes + 1, pointers))[:-1]
         values = np.append(0, np.repeat(bases, children) + codes + 1)
-        return cls(EliasFano.encode(pointers), EliasFano.encode(values), cost_of(probabilities))
+        least = costs.min(initial=0, keepdims=True)
+        narrow = np.min_scalar_type((costs - least).max(initial=0))
+        return cls(EliasFano.encode(pointers), EliasFano.encode(values), least, (costs - least).astype(narrow))
+
+    @property
+    def arrays(self) -> tuple[np.ndarray, ...]:
+        return *self.pointers.arrays, *self.values.arrays, self.least, self.costs
+
+    def cost(self, nodes: np.ndarray) -> np.ndarray:
+        return self.least + self.costs[nodes]
 
     def find(self, parents: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """The node of each code under its parent, or ``ABSENT``: a successor search from the parent's base."""
@@ -122,68 +168,81 @@ class Smoothing(NamedTuple):
     trigram_discount: float = 1.0
     strength: float = 2.0
 
+    def weights(self, totals: np.ndarray, types: np.ndarray, discount: float) -> np.ndarray:
+        """The back-off weights of contexts with these total counts and numbers of distinct successors."""
+        return (self.strength + discount * types) / (totals + self.strength)
+
     def interpolate(
-        self, parents: np.ndarray, counts: np.ndarray, lower: np.ndarray, discount: float
+        self, counts: np.ndarray, totals: np.ndarray, types: np.ndarray, lower: np.ndarray, discount: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The children's probabilities and the parents' back-off weights."""
-        totals = np.bincount(parents, counts) + self.strength
-        weights = (self.strength + discount * np.bincount(parents)) / totals
-        return (counts - discount) / totals[parents] + weights[parents] * lower, weights
+        """The probabilities of n-grams, and the cost that each saves against backing off to ``lower``."""
+        weights = self.weights(totals, types, discount)
+        probabilities = (counts - discount) / (totals + self.strength) + weights * lower
+        return probabilities, cost_of(weights) + cost_of(lower) - cost_of(probabilities)
+
+
+class SplitWords(NamedTuple):
+    """For the words with several roots, by code: the distinct trigrams and bigrams under all their roots."""
+
+    totals: np.ndarray
+    types: np.ndarray
 
 
 class NgramTrie(NamedTuple):
     roots: Level
     bigrams: Level
-    contexts: Level
     trigrams: Level
     running_counts: EliasFano
 
     @classmethod
-    def build(cls, counted: Trigrams, base: Callable[[np.ndarray], np.ndarray], smoothing: Smoothing) -> "NgramTrie":
-        """Smooth the counts. ``base`` gives the probabilities of word codes without any context."""
-        root_of, n_roots, counts = _owners(counted.sizes), len(counted.roots), counted.tags
-        bigrams, continuations = runs(root_of * CODES + counted.words)
-        parents, words = bigrams // CODES, bigrams & CODES - 1
-        after_root, root_weights = smoothing.interpolate(parents, continuations, base(words), smoothing.bigram_discount)
-
-        contexts, context_of = np.unique(root_of * CODES + counted.earlier, return_inverse=True)
-        lower = np.repeat(after_root, continuations)
-        after_both, weights = smoothing.interpolate(context_of, counts, lower, smoothing.trigram_discount)
-        stored = np.flatnonzero(counts > smoothing.trigram_discount)
-        stored = stored[np.argsort(context_of[stored], kind="stable")]
-        used, children = runs(context_of[stored])
-        contexts = contexts[used]
+    def build(
+        cls, seen: Successors, contexts: Contexts, split: SplitWords, vocabulary: Vocabulary, smoothing: Smoothing
+    ) -> "NgramTrie":
+        """Smooth the counts. With each of its bigrams, a shard must get all trigrams that end in it."""
+        roots, root_of = _ranked(seen.roots)
+        bigrams, bigram_of = np.unique(np.repeat(root_of, seen.sizes) * CODES + seen.words, return_inverse=True)
+        parents, words, continuations = bigrams // CODES, bigrams & CODES - 1, np.bincount(bigram_of)
+        codes, children = vocabulary.codes_of(roots), np.bincount(parents)
+        bounds = offsets_of(continuations)[offsets_of(children)]
+        totals, types, is_split = np.diff(bounds), children.copy(), codes < vocabulary.split_words
+        totals[is_split], types[is_split] = split.totals[codes[is_split]], split.types[codes[is_split]]
+        # Not every root of a split word need exist, so backing off from such a word is charged outside the shards.
+        root_costs = np.where(is_split, 0, cost_of(smoothing.weights(totals, types, smoothing.bigram_discount)))
+
+        contexts = contexts.select(codes[parents], words)
+        alone = vocabulary.probabilities(words)
+        after_root, bigram_savings = smoothing.interpolate(
+            continuations, totals[parents], types[parents], alone, smoothing.bigram_discount
+        )
+        _, savings = smoothing.interpolate(
+            seen.counts, seen.totals, seen.types, after_root[bigram_of], smoothing.trigram_discount
+        )
+        order = np.argsort(bigram_of * CODES + seen.earlier)
+        stored = order[seen.counts[order] > smoothing.trigram_discount]
         return cls(
-            Level.build(np.array([n_roots]), counted.roots, root_weights),
-            Level.build(np.bincount(parents, minlength=n_roots), words, after_root),
-            Level.build(np.bincount(contexts // CODES, minlength=n_roots), contexts & CODES - 1, weights[used]),
-            Level.build(children, counted.words[stored], after_both[stored]),
-            EliasFano.encode(offsets_of(counts)[offsets_of(counted.sizes)]),
+            Level.build(np.array([len(roots)]), roots, root_costs),
+            Level.build(children, words, contexts.costs - bigram_savings),
+            Level.build(np.bincount(bigram_of[stored], minlength=len(bigrams)), seen.earlier[stored], -savings[stored]),
+            EliasFano.encode(offsets_of(seen.counts[order])[bounds]),
         )
 
-    def query(self, asked: Trigrams, base_costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The cost of each trigram's word after its context, and the training count of each root."""
+    def query(self, asked: Trigrams) -> tuple[np.ndarray, np.ndarray]:
+        """The cost of the nodes that each trigram passes, and the training count of each root."""
         roots = self.roots.find(np.zeros(len(asked.roots), np.int64), asked.roots)
         known, counts = roots[roots != ABSENT], np.zeros(len(roots), np.int64)
         counts[roots != ABSENT] = self.running_counts[known + 1] - self.running_counts[known]
-        costs = base_costs.astype(np.int64)
-
-        def refine(rows: np.ndarray, parents: np.ndarray, contexts: Level, successors: Level) -> None:
-            nodes = successors.find(parents, asked.words[rows])
-            costs[rows] += contexts.costs[parents]
-            costs[rows[nodes != ABSENT]] = successors.costs[nodes[nodes != ABSENT]]
-
-        roots = np.repeat(roots, asked.sizes)
-        rows = np.flatnonzero(roots != ABSENT)
-        refine(rows, roots[rows], self.roots, self.bigrams)
-        contexts = self.contexts.find(roots[rows], asked.earlier[rows])
-        refine(rows[contexts != ABSENT], contexts[contexts != ABSENT], self.contexts, self.trigrams)
+        nodes, costs = np.repeat(roots, asked.sizes), np.zeros(len(asked.words), np.int64)
+        rows, nodes = np.flatnonzero(nodes != ABSENT), nodes[nodes != ABSENT]
+        costs[rows] = self.roots.cost(nodes)
+        for level, codes in (self.bigrams, asked.words), (self.trigrams, asked.earlier):
+            nodes = level.find(nodes, codes[rows])
+            rows, nodes = rows[nodes != ABSENT], nodes[nodes != ABSENT]
+            costs[rows] += level.cost(nodes)
         return costs, counts
 
     def write(self, file: pa.NativeFile) -> None:
         """Write all arrays as the columns of one Arrow row."""
-        levels = [array for level in self[:-1] for array in (*level.pointers.arrays, *level.values.arrays, level.costs)]
-        arrays = [*levels, *self.running_counts.arrays]
+        arrays = [array for part in self for array in part.arrays]
         columns = [pa.LargeListArray.from_arrays([0, len(array)], array) for array in arrays]
         batch = pa.record_batch(columns, names=list(map(str, range(len(columns)))))
         with pa.ipc.new_file(file, batch.schema) as writer:
@@ -197,4 +256,4 @@ class NgramTrie(NamedTuple):
         def sequence() -> EliasFano:
             return EliasFano(next(arrays), next(arrays), next(arrays), next(arrays))
 
-        return cls(*[Level(sequence(), sequence(), next(arrays)) for _ in cls._fields[:-1]], sequence())
+        return cls(*[Level(sequence(), sequence(), next(arrays), next(arrays)) for _ in cls._fields[:-1]], sequence())

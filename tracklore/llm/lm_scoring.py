@@ -1,15 +1,16 @@
 """A trigram language model of a whole corpus, kept as Elias-Fano tries in memory-mapped files.
 
 The model grows with the corpus, so it is never broadcast. It is cut into shards by the middle word
-of each trigram, and one task smooths and writes each shard. To score, every chunk of texts sends
-each shard one compressed message with its trigrams and gets back one sum per text.
+of each trigram. Training first brings together all that follows a context, and then all that precedes
+a bigram; there one task smooths and writes each shard. To score, every chunk of texts sends each
+shard one compressed message with its trigrams and gets back one sum per text.
 """
 
 import math
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -20,21 +21,34 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklore.llm.execution import MEGABYTE, WorkerValue, shuffle_partitions, store, text_or_empty
-from tracklore.llm.kernels.arrays import HashTable, mix, offsets_of, reduce_groups, runs
-from tracklore.llm.kernels.ngram_trie import CODES, COSTS_PER_DECADE, NgramTrie, Smoothing, Trigrams, cost_of
+from tracklore.llm.execution import MEGABYTE, WorkerValue, shuffle_partitions, store, stored_briefly, text_or_empty
+from tracklore.llm.kernels.arrays import offsets_of, reduce_groups, runs
+from tracklore.llm.kernels.ngram_trie import (
+    COSTS_PER_DECADE,
+    Contexts,
+    NgramTrie,
+    Smoothing,
+    SplitWords,
+    Successors,
+    Trigrams,
+    cost_of,
+    shard_of,
+)
 from tracklore.llm.kernels.packing import pack, unpack
 from tracklore.llm.kernels.texts import chunks, hash_strings, spaced_words
+from tracklore.llm.kernels.vocabulary import CODES, END, Vocabulary
 from tracklore.storage.files import Location
 from tracklore.storage.scratch import scratch_folder
 
 _CHUNK_BYTES = 6 * MEGABYTE
 _QUESTION_BYTES = 3 * MEGABYTE
-_END = np.uint64(0)
-# The message that carries a chunk's ids and own sums past the shards.
+# Shards are built in up to this many waves, so that only a part of their input is on disk twice.
+_WAVES = 4
+_MESSAGES = "shard long, message binary"
+# The message that goes past the shards: a chunk's ids and own sums, or a shard's share of the corpus-wide sums.
 _HEADER = -1
 _TEXT_SUMS = pa.schema(
-    {"doc_id": pa.int64(), "n_tokens": pa.int64(), "n_known": pa.int64(), "log_counts": pa.float64()}
+    {"doc_id": pa.int64(), "n_tokens": pa.int64(), "n_known": pa.int64(), "log_counts": pa.float64(), "cost": pa.int64()}
 )
 
 
@@ -44,8 +58,8 @@ class Layout:
 
     A shard is built from about ``shard_tokens`` tokens. Up to ``frequent_words`` words are broadcast
     with their counts; where no context is known, all rarer words are equally likely. A word with
-    over ``root_tokens`` occurrences gets several roots, chosen by the word before it, so that no
-    shard has to hold all that follows "the".
+    over ``root_tokens`` occurrences gets several roots, chosen by the word after it, so that no
+    shard has to hold all that follows "the". It is still smoothed with the counts of all its roots.
     """
 
     shard_tokens: int = 1_000_000
@@ -56,55 +70,21 @@ class Layout:
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's words and of one end token, and the offsets between the texts."""
     words = spaced_words(texts)
-    return np.insert(hash_strings(words.tokens), words.offsets[1:], _END), words.offsets + np.arange(len(texts) + 1)
-
-
-class Vocabulary:
-    """The frequent words by rank, and the numbers of all ``tokens`` and of distinct ``types``."""
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray, tokens: int, types: int, root_tokens: int):
-        self.tokens, self.types, self._size = tokens, types, len(words)
-        self._ranks = HashTable(words, np.arange(len(words)))
-        # The last entry of each array stands for all other words.
-        self._counts = np.append(counts, 0)
-        self._roots = np.maximum(-(-self._counts // root_tokens), 1).astype(np.uint64)
-        rare_types = types - len(words) + 1
-        self._probabilities = (np.append(counts, (tokens - counts.sum()) / rare_types) + 1) / (tokens + types + 1)
-        self._costs = cost_of(self._probabilities)
-
-    def probabilities(self, codes: np.ndarray) -> np.ndarray:
-        """Add-one probabilities without context."""
-        return self._probabilities[np.minimum(codes, self._size)]
-
-    def costs(self, codes: np.ndarray) -> np.ndarray:
-        """The same, quantised."""
-        return self._costs[np.minimum(codes, self._size)]
-
-    def counts(self, tokens: np.ndarray) -> np.ndarray:
-        """The training count of each frequent token, and 0 for any other."""
-        return self._counts[self._ranks.lookup(tokens)]
-
-    def trigrams(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each token's root, earlier code and own code. The end of one text is the context of the next.
-
-        Frequent words have small codes, which compress well, and odd root keys.
-        """
-        ranks = self._ranks.lookup(tokens)
-        frequent = ranks != HashTable.MISSING
-        codes = np.where(frequent, ranks, self._size + (tokens % np.uint64(CODES - self._size)).view(np.int64))
-        before = np.where(tokens == _END, codes, np.roll(codes, 1))
-        keys = mix(tokens ^ mix(before.view(np.uint64)) % self._roots[ranks])
-        roots = (keys >> np.uint64(3)).view(np.int64) * 2 + frequent
-        return np.roll(roots, 1), np.roll(before, 1), codes
+    return np.insert(hash_strings(words.tokens), words.offsets[1:], END), words.offsets + np.arange(len(texts) + 1)
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """The vocabulary, and for each shard its file and its number of training tokens."""
+    """The vocabulary, and for each shard its file and its number of training tokens.
+
+    The costs are those of backing off from each split word, and from the start of a text.
+    """
 
     vocabulary: Vocabulary
     files: list[str]
     loads: list[int]
+    split_costs: np.ndarray
+    start_cost: int
 
 
 def _count_words(texts: DataFrame, layout: Layout) -> Vocabulary:
@@ -137,6 +117,58 @@ def _summed(batches: Iterator[pa.RecordBatch], shard_tokens: int) -> Trigrams:
     return Trigrams.merged(parts)
 
 
+def _dealt(roots: np.ndarray, shards: int, *columns: np.ndarray) -> Iterator[list[np.ndarray]]:
+    """For every shard in turn, the rows whose root belongs to it."""
+    targets = shard_of(roots, shards).astype(np.min_scalar_type(shards))
+    order = np.argsort(targets, kind="stable")
+    for start, end in pairwise(offsets_of(np.bincount(targets, minlength=shards))):
+        yield [column[order[start:end]] for column in columns]
+
+
+def _context_messages(
+    counted: Trigrams, vocabulary: Vocabulary, smoothing: Smoothing, shards: int
+) -> Iterator[tuple[int, bytes]]:
+    """Sum up whole contexts. Each trigram goes on to the shard of its last two words, and each context to its own."""
+    distinct, context_of = np.unique(
+        np.repeat(np.arange(len(counted.roots)), counted.sizes) * CODES + counted.earlier, return_inverse=True
+    )
+    totals, types = np.bincount(context_of, counted.tags).astype(np.int64), np.bincount(context_of)
+    codes, parents = vocabulary.codes_of(counted.roots), distinct // CODES
+    costs = cost_of(smoothing.weights(totals, types, smoothing.trigram_discount))
+    columns = distinct & CODES - 1, codes[parents], costs
+    # Contexts and bigrams are the same pairs, but for the start of a text and the bigrams that end one.
+    is_start = codes[parents] == vocabulary.end
+    contexts, middle = Contexts(*(column[~is_start] for column in columns)), np.repeat(codes, counted.sizes)
+    sums = [
+        np.bincount(words[words < vocabulary.split_words], minlength=vocabulary.split_words)
+        for words in (middle, contexts.firsts, middle[counted.words == vocabulary.end])
+    ]
+    yield _HEADER, pack(np.concatenate([*sums, [costs[is_start].sum()]]))
+
+    roots = vocabulary.roots(middle, counted.words, np.repeat(counted.roots, counted.sizes))
+    trigrams = _dealt(roots, shards, roots, *counted[2:], totals[context_of], types[context_of])
+    pairs = _dealt(vocabulary.roots(contexts.firsts, contexts.seconds), shards, *contexts)
+    for shard, ((own_roots, *own_trigrams), own_pairs) in enumerate(zip(trigrams, pairs)):
+        if len(own_roots) or len(own_pairs[0]):
+            yield shard, pack(*runs(own_roots), *own_trigrams, *own_pairs)
+
+
+def _corpus_sums(messages: DataFrame) -> tuple[SplitWords, int]:
+    """The totals of the split words over all shards, and the cost of backing off from the start of a text."""
+    shares = messages.where(F.col("shard") == _HEADER).rdd.map(lambda row: unpack(row.message)[0])
+    sums = shares.treeReduce(np.add)
+    totals, followers, endings = np.split(sums[:-1], 3)
+    return SplitWords(totals, followers + (endings > 0)), int(sums[-1])
+
+
+def _received(batches: Iterator[pa.RecordBatch]) -> tuple[Successors, Contexts]:
+    """All that ``_context_messages`` sent to one shard."""
+    width = len(Successors._fields)
+    parts = [unpack(message.as_py()) for batch in batches for message in batch["message"]]
+    columns = list(map(np.concatenate, zip(np.zeros((width + len(Contexts._fields), 0), np.int64), *parts)))
+    return Successors(*columns[:width]), Contexts(*columns[width:])
+
+
 def train_ngram_model(
     docs: DataFrame, folder: str | None = None, layout: Layout = Layout(), smoothing: Smoothing = Smoothing()
 ) -> NgramModel:
@@ -155,22 +187,35 @@ def train_ngram_model(
         for batch in batches:
             for chunk in chunks(batch["text"], _CHUNK_BYTES):
                 tokens, _ = _tokens(chunk)
-                counted = Trigrams.counted(*shared.get().trigrams(tokens), np.ones(len(tokens), np.int64))
+                trigrams = shared.get().trigrams(tokens, by_context=True)
+                counted = Trigrams.counted(*trigrams, np.ones(len(tokens), np.int64))
                 messages = [{"shard": shard, "message": pack(*part)} for shard, part in counted.by_shard(shards)]
                 yield pa.RecordBatch.from_pylist(messages)
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, counted = TaskContext.get().partitionId(), _summed(batches, layout.shard_tokens)
+    def sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        messages = _context_messages(_summed(batches, layout.shard_tokens), shared.get(), smoothing, shards)
+        yield pa.RecordBatch.from_pylist([{"shard": shard, "message": message} for shard, message in messages])
+
+    def build(first: int, split: WorkerValue, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, (seen, contexts) = first + TaskContext.get().partitionId(), _received(batches)
         # Each attempt writes a file of its own, and only that of a finished one is ever named.
         name = f"{folder}/shard-{shard:06d}-{uuid.uuid4().hex}.arrow"
         system, path = fs.FileSystem.from_uri(name)
         with system.open_output_stream(path) as file:
-            NgramTrie.build(counted, shared.get().probabilities, smoothing).write(file)
-        yield pa.record_batch({"shard": [shard], "file": [name], "load": [int(counted.tags.sum())]})
-
-    messages = texts.mapInArrow(count, "shard long, message binary").repartitionById(shards, F.expr("int(shard)"))
-    built = sorted(store(messages.mapInArrow(build, "shard long, file string, load long")).collect())
-    return NgramModel(vocabulary, [shard.file for shard in built], [shard.load for shard in built])
+            NgramTrie.build(seen, contexts, split.get(), shared.get(), smoothing).write(file)
+        yield pa.record_batch({"shard": [shard], "file": [name], "load": [int(seen.counts.sum())]})
+
+    counts, built = texts.mapInArrow(count, _MESSAGES).repartitionById(shards, F.expr("int(shard)")), []
+    with stored_briefly(counts.mapInArrow(sum_contexts, _MESSAGES)) as messages:
+        split, start_cost = _corpus_sums(messages)
+        shared_split, step = WorkerValue(spark, split), max(-(-shards // _WAVES), spark.sparkContext.defaultParallelism)
+        for first, end in pairwise([*range(0, shards, step), shards]):
+            wave = messages.where(F.col("shard").between(first, end - 1))
+            wave = wave.repartitionById(end - first, (F.col("shard") - first).cast("int"))
+            files = wave.mapInArrow(partial(build, first, shared_split), "shard long, file string, load long")
+            built += sorted(store(files).collect())
+    split_costs = cost_of(smoothing.weights(*split, smoothing.bigram_discount))
+    return NgramModel(vocabulary, [row.file for row in built], [row.load for row in built], split_costs, start_cost)
 
 
 def _open_trie(name: str) -> NgramTrie:
@@ -183,10 +228,14 @@ def _open_trie(name: str) -> NgramTrie:
 def _questions(model: NgramModel, ids: pa.Array, texts: pa.Array) -> list[tuple[int, bytes]]:
     """A chunk's message for each shard, and its header with the sums over the frequent words."""
     tokens, offsets = _tokens(texts)
-    counts, lengths = model.vocabulary.counts(tokens), np.diff(offsets)
-    sums = [reduce_groups(np.add, values, offsets) for values in (np.minimum(counts, 1), np.log10(counts + 1))]
+    roots, earlier, codes = model.vocabulary.trigrams(tokens)
+    counts, lengths, is_split = model.vocabulary.counts(codes), np.diff(offsets), codes < len(model.split_costs)
+    costs = cost_of(model.vocabulary.probabilities(codes))
+    costs[is_split] += model.split_costs[codes[is_split]]
+    costs[offsets[:-1]] += model.start_cost
+    sums = [reduce_groups(np.add, values, offsets) for values in (np.minimum(counts, 1), np.log10(counts + 1), costs)]
     header = pa.record_batch([ids, lengths, *sums], schema=_TEXT_SUMS).serialize().to_pybytes()
-    asked = Trigrams.grouped(*model.vocabulary.trigrams(tokens), np.repeat(np.arange(len(texts)), lengths))
+    asked = Trigrams.grouped(roots, earlier, codes, np.repeat(np.arange(len(texts)), lengths))
     return [(_HEADER, header), *((shard, pack(*part)) for shard, part in asked.by_shard(len(model.files)))]
 
 
@@ -194,7 +243,8 @@ def _sums_by_text(texts: np.ndarray, costs: np.ndarray, counts: np.ndarray) -> b
     present, known = np.flatnonzero(np.bincount(texts)), np.flatnonzero(counts)
     known_words = np.bincount(texts[known], minlength=present[-1] + 1)
     log_counts = np.bincount(texts[known], np.log10(counts[known] + 1), len(known_words)).astype(float)
-    sums = np.bincount(texts, costs).astype(np.int64), known_words, log_counts.view(np.int64)
+    costs = np.bincount(texts, costs).astype(np.int64)
+    sums = np.maximum(costs, 0), np.maximum(-costs, 0), known_words, log_counts.view(np.int64)
     return pack(present, *(column[present] for column in sums))
 
 
@@ -207,7 +257,7 @@ def _answers(trie: NgramTrie, vocabulary: Vocabulary, questions: pa.Array) -> It
     for start, end in pairwise(offsets_of(group_sizes)):
         parts = [Trigrams(*unpack(question)) for question in questions[start:end].to_pylist()]
         asked = Trigrams(*map(np.concatenate, zip(*parts)))
-        costs, counts = trie.query(asked, vocabulary.costs(asked.words))
+        costs, counts = trie.query(asked)
         counts = np.repeat(np.where(asked.roots % 2, 0, counts), asked.sizes)
         for first, last in pairwise(offsets_of([len(part.tags) for part in parts])):
             yield _sums_by_text(asked.tags[first:last], costs[first:last], counts[first:last])
@@ -217,13 +267,12 @@ def _add_up(messages: pa.Table) -> pa.Table:
     """One row per text of a chunk, from its header and the shards' answers."""
     header, *answers = messages.sort_by("shard")["message"].to_pylist()
     header = pa.ipc.read_record_batch(pa.py_buffer(header), _TEXT_SUMS)
-    known, log_counts = np.array(header["n_known"]), np.array(header["log_counts"])
-    costs = np.zeros(len(header), np.int64)
-    for texts, more_costs, more_known, more_log_counts in map(unpack, answers):
-        costs[texts] += more_costs
+    known, log_counts, costs = (np.array(header[name]) for name in ("n_known", "log_counts", "cost"))
+    for texts, charges, refunds, more_known, more_log_counts in map(unpack, answers):
+        costs[texts] += charges - refunds
         known[texts] += more_known
         log_counts[texts] += more_log_counts.view(float)
-    return pa.table([header["doc_id"], header["n_tokens"], known, log_counts, costs], [*_TEXT_SUMS.names, "cost"])
+    return pa.table([header["doc_id"], header["n_tokens"], known, log_counts, costs], _TEXT_SUMS.names)
 
 
 def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:

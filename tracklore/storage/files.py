@@ -1,6 +1,7 @@
 """Folders and marker files on any file system that Spark can reach. Table data never passes here."""
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -107,3 +108,13 @@ class Location:
             raise FileExistsError(self.path)
         system.mkdirs(path)
         system.deleteOnExit(path)
+
+    @contextmanager
+    def brief_folder(self) -> Iterator[str]:
+        """Make this folder, which must be new, and remove it when the block ends."""
+        self.create_temporary_folder()
+        try:
+            yield self.path
+        finally:
+            system, path = self._resolve()
+            system.delete(path, True)

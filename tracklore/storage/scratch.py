@@ -1,6 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +36,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return _temporary_folder(Location(spark, shared_folder(spark)), purpose)
 
 
+def brief_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A new empty folder inside the shared one, for the length of a ``with`` block."""
+    return (Location(spark, shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}").brief_folder()
+
+
 def pin(df: DataFrame) -> DataFrame:
     """Compute the rows once, now, and cut their lineage with a reliable checkpoint."""
     shared_folder(df.sparkSession)
