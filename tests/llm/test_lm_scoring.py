@@ -82,6 +82,14 @@ def test_splitting_words_into_several_roots_changes_no_score(spark, root_tokens,
     assert sorted(score_texts(corpus(spark, texts), model).collect()) == [plain.row(*row) for row in enumerate(texts)]
 
 
+@pytest.mark.parametrize("frequent_words", [0, 20])
+def test_words_beyond_the_broadcast_table_keep_their_own_probabilities(spark, frequent_words):
+    texts = ["never seen words", *phrases(Writer(4), 200), ""]
+    layout = Layout(shard_tokens=2000, frequent_words=frequent_words, root_tokens=300)
+    model, plain = train_ngram_model(corpus(spark, texts[50:]), layout=layout), PlainModel(texts[50:], Smoothing())
+    assert sorted(score_texts(corpus(spark, texts), model).collect()) == [plain.row(*row) for row in enumerate(texts)]
+
+
 def test_odd_rows(spark):
     rows = [(None, "no id"), (1, None), (2, ""), (3, "b a"), (3, "b a"), (3, "c"), (4, "a b c " * 100_000 + "end")]
     docs = with_clashing_columns(corpus(spark, rows))

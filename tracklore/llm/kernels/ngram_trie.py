@@ -102,11 +102,12 @@ class Successors(NamedTuple):
 
 
 class Contexts(NamedTuple):
-    """Pairs of codes, with the cost of backing off from each pair."""
+    """Pairs of codes, with the cost of backing off from each pair and the count of its second word, if that is rare."""
 
     firsts: np.ndarray
     seconds: np.ndarray
     costs: np.ndarray
+    rare_counts: np.ndarray
 
     def select(self, firsts: np.ndarray, seconds: np.ndarray) -> "Contexts":
         """The given pairs, with zeros for those that are no context."""
@@ -210,7 +211,7 @@ class NgramTrie(NamedTuple):
         root_costs = np.where(is_split, 0, cost_of(smoothing.weights(totals, types, smoothing.bigram_discount)))
 
         contexts = contexts.select(codes[parents], words)
-        alone = vocabulary.probabilities(words)
+        alone = vocabulary.probabilities(vocabulary.counts(words) + contexts.rare_counts)
         after_root, bigram_savings = smoothing.interpolate(
             continuations, totals[parents], types[parents], alone, smoothing.bigram_discount
         )

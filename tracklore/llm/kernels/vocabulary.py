@@ -26,12 +26,10 @@ class Vocabulary:
         self._counts = np.append(counts, 0)
         self._roots = np.maximum(-(-self._counts // root_tokens), 1).astype(np.uint64)
         self.split_words, self.end = np.count_nonzero(self._roots > 1), self.codes(np.array([END]))[0]
-        rare_types = types - len(words) + 1
-        self._probabilities = (np.append(counts, (tokens - counts.sum()) / rare_types) + 1) / (tokens + types + 1)
 
-    def probabilities(self, codes: np.ndarray) -> np.ndarray:
-        """Add-one probabilities without context."""
-        return self._probabilities[np.minimum(codes, self._size)]
+    def probabilities(self, counts: np.ndarray) -> np.ndarray:
+        """Add-one probabilities, without context, of words with these training counts."""
+        return (counts + 1) / (self.tokens + self.types + 1)
 
     def counts(self, codes: np.ndarray) -> np.ndarray:
         """The training count of each frequent word, and 0 for any other."""

@@ -54,10 +54,10 @@ _TEXT_SUMS = pa.schema(
 
 @dataclass(frozen=True)
 class Layout:
-    """How a model is divided.
+    """How a model is divided. Scores do not depend on it.
 
     A shard is built from about ``shard_tokens`` tokens. Up to ``frequent_words`` words are broadcast
-    with their counts; where no context is known, all rarer words are equally likely. A word with
+    with their counts; the count of any rarer word comes from the shard of its root. A word with
     over ``root_tokens`` occurrences gets several roots, chosen by the word after it, so that no
     shard has to hold all that follows "the". It is still smoothed with the counts of all its roots.
     """
@@ -99,7 +99,9 @@ def _count_words(texts: DataFrame, layout: Layout) -> Vocabulary:
     histogram = sorted(counts.groupBy("n").count().collect(), reverse=True)
     ranks = accumulate(words for _, words in histogram)
     too_rare = next((n for (n, _), rank in zip(histogram, ranks) if rank > layout.frequent_words), 0)
-    frequent = counts.where(F.col("n") > too_rare).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    # Rare counts travel with contexts, and a bigram that ends a text is none. So the end token is always kept.
+    is_kept = (F.col("n") > too_rare) | (F.col("word") == int(END))
+    frequent = counts.where(is_kept).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     tokens, types = sum(n * words for n, words in histogram), sum(words for _, words in histogram)
     words = frequent["word"].to_numpy().view(np.uint64)
     return Vocabulary(words, frequent["n"].to_numpy(), tokens, types, layout.root_tokens)
@@ -135,7 +137,8 @@ def _context_messages(
     totals, types = np.bincount(context_of, counted.tags).astype(np.int64), np.bincount(context_of)
     codes, parents = vocabulary.codes_of(counted.roots), distinct // CODES
     costs = cost_of(smoothing.weights(totals, types, smoothing.trigram_discount))
-    columns = distinct & CODES - 1, codes[parents], costs
+    rare_counts = np.where(counted.roots % 2, 0, reduce_groups(np.add, counted.tags, offsets_of(counted.sizes)))
+    columns = distinct & CODES - 1, codes[parents], costs, rare_counts[parents]
     # Contexts and bigrams are the same pairs, but for the start of a text and the bigrams that end one.
     is_start = codes[parents] == vocabulary.end
     contexts, middle = Contexts(*(column[~is_start] for column in columns)), np.repeat(codes, counted.sizes)
@@ -230,7 +233,7 @@ def _questions(model: NgramModel, ids: pa.Array, texts: pa.Array) -> list[tuple[
     tokens, offsets = _tokens(texts)
     roots, earlier, codes = model.vocabulary.trigrams(tokens)
     counts, lengths, is_split = model.vocabulary.counts(codes), np.diff(offsets), codes < len(model.split_costs)
-    costs = cost_of(model.vocabulary.probabilities(codes))
+    costs = np.where(counts, cost_of(model.vocabulary.probabilities(counts)), 0)
     costs[is_split] += model.split_costs[codes[is_split]]
     costs[offsets[:-1]] += model.start_cost
     sums = [reduce_groups(np.add, values, offsets) for values in (np.minimum(counts, 1), np.log10(counts + 1), costs)]
@@ -258,6 +261,7 @@ def _answers(trie: NgramTrie, vocabulary: Vocabulary, questions: pa.Array) -> It
         parts = [Trigrams(*unpack(question)) for question in questions[start:end].to_pylist()]
         asked = Trigrams(*map(np.concatenate, zip(*parts)))
         costs, counts = trie.query(asked)
+        costs += np.repeat(np.where(asked.roots % 2, 0, cost_of(vocabulary.probabilities(counts))), asked.sizes)
         counts = np.repeat(np.where(asked.roots % 2, 0, counts), asked.sizes)
         for first, last in pairwise(offsets_of([len(part.tags) for part in parts])):
             yield _sums_by_text(asked.tags[first:last], costs[first:last], counts[first:last])
