@@ -90,6 +90,12 @@ def test_words_beyond_the_broadcast_table_keep_their_own_probabilities(spark, fr
     assert sorted(score_texts(corpus(spark, texts), model).collect()) == [plain.row(*row) for row in enumerate(texts)]
 
 
+def test_a_trigram_seen_once_counts(spark):
+    model = train_ngram_model(corpus(spark, ["a b c", "d b e"]))
+    seen, recombined = sorted(score_texts(corpus(spark, ["a b c", "a b e"]), model).collect())
+    assert seen.base_score == pytest.approx(recombined.base_score) and seen.score > recombined.score
+
+
 def test_odd_rows(spark):
     rows = [(None, "no id"), (1, None), (2, ""), (3, "b a"), (3, "b a"), (3, "c"), (4, "a b c " * 100_000 + "end")]
     docs = with_clashing_columns(corpus(spark, rows))

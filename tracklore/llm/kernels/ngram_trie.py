@@ -161,12 +161,12 @@ class Level(NamedTuple):
 class Smoothing(NamedTuple):
     """Interpolated Kneser-Ney smoothing, with a ``strength`` that leans on the lower order while counts are few.
 
-    Discounts lie between 0 and 1. With a trigram discount of 1, a trigram seen once has exactly the
-    probability that backing off gives it, and takes no room.
+    Discounts lie between 0 and 1. Below 1, every trigram is stored. With a trigram discount of 1, a
+    trigram seen once has exactly the probability that backing off gives it, and takes no room.
     """
 
     bigram_discount: float = 0.9
-    trigram_discount: float = 1.0
+    trigram_discount: float = 0.8
     strength: float = 2.0
 
     def weights(self, totals: np.ndarray, types: np.ndarray, discount: float) -> np.ndarray:
