@@ -1,3 +1,6 @@
+from collections import Counter
+from itertools import combinations
+
 from tests.llm.corpora import Writer, corpus, with_clashing_columns
 from tracklore.llm.decontamination import Search, drop_contaminated, find_contamination
 from tracklore.llm.queries import benchmark_contamination, read_table
@@ -26,6 +29,32 @@ def test_slightly_changed_items_match_and_halves_or_shuffles_do_not(spark):
     assert all(0.8 <= match.similarity < 1 for row in rows for match in row.matches)
 
 
+def best_passage(item: list[str], text: list[str]) -> tuple[int, int, float]:
+    """The start, length and similarity of the first best one among all passages."""
+
+    def weights(words: list[str]) -> Counter:
+        shingles = Counter(zip(*(words[step:] for step in range(5))))
+        return Counter({shingle: count * len("".join(shingle)) for shingle, count in shingles.items()})
+
+    own, passages = weights(item), []
+    for start, end in combinations(range(len(text) + 1), 2):
+        other = weights(text[start:end])
+        passages.append((start, end - start, (own & other).total() / (own | other).total()))
+    return max(passages, key=lambda passage: passage[-1])
+
+
+def test_passages_longer_or_shorter_than_the_item_are_judged_on_their_own_words(spark):
+    # The item and its damaged quotes are made up for the test.
+    writer = Writer(3)
+    item = writer.words(56)
+    item[40:40] = item[10:18]
+    inserted, deleted, stuttered = [*item[:30], "extra", *item[30:]], item[:30] + item[31:], item[:18] + item[12:]
+    quotes = [inserted, deleted, stuttered, item[:-5], item[5:], item[:8] + item]
+    texts = [*quotes, *([*writer.words(12), *quote, *writer.words(12)] for quote in quotes)]
+    found = find_contamination(corpus(spark, map(" ".join, texts)), corpus(spark, [" ".join(item)], ITEMS))
+    assert [row.matches for row in sorted(found.collect())] == [[(0, *best_passage(item, text))] for text in texts]
+
+
 def test_odd_rows(spark):
     item = "what is the colour of the third moon"
     benchmark = corpus(spark, [(None, item), (None, item), (1, None), (2, ""), (3, "?")], ITEMS)

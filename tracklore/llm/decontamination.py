@@ -2,13 +2,16 @@
 
 Windows of the items' sizes slide over every word of every document, and each gets a SimHash. A
 multi-index returns all item fingerprints within a Hamming radius, and the exact weighted-shingle
-similarity between the item and the passage decides. The corpus is read once and never shuffled.
+similarity between the item and the best passage around the window decides, whatever its length. The
+corpus is read once and never shuffled.
 """
 
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +20,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tracklore.llm.execution import MEGABYTE, per_text, store, text_or_empty
+from tracklore.llm.kernels.arrays import offsets_of
 from tracklore.llm.kernels.simhash import HammingIndex, SlidingSimHash
 from tracklore.llm.kernels.texts import bare_words, hash_runs, hash_strings
 from tracklore.operators.cleaning import unused_name
@@ -50,14 +54,26 @@ def window_size(item_words: int) -> int:
     return item_words >> dropped << dropped
 
 
-def _weighted_shingles(words: np.ndarray, lengths: np.ndarray, width: int) -> Counter:
-    """A shingle weighs the bytes of its words each time it occurs, so runs of short, common words count little."""
-    weights = Counter()
-    if len(words) >= width:
-        sizes = np.convolve(lengths, np.ones(width, np.int64), "valid")
-        for shingle, size in zip(hash_runs(words, width).tolist(), sizes.tolist()):
-            weights[shingle] += size
-    return weights
+def _best_run(
+    own: np.ndarray, own_weight: int, shingles: np.ndarray, weights: np.ndarray, longest: int
+) -> tuple[float, int, int]:
+    """The similarity, start and end of the first run of up to ``longest`` shingles that is most like ``own``."""
+    own, order = np.sort(own), np.argsort(shingles, kind="stable")
+    ordered = shingles[order]
+    twins = np.arange(len(order)) - (np.searchsorted(own, ordered, "right") - np.searchsorted(own, ordered))
+    # A shingle that the item has m times is shared by the runs that start after its m-th earlier occurrence.
+    shared_after = np.empty_like(order)
+    shared_after[order] = np.where(twins >= np.searchsorted(ordered, ordered), order[np.maximum(twins, 0)], -1)
+    # Any other start gains by moving one shingle to the left or to the right.
+    starts = np.intersect1d(shared_after + 1, np.flatnonzero(shared_after < np.arange(len(order))))
+    best = -math.inf, 0, 0
+    for start in starts.tolist():
+        run = slice(start, start + longest)
+        common = np.cumsum(weights[run] * (shared_after[run] < start))
+        similarities = common / (own_weight + np.cumsum(weights[run]) - common)
+        if similarities[last := int(similarities.argmax())] > best[0]:
+            best = float(similarities[last]), start, start + last + 1
+    return best
 
 
 class _HashedWords:
@@ -68,8 +84,10 @@ class _HashedWords:
         self.hashes, self.offsets = hash_strings(words.tokens), words.offsets
         self._lengths = pc.binary_length(words.tokens).to_numpy()
 
-    def shingles(self, start: int, end: int, width: int) -> Counter:
-        return _weighted_shingles(self.hashes[start:end], self._lengths[start:end], width)
+    def shingles(self, start: int, end: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes and weights. A shingle weighs the bytes of its words, so runs of short, common words count little."""
+        before = offsets_of(self._lengths[start:end])
+        return hash_runs(self.hashes[start:end], width), before[width:] - before[:-width]
 
 
 class BenchmarkIndex:
@@ -89,36 +107,47 @@ class BenchmarkIndex:
             self._sizes[size] = HammingIndex(fingerprints, search.radius), owners, starts
 
     def _candidates(self, texts: _HashedWords) -> set[tuple[int, int, int]]:
-        """The text, the item and the word where the item would start, for each window near an item's."""
-        found, longest = set(), max(self._sizes, default=1)
+        """The text, the item and the word where the item would start, for each window near an item's.
+
+        A text that is shorter than the windows is one window itself.
+        """
+        found, longest, lengths = set(), max(self._sizes, default=1), np.diff(texts.offsets)
         for first in range(0, len(texts.hashes), _WINDOWS_AT_ONCE):
             sliding = SlidingSimHash(texts.hashes[first : first + _WINDOWS_AT_ONCE + longest - 1], longest)
+            short = np.arange(*np.searchsorted(texts.offsets[:-1], [first, first + _WINDOWS_AT_ONCE]))
+            short = short[(lengths[short] > 1) & (lengths[short] < longest)]
+            whole = sliding.spans(texts.offsets[short] - first, lengths[short])
+            places = np.append(texts.offsets[short], first + np.arange(_WINDOWS_AT_ONCE))
             for size, (index, owners, starts) in self._sizes.items():
-                windows, stored = index.search(sliding.windows(size)[:_WINDOWS_AT_ONCE])
-                windows += first
+                hits, stored = index.search(np.append(whole, sliding.windows(size)[:_WINDOWS_AT_ONCE]))
+                windows = places[hits]
                 rows = np.searchsorted(texts.offsets, windows, "right") - 1
-                within = windows + size <= texts.offsets[rows + 1]
+                within = (hits < len(short)) == (windows + size > texts.offsets[rows + 1])
                 found.update(zip(*(part[within].tolist() for part in (rows, owners[stored], windows - starts[stored]))))
         return found
 
-    def _similarity(self, item: int, texts: _HashedWords, start: int, end: int) -> float:
-        first, last = self._items.offsets[item : item + 2]
-        width = min(self._search.shingle_words, last - first)
-        own, other = self._items.shingles(first, last, width), texts.shingles(start, end, width)
-        common = (own & other).total()
-        return common / (own.total() + other.total() - common)
+    def _passages(self, item: int, texts: _HashedWords, row: int, starts: list[int]) -> Iterator[tuple]:
+        """The best passage around each cluster of an item's sorted candidates in a text, if it matches."""
+        first, last = self._items.offsets[item : item + 2].tolist()
+        item_words, threshold = last - first, self._search.threshold
+        width = min(self._search.shingle_words, item_words)
+        own, weights = self._items.shingles(first, last, width)
+        first, last = texts.offsets[row : row + 2].tolist()
+        # A passage of more words outweighs the item too far to match, even at one byte a word.
+        reach = math.ceil(weights.sum() / (threshold * width)) + width if threshold > 0 else last - first
+        for cluster in np.split(starts, np.flatnonzero(np.diff(starts) > 2 * reach) + 1):
+            left, right = max(int(cluster[0]) - reach, first), min(int(cluster[-1]) + item_words + reach, last)
+            similarity, start, end = _best_run(own, weights.sum(), *texts.shingles(left, right, width), reach)
+            if similarity >= threshold:
+                yield self._ids[item], left + start - first, end - start + width - 1, similarity
 
     def __call__(self, chunk: pa.Array) -> pa.Array:
         """For each text, the best passage of every item that matches."""
-        texts, best = _HashedWords(chunk), [{} for _ in range(len(chunk))]
-        for row, item, start in sorted(self._candidates(texts)):
-            first, last = texts.offsets[row : row + 2].tolist()
-            item_words = int(self._items.offsets[item + 1] - self._items.offsets[item])
-            start, end = max(start, first), min(start + item_words, last)
-            similarity = self._similarity(item, texts, start, end)
-            if similarity >= self._search.threshold and similarity > best[row].get(item, [-math.inf])[-1]:
-                best[row][item] = self._ids[item], start - first, end - start, similarity
-        return pa.array([list(matches.values()) for matches in best], pa.list_(_MATCH))
+        texts, best = _HashedWords(chunk), [[] for _ in range(len(chunk))]
+        for (row, item), candidates in groupby(sorted(self._candidates(texts)), itemgetter(0, 1)):
+            if passages := list(self._passages(item, texts, row, [start for _, _, start in candidates])):
+                best[row].append(max(passages, key=itemgetter(-1)))
+        return pa.array(best, pa.list_(_MATCH))
 
 
 def _parts(benchmark: DataFrame, search: Search) -> Iterator[list[Row]]:

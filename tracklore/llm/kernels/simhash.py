@@ -27,6 +27,12 @@ class SlidingSimHash:
         votes = (self._votes[pairs:] - self._votes[:-pairs]).view(self._counter)
         return np.packbits(votes > pairs // 2).view(np.uint64)
 
+    def spans(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The fingerprints of some runs, each of two words or more."""
+        pairs = sizes - 1
+        votes = (self._votes[starts + pairs] - self._votes[starts]).view(self._counter)
+        return np.packbits(votes > pairs[:, None] // 2).view(np.uint64)
+
 
 class HammingIndex:
     """Finds every stored fingerprint within a radius of a query.
