@@ -65,3 +65,20 @@ def rough_tables(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def shuffled(spark, settings):
+    """A function that runs an action without broadcasts, as on large tables, and says what it shuffled."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    context = spark.sparkContext._jsc.sc()
+
+    def written() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    def measure(action) -> tuple:
+        before = written()
+        return action(), written() - before
+
+    return measure

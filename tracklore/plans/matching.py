@@ -7,9 +7,10 @@ from tracklore.functions.text import credit_names, normalize_key
 from tracklore.operators.cleaning import drop_null_keys
 from tracklore.operators.graphs import connected_groups
 from tracklore.operators.joins import skew_join
+from tracklore.operators.layout import never_broadcast
 from tracklore.operators.ordering import distinct_keys, keep_first
 from tracklore.operators.typos import one_edit_matches
-from tracklore.storage.scratch import pin
+from tracklore.storage.scratch import pin_as_table
 
 _NAME_SEPARATORS = "[;,&]| featuring "
 
@@ -36,6 +37,37 @@ def artist_confirmed_awards(songs: DataFrame, nominations: DataFrame) -> DataFra
     return pairs.select("track_id", *award_columns).distinct()
 
 
+def _songs_of_any_name(searches: DataFrame, offers: DataFrame, question: list[str]) -> DataFrame:
+    """Per question and ``rule``: the songs offered under its ``text`` and any of its names, each counted once.
+
+    A question's names are taken from common to rare, and each adds the credits that have none of the
+    names before it. Questions that start alike share these steps, so a name that stands in very many
+    credits, like the "Sons" of "A & Sons", is counted once and not once for each question.
+    """
+    key = ["name", "rule", "text"]
+    offers = pin_as_table(skew_join(offers, never_broadcast(searches.select(*key).distinct()), key))
+    names = F.sort_array(F.collect_list(F.struct("count", "name")), asc=False)["name"]
+    steps = pin_as_table(
+        skew_join(searches, offers.groupBy(*key).count(), key)
+        .groupBy(*question, "rule", "text")
+        .agg(names.alias("names"))
+        .selectExpr("*", "posexplode(names) AS (index, name)")
+        .selectExpr(*question, *key, "slice(names, 1, index) AS counted")
+    )
+    step = [*key, "counted"]
+    added = (
+        skew_join(steps.select(*step).distinct(), offers, key)
+        .where(~F.arrays_overlap("counted", "names"))
+        .groupBy(*step)
+        .agg(F.sum("songs").alias("songs"), F.max("best").alias("best"))
+    )
+    return (
+        skew_join(steps, added, step)
+        .groupBy(*question, "rule")
+        .agg(F.sum("songs").alias("songs"), F.max("best")["track_id"].alias("top_track_id"))
+    )
+
+
 def nomination_coverage(songs: DataFrame, nominations: DataFrame) -> DataFrame:
     """Per nomination: whether it ``refers_to`` a song, an album or the artist, among that artist's own songs.
 
@@ -45,7 +77,7 @@ def nomination_coverage(songs: DataFrame, nominations: DataFrame) -> DataFrame:
     a row per credit and not per song.
     """
     kinds = ("song", "album", "artist")
-    songs = pin(songs.select("track_row", "track_id", "artists", "track_name", "album_name", "popularity"))
+    songs = pin_as_table(songs.select("track_row", "track_id", "artists", "track_name", "album_name", "popularity"))
     # Every song of a credit answers a nomination of the artist, so that rule needs no text.
     texts = F.array(normalize_key("track_name"), normalize_key("album_name"), F.lit(""))
     best = F.max(F.struct("popularity", F.bitwise_not("track_row"), "track_id"))
@@ -53,10 +85,12 @@ def nomination_coverage(songs: DataFrame, nominations: DataFrame) -> DataFrame:
         songs.select("*", F.posexplode(texts).alias("rule", "text"))
         .groupBy("artists", "rule", "text")
         .agg(F.count("*").alias("songs"), best.alias("best"))
-        .withColumn("name", F.explode(credit_names("artists", _NAME_SEPARATORS)))
+        .select("rule", "text", "songs", "best", credit_names("artists", _NAME_SEPARATORS).alias("names"))
+        .withColumn("name", F.explode_outer("names"))
     )
     question = ["folded_title", "artist"]
-    nominations = pin(nominations.select("award_row", "artist", normalize_key("nominee").alias("folded_title")))
+    folded_title = normalize_key("nominee").alias("folded_title")
+    nominations = pin_as_table(nominations.select("award_row", "artist", folded_title))
     names_artist = F.when(F.col("folded_title") == normalize_key("artist"), "")
     searches = (
         nominations.select(*question)
@@ -64,13 +98,7 @@ def nomination_coverage(songs: DataFrame, nominations: DataFrame) -> DataFrame:
         .select("*", F.posexplode(F.array("folded_title", "folded_title", names_artist)).alias("rule", "text"))
         .withColumn("name", F.explode(credit_names("artist", _NAME_SEPARATORS)))
     )
-    answers = (
-        skew_join(searches, offers, ["name", "rule", "text"])
-        .drop("name", "text")
-        .distinct()
-        .groupBy(*question, "rule")
-        .agg(F.sum("songs").alias("songs"), F.max("best")["track_id"].alias("top_track_id"))
-    )
+    answers = _songs_of_any_name(searches, offers, question)
     titles = songs.select(normalize_key("track_name").alias("folded_title"), F.lit(True).alias("titled")).distinct()
     traced = skew_join(nominations, keep_first(answers, question, ["rule"]), question, "left")
     return skew_join(traced, titles, "folded_title", "left").select(
