@@ -1,6 +1,7 @@
 """Builders of small tables. All names and values are made up for the tests."""
 
 import json
+import random
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,11 @@ def at(hours: float) -> datetime:
     return START + timedelta(hours=hours)
 
 
+def noise(seed: int) -> str:
+    """A long text that does not compress, to see how often a column is shuffled."""
+    return random.Random(seed).randbytes(5000).hex()
+
+
 def listing(position: int, **values) -> dict:
     return {"track_row": position, **TRACK, "track_id": f"T{position}", **values}
 

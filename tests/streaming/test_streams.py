@@ -7,7 +7,7 @@ import pytest
 
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.rough_tables import rough_rows, write_rows
-from tests.rows import artist_call, at, call, column, listing, profile, scanned_rows, table, track_call, update
+from tests.rows import artist_call, at, call, column, listing, noise, profile, scanned_rows, table, track_call, update
 from tracklore import schemas
 from tracklore.operators.joins import skew_join
 from tracklore.queries.definitions import definition
@@ -165,3 +165,17 @@ def test_a_started_job_keeps_its_table_current(inbox):
             assert column(job.result(), "update_id") == [number]
     finally:
         query.stop()
+
+
+def test_the_values_of_a_listing_are_shuffled_only_once(spark, inbox, shuffled):
+    rows = [listing(row, track_name=f"Song {row}", album_name=noise(row)) for row in range(200)]
+    job = cleaning.track_cleaning(inbox.deliver("tracks_raw", rows), default_genre_map(spark), inbox.target)
+    songs, size = shuffled(lambda: job.catch_up().collect())
+    assert {song.album_name for song in songs} == {row["album_name"] for row in rows}
+    assert size < 1.5 * len(rows) * len(noise(0))
+
+
+def test_songs_in_an_earlier_layout_are_not_resumed(spark, inbox):
+    (inbox.folder / "target" / "rows").mkdir(parents=True)
+    with pytest.raises(ValueError, match="earlier layout"):
+        cleaning.track_cleaning(inbox.stream("tracks_raw"), default_genre_map(spark), inbox.target)

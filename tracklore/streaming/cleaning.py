@@ -3,15 +3,22 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tracklore import rules, schemas
 from tracklore.operators.literals import empty_table
 from tracklore.operators.ordering import keep_first
 from tracklore.plans import awards, tracks
 from tracklore.sources.change_table import ChangeTable
+from tracklore.storage.files import Location
 from tracklore.streaming.jobs import LatestRows, StreamJob, append_rows, each_batch
 
+# A song travels as a 128-bit digest of its title and credit, and a listing as its position. The checksum
+# tells apart listings that were given the same position.
+_SONG = ["song_high", "song_low"]
+_LISTING = ["track_row", "checksum"]
+
 
 def award_cleaning(raw: DataFrame, excluded_categories: DataFrame, folder: str) -> StreamJob:
     """Append cleaned nominations under ``kept``, and the others with their reason under ``dropped``."""
@@ -31,33 +38,55 @@ def _measured(keys: DataFrame) -> Iterator[DataFrame]:
         keys.unpersist()
 
 
+def _labelled(catalog: DataFrame, genre_map: DataFrame) -> DataFrame:
+    """Each complete listing as the song that it would be."""
+    return tracks.label_songs(tracks.complete_listings(catalog), genre_map).withColumn("checksum", F.hash("*"))
+
+
+def _claims(labelled: DataFrame) -> DataFrame:
+    """Of each listing, what decides whether it stands for its track and its song."""
+    digest = F.xxhash64(*rules.SONG_KEY), F.xxhash64(F.lit(1), *reversed(rules.SONG_KEY))
+    return labelled.withColumns(dict(zip(_SONG, digest))).select("track_id", *_SONG, "popularity", *_LISTING)
+
+
 def track_cleaning(catalog: DataFrame, genre_map: DataFrame, folder: str) -> StreamJob:
     """Keep the cleaned songs current, in whatever order the listings arrive.
 
-    A late listing can take a track away from one song and give it to another. So the first
-    listings of all tracks are stored, and each batch decides anew the songs that its tracks have
-    ever belonged to. It looks up its tracks' songs, their other tracks, and those tracks' listings,
-    and reads nothing else of the history.
+    A late listing can take a track away from one song and give it to another. So each batch looks up
+    which listings of its tracks are now outranked, and decides anew the songs that gain or lose one.
+    It reads nothing else of the history. A listing's values are stored once, as they arrive. The
+    decisions move only short keys, and the song table names each song's listing.
     """
-    spark, song_key = catalog.sparkSession, list(rules.SONG_KEY)
-    no_listings, version_key = empty_table(spark, schemas.TRACKS), [*song_key, "track_id"]
+    spark = catalog.sparkSession
+    if (Location(spark, folder) / "rows").exists():
+        raise ValueError(f"{folder} holds songs in an earlier layout; start the job in a new folder")
+    no_listings = _labelled(empty_table(spark, schemas.TRACKS), genre_map)
+    no_claims = _claims(no_listings)
+    values = ChangeTable(spark, f"{folder}/values", no_listings.schema, _LISTING, ["track_id"])
     listings = ChangeTable(
-        spark, f"{folder}/listings", schemas.TRACKS, ["track_id"], ["track_row"], lookup_by=["track_id"]
+        spark, f"{folder}/listings", no_claims.schema, ["track_id"], _LISTING, lookup_by=["track_id"]
     )
-    versions = ChangeTable(
-        spark, f"{folder}/versions", no_listings.select(version_key).schema, version_key, song_key, lookup_by=song_key
+    versions, outranked = (
+        ChangeTable(spark, f"{folder}/{name}", no_claims.drop("track_id").schema, _LISTING, _SONG, lookup_by=_SONG)
+        for name in ("versions", "outranked")
     )
-    songs = LatestRows(spark, folder, tracks.clean_tracks(no_listings, genre_map).schema, song_key)
+    songs = LatestRows(spark, f"{folder}/songs", no_claims.selectExpr(*_SONG, *_LISTING, "true AS gone").schema, _SONG)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        arrived = listings.apply(tracks.first_listings(batch), batch_id)
+        claims = _claims(values.apply(_labelled(batch, genre_map), batch_id))
+        arrived = listings.apply(keep_first(claims, ["track_id"], _LISTING), batch_id)
         versions.apply(arrived, batch_id)
-        with _measured(listings.lookup(arrived).select(*song_key).distinct()) as touched:
-            with _measured(versions.lookup(touched).select("track_id")) as rival_ids:
-                rivals = keep_first(listings.lookup(rival_ids), ["track_id"], ["track_row"])
-                winners = tracks.best_versions(tracks.label_songs(rivals, genre_map))
-                # A song without a winner is stored without a track, which marks it as gone.
-                songs.upsert(touched.join(winners, song_key, "left"), batch_id)
-
-    sink = each_batch(catalog, folder, process)
-    return StreamJob(spark, [sink], lambda: songs.read().where("track_id IS NOT NULL"))
+        # A listing that is delivered again shares its rank, so it does not outrank itself.
+        rank = F.rank().over(Window.partitionBy("track_id").orderBy(*_LISTING))
+        lost = outranked.apply(listings.lookup(arrived).withColumn("rank", rank).where("rank > 1"), batch_id)
+        with _measured(arrived.select(*_SONG).union(lost.select(*_SONG)).distinct()) as touched:
+            entered = versions.lookup(touched).withColumn("gone", F.lit(False))
+            withdrawn = outranked.lookup(touched).withColumn("gone", F.lit(True))
+            rivals = keep_first(entered.unionByName(withdrawn), _LISTING, [F.desc("gone")])
+            songs.upsert(keep_first(rivals, _SONG, ["gone", F.desc("popularity"), *_LISTING]), batch_id)
+
+    def result() -> DataFrame:
+        winners = songs.read().where("NOT gone").select(*_LISTING)
+        return values.read().join(winners, _LISTING).drop("checksum")
+
+    return StreamJob(spark, [each_batch(catalog, folder, process)], result)
