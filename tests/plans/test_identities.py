@@ -1,6 +1,6 @@
 import pytest
 
-from tests.rows import artist_call, listing, nomination, profile, table, track_call
+from tests.rows import artist_call, listing, noise, nomination, profile, table, track_call
 from tracklore import schemas
 from tracklore.plans.identities import resolve_artists
 from tracklore.queries.inputs import Inputs
@@ -103,3 +103,12 @@ def test_hidden_links_are_recovered_from_the_names(spark, tables):
 
 def test_a_name_without_its_accents_is_matched_as_a_last_resort(resolved):
     assert identities(resolved, AWARDS, 7) == [("zoe", "no_accents")]
+
+
+def test_linked_names_skip_the_search_for_evidence(spark, shuffled):
+    catalog = table(spark, schemas.TRACKS, [listing(row, track_name=noise(row)) for row in range(200)])
+    links = table(spark, schemas.CALLS, [track_call(1, 0, **{f"T{row}": ["ana"] for row in range(200)})])
+    awards, profiles = table(spark, schemas.AWARDS, []), table(spark, schemas.STORED_PROFILES, [])
+    found, size = shuffled(lambda: resolve_artists(catalog, awards, profiles, links, links.limit(0)).collect())
+    assert [(row.identity_id, row.matched_by) for row in found] == [("ana", "track_link")] * 200
+    assert size < 3.5 * 200 * len(noise(0))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tracklore.functions.text import spelling_key, strip_text
 from tracklore.operators.joins import skew_join
-from tracklore.storage.scratch import pin
+from tracklore.storage.scratch import pin_as_table
 
 _ALWAYS_SEPARATES = r"(?iU);|\s(?:featuring|feat\.)\s"
 _BEFORE_A_JOINT = "(?=[,&])"
@@ -48,19 +48,20 @@ def _inner_joints(pieces: DataFrame) -> DataFrame:
 def split_credits(credits: DataFrame, profile_names: DataFrame) -> DataFrame:
     """Per distinct ``credit``, each ``name`` with its ``credit_no``, and their number, ``artists``.
 
-    ``credits`` also has the ``track_id`` of a catalog credit and, where the lookup service tells,
+    ``credits`` also says whether a credit is a track's, ``in_catalog``, and where the lookup service tells,
     that track's number of ``artists``. ``profile_names`` has one ``name`` per row.
     """
     names_as_credits = profile_names.selectExpr("name AS credit", "true AS on_profile")
     evidence = credits.unionByName(names_as_credits, allowMissingColumns=True).groupBy("credit").agg(
         F.expr("count(on_profile) > 0 AS on_profile"),
-        F.expr("count(track_id) > 0 AS in_catalog"),
+        F.expr("count_if(in_catalog) > 0 AS in_catalog"),
         F.expr("avg(int(artists = 1)) AS solo_share"),
     )
-    pieces = pin(_pieces(evidence))
+    pieces = pin_as_table(_pieces(evidence))
+    joints = skew_join(pieces.where("before IS NOT NULL"), _inner_joints(pieces), ["before", "after"], "left")
     name = F.array_join(F.sort_array(F.collect_list(F.struct("piece_no", "piece")))["piece"], "")
     return (
-        skew_join(pieces, _inner_joints(pieces), ["before", "after"], "left")
+        joints.unionByName(pieces.where("before IS NULL"), allowMissingColumns=True)
         .withColumn("credit_no", F.count_if(F.isnull("inside_name")).over(_in_credit()).cast("int"))
         .groupBy("credit", "credit_no")
         .agg(strip_text(F.ltrim(name, F.lit(",&"))).alias("name"))

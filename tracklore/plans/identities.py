@@ -15,6 +15,8 @@ name that comes without an id is placed by the best evidence there is, recorded
 ==============  ==========================================================================
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,25 +27,39 @@ from tracklore.operators.frequencies import stack_tables
 from tracklore.operators.joins import skew_join
 from tracklore.plans.artists import profile_entries, track_artist_links
 from tracklore.plans.credit_lists import split_credits
-from tracklore.storage.scratch import pin
+from tracklore.storage.scratch import pin_as_table
 
 _PROFILE_SOURCE = "artists_raw.artist_name"
+_MENTION = ("source", "source_row", "credit_no", "name")
+
+
+def _line_ups(links: DataFrame) -> DataFrame:
+    """Per track, the number of ``artists`` that the service lists, and the ``line_up`` of their ids by place."""
+    places = links.groupBy("track_id", "credit_no").agg(F.min("artist_id").alias("artist_id"))
+    line_up = F.map_from_entries(F.collect_list(F.struct("credit_no", "artist_id")))
+    return places.groupBy("track_id").agg(F.max("credit_no").alias("artists"), line_up.alias("line_up"))
 
 
-def _credits(catalog: DataFrame, awards: DataFrame) -> DataFrame:
-    """Every credit of a listing or a nomination, with the folded title that it goes with."""
+def _credits(catalog: DataFrame, awards: DataFrame, links: DataFrame) -> DataFrame:
+    """Every credit of a listing or a nomination, with its folded title and its track's line-up, if any."""
 
-    def of_awards(credit: Column) -> DataFrame:
-        return awards.select("award_row", credit, normalize_key("nominee"), F.lit(None).cast("string"))
+    def located(rows: DataFrame, position: str, credit: Column, title: str, *others: str) -> DataFrame:
+        credits = rows.select(position, credit, normalize_key(title), *others)
+        return credits.toDF("source_row", "credit", "title", *others)
 
     newcomer = F.when(F.col("category") == rules.NEWCOMER_CATEGORY, F.col("nominee"))
-    sources = {
-        "tracks_raw.artists": catalog.select("track_row", "artists", normalize_key("track_name"), "track_id"),
-        "awards_raw.artist": of_awards(F.coalesce("artist", newcomer)),
-        "awards_raw.workers": of_awards(without_roles("workers")),
+    nominated = {
+        "awards_raw.artist": located(awards, "award_row", F.coalesce("artist", newcomer), "nominee"),
+        "awards_raw.workers": located(awards, "award_row", without_roles("workers"), "nominee"),
     }
-    named = {name: df.toDF("source_row", "credit", "title", "track_id") for name, df in sources.items()}
-    return stack_tables("source", named).where("credit IS NOT NULL")
+    listed = located(catalog, "track_row", F.col("artists"), "track_name", "track_id")
+    return (
+        skew_join(listed, _line_ups(links), "track_id", "left")
+        .withColumns({"source": F.lit("tracks_raw.artists"), "in_catalog": F.isnotnull("track_id")})
+        .drop("track_id")
+        .unionByName(stack_tables("source", nominated), allowMissingColumns=True)
+        .where("credit IS NOT NULL")
+    )
 
 
 def _profile_names(profiles: DataFrame, artist_calls: DataFrame) -> DataFrame:
@@ -59,23 +75,15 @@ def _profile_names(profiles: DataFrame, artist_calls: DataFrame) -> DataFrame:
     )
 
 
-def _mentions(
-    credits: DataFrame, profiles: DataFrame, links: DataFrame, profile_names: DataFrame
-) -> DataFrame:
+def _mentions(credits: DataFrame, profiles: DataFrame, profile_names: DataFrame) -> DataFrame:
     """Every name in the three sources, with an ``artist_id`` where the source itself gives one."""
-    line_ups = links.groupBy("track_id").agg(F.max("credit_no").alias("artists"))
-    names = split_credits(skew_join(credits, line_ups, "track_id", "left"), profile_names)
-    names = names.withColumn("name_key", spelling_key("name"))
+    names = split_credits(credits, profile_names).withColumn("name_key", spelling_key("name"))
     # Places are comparable only if the credit and the service list equally many artists.
-    places = skew_join(
-        links.groupBy("track_id", "credit_no").agg(F.min("artist_id").alias("artist_id")),
-        line_ups,
-        "track_id",
-    )
+    linked = "if(names = artists, try_element_at(line_up, credit_no), NULL) AS artist_id"
     credited = (
-        skew_join(skew_join(credits, names, "credit"), places, ["track_id", "credit_no", "artists"], "left")
+        skew_join(credits, names.withColumnRenamed("artists", "names"), "credit")
         .where(F.col("name_key") != rules.COMPILATION_ARTIST.lower())
-        .drop("credit", "track_id", "artists")
+        .selectExpr(*_MENTION, "name_key", "title", linked)
     )
     stored = profiles.select(
         F.lit(_PROFILE_SOURCE).alias("source"),
@@ -88,17 +96,42 @@ def _mentions(
     return credited.unionByName(stored, allowMissingColumns=True)
 
 
-def _likeliest_artist(sightings: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Per key, the artist id seen with it most often, and how many ids were seen with it."""
-    return (
-        sightings.groupBy(*keys, "artist_id")
-        .agg(F.count("*").alias("seen"))
-        .groupBy(*keys)
-        .agg(
-            F.expr("min_by(artist_id, struct(-seen, artist_id))").alias(name),
-            F.count("*").alias(f"{name}_choices"),
-        )
-    )
+def _counted(sightings: DataFrame, *keys: str) -> DataFrame:
+    return sightings.groupBy(*keys, "artist_id").agg(F.sum("seen").alias("seen"))
+
+
+def _likeliest_artist(counted: DataFrame, *keys: str) -> DataFrame:
+    """Per key, the ``likeliest`` artist id, seen with it most often, and among how many ``choices``."""
+    likeliest = F.expr("min_by(artist_id, struct(-seen, artist_id)) AS likeliest")
+    return counted.groupBy(*keys).agg(likeliest, F.count("*").alias("choices"))
+
+
+def _placed(mentions: DataFrame, profile_names: DataFrame) -> DataFrame:
+    """Each mention with its ``identity_id`` and ``matched_by``. Only those still in doubt go on to the next join."""
+    anchored = mentions.where("artist_id IS NOT NULL").withColumn("seen", F.lit(1))
+    sightings = anchored.unionByName(profile_names.withColumn("seen", F.lit(1)), allowMissingColumns=True)
+    sightings = pin_as_table(_counted(sightings, "name_key"))
+    by_name = _likeliest_artist(sightings, "name_key").withColumnRenamed("likeliest", "by_name")
+    named = pin_as_table(skew_join(mentions.where("artist_id IS NULL"), by_name, "name_key", "left"))
+
+    shared_names = pin_as_table(by_name.where("choices > 1").select("name_key"))
+    titled = ["name_key", "title"]
+    by_title = _likeliest_artist(_counted(skew_join(anchored, shared_names, "name_key"), *titled), *titled)
+    namesakes = skew_join(named.where("choices > 1"), by_title.drop("choices"), titled, "left")
+
+    plain_key = without_accents("name_key")
+    by_letters = _likeliest_artist(_counted(sightings.withColumn("plain_key", plain_key), "plain_key"), "plain_key")
+    unknown = named.where("choices IS NULL").withColumn("plain_key", plain_key)
+    unknown = skew_join(unknown, by_letters.drop("choices"), "plain_key", "left")
+
+    verdicts = [
+        (anchored, "artist_id", f"if(source = '{_PROFILE_SOURCE}', 'own_id', 'track_link')"),
+        (named.where("choices = 1"), "by_name", "'only_name'"),
+        (namesakes, "nvl(likeliest, by_name)", "nvl2(likeliest, 'same_title', 'best_known')"),
+        (unknown, "nvl(likeliest, 'name:' || name_key)", "nvl2(likeliest, 'no_accents', 'name_only')"),
+    ]
+    parts = (rows.selectExpr(*_MENTION, f"{who} AS identity_id", f"{why} AS matched_by") for rows, who, why in verdicts)
+    return reduce(DataFrame.union, parts)
 
 
 def resolve_artists(
@@ -113,31 +146,10 @@ def resolve_artists(
     A name is located by its ``source`` column, ``source_row`` and ``credit_no``, its place there.
     ``identity_name`` is the name on the artist's latest profile, or else the commonest spelling.
     """
-    links = pin(track_artist_links(track_calls))
-    profile_names = pin(_profile_names(profiles, artist_calls))
-    mentions = pin(_mentions(_credits(catalog, awards), profiles, links, profile_names))
-
-    anchored = mentions.where("artist_id IS NOT NULL")
-    sightings = anchored.unionByName(profile_names, allowMissingColumns=True)
-    by_name = _likeliest_artist(sightings, ["name_key"], "by_name")
-    plain_key = without_accents("name_key")
-    by_letters = _likeliest_artist(sightings.withColumn("plain_key", plain_key), ["plain_key"], "by_letters")
-    by_title = _likeliest_artist(anchored, ["name_key", "title"], "by_title")
-    evidence = f"""CASE WHEN artist_id IS NOT NULL AND source = '{_PROFILE_SOURCE}' THEN 'own_id'
-                        WHEN artist_id IS NOT NULL THEN 'track_link'
-                        WHEN by_name_choices = 1 THEN 'only_name'
-                        WHEN by_title IS NOT NULL THEN 'same_title'
-                        WHEN by_name IS NOT NULL THEN 'best_known'
-                        WHEN by_letters IS NOT NULL THEN 'no_accents' ELSE 'name_only' END"""
-    placed = skew_join(mentions, by_name, "name_key", "left")
-    placed = skew_join(placed.withColumn("plain_key", plain_key), by_letters, "plain_key", "left")
-    placed = pin(
-        skew_join(placed, by_title, ["name_key", "title"], "left").selectExpr(
-            "source", "source_row", "credit_no", "name",
-            "coalesce(artist_id, by_title, by_name, by_letters, 'name:' || name_key) AS identity_id",
-            f"{evidence} AS matched_by",
-        )
-    )
+    credits = pin_as_table(_credits(catalog, awards, track_artist_links(track_calls)))
+    profile_names = pin_as_table(_profile_names(profiles, artist_calls))
+    mentions = pin_as_table(_mentions(credits, profiles, profile_names))
+    placed = pin_as_table(_placed(mentions, profile_names))
     spellings = placed.where("name != ''").groupBy("identity_id", "name").agg(F.count("*").alias("seen"))
     official = profile_names.selectExpr("artist_id AS identity_id", "name", "fetched_at")
     identity_names = (
