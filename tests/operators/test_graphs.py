@@ -93,3 +93,10 @@ def test_scenes_count_every_tie_and_have_a_high_modularity(spark, tables):
     assert (scenes.ties.sum(), scenes.scene_ties.sum()) == (weights.total(), inside)
     expected_inside = ((scenes.groupby("scene_id").ties.sum() / weights.total()) ** 2).sum()
     assert inside / weights.total() - expected_inside > 0.85
+
+
+def test_groups_of_one_take_no_part_in_the_search_for_communities(spark, shuffled):
+    solo = spark.range(50_000).selectExpr("'n' || id % 3 AS node", "md5(string(id)) AS group")
+    labels, size = shuffled(lambda: dict(communities(solo.union(memberships(spark, [["n0", "n1"]]))).collect()))
+    assert sorted(labels) == ["n0", "n1", "n2"] and labels["n2"] == "n2"
+    assert size < 150 * 50_000
