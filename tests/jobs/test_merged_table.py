@@ -1,4 +1,4 @@
-from tests.rows import artist_call, listing, nomination, profile, table, update
+from tests.rows import artist_call, listing, noise, nomination, profile, table, update
 from tracklore import schemas
 from tracklore.jobs.merged_table import MergedTable
 from tracklore.sources.tables import default_genre_map
@@ -27,3 +27,24 @@ def test_record_ids_survive_refreshes_and_are_never_given_out_twice(spark, wareh
     assert refreshed(feed * 2) == [
         (0, "T1", 7, 11, "unchanged"), (1, "T2", None, 0, "unchanged"), (3, "T0", 7, 0, "inserted"),
     ]
+
+
+def test_the_values_of_a_song_are_shuffled_once_for_each_version_of_the_table(spark, warehouse, shuffled):
+    rows = [listing(row, track_name=f"Song {row}", album_name=noise(row)) for row in range(200)]
+    merged = MergedTable(
+        warehouse,
+        table(spark, schemas.TRACKS, rows),
+        table(spark, schemas.MERGED_NOMINATIONS, [nomination(7, nominee="Song 1")]),
+        table(spark, schemas.STORED_PROFILES, [profile(1, "Ana", 10)]),
+        default_genre_map(spark),
+    )
+
+    def run():
+        merged.start()
+        feed = table(spark, schemas.TRACK_UPDATES, [update(3, "T3", 0, track_name="Song 3", album_name="New")])
+        merged.refresh(feed, table(spark, schemas.CALLS, []))
+        return {row.record_id: (row.album_name, row.outcome) for row in merged.rows().collect()}
+
+    found, size = shuffled(run)
+    assert found == {**{row: (noise(row), "unchanged") for row in range(200)}, 3: ("New", "updated")}
+    assert size < 2.5 * len(rows) * len(noise(0))

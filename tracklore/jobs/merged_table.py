@@ -1,14 +1,19 @@
-"""Keep the stored merged table current, under the record ids that its consumers know."""
+"""Keep the stored merged table current, under the record ids that its consumers know.
+
+Songs are chosen, matched and numbered by their keys alone. Their other values join last, from the
+listing or the update that is the song's ``origin``, and so are shuffled only once.
+"""
 
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklore import schemas
 from tracklore.operators.counting import Counted
 from tracklore.operators.numbering import dense_row_id
+from tracklore.operators.ordering import keep_first
 from tracklore.plans import artists, merge, tracks, updates
 from tracklore.sources.tables import Warehouse
 from tracklore.storage.scratch import pin_as_table
@@ -28,18 +33,26 @@ def current_profiles(stored_profiles: DataFrame, artist_calls: DataFrame) -> Dat
     return refreshed.join(first_rows, "artist_id", "left").withColumn("profile_row", order)
 
 
+def _origin(position: Column | str, *state: str) -> Column:
+    """Names a listing or an update. The checksum tells apart rows that have the same position."""
+    return F.struct(position, F.xxhash64("track_id", *state)).cast("struct<position: bigint, checksum: bigint>")
+
+
+def _digest() -> Column:
+    """128 bits of hash of a merged row's values. Hashes skip nulls, so those are marked."""
+    values = [*_VALUES, *map(F.isnull, _VALUES)]
+    return F.struct(F.xxhash64(*values).alias("high"), F.xxhash64(F.lit(1), *reversed(values)).alias("low"))
+
+
 def _reconcile(stored: DataFrame, current: DataFrame) -> DataFrame:
-    """Every stored or current row with its ``outcome``; an inserted one has no ``record_id`` yet."""
+    """Every stored or current row. A deleted one has no ``origin``, and an inserted one no ``record_id`` yet."""
 
-    def side(rows: DataFrame, name: str, *others: str) -> DataFrame:
+    def side(rows: DataFrame) -> DataFrame:
         # Inside a struct, a null award_row equals itself.
-        return rows.select(F.struct("track_id", "award_row").alias("identity"), F.struct(*_VALUES).alias(name), *others)
+        return rows.withColumn("identity", F.struct("track_id", "award_row")).drop("track_id", "award_row")
 
-    outcome = """CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted'
-                      WHEN old = new THEN 'unchanged' ELSE 'updated' END"""
-    both = side(stored, "old", "record_id").join(side(current, "new"), "identity", "full")
-    rows = both.selectExpr("record_id", "nvl(new, old) AS latest", "identity.award_row", f"{outcome} AS outcome")
-    return rows.select("record_id", "latest.*", "award_row", "outcome")
+    known = stored.select("record_id", "track_id", "award_row", _digest().alias("stored_digest"))
+    return side(known).join(side(current), "identity", "full").select("identity.*", "*").drop("identity")
 
 
 @dataclass(frozen=True)
@@ -59,25 +72,50 @@ class MergedTable:
     def start(self) -> None:
         """Write the merge of the sources as they are, unless the table exists."""
         if not self.target.exists(_TABLE):
-            songs = tracks.clean_tracks(self.catalog, self.genre_map)
-            merged = merge.merge_catalog(songs, self.nominations, self.profiles, also=["award_row"])
-            self.target.replace(_TABLE, merged.withColumn("outcome", F.lit("inserted")))
+            songs = tracks.distinct_songs(self.catalog).withColumn("origin", _origin("track_row"))
+            keys = merge.merge_catalog(
+                songs, self.nominations, self.profiles, also=["award_row"], song_columns=["origin"]
+            )
+            self.target.replace(_TABLE, self._completed(keys, self._listings(), F.lit("inserted")))
 
     def refresh(self, track_updates: DataFrame, artist_calls: DataFrame) -> None:
         """Apply all updates and all fetched profiles so far. Applying them again changes no value and no id."""
-        songs = tracks.label_songs(updates.current_songs(self.catalog, track_updates), self.genre_map)
+        origin = _origin(F.coalesce("update_id", "track_row"), *updates.STATE_ORDER)
+        songs = updates.current_songs(self.catalog, track_updates).withColumn("origin", origin)
         profiles = pin_as_table(current_profiles(self.profiles, artist_calls))
-        reconciled = pin_as_table(_reconcile(self.rows(), merge.unnumbered_merge(songs, self.nominations, profiles)))
+        current = merge.unnumbered_merge(songs, self.nominations, profiles, song_columns=["track_id", "origin"])
+        reconciled = pin_as_table(_reconcile(self.rows(), current.drop("track_row")))
 
         stored = self.target.read(_TABLE)
         next_id = stored.selectExpr("nvl(max(record_id) + 1, 0)").first()[0]
         new_rows = reconciled.where("record_id IS NULL").drop("record_id")
         inserted = dense_row_id(new_rows, ["track_id", "award_row"], "record_id", next_id)
+        keys = reconciled.where("record_id IS NOT NULL AND origin IS NOT NULL").unionByName(inserted).drop("track_id")
+        deleted = reconciled.where("origin IS NULL").selectExpr(
+            "record_id", "track_id", "award_row", "'deleted' AS outcome"
+        )
+
+        valid = track_updates.where(updates.invalid_reason().isNull())
+        changes = valid.select(_origin("update_id", *updates.STATE_ORDER).alias("origin"), *schemas.CATALOG.names)
+        before = F.col("stored_digest")
+        verdict = F.when(before.isNull(), "inserted").when(before == _digest(), "unchanged").otherwise("updated")
+        listed = self._completed(keys, self._listings().unionByName(changes), verdict)
         counts = {outcome: F.col("outcome") == outcome for outcome in _OUTCOMES}
-        refreshed = Counted(reconciled.where("record_id IS NOT NULL").unionByName(inserted), **counts)
+        refreshed = Counted(listed.unionByName(deleted, allowMissingColumns=True), **counts)
         self.target.replace(_TABLE, refreshed.rows.unionByName(stored.where("outcome = 'deleted'")))
         log.info("Merged table: %s", ", ".join(f"{refreshed[outcome]} rows {outcome}" for outcome in _OUTCOMES))
 
     def rows(self) -> DataFrame:
         """The table as it stands, with the ``outcome`` of the last refresh for each row."""
         return self.target.read(_TABLE).where("outcome != 'deleted'")
+
+    def _listings(self) -> DataFrame:
+        listings = tracks.complete_listings(self.catalog)
+        return listings.select(_origin("track_row").alias("origin"), *schemas.CATALOG.names)
+
+    def _completed(self, keys: DataFrame, versions: DataFrame, outcome: Column) -> DataFrame:
+        """Rows in the stored layout, with the labelled values of their ``origin`` among the versions."""
+        # The origin stands in for the position, which labelling hands through.
+        labelled = tracks.label_songs(versions.withColumnRenamed("origin", "track_row"), self.genre_map)
+        songs = keep_first(labelled.withColumnRenamed("track_row", "origin"), ["origin"], ["track_id"])
+        return keys.join(songs, "origin").select(*schemas.MERGED.names, "award_row", outcome.alias("outcome"))

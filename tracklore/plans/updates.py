@@ -50,12 +50,16 @@ def _best_versions(versions: DataFrame, *groups: str) -> DataFrame:
 
 
 def current_songs(catalog: DataFrame, updates: DataFrame) -> DataFrame:
-    """One row per song after all updates. A track that the catalog lacks has a null ``track_row``."""
-    state = f"struct({', '.join(schemas.CATALOG.names)}, removed)"
-    before = starting_states(catalog).selectExpr("track_id", "track_row", f"{state} AS old")
-    after = updated_states(updates).selectExpr("track_id", f"{state} AS new")
-    states = before.join(after, "track_id", "full").selectExpr("track_row", "nvl(new, old) AS state")
-    return _best_versions(states.select("track_row", "state.*").where("NOT removed").drop("removed"))
+    """One row per song after all updates, with the time and id of its deciding update, if any.
+
+    A track that the catalog lacks has a null ``track_row``.
+    """
+    state = [name for name in (*schemas.CATALOG.names, "removed", *STATE_ORDER) if name != "track_id"]
+    # Column by column, not as a struct, so that Spark shuffles only the columns that the caller uses.
+    after = updated_states(updates).withColumnsRenamed({name: f"new_{name}" for name in state})
+    latest = [f"if(new_removed IS NULL, {name}, new_{name}) AS {name}" for name in state]
+    states = starting_states(catalog).join(after, "track_id", "full").selectExpr("track_row", "track_id", *latest)
+    return _best_versions(states.where("NOT removed").drop("removed"))
 
 
 def catalog_changes(catalog: DataFrame, updates: DataFrame) -> DataFrame:
