@@ -69,3 +69,12 @@ def test_held_out_accuracy(spark, tables):
     rows = scored.join(read_table(spark, tables("sf0.1"), "labels"), "doc_id").select("toxic", "predicted").collect()
     toxic, predicted = np.array(rows, bool).T
     assert predicted[toxic].mean() > 0.9 and predicted[~toxic].mean() < 0.02
+
+
+def test_training_hands_its_working_memory_back(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr("tracklore.llm.toxicity.fit", lambda *_: steps.append("fit"))
+    monkeypatch.setattr("tracklore.llm.toxicity.release_memory", lambda: steps.append("release"))
+    rows = spark.range(2).selectExpr("id AS doc_id", "'text ' || id AS text", "id AS toxic")
+    train_toxicity_model(rows.drop("toxic"), rows.drop("text"))
+    assert steps == ["fit", "release"]

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklore.llm.execution import MEGABYTE, per_text, store, text_or_empty
+from tracklore.llm.execution import MEGABYTE, per_text, release_memory, store, text_or_empty
 from tracklore.llm.kernels.arrays import expand, offsets_of, reduce_groups
 from tracklore.llm.kernels.embeddings import UNKNOWN, Embeddings, Spellings
 from tracklore.llm.kernels.recurrent import Adam, Pass, Weights, initial_weights, sigmoid
@@ -123,7 +123,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) ->
     """Fit the network to labelled texts. Without words from both classes, it calls everything harmless."""
     random, windows = np.random.default_rng(training.seed), _Windows.of(texts)
     # From here on numpy needs the memory that Arrow would keep for itself.
-    pa.default_memory_pool().release_unused()
+    release_memory()
     model = ToxicityModel(_initial_embeddings(windows, toxic), initial_weights(_INPUT_WIDTH, _HIDDEN_WIDTH, random))
     toxic = toxic[np.diff(windows.offsets) > 0]
     if toxic.all() or not toxic.any():
@@ -179,7 +179,10 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training
     labels disagree, toxic wins. Both classes weigh the same.
     """
     sample = _sample(docs, labels, training)
-    return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(bool), training)
+    model = fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(bool), training)
+    del sample
+    release_memory()
+    return model
 
 
 def _toxicity(spark: SparkSession, model: ToxicityModel) -> Column:
