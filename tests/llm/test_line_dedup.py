@@ -4,6 +4,7 @@ from fractions import Fraction
 import pytest
 
 from tests.llm.corpora import Writer, corpus, with_clashing_columns
+from tracklore.llm.execution import store
 from tracklore.llm.line_dedup import remove_similar_lines
 
 
@@ -59,3 +60,15 @@ def test_odd_rows(spark):
 
 def test_an_empty_table(spark):
     assert remove_similar_lines(corpus(spark, [])).isEmpty()
+
+
+def test_no_step_runs_python_on_the_executors(spark, monkeypatch):
+    def watched(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df)
+
+    plans = []
+    monkeypatch.setattr("tracklore.llm.line_dedup.store", watched)
+    cleaned = watched(remove_similar_lines(corpus(spark, ["ΟΔΟΣ İZ a b", "οδοσ\viz a b c\nown"])))
+    assert [row.text for row in sorted(cleaned.collect())] == ["ΟΔΟΣ İZ a b", "own"]
+    assert not any(operator in plan for plan in plans for operator in ("EvalPython", "InArrow", "InPandas"))

@@ -6,43 +6,56 @@ bitmap of the words and on positions set most meetings aside, and the Jaccard si
 rest is computed on the words themselves. No filter can lose a match.
 
 1. Lines with the same words collapse into their first.
-2. Lists that are provably short are screened bucket by bucket, which leaves few postings.
+2. Lists that are provably short are screened by a join with themselves, which leaves few postings.
 3. These and all long lists meet their earliest few lines, and what is still unmatched meets the
    rest in tiles.
 
-The work per word runs on Arrow batches, at under half the cost of Spark's interpreted array functions.
+Everything runs in Spark's built-in functions, so the executors need no Python.
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
-from operator import add
+from functools import reduce
 
-import pyarrow as pa
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklore.llm.execution import (
-    MEGABYTE,
-    broadcast_if_small,
-    per_text,
-    shuffle_partitions,
-    store,
-    summarise_texts,
-    text_or_empty,
-)
-from tracklore.llm.kernels import line_sets
+from tracklore.llm.execution import broadcast_if_small, store, text_or_empty
 from tracklore.llm.postings import meet_in_tiles
 from tracklore.operators.cleaning import unused_name
 from tracklore.operators.joins import skew_join
+from tracklore.operators.layout import never_broadcast
 from tracklore.operators.ordering import first_n_per_group
 
-_CHUNK_BYTES = 8 * MEGABYTE
+# Words are counted in hashed slots. Any fixed order of the words keeps a prefix join exact.
+_SLOTS = 2**21
+# Slots are ordered by their frequency class, which spans a factor of 2 ** (1 / 4).
+_CLASSES_PER_DOUBLING, _TOP_CLASS = 4, 127
+# A word's sort key holds its class and its hash. A token is the class and the top of the hash.
+_HASH_BITS, _TOKEN_HASH_BITS = 56, 32
 # The list of a word with fewer occurrences than this is short enough for one task.
 _SHORT_LIST = 2**14
-_POSTINGS_PER_BUCKET = 100_000
+# Short lists are screened in parts, so that only one part's postings are on disk at a time.
+_SCREENING_PARTS = 2
 _LEADERS = 3
-_TRAITS = ("size", *line_sets.BITMAP)
+_BITMAP = ("bits_0", "bits_1", "bits_2")
+_TRAITS = ("size", *_BITMAP)
+# White space becomes blanks, because splitting at one character needs no regular expression. The two
+# capitals are those that ``lower`` would not turn into one and the same letter everywhere.
+_REPLACED = {**dict.fromkeys("\t\v\f\r", " "), "İ": "i", "Σ": "σ"}
+
+
+def _pieces(line: str) -> Column:
+    """The words of a line in lower case, with an empty piece wherever a blank separates nothing."""
+    text = F.col(line)
+    for old, new in _REPLACED.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return F.split(F.lower(text), " ")
+
+
+def _once(value: Column) -> Column:
+    """The value behind a generator, from where the optimiser cannot copy it to each of its uses."""
+    return F.explode(F.array(value))
 
 
 def _document() -> Column:
@@ -50,19 +63,47 @@ def _document() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
-def _per_line(docs: DataFrame, values: Column) -> DataFrame:
-    """The ``place`` of each line, and as ``line`` its element of an array that has one for every line."""
-    texts = docs.select(_document().alias("document"), values.alias("lines"))
+def _lines(docs: DataFrame) -> DataFrame:
+    """Each ``line`` with its ``place``."""
+    texts = docs.select(_document().alias("document"), F.split("text", "\n").alias("lines"))
     lines = texts.select("document", F.posexplode_outer("lines").alias("number", "line"))
     return lines.select(F.struct("document", "number").alias("place"), "line")
 
 
+def _frequency_classes(lines: DataFrame) -> bytes:
+    """For each slot, the class of the number of words in all the lines that fall into it."""
+    words = lines.select(F.explode(_pieces("line")).alias("word")).where("word != ''")
+    counts = words.groupBy(F.expr(f"xxhash64(word) & {_SLOTS - 1}").alias("slot")).count()
+    word_class = f"tinyint(least({_CLASSES_PER_DOUBLING} * log2(count), {_TOP_CLASS}))"
+    slots, found = counts.where("count > 1").selectExpr("int(slot)", word_class).toArrow().columns
+    classes = np.zeros(_SLOTS, np.int8)
+    classes[slots.to_numpy()] = found.to_numpy()
+    return classes.tobytes()
+
+
 def _summaries(docs: DataFrame, least: Fraction) -> DataFrame:
     """Per line with words: an id, its place, digest and traits, and its prefix by the whole corpus's counts."""
-    classes = line_sets.frequency_classes(summarise_texts(docs, line_sets.count_slots, add, 0, _CHUNK_BYTES))
-    summarise = partial(line_sets.summaries, classes=classes, least=least)
-    lines = _per_line(docs, per_text(docs.sparkSession, summarise, line_sets.SUMMARIES_TYPE, _CHUNK_BYTES))
-    return lines.where("line.size > 0").select(F.monotonically_increasing_id().alias("line_id"), "place", "line.*")
+    classes = F.lit(_frequency_classes(_lines(docs)))
+
+    def sort_key(word: Column) -> Column:
+        # A negative position counts from the end, and so names the same byte as the slot.
+        word_class = F.ascii(F.substring(classes, word.bitwiseOR(-_SLOTS).cast("int"), 1).cast("string"))
+        return F.shiftleft(word_class.cast("long"), _HASH_BITS) + F.shiftrightunsigned(word, 64 - _HASH_BITS)
+
+    hashes = F.array_except(F.transform(_pieces("line"), lambda word: F.xxhash64(word)), F.array(F.xxhash64(F.lit(""))))
+    sets = _lines(docs).select("place", _once(F.sort_array(F.transform(hashes, sort_key))).alias("keys"))
+    # Each word flips one bit, so two lines differ in no more bits than words.
+    flip = f"(bits, key) -> if(key % {len(_BITMAP)} = {{}}, bits ^ shiftleft(1L, int(key & 63)), bits)"
+    length = f"int(size(keys) * {least.denominator - least.numerator}L DIV {least.denominator}) + 1"
+    return sets.where("size(keys) > 0").selectExpr(
+        "monotonically_increasing_id() AS line_id",
+        "place",
+        "xxhash64(keys) AS low",
+        "xxhash64(1, keys) AS high",
+        "size(keys) AS size",
+        *[f"aggregate(keys, 0L, {flip.format(part)}) AS {name}" for part, name in enumerate(_BITMAP)],
+        f"transform(slice(keys, 1, {length}), key -> shiftright(key, {_HASH_BITS - _TOKEN_HASH_BITS})) AS prefix",
+    )
 
 
 def _could_match(least: Fraction) -> Column:
@@ -71,7 +112,7 @@ def _could_match(least: Fraction) -> Column:
     It takes the token to be the first that the lines share, so it holds for a matching pair there.
     """
     top, bottom = least.as_integer_ratio()
-    flipped = " + ".join(f"bit_count(entry.{part} ^ other.{part})" for part in line_sets.BITMAP)
+    flipped = " + ".join(f"bit_count(entry.{part} ^ other.{part})" for part in _BITMAP)
     from_here = "least(entry.size - entry.position, other.size - other.position)"
     return F.expr(
         f"""({flipped}) * {bottom + top}L <= (entry.size + other.size) * {bottom - top}L
@@ -81,20 +122,19 @@ def _could_match(least: Fraction) -> Column:
 
 def _suspect_postings(summaries: DataFrame, least: Fraction) -> DataFrame:
     """The prefix postings, without those in short lists where no other line could match."""
-    first_common = line_sets.first_token_from(_SHORT_LIST)
-    postings = summaries.agg(F.sum(F.col("size") * float(1 - least) + 1)).first()[0] or 0
-    buckets = max(int(postings // _POSTINGS_PER_BUCKET), 4 * shuffle_partitions(summaries.sparkSession))
-
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (line_sets.bucketed_postings(batch, buckets, first_common) for batch in batches)
-
-    def screen(bucket: pa.Table) -> pa.Table:
-        return line_sets.partnered_postings(bucket, least)
-
-    short_lists = summaries.select("line_id", *_TRAITS, "prefix").mapInArrow(post, line_sets.BUCKETS_TYPE)
-    screened = short_lists.groupBy("bucket").applyInArrow(screen, "line_id long, position int")
-    long_lists = summaries.select("line_id", F.posexplode("prefix")).where(F.col("col") >= first_common)
-    suspects = screened.union(long_lists.drop("col")).groupBy("line_id")
+    first_common = _CLASSES_PER_DOUBLING * (_SHORT_LIST.bit_length() - 1) << _TOKEN_HASH_BITS
+    # Without nulls the join's inner loop needs no checks, and its two sides share one shuffle.
+    filled = [f"nvl({name}, 0) AS {name}" for name in ("line_id", "position", "token", *_TRAITS)]
+    postings = summaries.select("*", F.posexplode("prefix").alias("position", "token")).selectExpr(*filled)
+    partnered = F.expr("entry.token = other.token") & _could_match(least) & F.expr("entry.line_id != other.line_id")
+
+    def screened(part: int) -> DataFrame:
+        short = postings.where(f"token < {first_common} AND token % {_SCREENING_PARTS} = {part}")
+        found = short.alias("entry").join(never_broadcast(short.alias("other")), partnered, "left_semi")
+        return store(found.select("line_id", "position"))
+
+    long_lists = postings.where(f"token >= {first_common}").select("line_id", "position")
+    suspects = reduce(DataFrame.union, map(screened, range(_SCREENING_PARTS)), long_lists).groupBy("line_id")
     suspects = store(suspects.agg(F.collect_list("position").alias("positions")))
     described = summaries.join(broadcast_if_small(suspects.select("line_id")), "line_id", "left_semi")
     posted = described.join(suspects, "line_id").withColumn("position", F.explode("positions"))
@@ -104,15 +144,14 @@ def _suspect_postings(summaries: DataFrame, least: Fraction) -> DataFrame:
 
 def _matched(meetings: DataFrame, lines: DataFrame, least: Fraction) -> DataFrame:
     """The places of the entries that are truly similar to the other line."""
-
-    @F.arrow_udf("boolean")
-    def are_similar(own: pa.Array, others: pa.Array) -> pa.Array:
-        return line_sets.are_similar(own, others, least)
-
+    top, bottom = least.as_integer_ratio()
     pairs = meetings.selectExpr("entry.place", "other.place AS earlier").distinct()
     # The earlier line joins last, when its many partners are heavy enough to be seen as skew and split.
     pairs = skew_join(skew_join(pairs, lines, "place"), lines.toDF("earlier", "other_line"), "earlier")
-    return pairs.where(are_similar("line", "other_line")).select("place").distinct()
+    words = [F.array_except(_pieces(line), F.lit([""])).alias(line) for line in ("line", "other_line")]
+    common, both = "size(array_intersect(words.line, words.other_line))", "size(words.line) + size(words.other_line)"
+    compared = pairs.select("place", _once(F.struct(*words)).alias("words"))
+    return compared.where(f"{common} * {bottom + top}L >= ({both}) * {top}L").select("place").distinct()
 
 
 def _later_matches(docs: DataFrame, least: Fraction) -> DataFrame:
@@ -127,7 +166,7 @@ def _later_matches(docs: DataFrame, least: Fraction) -> DataFrame:
 
     postings = store(_suspect_postings(originals, least))
     places = broadcast_if_small(store(postings.select("entry.place").distinct()))
-    lines = store(_per_line(docs, F.split("text", "\n")).join(places, "place", "left_semi"))
+    lines = store(_lines(docs).join(places, "place", "left_semi"))
 
     # One earlier match is enough. The earliest lines of a list settle a whole group of near copies,
     # and only the lines that they do not match have to search the rest of their lists.
