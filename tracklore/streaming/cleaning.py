@@ -40,7 +40,8 @@ def _measured(keys: DataFrame) -> Iterator[DataFrame]:
 
 def _labelled(catalog: DataFrame, genre_map: DataFrame) -> DataFrame:
     """Each complete listing as the song that it would be."""
-    return tracks.label_songs(tracks.complete_listings(catalog), genre_map).withColumn("checksum", F.hash("*"))
+    songs = tracks.label_songs(tracks.complete_listings(catalog), F.broadcast(genre_map))
+    return songs.withColumn("checksum", F.hash("*"))
 
 
 def _claims(labelled: DataFrame) -> DataFrame:
