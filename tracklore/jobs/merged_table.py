@@ -116,6 +116,6 @@ class MergedTable:
     def _completed(self, keys: DataFrame, versions: DataFrame, outcome: Column) -> DataFrame:
         """Rows in the stored layout, with the labelled values of their ``origin`` among the versions."""
         # The origin stands in for the position, which labelling hands through.
-        labelled = tracks.label_songs(versions.withColumnRenamed("origin", "track_row"), self.genre_map)
+        labelled = tracks.label_songs(versions.withColumnRenamed("origin", "track_row"), F.broadcast(self.genre_map))
         songs = keep_first(labelled.withColumnRenamed("track_row", "origin"), ["origin"], ["track_id"])
         return keys.join(songs, "origin").select(*schemas.MERGED.names, "award_row", outcome.alias("outcome"))
