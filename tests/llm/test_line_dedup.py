@@ -72,3 +72,17 @@ def test_no_step_runs_python_on_the_executors(spark, monkeypatch):
     cleaned = watched(remove_similar_lines(corpus(spark, ["ΟΔΟΣ İZ a b", "οδοσ\viz a b c\nown"])))
     assert [row.text for row in sorted(cleaned.collect())] == ["ΟΔΟΣ İZ a b", "own"]
     assert not any(operator in plan for plan in plans for operator in ("EvalPython", "InArrow", "InPandas"))
+
+
+def test_the_word_frequencies_are_neither_spelled_out_in_plans_nor_copied_to_rows(spark, monkeypatch):
+    def watched(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df)
+
+    plans = []
+    monkeypatch.setattr("tracklore.llm.line_dedup.store", watched)
+    cleaned = remove_similar_lines(corpus(spark, ["a b c d", "a b c d e\nown"]))
+    assert [row.text for row in sorted(cleaned.collect())] == ["a b c d", "own"]
+    assert max(map(len, plans)) < 100_000
+    [ranking] = [plan for plan in plans if "Subquery" in plan]
+    assert "AS classes" not in ranking

@@ -15,8 +15,9 @@ Everything runs in Spark's built-in functions, so the executors need no Python.
 
 from fractions import Fraction
 from functools import reduce
+from itertools import pairwise
+from operator import or_
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,14 +32,16 @@ from tracklore.operators.ordering import first_n_per_group
 _SLOTS = 2**21
 # Slots are ordered by their frequency class, which spans a factor of 2 ** (1 / 4).
 _CLASSES_PER_DOUBLING, _TOP_CLASS = 4, 127
-# A word's sort key holds its class and its hash. A token is the class and the top of the hash.
-_HASH_BITS, _TOKEN_HASH_BITS = 56, 32
+# A word's token is its class followed by the top of its hash.
+_TOKEN_HASH_BITS = 32
 # The list of a word with fewer occurrences than this is short enough for one task.
 _SHORT_LIST = 2**14
 # Short lists are screened in parts, so that only one part's postings are on disk at a time.
 _SCREENING_PARTS = 2
 _LEADERS = 3
 _BITMAP = ("bits_0", "bits_1", "bits_2")
+# These cut the range of hashes into equal parts, one for each number of the bitmap.
+_CUTS = [2**64 * part // len(_BITMAP) - 2**63 for part in range(1, len(_BITMAP))]
 _TRAITS = ("size", *_BITMAP)
 # White space becomes blanks, because splitting at one character needs no regular expression. The two
 # capitals are those that ``lower`` would not turn into one and the same letter everywhere.
@@ -47,10 +50,12 @@ _REPLACED = {**dict.fromkeys("\t\v\f\r", " "), "İ": "i", "Σ": "σ"}
 
 def _pieces(line: str) -> Column:
     """The words of a line in lower case, with an empty piece wherever a blank separates nothing."""
-    text = F.col(line)
+    text = replaced = F.col(line)
     for old, new in _REPLACED.items():
-        text = F.replace(text, F.lit(old), F.lit(new))
-    return F.split(F.lower(text), " ")
+        replaced = F.replace(replaced, F.lit(old), F.lit(new))
+    # Looking for a character is much cheaper than a replacement that finds none.
+    affected = reduce(or_, map(text.contains, _REPLACED))
+    return F.split(F.lower(F.when(affected, replaced).otherwise(text)), " ")
 
 
 def _once(value: Column) -> Column:
@@ -70,39 +75,52 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.select(F.struct("document", "number").alias("place"), "line")
 
 
-def _frequency_classes(lines: DataFrame) -> bytes:
-    """For each slot, the class of the number of words in all the lines that fall into it."""
+def _frequency_classes(lines: DataFrame) -> DataFrame:
+    """One array that gives, for each slot, the class of the number of words in all the lines that fall into it."""
     words = lines.select(F.explode(_pieces("line")).alias("word")).where("word != ''")
-    counts = words.groupBy(F.expr(f"xxhash64(word) & {_SLOTS - 1}").alias("slot")).count()
-    word_class = f"tinyint(least({_CLASSES_PER_DOUBLING} * log2(count), {_TOP_CLASS}))"
-    slots, found = counts.where("count > 1").selectExpr("int(slot)", word_class).toArrow().columns
-    classes = np.zeros(_SLOTS, np.int8)
-    classes[slots.to_numpy()] = found.to_numpy()
-    return classes.tobytes()
+    # Every slot is counted once more, so that none is missing from the array.
+    slots = words.selectExpr(f"xxhash64(word) & {_SLOTS - 1} AS slot").union(lines.sparkSession.range(_SLOTS))
+    word_class = f"int(least({_CLASSES_PER_DOUBLING} * log2(greatest(count - 1, 1)), {_TOP_CLASS}))"
+    entries = slots.groupBy("slot").count().selectExpr(f"int(slot) * {_TOP_CLASS + 1} + {word_class} AS entry")
+    return entries.selectExpr(f"transform(sort_array(collect_list(entry)), entry -> tinyint(entry & {_TOP_CLASS}))")
+
+
+def _bitmaps(words: str) -> list[str]:
+    """Each of the sorted hashes flips one bit, so two lines differ in no more bits than words."""
+    ends = ["0", *(f"int(array_position({words}, {cut}L))" for cut in _CUTS), f"size({words})"]
+    parts = [f"slice({words}, {start} + 1, {end} - {start})" for start, end in pairwise(ends)]
+    flip = "(bits, word) -> bits ^ shiftleft(1L, int(word & 63L))"
+    return [f"aggregate({part}, 0L, {flip}) AS {name}" for part, name in zip(parts, _BITMAP)]
 
 
 def _summaries(docs: DataFrame, least: Fraction) -> DataFrame:
     """Per line with words: an id, its place, digest and traits, and its prefix by the whole corpus's counts."""
-    classes = F.lit(_frequency_classes(_lines(docs)))
+    # As a literal, the array would be spelled out in every description of the plan, and Spark keeps those.
+    classes = store(_frequency_classes(_lines(docs)).toDF("classes")).scalar()
 
-    def sort_key(word: Column) -> Column:
-        # A negative position counts from the end, and so names the same byte as the slot.
-        word_class = F.ascii(F.substring(classes, word.bitwiseOR(-_SLOTS).cast("int"), 1).cast("string"))
-        return F.shiftleft(word_class.cast("long"), _HASH_BITS) + F.shiftrightunsigned(word, 64 - _HASH_BITS)
+    def token(word: Column) -> Column:
+        word_class = F.get("classes", word.bitwiseAND(_SLOTS - 1).cast("int")).cast("long")
+        top = F.shiftrightunsigned(word, 64 - _TOKEN_HASH_BITS)
+        # Spark sorts an array much faster if it knows that none of the numbers is null.
+        return F.coalesce(F.shiftleft(word_class, _TOKEN_HASH_BITS).bitwiseOR(top), F.lit(0))
 
     hashes = F.array_except(F.transform(_pieces("line"), lambda word: F.xxhash64(word)), F.array(F.xxhash64(F.lit(""))))
-    sets = _lines(docs).select("place", _once(F.sort_array(F.transform(hashes, sort_key))).alias("keys"))
-    # Each word flips one bit, so two lines differ in no more bits than words.
-    flip = f"(bits, key) -> if(key % {len(_BITMAP)} = {{}}, bits ^ shiftleft(1L, int(key & 63)), bits)"
-    length = f"int(size(keys) * {least.denominator - least.numerator}L DIV {least.denominator}) + 1"
-    return sets.where("size(keys) > 0").selectExpr(
+    sets = _lines(docs).select("place", hashes.alias("hashes")).select("place", _once(F.col("hashes")).alias("hashes"))
+    length = f"int(size(hashes) * {least.denominator - least.numerator}L DIV {least.denominator}) + 1"
+    ordered = sets.where("size(hashes) > 0").withColumn("classes", classes).select(
+        "place",
+        F.size("hashes").alias("size"),
+        F.sort_array(F.concat("hashes", F.lit(_CUTS))).alias("words"),
+        F.slice(F.sort_array(F.transform("hashes", token)), 1, F.expr(length)).alias("prefix"),
+    )
+    return ordered.selectExpr(
         "monotonically_increasing_id() AS line_id",
         "place",
-        "xxhash64(keys) AS low",
-        "xxhash64(1, keys) AS high",
-        "size(keys) AS size",
-        *[f"aggregate(keys, 0L, {flip.format(part)}) AS {name}" for part, name in enumerate(_BITMAP)],
-        f"transform(slice(keys, 1, {length}), key -> shiftright(key, {_HASH_BITS - _TOKEN_HASH_BITS})) AS prefix",
+        "xxhash64(words) AS low",
+        "xxhash64(1, words) AS high",
+        "size",
+        *_bitmaps("words"),
+        "prefix",
     )
 
 
