@@ -4,7 +4,7 @@ from fractions import Fraction
 import pytest
 
 from tests.llm.corpora import Writer, corpus, with_clashing_columns
-from tracklore.llm.execution import store
+from tracklore.llm.execution import store, stored_briefly
 from tracklore.llm.line_dedup import remove_similar_lines
 
 
@@ -31,7 +31,7 @@ def test_the_removed_lines_equal_those_of_all_pairs(spark, threshold):
         for _ in range(10):
             staying = dice.sample(base, size - dice.randint(0, size // 4))
             lines.append(" ".join(staying + writer.words(dice.randint(0, 1 + size // 8))))
-    # These words are so common that their lists count as long.
+    # One line repeats its few words very often, and many others share them.
     lines += ["p q r s t " * 20_000, *(" ".join(dice.sample("pqrst", dice.randint(1, 5))) for _ in range(30))]
     dice.shuffle(lines)
     texts = ["\n".join(lines[start : start + 6]) for start in range(0, len(lines), 6)]
@@ -86,3 +86,33 @@ def test_the_word_frequencies_are_neither_spelled_out_in_plans_nor_copied_to_row
     assert max(map(len, plans)) < 100_000
     [ranking] = [plan for plan in plans if "Subquery" in plan]
     assert "AS classes" not in ranking
+
+
+def test_all_texts_are_split_into_words_once_and_without_python(spark, monkeypatch):
+    def watched(step):
+        def run(df, *options):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return step(df, *options)
+
+        return run
+
+    plans = []
+    monkeypatch.setattr("tracklore.llm.line_dedup.store", watched(store))
+    monkeypatch.setattr("tracklore.llm.line_dedup.stored_briefly", watched(stored_briefly), raising=False)
+    texts = ["a b c d", "a b c d e\nown\nD C B A"]
+    assert sorted(remove_similar_lines(store(corpus(spark, texts))).collect()) == brute_force(texts, "0.8")
+    assert sum("text#" in plan and "lower(" in plan for plan in plans) == 1
+    assert not any("AS all_masks" in plan for plan in plans)
+    assert not any(operator in plan for plan in plans for operator in ("EvalPython", "InArrow", "InPandas"))
+
+
+def test_long_and_short_lists_together_lose_no_match(spark, monkeypatch):
+    monkeypatch.setattr("tracklore.llm.line_dedup._SHORT_LIST", 30)
+    writer = Writer(2, words=60)
+    dice = writer.random
+    lines = [
+        " ".join(dice.sample("pqrstuvwxyz", dice.randint(1, 11)) + dice.sample(writer.vocabulary, dice.randint(0, 2)))
+        for _ in range(300)
+    ]
+    texts = ["\n".join(lines[start : start + 5]) for start in range(0, len(lines), 5)]
+    assert sorted(remove_similar_lines(corpus(spark, texts)).collect()) == brute_force(texts, "0.8")

@@ -5,7 +5,7 @@ first few words, the prefix, so only lines in the same prefix list meet. Filters
 bitmap of the words and on positions set most meetings aside, and the Jaccard similarity of the
 rest is computed on the words themselves. No filter can lose a match.
 
-1. Lines with the same words collapse into their first.
+1. Lines with the same words collapse into their first, and the words of all that remain are counted.
 2. Lists that are provably short are screened by a join with themselves, which leaves few postings.
 3. These and all long lists meet their earliest few lines, and what is still unmatched meets the
    rest in tiles.
@@ -21,31 +21,31 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklore.llm.execution import broadcast_if_small, store, text_or_empty
+from tracklore.llm.execution import broadcast_if_small, store, stored_briefly, text_or_empty
 from tracklore.llm.postings import meet_in_tiles
 from tracklore.operators.cleaning import unused_name
 from tracklore.operators.joins import skew_join
 from tracklore.operators.layout import never_broadcast
 from tracklore.operators.ordering import first_n_per_group
 
-# Words are counted in hashed slots. Any fixed order of the words keeps a prefix join exact.
-_SLOTS = 2**21
-# Slots are ordered by their frequency class, which spans a factor of 2 ** (1 / 4).
-_CLASSES_PER_DOUBLING, _TOP_CLASS = 4, 127
-# A word's token is its class followed by the top of its hash.
-_TOKEN_HASH_BITS = 32
-# The list of a word with fewer occurrences than this is short enough for one task.
+# The filters know a word by an integer, the top of its hash. Words are counted in slots, which the
+# top of that integer picks. Any fixed order of the words keeps a prefix join exact.
+_SLOT_BITS = 21
+_SLOTS, _LOW_BITS = 2**_SLOT_BITS, 32 - _SLOT_BITS
+# The list of a word that is in fewer lines than this is short enough for one task.
 _SHORT_LIST = 2**14
 # Short lists are screened in parts, so that only one part's postings are on disk at a time.
 _SCREENING_PARTS = 2
 _LEADERS = 3
 _BITMAP = ("bits_0", "bits_1", "bits_2")
-# These cut the range of hashes into equal parts, one for each number of the bitmap.
-_CUTS = [2**64 * part // len(_BITMAP) - 2**63 for part in range(1, len(_BITMAP))]
+# These cut the range of integers into equal parts, one for each number of the bitmap.
+_CUTS = [2**32 * part // len(_BITMAP) - 2**31 for part in range(1, len(_BITMAP))]
 _TRAITS = ("size", *_BITMAP)
 # White space becomes blanks, because splitting at one character needs no regular expression. The two
 # capitals are those that ``lower`` would not turn into one and the same letter everywhere.
 _REPLACED = {**dict.fromkeys("\t\v\f\r", " "), "İ": "i", "Σ": "σ"}
+# Hashes are too varied for Parquet's dictionaries, which it would build only to give them up.
+_NO_DICTIONARIES = {"parquet.enable.dictionary": "false"}
 
 
 def _pieces(line: str) -> Column:
@@ -68,95 +68,119 @@ def _document() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Each ``line`` with its ``place``."""
-    texts = docs.select(_document().alias("document"), F.split("text", "\n").alias("lines"))
+def _word_sets(docs: DataFrame) -> DataFrame:
+    """Per line with words: an id, its place, a digest of its distinct words, and an integer for each of them."""
+    texts = docs.select(_document().alias("document"), F.split(text_or_empty(), "\n").alias("lines"))
     lines = texts.select("document", F.posexplode_outer("lines").alias("number", "line"))
-    return lines.select(F.struct("document", "number").alias("place"), "line")
+    hashes = F.array_except(F.transform(_pieces("line"), lambda word: F.xxhash64(word)), F.array(F.xxhash64(F.lit(""))))
+    sets = lines.select(F.struct("document", "number").alias("place"), F.sort_array(hashes).alias("hashes"))
+    sets = sets.select("place", _once(F.col("hashes")).alias("hashes")).where("size(hashes) > 0")
+    return sets.selectExpr(
+        "monotonically_increasing_id() AS line_id",
+        "place",
+        "xxhash64(hashes) AS low",
+        "xxhash64(1, hashes) AS high",
+        "transform(hashes, word -> int(shiftright(word, 32))) AS words",
+    )
 
 
-def _frequency_classes(lines: DataFrame) -> DataFrame:
-    """One array that gives, for each slot, the class of the number of words in all the lines that fall into it."""
-    words = lines.select(F.explode(_pieces("line")).alias("word")).where("word != ''")
-    # Every slot is counted once more, so that none is missing from the array.
-    slots = words.selectExpr(f"xxhash64(word) & {_SLOTS - 1} AS slot").union(lines.sparkSession.range(_SLOTS))
-    word_class = f"int(least({_CLASSES_PER_DOUBLING} * log2(greatest(count - 1, 1)), {_TOP_CLASS}))"
-    entries = slots.groupBy("slot").count().selectExpr(f"int(slot) * {_TOP_CLASS + 1} + {word_class} AS entry")
-    return entries.selectExpr(f"transform(sort_array(collect_list(entry)), entry -> tinyint(entry & {_TOP_CLASS}))")
+def _copies(sets: DataFrame) -> DataFrame:
+    """All but the first of the lines with the same words. In a repeated row, a copy is not later than the first."""
+    repeated = broadcast_if_small(store(sets.groupBy("low").count().where("count > 1").select("low")))
+    alike = skew_join(sets, repeated, "low", "left_semi")
+    firsts = alike.groupBy("low", "high").agg(F.min(F.struct("place", "line_id")).alias("first"))
+    copies = skew_join(alike, firsts, ["low", "high"]).where("line_id != first.line_id")
+    return copies.selectExpr("line_id", "place", "place > first.place AS is_later")
 
 
-def _bitmaps(words: str) -> list[str]:
-    """Each of the sorted hashes flips one bit, so two lines differ in no more bits than words."""
-    ends = ["0", *(f"int(array_position({words}, {cut}L))" for cut in _CUTS), f"size({words})"]
-    parts = [f"slice({words}, {start} + 1, {end} - {start})" for start, end in pairwise(ends)]
-    flip = "(bits, word) -> bits ^ shiftleft(1L, int(word & 63L))"
-    return [f"aggregate({part}, 0L, {flip}) AS {name}" for part, name in zip(parts, _BITMAP)]
+def _word_order(sets: DataFrame) -> DataFrame:
+    """One row that tells how to turn words into tokens, which sort from rare to common.
 
+    A token is a word whose slot has been replaced by the slot's rank. ``masks`` holds, for each slot,
+    the bits to flip for that. Tokens below ``first_common`` have short lists.
+    """
+    words = sets.select(F.explode("words").alias("word"))
+    # Every slot is counted once more, so that none is missing from the array.
+    slots = words.selectExpr(f"shiftrightunsigned(word, {_LOW_BITS}) AS slot").union(sets.sparkSession.range(_SLOTS))
+    counts = slots.groupBy("slot").count().selectExpr(f"sort_array(collect_list(count * {_SLOTS} + slot)) AS entries")
+    ranks = counts.select(F.posexplode("entries").alias("rank", "entry")).selectExpr(
+        f"entry % {_SLOTS} AS slot", f"entry DIV {_SLOTS} - 1 AS count", f"rank - {_SLOTS // 2} AS signed_rank"
+    )
+    by_slot = f"sort_array(collect_list(slot * {_SLOTS} + pmod(slot ^ signed_rank, {_SLOTS})))"
+    return ranks.selectExpr(
+        f"transform({by_slot}, entry -> shiftleft(int(entry & {_SLOTS - 1}), {_LOW_BITS})) AS masks",
+        f"shiftleft(count_if(count < {_SHORT_LIST}) - {_SLOTS // 2}, {_LOW_BITS}) AS first_common",
+    )
 
-def _summaries(docs: DataFrame, least: Fraction) -> DataFrame:
-    """Per line with words: an id, its place, digest and traits, and its prefix by the whole corpus's counts."""
+
+def _with_bitmap(sets: DataFrame) -> DataFrame:
+    """Each word flips one bit, so two lines differ in no more bits than words."""
+    ends = ["0", *(f"int(array_position(cut_words, {cut}))" for cut in _CUTS), "size(cut_words)"]
+    parts = [f"slice(cut_words, {start} + 1, {end} - {start})" for start, end in pairwise(ends)]
+    named = F.struct(*(F.expr(part).alias(name) for part, name in zip(parts, _BITMAP)))
+    cut = sets.withColumn("cut_words", F.sort_array(F.concat("words", F.lit(_CUTS)))).withColumn("parts", _once(named))
+    flip = "(bits, word) -> bits ^ shiftleft(1L, word)"
+    return cut.selectExpr(*sets.columns, *(f"aggregate(parts.{name}, 0L, {flip}) AS {name}" for name in _BITMAP))
+
+
+def _summaries(sets: DataFrame, order: DataFrame, least: Fraction) -> DataFrame:
+    """Per line: its id, place and traits, and the tokens of its prefix."""
+    # Spark sorts an array much faster if it knows that none of the numbers is null.
+    token = f"coalesce(word ^ masks[shiftrightunsigned(word, {_LOW_BITS})], 0)"
+    # The outer lambda asks the subquery once for a line instead of once for each word.
+    tokens = f"transform(array(all_masks), masks -> transform(words, word -> {token}))[0]"
+    length = f"int(size(words) * {least.denominator - least.numerator}L DIV {least.denominator}) + 1"
+    prefix = f"slice(sort_array({tokens}), 1, {length})"
     # As a literal, the array would be spelled out in every description of the plan, and Spark keeps those.
-    classes = store(_frequency_classes(_lines(docs)).toDF("classes")).scalar()
+    lines = _with_bitmap(sets).withColumn("all_masks", order.select("masks").scalar())
+    return lines.selectExpr("line_id", "place", "size(words) AS size", *_BITMAP, f"{prefix} AS prefix")
 
-    def token(word: Column) -> Column:
-        word_class = F.get("classes", word.bitwiseAND(_SLOTS - 1).cast("int")).cast("long")
-        top = F.shiftrightunsigned(word, 64 - _TOKEN_HASH_BITS)
-        # Spark sorts an array much faster if it knows that none of the numbers is null.
-        return F.coalesce(F.shiftleft(word_class, _TOKEN_HASH_BITS).bitwiseOR(top), F.lit(0))
 
-    hashes = F.array_except(F.transform(_pieces("line"), lambda word: F.xxhash64(word)), F.array(F.xxhash64(F.lit(""))))
-    sets = _lines(docs).select("place", hashes.alias("hashes")).select("place", _once(F.col("hashes")).alias("hashes"))
-    length = f"int(size(hashes) * {least.denominator - least.numerator}L DIV {least.denominator}) + 1"
-    ordered = sets.where("size(hashes) > 0").withColumn("classes", classes).select(
-        "place",
-        F.size("hashes").alias("size"),
-        F.sort_array(F.concat("hashes", F.lit(_CUTS))).alias("words"),
-        F.slice(F.sort_array(F.transform("hashes", token)), 1, F.expr(length)).alias("prefix"),
-    )
-    return ordered.selectExpr(
-        "monotonically_increasing_id() AS line_id",
-        "place",
-        "xxhash64(words) AS low",
-        "xxhash64(1, words) AS high",
-        "size",
-        *_bitmaps("words"),
-        "prefix",
-    )
+def _reach(least: Fraction) -> str:
+    """SQL for the size of the largest line that can match one whose first shared token is at ``position``."""
+    top, bottom = least.as_integer_ratio()
+    return f"(size * {bottom}L - position * {bottom + top}L) DIV {top}"
+
+
+def _position(least: Fraction) -> str:
+    """SQL for the position that has a given ``reach``."""
+    top, bottom = least.as_integer_ratio()
+    return f"int((size * {bottom}L - reach * {top}L) DIV {bottom + top})"
 
 
 def _could_match(least: Fraction) -> Column:
-    """The bitmap and positional filters for an ``entry`` and an ``other``; the latter implies the length filter.
+    """The positional and bitmap filters for an ``entry`` and an ``other``; the former implies the length filter.
 
     It takes the token to be the first that the lines share, so it holds for a matching pair there.
+    Most pairs fail at the two plain comparisons, before any arithmetic.
     """
     top, bottom = least.as_integer_ratio()
     flipped = " + ".join(f"bit_count(entry.{part} ^ other.{part})" for part in _BITMAP)
-    from_here = "least(entry.size - entry.position, other.size - other.position)"
     return F.expr(
-        f"""({flipped}) * {bottom + top}L <= (entry.size + other.size) * {bottom - top}L
-            AND {from_here} * {bottom + top}L >= (entry.size + other.size) * {top}L"""
+        f"""other.size <= entry.reach AND entry.size <= other.reach
+            AND ({flipped}) * {bottom + top}L <= (entry.size + other.size) * {bottom - top}L"""
     )
 
 
-def _suspect_postings(summaries: DataFrame, least: Fraction) -> DataFrame:
+def _suspect_postings(summaries: DataFrame, first_common: int, least: Fraction) -> DataFrame:
     """The prefix postings, without those in short lists where no other line could match."""
-    first_common = _CLASSES_PER_DOUBLING * (_SHORT_LIST.bit_length() - 1) << _TOKEN_HASH_BITS
+    reach, position = F.expr(_reach(least)).alias("reach"), F.expr(_position(least)).alias("position")
+    postings = summaries.select("*", F.posexplode("prefix").alias("position", "token")).select("*", reach)
     # Without nulls the join's inner loop needs no checks, and its two sides share one shuffle.
-    filled = [f"nvl({name}, 0) AS {name}" for name in ("line_id", "position", "token", *_TRAITS)]
-    postings = summaries.select("*", F.posexplode("prefix").alias("position", "token")).selectExpr(*filled)
+    postings = postings.selectExpr(*(f"nvl({name}, 0) AS {name}" for name in ("line_id", "reach", "token", *_TRAITS)))
     partnered = F.expr("entry.token = other.token") & _could_match(least) & F.expr("entry.line_id != other.line_id")
 
     def screened(part: int) -> DataFrame:
-        short = postings.where(f"token < {first_common} AND token % {_SCREENING_PARTS} = {part}")
+        short = postings.where(f"token < {first_common} AND pmod(token, {_SCREENING_PARTS}) = {part}")
         found = short.alias("entry").join(never_broadcast(short.alias("other")), partnered, "left_semi")
-        return store(found.select("line_id", "position"))
+        return store(found.select("line_id", position))
 
-    long_lists = postings.where(f"token >= {first_common}").select("line_id", "position")
+    long_lists = postings.where(f"token >= {first_common}").select("line_id", position)
     suspects = reduce(DataFrame.union, map(screened, range(_SCREENING_PARTS)), long_lists).groupBy("line_id")
     suspects = store(suspects.agg(F.collect_list("position").alias("positions")))
     described = summaries.join(broadcast_if_small(suspects.select("line_id")), "line_id", "left_semi")
     posted = described.join(suspects, "line_id").withColumn("position", F.explode("positions"))
-    entry = F.struct("place", "position", *_TRAITS, F.expr("get(prefix, position - 1) AS previous"))
+    entry = F.struct("place", reach, *_TRAITS, F.expr("get(prefix, position - 1) AS previous"))
     return posted.select(F.expr("prefix[position] AS token"), entry.alias("entry"))
 
 
@@ -172,19 +196,33 @@ def _matched(meetings: DataFrame, lines: DataFrame, least: Fraction) -> DataFram
     return compared.where(f"{common} * {bottom + top}L >= ({both}) * {top}L").select("place").distinct()
 
 
+def _with_numbers(docs: DataFrame, places: DataFrame, name: str, how: str) -> DataFrame:
+    """The documents, joined with the sorted numbers of their lines that are among the stored places."""
+    document = unused_name(docs, "document")
+    numbers = places.groupBy(F.col("place.document").alias(document))
+    numbers = numbers.agg(F.sort_array(F.collect_set("place.number")).alias(name))
+    numbers = broadcast_if_small(numbers, 3 * places.count())
+    return skew_join(docs.withColumn(document, _document()), numbers, document, how).drop(document)
+
+
+def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """Each ``place`` with its ``line``. Only the texts that hold such a line are split."""
+    texts = _with_numbers(docs, places, "numbers", "inner")
+    texts = texts.select(_document().alias("document"), "numbers", F.split("text", "\n").alias("lines"))
+    lines = texts.withColumn("number", F.explode("numbers"))
+    return lines.selectExpr("struct(document, number) AS place", "lines[number] AS line")
+
+
 def _later_matches(docs: DataFrame, least: Fraction) -> DataFrame:
     """The ``place`` of each line that is similar to an earlier one."""
-    summaries = store(_summaries(docs, least))
-    repeated = broadcast_if_small(store(summaries.groupBy("low").count().where("count > 1").select("low")))
-    alike = skew_join(summaries.select("line_id", "place", "low", "high"), repeated, "low", "left_semi")
-    firsts = alike.groupBy("low", "high").agg(F.min(F.struct("place", "line_id")).alias("first"))
-    copies = skew_join(alike, firsts, ["low", "high"]).where("line_id != first.line_id")
-    copies = store(copies.selectExpr("line_id", "place", "place > first.place AS is_later"))
-    originals = summaries.join(broadcast_if_small(copies.select("line_id")), "line_id", "left_anti")
+    with stored_briefly(_word_sets(docs), _NO_DICTIONARIES) as sets:
+        copies = store(_copies(sets.drop("words")))
+        originals = sets.join(broadcast_if_small(copies.select("line_id")), "line_id", "left_anti")
+        order = store(_word_order(originals))
+        summaries = store(_summaries(originals, order, least))
 
-    postings = store(_suspect_postings(originals, least))
-    places = broadcast_if_small(store(postings.select("entry.place").distinct()))
-    lines = store(_lines(docs).join(places, "place", "left_semi"))
+    postings = store(_suspect_postings(summaries, order.select("first_common").first()[0], least))
+    lines = store(_lines_at(docs, store(postings.select("entry.place").distinct())))
 
     # One earlier match is enough. The earliest lines of a list settle a whole group of near copies,
     # and only the lines that they do not match have to search the rest of their lists.
@@ -214,23 +252,14 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
-    least = Fraction(threshold).limit_denominator(10**6)
-    document, removed = unused_name(docs, "document"), unused_name(docs, "removed")
-    places = store(_later_matches(docs.select("doc_id", "text"), least))
-    losses = places.groupBy(F.col("place.document").alias(document))
-    losses = losses.agg(F.sort_array(F.collect_set("place.number")).alias(removed))
-    losses = broadcast_if_small(losses, 3 * places.count())
-    marked = skew_join(docs.withColumn(document, _document()), losses, document, "left")
-
-    def without_removed(lines: Column) -> Column:
-        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-        return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
-
-    lines = F.split(text_or_empty(), "\n")
-    line_feeds = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
+    least = max(Fraction(threshold).limit_denominator(10**6), Fraction(1, 10**6))
+    lines, removed = unused_name(docs, "lines"), unused_name(docs, "removed")
+    marked = _with_numbers(docs, store(_later_matches(docs.select("doc_id", "text"), least)), removed, "left")
+    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+    shortened = F.array_join(F.transform(staying, lambda number: F.col(lines)[number]), "\n")
     results = {
-        "text": F.when(F.isnull(removed), F.col("text")).otherwise(F.transform(F.array(lines), without_removed)[0]),
-        "n_lines": F.when(text_or_empty() == "", 0).otherwise(line_feeds + 1),
+        "text": F.when(F.isnull(removed), F.col("text")).otherwise(shortened),
+        "n_lines": F.when(text_or_empty() == "", 0).otherwise(F.size(lines)),
         "removed_lines": F.coalesce(removed, F.array().cast("array<int>")),
     }
-    return marked.withColumns(results).drop(document, removed)
+    return marked.withColumn(lines, F.split(text_or_empty(), "\n")).withColumns(results).drop(lines, removed)
